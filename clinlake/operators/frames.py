@@ -1,0 +1,51 @@
+"""Small helpers for building DataFrames."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clinlake.resources import Resource
+from clinlake.schemas import Columns, ddl, quoted
+
+PerResource = Mapping[Resource, DataFrame]
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def stack_resources(tables: PerResource) -> DataFrame:
+    """Stack one frame per resource, with a leading `resource_name` that tells them apart."""
+    return union_all(
+        rows.selectExpr(f"'{resource.name}' AS resource_name", "*")
+        for resource, rows in tables.items()
+    )
+
+
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later filters use their values instead of computing them again.
+
+    Catalyst copies a column's expression into every filter that it pushes below the projection.
+    It cannot push a filter below the generator that produces the column.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    kept = (quoted(name) for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
+def empty_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Columns) -> DataFrame:
+    """A handful of known rows, such as one per table, held in the plan itself."""
+    if not rows:
+        return empty_rows(spark, columns)
+    table = pa.table(dict(zip(columns, map(list, zip(*rows)))))
+    return spark.createDataFrame(table, ddl(columns))
