@@ -1 +1 @@
-"""A Spark lakehouse for clinical records: landed pages to bronze, silver history and gold tables."""
+"""A Spark lakehouse for clinical records: landed pages to bronze, silver history and gold."""

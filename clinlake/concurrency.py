@@ -23,3 +23,8 @@ def run_each(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """`run_each` for different jobs."""
+    return run_each(spark, lambda job: job(), jobs)

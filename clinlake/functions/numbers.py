@@ -15,7 +15,6 @@ def number(text: str) -> Column:
     return F.when(is_number, F.col(text)).try_cast("double")
 
 
-def finite(value: Column | str) -> Column:
-    """The value, or null if it is NaN or infinite and would spoil any statistic."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+def is_finite(value: str) -> Column:
+    """False for NaN and the infinities, which would spoil any statistic."""
+    return F.abs(value) <= sys.float_info.max

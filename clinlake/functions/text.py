@@ -36,6 +36,6 @@ def endpoint(url: str) -> Column:
 
 
 def record_hash(columns: Sequence[str]) -> Column:
-    """SHA-256 of the columns joined by `||`. Nulls count as empty text, so they keep their place."""
+    """SHA-256 of the columns joined by `||`. Nulls count as empty text and keep their place."""
     parts = (F.expr(f"coalesce({name}, '')") for name in columns)
     return F.sha2(F.concat_ws("||", *parts), 256)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.times import utc_date
 from clinlake.operators.ordered import OrderedGroups, following, previous, row_number
-from clinlake.operators.ranking import latest_per_key
+from clinlake.operators.skew import lookup_join
+from clinlake.sources.scratch import Stored
 
 OPEN_END = date(9999, 12, 31)
 
@@ -77,12 +78,11 @@ def successive_versions(
 
 
 def close_and_insert(
-    history: DataFrame, closing: DataFrame, versions: DataFrame, key: str
+    history: DataFrame, closing: Stored, versions: DataFrame, key: str
 ) -> DataFrame:
     """The history with `versions` added and the current rows of the `closing` keys closed.
 
-    `closing` holds each key once, with the instant in `closed_at`. Pass it straight from storage:
-    Spark then knows whether it is small enough to broadcast, and can split a skewed key if not.
+    `closing` holds each key once, with the instant in `closed_at`.
     """
     closes = F.expr("is_current AND closed_at IS NOT NULL")
     closed = {
@@ -90,11 +90,10 @@ def close_and_insert(
         "is_current": F.lit(False),
         "updated_timestamp": F.col("closed_at"),
     }
-    kept = history.join(closing, key, "left").withColumns(
+    kept = lookup_join(history, closing, [key]).withColumns(
         {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closed.items()}
     )
-    merged = kept.unionByName(versions, allowMissingColumns=True)
-    return merged.selectExpr(*history.columns)
+    return kept.unionByName(versions, allowMissingColumns=True).select(*history.columns)
 
 
 def rechain(history: DataFrame, key: str) -> DataFrame:
@@ -103,9 +102,9 @@ def rechain(history: DataFrame, key: str) -> DataFrame:
     Rows that merely repeat the hash before them are dropped. Adds `version_number`.
     """
     order = ["effective_start_date", "created_timestamp", "record_hash"]
-    others = [name for name in history.columns if name not in (key, *order)]
+    others = F.struct(*(name for name in history.columns if name not in (key, *order)))
     chained = (
-        OrderedGroups.of(latest_per_key(history, [key, *order], others), [key], order)
+        OrderedGroups.of(history, [key], order, [F.max(others).alias("others")])
         .scan(before=previous("record_hash"))
         .filter("record_hash IS DISTINCT FROM before.record_hash")
         .scan(
@@ -113,13 +112,16 @@ def rechain(history: DataFrame, key: str) -> DataFrame:
             after=following("effective_start_date", "created_timestamp"),
         )
     )
-    return chained.rows.withColumns(
-        {
-            "effective_end_date": F.coalesce("after.effective_start_date", F.lit(OPEN_END)),
-            "is_current": F.isnull("after"),
-            "updated_timestamp": F.coalesce("after.created_timestamp", "created_timestamp"),
-        }
-    ).drop("before", "after")
+    ends = {
+        "effective_end_date": F.coalesce("after.effective_start_date", F.lit(OPEN_END)),
+        "is_current": F.isnull("after"),
+        "updated_timestamp": F.coalesce("after.created_timestamp", "created_timestamp"),
+    }
+    return (
+        chained.rows.select(key, *order, "others.*", "version_number", "after")
+        .withColumns(ends)
+        .select(*history.columns, "version_number")
+    )
 
 
 def validity_periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -128,23 +130,26 @@ def validity_periods(history: DataFrame, key: str, columns: Sequence[str]) -> Da
     Where stored versions overlap, the one created last wins, then the greatest hash. Versions are
     first reduced to one per start and end day, so the work per key is bounded by the calendar.
     """
-    dates = ["effective_start_date", "effective_end_date"]
-    version = F.struct("created_timestamp", "record_hash", *columns)
+    start, end = "effective_start_date", "effective_end_date"
     spans = (
-        history.filter("effective_start_date < effective_end_date")
-        .groupBy(key, *dates)
-        .agg(F.max(version).alias("version"))
+        history.filter(f"{start} < {end}")
+        .groupBy(key, start, end)
+        .agg(F.max(F.struct("created_timestamp", "record_hash", *columns)).alias("version"))
+        .repartition(key)
     )
-    periods = (
-        spans.select(key, F.explode(F.array(*dates)).alias("valid_from"))
-        .distinct()
-        .withColumn(
-            "valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-        )
+    stronger = (
+        Window.partitionBy(key, start)
+        .orderBy(F.desc("version"), end)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    boundaries = F.flatten(F.collect_list(F.array(start, end)).over(Window.partitionBy(key)))
+    steps = "transform(days, (day, at) -> struct(day AS valid_from, get(days, at + 1) AS valid_to))"
+    covered = f"filter({steps}, step -> {start} <= step.valid_from AND step.valid_from < {end})"
     return (
-        periods.join(spans, key)
-        .filter("effective_start_date <= valid_from AND valid_from < effective_end_date")
+        spans.withColumn("hidden_until", F.max(end).over(stronger))
+        .filter(f"hidden_until IS NULL OR hidden_until < {end}")
+        .withColumn("days", F.sort_array(F.array_distinct(boundaries)))
+        .selectExpr(key, "version", f"inline({covered})")
         .groupBy(key, "valid_from", "valid_to")
         .agg(F.max("version").alias("version"))
         .select(key, "valid_from", "valid_to", "version.*")

@@ -1,29 +1,33 @@
 """Window functions over groups of any size.
 
 A Spark window sorts each group in one task, which fails for a placeholder patient that holds a
-third of a table. `OrderedGroups` cuts such groups into consecutive slices, runs the window in every
-slice, and then corrects each slice with a one-row summary of the slices before it. Groups of
-ordinary size go through one plain window.
+third of a table. `OrderedGroups` cuts such hot groups into consecutive slices, runs the window in
+every slice, and then corrects each slice with a one-row summary of the others. Groups of ordinary
+size go through one shuffle and a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clinlake.operators.skew import HotGroups, find_hot_groups, group_hash, hash_sample
+from clinlake.operators.skew import HotGroups, find_hot_groups, lookup_join
+from clinlake.sources.scratch import materialize, store
 
 _SLICE = "_slice"
-_SAMPLED_PER_SLICE = 20
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 class Scan(NamedTuple):
-    """A window function in the four parts that let it run slice by slice."""
+    """A window function in the four parts that let it run slice by slice.
+
+    `within` is its value inside a slice, and `summary` aggregates a slice, given the position of
+    each row. `across` folds the summaries of the other slices, and `combine` joins both values.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -32,17 +36,6 @@ class Scan(NamedTuple):
     backward: bool = False
 
 
-def _running(aggregate, combine, value: Column | str, inclusive: bool, backward: bool) -> Scan:
-    first = Window.unboundedPreceding
-    return Scan(
-        within=lambda rows: aggregate(value).over(rows.rowsBetween(first, 0 if inclusive else -1)),
-        summary=lambda _: aggregate(value),
-        across=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(first, -1)),
-        combine=combine,
-        backward=backward,
-    )
-
-
 def running_sum(value: Column | str, backward: bool = False) -> Scan:
     """Sum from the group's first row to this one, or from this one to the last."""
     return _running(F.sum, lambda a, b: F.coalesce(a + b, a, b), value, True, backward)
@@ -60,6 +53,16 @@ def row_number() -> Scan:
     return running_sum(F.lit(1))
 
 
+def group_sum(value: Column | str) -> Scan:
+    """Sum over the whole group."""
+    return Scan(
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, _LAST)),
+        summary=lambda _: F.sum(value),
+        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_FIRST, _LAST)),
+        combine=lambda _, all_slices: all_slices,
+    )
+
+
 def previous(*columns: str) -> Scan:
     """The columns of the row before as a struct, which is null only for a group's first row."""
     return _neighbour(F.lag, F.max_by, F.struct(*columns))
@@ -70,97 +73,136 @@ def following(*columns: str) -> Scan:
     return _neighbour(F.lead, F.min_by, F.struct(*columns))
 
 
-def _neighbour(shift, outermost, value: Column) -> Scan:
-    return Scan(
-        within=lambda rows: shift(value).over(rows),
-        summary=lambda position: outermost(value, position),
-        across=lambda summary, slices: shift(summary).over(slices),
-        combine=F.coalesce,
-    )
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups by `keys`, ascending by `order` with nulls first."""
 
-    _rows: DataFrame
-    _keys: Sequence[str]
-    _order: Sequence[str]
-    _sliced: bool
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Sample the rows to decide where to cut. Without keys, the table is one group.
-
-        Rows must be unique in `keys` and `order` together, so aggregate copies beforehand.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        merged: Sequence[Column] = (),
+        hot: HotGroups | None = None,
+    ) -> OrderedGroups:
+        """Rows that tie in keys and order become one row, with the `merged` aggregates.
+
+        Pass `hot` if the hot groups can be found more cheaply than from `rows`.
         """
-        hot = find_hot_groups(rows, keys, unique=[*keys, *order])
-        if keys and not hot:
-            return cls(rows, keys, order, False)
-        slice_number = _slice_number(rows, hot, order)
-        return cls(rows.withColumn(_SLICE, slice_number), keys, order, True)
+        hot = find_hot_groups(rows, keys) if hot is None else hot
+        position = [*keys, *order]
+
+        def merge_ties(part: DataFrame) -> DataFrame:
+            if merged:
+                return part.groupBy(*position).agg(*merged)
+            return part.select(*position).distinct()
+
+        ordinary = merge_ties(rows.filter(~hot.contains_row).repartition(*keys))
+        if not hot:
+            return cls(keys, order, ordinary, None)
+        # Range boundaries come from a sample, so the slices are stored to keep them fixed.
+        ranges = merge_ties(rows.filter(hot.contains_row)).repartitionByRange(*position)
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        return cls(keys, order, ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self.per_group(lambda rows: rows)
+
+    def per_group(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a step that never mixes groups. Ordinary groups need no new shuffle for it."""
+        if self.sliced is None:
+            return transform(self.ordinary)
+        return transform(self.ordinary).unionByName(transform(self.sliced.drop(_SLICE)))
 
     def filter(self, condition: Column | str) -> OrderedGroups:
-        return replace(self, _rows=self._rows.filter(condition))
+        sliced = None if self.sliced is None else self.sliced.filter(condition)
+        return replace(self, ordinary=self.ordinary.filter(condition), sliced=sliced)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one new column per scan."""
-        parts = [*self._keys, _SLICE] if self._sliced else self._keys
-        rows = self._rows.withColumns(
-            {name: s.within(_window(parts, self._order, s.backward)) for name, s in scans.items()}
+        ordinary = self._scan_within(self.ordinary, self.keys, scans)
+        sliced = None if self.sliced is None else self._scan_slices(self.sliced, scans)
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+    def _scan_within(
+        self, rows: DataFrame, parts: Sequence[str], scans: Mapping[str, Scan]
+    ) -> DataFrame:
+        return rows.withColumns(
+            {name: s.within(_window(parts, self.order, s.backward)) for name, s in scans.items()}
         )
-        if self._sliced:
-            # One row per slice of a hot group: a few per shuffle partition at any table size.
-            carried = F.broadcast(self._carried(scans))
-            rows = rows.withColumn("_part", F.struct(*parts)).join(carried, "_part", "left")
-            rows = rows.withColumns(
-                {name: s.combine(F.col(name), F.col(f"_{name}")) for name, s in scans.items()}
-            ).select(*self._rows.columns, *scans)
-        return replace(self, _rows=rows)
-
-    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice has to know about the other slices of its group."""
-        position = F.struct(*self._order)
-        summaries = (
-            self._rows.filter(f"{_SLICE} > 0")
-            .groupBy(*self._keys, _SLICE)
-            .agg(*(s.summary(position).alias(name) for name, s in scans.items()))
+
+    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        parts = [*self.keys, _SLICE]
+        position = F.struct(*self.order)
+        summaries = rows.groupBy(*parts).agg(
+            *(s.summary(position).alias(name) for name, s in scans.items())
         )
-        carried = (
-            s.across(F.col(name), _window(self._keys, [_SLICE], s.backward)).alias(f"_{name}")
+        across = (
+            s.across(F.col(name), _window(self.keys, [_SLICE], s.backward)).alias(f"_{name}")
             for name, s in scans.items()
         )
-        return summaries.select(F.struct(*self._keys, _SLICE).alias("_part"), *carried)
+        # One row per slice of a hot group: at most three per shuffle partition at any table size.
+        carried = F.broadcast(summaries.select(F.struct(*parts).alias("_part"), *across))
+        combined = (s.combine(F.col(n), F.col(f"_{n}")).alias(n) for n, s in scans.items())
+        return (
+            self._scan_within(rows, parts, scans)
+            .withColumn("_part", F.struct(*parts))
+            .join(carried, "_part", "left")
+            .select(*rows.columns, *combined)
+        )
 
 
-def _window(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if backward else order))
+def with_running_sums(
+    rows: DataFrame,
+    hot: HotGroups,
+    order: str,
+    forward: Mapping[str, Column],
+    backward: Mapping[str, Column],
+) -> DataFrame:
+    """Add sums over the rows up to, or from, each row in its group by `hot.keys`.
+
+    Unlike `OrderedGroups`, this keeps tied rows apart; each sum includes all of them.
+    """
+    sums = {name: (value, name in backward) for name, value in {**forward, **backward}.items()}
+    ordinary = rows.filter(~hot.contains_row).withColumns(
+        {n: F.sum(value).over(_window(hot.keys, [order], back)) for n, (value, back) in sums.items()}
+    )
+    if not hot:
+        return ordinary
+    hot_rows = rows.filter(hot.contains_row)
+    ties = [F.sum(value).alias(f"_tied_{name}") for name, (value, _) in sums.items()]
+    scanned = OrderedGroups.of(hot_rows, hot.keys, [order], ties, hot).scan(
+        **{name: running_sum(f"_tied_{name}", back) for name, (_, back) in sums.items()}
+    )
+    totals = store(scanned.sliced.select(*hot.keys, order, *sums), "running_sums")
+    return ordinary.unionByName(lookup_join(hot_rows, totals, [*hot.keys, order]))
+
+
+def _running(aggregate, combine, value: Column | str, inclusive: bool, backward: bool) -> Scan:
+    return Scan(
+        within=lambda rows: aggregate(value).over(rows.rowsBetween(_FIRST, 0 if inclusive else -1)),
+        summary=lambda _: aggregate(value),
+        across=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_FIRST, -1)),
+        combine=combine,
+        backward=backward,
+    )
 
 
-def _slice_number(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> Column:
-    """0 for rows of ordinary groups; for the others, a number that never falls along the order."""
-    is_hot = hot.contains_row if hot.keys else F.lit(True)
-    position = F.struct(F.expr(group_hash(hot.keys)).alias("_group"), *order)
-    slice_rows = max(1, hot.limit // 2)
-    one_in = max(1, slice_rows // _SAMPLED_PER_SLICE)
-    step = slice_rows // one_in
-
-    # The sample holds about twenty rows per slice, and there are a few slices per partition.
-    sample = hash_sample(rows.filter(is_hot), [*hot.keys, *order], one_in)
-    picked = F.filter(F.sort_array(F.collect_set(position)), lambda _, index: index % step == 0)
-    found = sample.select(picked.alias("cuts"))
-    text, count = found.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType, _EXACT_TIMES))
-
-    # Binary search for the number of cuts at or before the row.
-    jumps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    passed = F.aggregate(
-        jumps,
-        F.lit(0),
-        lambda at, jump: F.when(F.get(cuts, at + jump - 1) <= position, at + jump).otherwise(at),
+def _neighbour(shift, outermost, value: Column) -> Scan:
+    return Scan(
+        within=lambda rows: shift(value).over(rows),
+        summary=lambda position: outermost(value, position),
+        across=lambda summary, slices: shift(summary).over(slices),
+        combine=F.coalesce,
     )
-    return F.when(is_hot, passed + 1).otherwise(0)
+
+
+def _window(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if backward else order))

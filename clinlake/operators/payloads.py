@@ -14,9 +14,10 @@ from clinlake.schemas import quoted
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', '_misfit')"
+    " 'columnNameOfCorruptRecord', 'misfit')"
 )
 _STEP = re.compile(r"\[[\d*]+\]|\w+")
+_FITS = "parsed.misfit IS NULL AND parsed.closed IS TRUE AND parsed.document IS NOT NULL"
 
 
 def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
@@ -26,35 +27,39 @@ def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFra
     their JSON. A path with one `[*]`, like `link[*].url`, gives an array with an element for every
     element of that list. Absent or wrongly shaped paths, and all paths of invalid text, give null.
     """
-    fits = "_misfit IS NULL AND _closed AND _document IS NOT NULL"
-    any_object = (
-        f"exists(array({_parse(text, 'struct<id: string>')}),"
-        " p -> p._misfit IS NULL AND p._closed AND p._document IS NOT NULL)"
-    )
+    steps = [_STEP.findall(path) for path in paths.values()]
+    typed = ", ".join(_typed("parsed.document", path) for path in steps)
+    searched = ", ".join(_searched(text, path) for path in paths.values())
+    nothing = ", ".join("NULL" for _ in paths)
+    names = ["is_object", *paths]
+    kinds = ["boolean", *("array<string>" if "[*]" in path else "string" for path in steps)]
+    result = f"struct<{', '.join(f'{name}: {kind}' for name, kind in zip(names, kinds))}>"
+    fields = f"""CASE
+        WHEN {_FITS} THEN CAST(struct(true, {typed}) AS {result})
+        WHEN exists({_parse(text, "struct<id: string>")}, parsed -> {_FITS})
+            THEN CAST(struct(true, {searched}) AS {result})
+        ELSE CAST(struct(false, {nothing}) AS {result}) END"""
     # The generator keeps Catalyst from repeating the parse in filters on the new columns.
-    parsed = rows.selectExpr(
-        "*", f"inline(array({_parse(text, _schema([_STEP.findall(p) for p in paths.values()]))}))"
-    ).selectExpr("*", f"coalesce({fits} OR {any_object}, false) AS is_object")
-    fields = (
-        f"CASE WHEN {fits} THEN {_typed('_document', _STEP.findall(path))}"
-        f" WHEN is_object THEN {_searched(text, path)} END AS {name}"
-        for name, path in paths.items()
-    )
-    return parsed.selectExpr(*map(quoted, rows.columns), "is_object", *fields)
+    generated = f"inline(transform({_parse(text, _schema(steps))}, parsed -> {fields}))"
+    return rows.selectExpr(*(quoted(name) for name in rows.columns if name not in names), generated)
 
 
 def read_as_map(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the top-level members as a map to their text; null unless `text` is one JSON object."""
-    parsed = rows.selectExpr("*", f"inline(array({_parse(text, 'map<string, string>')}))")
-    members = f"CASE WHEN _misfit IS NULL AND _closed THEN _document END AS {name}"
-    return parsed.selectExpr(*map(quoted, rows.columns), members)
+    parse = _parse(text, "map<string, string>")
+    members = f"transform({parse}, parsed -> IF({_FITS}, parsed.document, NULL))"
+    return rows.selectExpr("*", f"explode({members}) AS {name}")
 
 
 def _parse(text: str, schema: str) -> str:
-    """Parse the text inside an envelope whose last member is only reached if nothing trails it."""
-    envelope = f"""concat('{{"_document":', {text}, ',"_closed":true}}')"""
-    columns = f"_document {schema}, _closed boolean, _misfit string"
-    return f"from_json({envelope}, '{columns}', {_STRICT_JSON})"
+    """The parsed text as a one-element array, so that a lambda can name the result.
+
+    Spark ignores whatever follows a JSON value. The text is therefore put in an envelope whose
+    last member is reached only if nothing trails it.
+    """
+    envelope = f"""concat('{{"document":', {text}, ',"closed":true}}')"""
+    columns = f"document {schema}, closed boolean, misfit string"
+    return f"array(from_json({envelope}, '{columns}', {_STRICT_JSON}))"
 
 
 def _schema(paths: Iterable[list[str]]) -> str:
@@ -81,9 +86,12 @@ def _typed(value: str, steps: list[str]) -> str:
 
 def _searched(text: str, path: str) -> str:
     outer, is_list, inner = path.partition("[*]")
-    value = f"get_json_object({text}, '$.{outer}')"
     if is_list:
-        value = f"from_json({value}, 'array<string>')"
-    if inner:
-        value = f"transform({value}, element -> get_json_object(element, '${inner}'))"
-    return value
+        elements = f"from_json({_searched(text, outer)}, 'array<string>')"
+        member = _searched("element", inner.lstrip(".")) if inner else "element"
+        return f"transform({elements}, element -> {member})"
+    if path.endswith("]"):
+        # Asked for a list's element, get_json_object would turn a JSON null into the text 'null'.
+        elements, _, index = path[:-1].rpartition("[")
+        return f"get({_searched(text, elements + '[*]')}, {index})"
+    return f"get_json_object({text}, '$.{path}')"

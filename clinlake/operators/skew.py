@@ -5,14 +5,17 @@ when one side is an aggregate on the join key, inside a stateful stream, or for
 cases are handled here and in `ordered`.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.sources.scratch import Stored, store
+
 HOT_ROWS_SETTING = "spark.clinlake.hotGroupRows"
-DEFAULT_HOT_ROWS = 20_000
+DEFAULT_HOT_ROWS = 25_000
 
 # The smallest hot group is expected this many times in the sample.
 _SAMPLED_PER_HOT_GROUP = 100
@@ -20,78 +23,80 @@ _SAMPLED_PER_HOT_GROUP = 100
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Hashes of the largest groups: at most two per shuffle partition, however large the table.
-
-    `rows` estimates their rows together, and `limit` is the size from which a group counts as hot.
-    """
+    """Hashes of the largest groups: at most two per shuffle partition, however large the table."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    rows: int
-    limit: int
+    hashes: Sequence[int] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     @property
     def contains_row(self) -> Column:
-        return F.expr(f"{group_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        if not self.hashes:
+            return F.lit(False)
+        return F.expr(f"{_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hashes)})")
 
 
-def group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys) or 0})"
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """Estimate from a sample which groups would overload their task.
 
+    The estimate only steers how work is spread; no result depends on it.
+    """
+    return hot_groups_in_sample(sample_rows(rows), keys)
 
-def hash_sample(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
-    """A repeatable sample by value. Spark pushes it below any aggregate on these columns."""
-    return rows.filter(f"pmod({group_hash(columns)}, {one_in}) = 0")
 
+def sample_rows(rows: DataFrame) -> DataFrame:
+    """The sample for `hot_groups_in_sample`. Take it first if the keys are costly to compute."""
+    return rows.sample(1 / _sampling_step(rows.sparkSession), seed=0)
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], unique: Sequence[str] = ()) -> HotGroups:
-    """Estimate from a sample which groups would overload their task.
 
-    `unique` may name columns that identify a row, which makes the sample cheaper to take. The
-    estimate only steers how work is spread; no result depends on it.
-    """
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    one_in = max(1, smallest // _SAMPLED_PER_HOT_GROUP)
-    most = 2 * _shuffle_partitions(spark)
-
-    sample = hash_sample(rows, unique, one_in) if unique else rows.sample(1 / one_in, seed=0)
-    counts = sample.selectExpr(f"{group_hash(keys)} AS hash").rollup("hash").count()
+def hot_groups_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The groups with more than half a shuffle partition's share of rows, unless they are small."""
+    spark = sample.sparkSession
+    step, most = _sampling_step(spark), 2 * shuffle_partitions(spark)
+    counts = sample.selectExpr(f"{_hash(keys)} AS hash").rollup("hash").count()
     largest = counts.orderBy(F.desc("count"), "hash").limit(most + 1).collect()
-    sizes = {group: count * one_in for group, count in largest}
-    limit = max(smallest, sizes.pop(None, 0) // most)
-    hot = {group: size for group, size in sizes.items() if size >= limit}
-    return HotGroups(keys, list(hot), sum(hot.values()), limit)
+    sizes = {group: count * step for group, count in largest}
+    limit = max(_smallest_hot_group(spark), sizes.pop(None, 0) // most)
+    return HotGroups(keys, [group for group, size in sizes.items() if size >= limit])
 
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: Stored,
     keys: Sequence[str],
+    how: str = "left",
     where: str = "true",
-    hot: HotGroups | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join to a table that has one row, or a bounded few, for each key.
+    """Join to a table that has one row, or a bounded few, per key. Null keys match each other.
 
-    Rows of hot keys are never shuffled: the lookup rows of just those keys are broadcast to them.
-    The other rows are joined in whichever way Spark finds best for their size. Streams must pass
-    `hot`, since they cannot be sampled.
+    `how` is `left`, `inner`, `semi` or `anti`. A lookup that is measured to be small is broadcast.
+    Of a large one, only the rows of hot keys are, so the rows that carry those keys stay where
+    they are while all others are shuffled. Hot keys are looked for in `like`, if that has the keys
+    of `rows` and is cheaper to read.
     """
-    hot = find_hot_groups(rows, keys) if hot is None else hot
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), f"({where})"]))
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
-
+    if not lookup.count and how == "anti":
+        return rows
+    if is_small(lookup):
+        return _join(rows, F.broadcast(lookup.rows), keys, how, where)
+    hot = find_hot_groups(rows if like is None else like, keys)
     if not hot:
-        return join(rows, lookup)
+        return _join(rows, lookup.rows, keys, how, where)
     is_hot = hot.contains_row
-    hot_rows = join(rows.filter(is_hot), F.broadcast(lookup.filter(is_hot)))
-    return join(rows.filter(~is_hot), lookup).unionByName(hot_rows)
+    in_place = _join(rows.filter(is_hot), F.broadcast(lookup.rows.filter(is_hot)), keys, how, where)
+    return _join(rows.filter(~is_hot), lookup.rows, keys, how, where).unionByName(in_place)
+
+
+def salted_lookup_join(rows: DataFrame, lookup: Stored, hot: HotGroups) -> DataFrame:
+    """A left `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must."""
+    if is_small(lookup):
+        return _join(rows, F.broadcast(lookup.rows), hot.keys, "left")
+    salts = F.when(hot.contains_row, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    return _join(salted, copies, [*hot.keys, "_salt"], "left").drop("_salt")
 
 
 def tiled_join(
@@ -101,22 +106,50 @@ def tiled_join(
 
     A key's right rows are salted into tiles of about `tile_rows`, and its left rows visit each.
     """
-    keys = list(keys)
-    tiles = (
-        right.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        .filter("_tiles > 1")
-    )
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    tiles = store(sizes.filter("_tiles > 1"), "tiles")
+    if not tiles.count:
+        return left.join(right, list(keys))
 
     def with_tiles(side: DataFrame, tile: str) -> DataFrame:
-        sized = side.join(tiles, keys, "left").fillna(1, "_tiles")
-        return sized.withColumn("_tile", F.expr(tile)).drop("_tiles")
+        sized = lookup_join(side, tiles, keys).fillna(1, "_tiles")
+        tiled = sized.withColumn("_tile", F.expr(tile)).drop("_tiles")
+        # A fixed number, because adaptive execution would merge partitions by their small input.
+        return tiled.repartition(shuffle_partitions(side.sparkSession), *keys, "_tile")
 
     visits = with_tiles(left, "explode(sequence(0L, _tiles - 1))")
-    salted = with_tiles(right, f"pmod({group_hash(right.columns)}, _tiles)")
+    salted = with_tiles(right, f"pmod({_hash(right.columns)}, _tiles)")
     return visits.join(salted, [*keys, "_tile"]).drop("_tile")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def is_small(table: Stored) -> bool:
+    """Whether the measured size is within the session's own limit for broadcasts."""
+    limit = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", limit.strip().lower()).groups()
+    return table.size <= int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: str = "true"
+) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = " AND ".join([*(f"{a} <=> {b}" for a, b in renamed.items()), f"({where})"])
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*renamed.values())
+
+
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
+
+def _smallest_hot_group(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _sampling_step(spark: SparkSession) -> int:
+    return max(1, _smallest_hot_group(spark) // _SAMPLED_PER_HOT_GROUP)

@@ -35,6 +35,9 @@ class Resource:
         return f"gold_{self.name.lower()}"
 
 
+# Each run fetches what was updated on its own day and on this many days before it.
+LOOKBACK_DAYS = 3
+
 ID_PATH = "id"
 LAST_UPDATED_PATH = "meta.lastUpdated"
 SUBJECT_PATH = "subject.reference"

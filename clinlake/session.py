@@ -1,12 +1,22 @@
 """A Spark session with the settings that the jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams accept records however late, so their state has to live on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on these settings; they only affect speed and how values are displayed.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,11 +24,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Writes that feed a few tables at once keep a file open for each instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Streams accept records however late, so their state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
 }
 
 
@@ -26,3 +32,19 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and parallelism are left to `spark-submit`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("clinlake").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

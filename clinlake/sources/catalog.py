@@ -1,41 +1,32 @@
 """Publishing lakehouse tables and views in the Spark catalog, for people and tools that use SQL."""
 
-import os.path
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from clinlake.schemas import ddl, quoted
 from clinlake.sources.lakehouse import Lakehouse
 
 
 def catalog_name(lake: Lakehouse, name: str) -> str:
-    return f"{quoted(lake.database)}.{quoted(name)}"
+    return f"{quoted(lake.database)}.{quoted(name)}" if lake.database else quoted(name)
 
 
-def publish_tables(lake: Lakehouse, tables: Iterable[str]) -> None:
-    """Point an external table in the lakehouse's database at the newest version of each table."""
-    database = f"{quoted(lake.database)} LOCATION {_literal(f'{lake.root}/catalog')}"
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+def register_tables(lake: Lakehouse, tables: Iterable[str]) -> None:
+    """Make the tables, as they are now, available to this session's SQL under their own names."""
     for table in tables:
-        _publish_table(lake, table)
+        lake.read(table).createOrReplaceTempView(quoted(table))
 
 
-def publish_view(lake: Lakehouse, view: str, table: str) -> None:
-    """Create or replace a view that follows a published table through changes of rows and columns."""
-    lake.spark.sql(
-        f"CREATE OR REPLACE VIEW {catalog_name(lake, view)} WITH SCHEMA EVOLUTION "
-        f"AS SELECT * FROM {catalog_name(lake, table)}"
-    )
-
-
-def _publish_table(lake: Lakehouse, table: str) -> None:
+def publish_table(lake: Lakehouse, table: str) -> None:
+    """Point the catalog at the newest version of a table that is always replaced as a whole."""
+    if not lake.database:
+        register_tables(lake, [table])
+        return
     spark, name = lake.spark, catalog_name(lake, table)
     (version,) = lake.require(table)
-    if version.keys and len(version.folders) > 1:
-        # The catalog reads files as they are, so pending upserts are folded in first.
-        lake.replace(table, lake.read(table))
-        (version,) = lake.require(table)
-    location = _literal(_location(lake, [*version.archive, *version.folders]))
+    (folder,) = version.folders
+    location = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(lake.database)}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is taken by a managed table or a view")
@@ -47,16 +38,8 @@ def _publish_table(lake: Lakehouse, table: str) -> None:
     spark.sql(f"CREATE TABLE {name} ({ddl(version.columns)}) USING parquet LOCATION {location}")
 
 
-def _location(lake: Lakehouse, folders: Sequence[str]) -> str:
-    """One path, or one glob pattern, that covers exactly these folders."""
-    if not folders:
-        lake.files.make_folder(empty := f"{lake.root}/data/empty")
-        return empty
-    if len(folders) == 1:
-        return folders[0]
-    parent = os.path.commonprefix(list(folders)).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def publish_view(lake: Lakehouse, view: str, table: str) -> None:
+    """Create or replace a view that follows a published table through its rebuilds."""
+    name = catalog_name(lake, view)
+    head = f"VIEW {name} WITH SCHEMA EVOLUTION" if lake.database else f"TEMPORARY VIEW {name}"
+    lake.spark.sql(f"CREATE OR REPLACE {head} AS SELECT * FROM {catalog_name(lake, table)}")

@@ -1,12 +1,13 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 Plain Parquet cannot be overwritten while it is read, and a write that dies leaves part of its
-files behind. So every write goes to a new folder, and becomes visible only when a small version
-file names that folder. No data is ever changed in place or deleted.
+files behind. So Spark writes every result to a new folder, which becomes visible only when a small
+pointer file names it. No data is ever changed in place or deleted.
 
     <root>/data/<name>_<id>/...           rows
     <root>/versions/<table>/<number>.json the folders and columns of one version
-    <root>/<table>.parquet                optional: an existing export, taken as version 0
+    <root>/<table>.parquet                optional: an input table's export, taken as version 0
+    <root>/origins.json                   in a copy: the versions that it started from
 """
 
 from __future__ import annotations
@@ -15,20 +16,22 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.operators.frames import PerResource, empty_rows
-from clinlake.resources import RESOURCES, Resource
+from clinlake.frames import PerResource, empty_rows
+from clinlake.resources import FACTS, RESOURCES, Resource
 from clinlake.schemas import DECLARED_COLUMNS, Columns, ddl
 from clinlake.sources.files import Files
 from clinlake.sources.scratch import scratch_folder
 
 MAX_PENDING_UPSERTS = 16
 
+_ORIGINS = "origins.json"
 _REVISION = "_revision"
 _ROUTE = "route"
 
@@ -61,40 +64,42 @@ class Version:
 
 
 class Lakehouse:
-    """The tables below one root folder. Each table takes one writer at a time."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        database: str = "clinlake",
-        parent: Lakehouse | None = None,
-    ):
+    """The tables below one root folder. Each table takes one writer at a time.
+
+    Gold tables and views are published in the catalog's `database`, or without one as temporary
+    views.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.qualify(root)
         self.database = database
-        self.parent = parent
 
-    def branch(self) -> Lakehouse:
-        """A private copy in scratch space. It shares the existing files, so it costs nothing."""
-        root = scratch_folder(self.spark, "lakehouse")
-        return Lakehouse(self.spark, root, database=root.rsplit("/", 1)[1], parent=self)
+    def copy(self, tables: Sequence[str] = ()) -> Lakehouse:
+        """A private copy of these tables, by default of all, in scratch space.
+
+        Files never change, so the copy shares them with the original and costs next to nothing.
+        """
+        copy = Lakehouse(self.spark, scratch_folder(self.spark, "lakehouse"))
+        versions = {table: self.version(table) for table in tables or self.tables()}
+        origins = {table: asdict(version) for table, version in versions.items() if version}
+        self.files.write_new_text(f"{copy.root}/{_ORIGINS}", json.dumps(origins, indent=1))
+        return copy
 
     def version(self, table: str, number: int | None = None) -> Version | None:
         """The newest version of a table, or the one with that number; None if there is none."""
-        if number is None:
-            names = self.files.names_in(f"{self.root}/versions/{table}")
-            numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-            number_here = max(numbers, default=0)
-        else:
-            number_here = number
-        if number_here and self.files.exists(path := self._version_file(table, number_here)):
-            return Version(**json.loads(self.files.read_text(path)))
-        if not number_here and self.files.exists(export := f"{self.root}/{table}.parquet"):
-            columns = DECLARED_COLUMNS.get(table) or dict(self.spark.read.parquet(export).dtypes)
-            return Version(0, columns, [export])
-        return self.parent.version(table, number) if self.parent else None
+        names = self.files.names_in(f"{self.root}/versions/{table}")
+        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
+        wanted = max(numbers, default=None) if number is None else number
+        if wanted in numbers:
+            return Version(**json.loads(self.files.read_text(self._version_file(table, wanted))))
+        first = self._origins.get(table) or self._export(table)
+        return first if first and wanted in (None, first.number) else None
+
+    def tables(self) -> list[str]:
+        written = self.files.names_in(f"{self.root}/versions")
+        return sorted(filter(self.exists, {*DECLARED_COLUMNS, *written, *self._origins}))
 
     def exists(self, table: str) -> bool:
         return self.version(table) is not None
@@ -107,9 +112,13 @@ class Lakehouse:
             raise MissingTableError(f"missing in {self.root}: {', '.join(missing)}")
         return versions
 
+    def position(self, table: str, writer: str) -> int | str | None:
+        """The position of the last mark that a writer left on a table."""
+        version = self.version(table)
+        return version.marks.get(writer) if version else None
+
     def has_mark(self, table: str, mark: Mark | None) -> bool:
-        version = self.version(table) if mark else None
-        return version is not None and version.marks.get(mark.writer) == mark.position
+        return mark is not None and self.position(table, mark.writer) == mark.position
 
     def scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
         """Rows of some folders. Files written before a column was added read null in it."""
@@ -117,8 +126,8 @@ class Lakehouse:
             return empty_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
-    def read(self, table: str, version: Version | None = None) -> DataFrame:
-        version = version or self.require(table)[0]
+    def read(self, table: str) -> DataFrame:
+        (version,) = self.require(table)
         if version.keys and len(version.folders) > 1:
             return self._read_upserted(version)
         return self.scan([*version.archive, *version.folders], version.columns)
@@ -127,6 +136,13 @@ class Lakehouse:
         (version,) = self.require(table)
         return self.scan(version.folders, version.columns)
 
+    def read_since(self, table: str, number: int) -> DataFrame:
+        """The rows that were written after the version with that number."""
+        (version,) = self.require(table)
+        earlier = self.version(table, number)
+        known = set(earlier.folders if earlier else ())
+        return self.scan([path for path in version.folders if path not in known], version.columns)
+
     def bronze(self) -> PerResource:
         return {resource: self.read(resource.bronze_table) for resource in RESOURCES}
 
@@ -137,6 +153,9 @@ class Lakehouse:
         """The current silver rows of a resource. Archived history isn't even listed."""
         return self.read_unarchived(resource.silver_table).filter("is_current")
 
+    def current_facts(self) -> PerResource:
+        return {resource: self.current(resource) for resource in FACTS}
+
     def create(self, table: str, columns: Columns, keys: Sequence[str] = ()) -> None:
         """Create an empty table, unless it exists."""
         if not self.exists(table):
@@ -159,15 +178,15 @@ class Lakehouse:
         if self.has_mark(table, mark):
             return
         (version,) = self.require(table)
-        staged = self.stage_routed(rows, table, F.when(archived, "archive").otherwise("open"))
+        route = F.when(archived, "archive").otherwise("open")
+        staged = self.stage_routed(rows.withColumn(_ROUTE, route), self.new_folder(table))
         archive = [*version.archive, *staged.get("archive", [])]
         self.commit(table, replace(version, folders=staged.get("open", []), archive=archive), mark)
 
     def upsert(self, table: str, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the rows of the keys that occur in `rows`, writing nothing but `rows`.
 
-        The table must have been created with keys. Pending upserts are folded into it when they
-        become many.
+        The table must have been created with keys. It is compacted when many upserts are pending.
         """
         if self.has_mark(table, mark):
             return
@@ -177,7 +196,11 @@ class Lakehouse:
         folder = self.stage(rows.withColumn(_REVISION, F.lit(version.number)), table)
         self.commit(table, replace(version, folders=[*version.folders, folder]), mark)
         if len(version.folders) > MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table))
+            self.compact(table)
+
+    def compact(self, table: str) -> None:
+        """Rewrite the table's many small folders as one."""
+        self.replace(table, self.read(table))
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}_{uuid4().hex}"
@@ -188,30 +211,33 @@ class Lakehouse:
         rows.write.parquet(folder)
         return folder
 
-    def stage_routed(self, rows: DataFrame, name: str, route: Column) -> dict[str, list[str]]:
-        """Split rows over several new folders in one pass; returns the folders of each route."""
-        folder = self.new_folder(name)
-        rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(folder)
-        routes = (n for n in self.files.names_in(folder) if n.startswith(f"{_ROUTE}="))
-        return {n.removeprefix(f"{_ROUTE}="): [f"{folder}/{n}"] for n in routes}
+    def stage_routed(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
+        """Write a new folder with a subfolder per value of the `route` column, in one pass."""
+        rows.write.partitionBy(_ROUTE).parquet(folder)
+        return self.routes(folder)
+
+    def routes(self, folder: str) -> dict[str, list[str]]:
+        """The folders of each route that received rows."""
+        names = (name for name in self.files.names_in(folder) if name.startswith(f"{_ROUTE}="))
+        return {name.removeprefix(f"{_ROUTE}="): [f"{folder}/{name}"] for name in names}
 
     def append_staged(
         self, table: str, folders: Iterable[str], columns: Columns, mark: Mark | None = None
     ) -> None:
         if self.has_mark(table, mark):
             return
-        version = self.version(table) or Version(0, {})
-        clashes = [n for n, kind in columns.items() if version.columns.get(n, kind) != kind]
+        old = self.version(table) or Version(0, {})
+        clashes = [name for name, kind in columns.items() if old.columns.get(name, kind) != kind]
         if clashes:
             raise ValueError(f"{table} stores other types in: {', '.join(clashes)}")
-        grown = {**version.columns, **columns}
-        self.commit(table, replace(version, columns=grown, folders=[*version.folders, *folders]), mark)
+        grown = replace(old, columns={**old.columns, **columns}, folders=[*old.folders, *folders])
+        self.commit(table, grown, mark)
 
     def replace_staged(
         self, table: str, folders: Iterable[str], columns: Columns, mark: Mark | None = None
     ) -> None:
-        version = self.version(table) or Version(0, {})
-        self.commit(table, replace(version, columns=columns, folders=[*folders], archive=[]), mark)
+        old = self.version(table) or Version(0, {})
+        self.commit(table, replace(old, columns=columns, folders=[*folders], archive=[]), mark)
 
     def commit(self, table: str, version: Version, mark: Mark | None = None) -> None:
         """Store an edited version as its successor. Fails if another writer got there first."""
@@ -220,6 +246,17 @@ class Lakehouse:
         path = self._version_file(table, successor.number)
         self.files.write_new_text(path, json.dumps(asdict(successor), indent=1))
 
+    @cached_property
+    def _origins(self) -> dict[str, Version]:
+        if not self.files.exists(path := f"{self.root}/{_ORIGINS}"):
+            return {}
+        return {name: Version(**v) for name, v in json.loads(self.files.read_text(path)).items()}
+
+    def _export(self, table: str) -> Version | None:
+        if table in DECLARED_COLUMNS and self.files.exists(path := f"{self.root}/{table}.parquet"):
+            return Version(0, DECLARED_COLUMNS[table], [path])
+        return None
+
     def _version_file(self, table: str, number: int) -> str:
         return f"{self.root}/versions/{table}/{number:08d}.json"
 

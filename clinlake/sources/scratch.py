@@ -1,17 +1,41 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.schemas import quoted
 from clinlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@dataclass(frozen=True)
+class Stored:
+    """Rows in scratch space, with what was measured while they were written.
+
+    `count` and `size`, in uncompressed bytes, stay upper bounds under `filter` and `select`.
+    """
+
+    rows: DataFrame
+    count: int
+    size: int
+    measures: Mapping[str, Any]
+
+    def filter(self, condition: Column | str) -> Stored:
+        return replace(self, rows=self.rows.filter(condition))
+
+    def select(self, *expressions: str) -> Stored:
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
@@ -31,29 +55,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark).qualify(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and read them back, which cuts their lineage and tells Spark their size."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back, which cuts their lineage and tells Spark their size.
+
+    They are read back in `spark`, if given, and in their own session otherwise.
+    """
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that are computed along with the next action on the returned rows."""
+    """Attach aggregates that are computed along with the next action on the returned rows.
+
+    Use this only in a job's last stage: earlier stages count twice when they are run again.
+    """
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return rows.observe(observation, *named), observation
 
 
-def materialize_measured(
-    rows: DataFrame, purpose: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and compute aggregates of the rows in the same pass."""
-    rows, observation = measured(rows, **measures)
-    return materialize(rows, purpose), observation.get
+def store(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
+    """`materialize`, and measure count, size and any further aggregates in the same pass."""
+    row_size = " + ".join(_value_size(quoted(name), kind) for name, kind in rows.dtypes)
+    rows, observation = measured(
+        rows, _count=F.expr("count(*)"), _size=F.expr(f"sum(0L + {row_size})"), **measures
+    )
+    written = materialize(rows, purpose)
+    values = observation.get
+    return Stored(written, values.pop("_count"), values.pop("_size") or 0, values)
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    stored, measures = materialize_measured(rows, purpose, rows_written=F.count("*"))
-    return stored, measures["rows_written"]
+def _value_size(column: str, kind: str) -> str:
+    if kind in ("string", "binary"):
+        return f"8 + coalesce(octet_length({column}), 0)"
+    if "<" in kind:
+        return f"8 + coalesce(octet_length(to_json({column})), 0)"
+    return "8"
