@@ -50,9 +50,11 @@ def rolling_means(observations: DataFrame, span: timedelta) -> DataFrame:
 def outliers(observations: DataFrame, z_limit: float) -> DataFrame:
     """Readings more than `z_limit` standard deviations from the mean of their measure."""
     values = measurements(observations).select("observation_id", "patient_id", *MEASURE, "value")
+    # Rounding can leave equal values with a tiny deviation, which would make outliers of them all.
+    deviation = F.when(F.min("value") < F.max("value"), F.stddev_samp("value"))
     spread = (
         values.groupBy(*MEASURE)
-        .agg(F.mean("value").alias("group_mean"), F.stddev_samp("value").alias("group_stddev"))
+        .agg(F.mean("value").alias("group_mean"), deviation.alias("group_stddev"))
         .filter("group_stddev > 0")
     )
     return (

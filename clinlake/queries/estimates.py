@@ -11,7 +11,8 @@ from clinlake.models.segments import segment_patients
 from clinlake.resources import OBSERVATION
 from clinlake.sources.lakehouse import Lakehouse
 
-TRAIN_UNTIL = datetime(2024, 8, 1, tzinfo=timezone.utc)
+READMISSION_TRAIN_UNTIL = datetime(2024, 8, 1, tzinfo=timezone.utc)
+DURATION_TRAIN_UNTIL = datetime(2024, 9, 1, tzinfo=timezone.utc)
 
 # Later stays are too recent to know whether a readmission follows.
 LABELLED_UNTIL = datetime(2024, 11, 1, tzinfo=timezone.utc)
@@ -37,12 +38,13 @@ def approx_heavy_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Train a model of 30-day readmission on earlier inpatient stays, and score later ones."""
-    return backtest_readmission(Lakehouse(spark, root).copy(), TRAIN_UNTIL, LABELLED_UNTIL)
+    lake = Lakehouse(spark, root).copy()
+    return backtest_readmission(lake, READMISSION_TRAIN_UNTIL, LABELLED_UNTIL)
 
 
 def encounter_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Train a model of encounter length on earlier encounters, and predict later ones."""
-    return backtest_duration(Lakehouse(spark, root).copy(), TRAIN_UNTIL)
+    return backtest_duration(Lakehouse(spark, root).copy(), DURATION_TRAIN_UNTIL)
 
 
 def patient_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (load_day, is_latest), unnest((FROM opening))
+SELECT * EXCLUDE (load_day, is_latest, opening), opening.*
 FROM condition_records
 WHERE is_latest

@@ -12,6 +12,6 @@ FROM (
     FROM silver_condition JOIN changes USING (condition_id)
 )
 UNION ALL BY NAME
-SELECT * EXCLUDE (load_day, is_latest, change_kind), unnest((FROM opening))
+SELECT * EXCLUDE (load_day, is_latest, change_kind, opening), opening.*
 FROM condition_records JOIN changes USING (condition_id)
 WHERE is_latest AND change_kind != 'unchanged'

@@ -12,6 +12,6 @@ FROM (
     FROM silver_observation JOIN changes USING (observation_id)
 )
 UNION ALL BY NAME
-SELECT * EXCLUDE (load_day, is_latest, change_kind), unnest((FROM opening))
+SELECT * EXCLUDE (load_day, is_latest, change_kind, opening), opening.*
 FROM observation_records JOIN changes USING (observation_id)
 WHERE is_latest AND change_kind != 'unchanged'

@@ -12,6 +12,6 @@ FROM (
     FROM silver_patient JOIN changes USING (patient_id)
 )
 UNION ALL BY NAME
-SELECT * EXCLUDE (load_day, is_latest, change_kind), unnest((FROM opening))
+SELECT * EXCLUDE (load_day, is_latest, change_kind, opening), opening.*
 FROM patient_records JOIN changes USING (patient_id)
 WHERE is_latest AND change_kind != 'unchanged'

@@ -21,9 +21,19 @@ payloads AS (
         try_cast(effective || '????-01-01'[length(effective) + 1:] AS timestamptz) AS observed_at
     FROM bronze
 ),
--- The newest payload of each id and day; `is_latest` marks the newest of all.
+-- The newest payload of each id and day; `is_latest` marks the newest of all, and `opening` holds
+-- the version columns of a row that the run opens.
 daily_payloads AS (
-    SELECT *, load_day = max(load_day) OVER (PARTITION BY resource_name, id) AS is_latest
+    SELECT
+        *,
+        load_day = max(load_day) OVER (PARTITION BY resource_name, id) AS is_latest,
+        {
+            effective_start_date: DATE '2025-01-01',
+            effective_end_date: DATE '9999-12-31',
+            is_current: true,
+            created_timestamp: TIMESTAMPTZ '2025-01-01 00:00:00+00',
+            updated_timestamp: TIMESTAMPTZ '2025-01-01 00:00:00+00'
+        } AS opening
     FROM (SELECT *, extraction_timestamp::date AS load_day FROM payloads WHERE id IS NOT NULL)
     QUALIFY row_number() OVER (
         PARTITION BY resource_name, id, load_day
@@ -50,7 +60,7 @@ patient_records AS (
             patient_full_name, '||', patient_gender, '||', patient_birth_date, '||', patient_active,
             '||', patient_city, '||', patient_state, '||', patient_country
         )) AS record_hash,
-        load_day, is_latest
+        load_day, is_latest, opening
     FROM daily_payloads WHERE resource_name = 'Patient'
 ),
 encounter_records AS (
@@ -66,7 +76,7 @@ encounter_records AS (
             encounter_status, '||', encounter_class, '||', encounter_start, '||', encounter_end,
             '||', patient_id
         )) AS record_hash,
-        load_day, is_latest
+        load_day, is_latest, opening
     FROM daily_payloads WHERE resource_name = 'Encounter'
 ),
 observation_records AS (
@@ -84,7 +94,7 @@ observation_records AS (
             observation_status, '||', observation_code, '||', observation_display, '||',
             observation_value, '||', observation_unit, '||', effective, '||', patient_id
         )) AS record_hash,
-        load_day, is_latest
+        load_day, is_latest, opening
     FROM daily_payloads WHERE resource_name = 'Observation'
 ),
 condition_records AS (
@@ -101,19 +111,9 @@ condition_records AS (
             condition_clinical_status, '||', condition_verification_status, '||', condition_code,
             '||', condition_display, '||', onset_date, '||', patient_id
         )) AS record_hash,
-        load_day, is_latest
+        load_day, is_latest, opening
     FROM daily_payloads WHERE resource_name = 'Condition'
 ),
--- The version columns of a row that the run opens, as one struct.
-opening AS (
-    SELECT {
-        effective_start_date: DATE '2025-01-01',
-        effective_end_date: DATE '9999-12-31',
-        is_current: true,
-        created_timestamp: TIMESTAMPTZ '2025-01-01 00:00:00+00',
-        updated_timestamp: TIMESTAMPTZ '2025-01-01 00:00:00+00'
-    }
-),
 source_hashes AS (
     SELECT 'Patient' AS resource_name, patient_id AS business_key, record_hash AS source_hash
     FROM patient_records WHERE is_latest
