@@ -85,7 +85,7 @@ def overdue_checks(
     due_since: date,
     as_of: date,
 ) -> DataFrame:
-    """Living patients with an active condition whose last check was before `due_since`, or never."""
+    """Living patients with an active condition who have had no check since `due_since`."""
     living = (
         patients.groupBy("patient_id")
         .agg(F.expr("count_if(patient_deceased = 'true') AS deaths"))

@@ -5,7 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.analytics.inputs import PERIOD, encounter_periods, timed_encounters, timed_observations
+from clinlake.analytics.inputs import (
+    PERIOD,
+    encounter_periods,
+    timed_encounters,
+    timed_observations,
+)
 from clinlake.frames import union_all
 from clinlake.functions.times import minutes_between, seconds_between, utc_date
 from clinlake.operators.ordered import OrderedGroups
@@ -147,15 +152,12 @@ def _midnights_in_care(encounters: DataFrame, first_day: date, last_day: date) -
     def next_midnight(moment: str) -> Column:
         return F.date_add(utc_date(F.timestamp_micros(F.unix_micros(moment) - 1)), 1)
 
+    arrival = F.greatest(next_midnight("encounter_start"), F.lit(first_day))
+    departure = F.least(next_midnight("encounter_end"), F.lit(last_day + timedelta(1)))
     return (
         timed_encounters(encounters.filter("encounter_status IN ('finished', 'in-progress')"))
         .filter("encounter_start IS NOT NULL")
         .filter("encounter_end IS NOT NULL OR encounter_status = 'in-progress'")
-        .withColumns(
-            {
-                "arrival": F.greatest(next_midnight("encounter_start"), F.lit(first_day)),
-                "departure": F.least(next_midnight("encounter_end"), F.lit(last_day + timedelta(1))),
-            }
-        )
+        .withColumns({"arrival": arrival, "departure": departure})
         .filter("arrival < departure")
     )

@@ -40,7 +40,8 @@ def with_patient_version(
         observation_date=utc_date(instant("observation_effective")),
     )
     in_period = "valid_from <= observation_date AND observation_date < valid_to"
-    return lookup_join(dated, periods, ["patient_id"], where=in_period, like=observations).selectExpr(
+    joined = lookup_join(dated, periods, ["patient_id"], where=in_period, like=observations)
+    return joined.selectExpr(
         "observation_id",
         "patient_id",
         "observation_date",

@@ -61,7 +61,8 @@ def lookalikes(patients: DataFrame, max_edits: int) -> DataFrame:
         .selectExpr("born", "name AS text_a", "name AS text_b", "0 AS distance")
     )
     names = similar_pairs(records, "born", "name", max_edits).unionByName(shared_names)
-    first = records.toDF("id_a", "born", "text_a").join(materialize(names, "pairs"), ["born", "text_a"])
+    names = materialize(names, "similar_names")
+    first = records.toDF("id_a", "born", "text_a").join(names, ["born", "text_a"])
     return (
         tiled_join(first, records.toDF("id_b", "born", "text_b"), ["born", "text_b"])
         .filter("IF(distance = 0, id_a < id_b, id_a != id_b)")

@@ -39,8 +39,8 @@ def rolling_means(observations: DataFrame, span: timedelta) -> DataFrame:
         )
 
     rows, sample = readings(observations), readings(sample_rows(observations))
-    totals = with_trailing_totals(rows, ["patient_id", *MEASURE], "observed_at", "value", span, sample)
-    return totals.selectExpr(
+    series = ["patient_id", *MEASURE]
+    return with_trailing_totals(rows, series, "observed_at", "value", span, sample).selectExpr(
         *rows.columns,
         "trailing_count AS window_readings",
         "trailing_sum / trailing_count AS window_mean",

@@ -48,4 +48,4 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Co
     if not rows:
         return empty_rows(spark, columns)
     table = pa.table(dict(zip(columns, map(list, zip(*rows)))))
-    return spark.createDataFrame(table, ddl(columns))
+    return spark.createDataFrame(table, ddl(columns)).coalesce(1)

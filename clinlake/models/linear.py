@@ -38,7 +38,7 @@ def fit_weights(
 
 def save_weights(lake: Lakehouse, table: str, weights: Mapping[str, float]) -> None:
     columns = {"feature": "string", "weight": "double"}
-    lake.replace(table, literal_rows(lake.spark, list(weights.items()), columns).coalesce(1))
+    lake.replace(table, literal_rows(lake.spark, list(weights.items()), columns))
 
 
 def load_weights(lake: Lakehouse, table: str) -> dict[str, float]:

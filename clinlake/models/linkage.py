@@ -1,17 +1,11 @@
 """Record linkage: learn from stated links how much each agreement says, and merge each person.
 
-The model is that of Fellegi and Sunter (1969). A level of agreement weighs the logarithm of how
-much more often linked records reach it than two random ones, and two records match if their
-weights outdo the prior odds against it.
-
-No candidate pairs are ever formed. Every level means that two records share a key, so each
-combination of levels that is just strong enough to match is itself a key. Grouping by those keys
-finds every match of the model.
+No candidate pairs are ever formed. Every level of agreement means that two records share a key, so
+each combination of levels that is just strong enough to match is itself a key. Grouping by those
+keys finds every match of the model.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +15,15 @@ from clinlake.concurrency import run_together
 from clinlake.frames import literal_rows
 from clinlake.functions.text import full_name, name_key
 from clinlake.functions.times import is_partial_date, written_date
-from clinlake.models.linear import INTERCEPT, load_weights, report_quality, save_weights
+from clinlake.models.agreement import (
+    LEVELS,
+    OUTCOMES,
+    Pattern,
+    estimate_weights,
+    is_match,
+    matching_rules,
+)
+from clinlake.models.linear import load_weights, report_quality, save_weights
 from clinlake.operators.graphs import connected_components
 from clinlake.operators.ranking import latest_per_key
 from clinlake.operators.skew import lookup_join
@@ -34,32 +36,15 @@ LINKAGE_MODEL = "linkage_model"
 PATIENT_PERSONS = "patient_persons"
 PERSONS = "persons"
 
-# The levels at which each field can agree, strongest first. Each level implies the weaker ones.
-LEVELS = {
-    "given": ("given_name",),
-    "family": ("family_name", "family_typo"),
-    "birth": ("birth_day", "birth_year"),
-    "sex": ("gender",),
-    "address": ("town", "state"),
-}
-
 # A birth date is taken for a placeholder if it is this many times as common as the average one.
 PLACEHOLDER_FACTOR = 50
 
 # Longer text is no name that someone mistyped; it agrees only if it is equal.
 LONGEST_MISTYPED_NAME = 64
 
-Pattern = tuple[str, ...]
-
-_OUTCOMES = [(*levels, f"{field}_differs") for field, levels in LEVELS.items()]
 _EXACT_LEVELS = [level for levels in LEVELS.values() for level in levels if level != "family_typo"]
 _ATTRIBUTES = tuple(PATIENT.paths)
 
-# The name and all its forms with one letter left out; names one slip apart share one of these.
-_SPELLINGS = f"""IF(length({{0}}) BETWEEN 2 AND {LONGEST_MISTYPED_NAME},
-    array_distinct(transform(sequence(1, length({{0}}) + 1), at -> overlay({{0}}, '', at, 1))),
-    array({{0}}))"""
-
 
 def link_patients(lake: Lakehouse, confidence: float) -> DataFrame:
     """Fit and save the model, assign every patient id to a person, and return the merged persons.
@@ -67,27 +52,16 @@ def link_patients(lake: Lakehouse, confidence: float) -> DataFrame:
     Records are one person if a stated link, or a match of at least this probability, connects them.
     """
     bronze = lake.read(PATIENT.bronze_table)
-    pair = ["least(patient_id, linked_id) AS node", "greatest(patient_id, linked_id) AS other"]
-    links = stated_links(bronze).filter("patient_id != linked_id").selectExpr(*pair).distinct()
     records, links = run_together(
         lake.spark,
         lambda: store(comparable_records(bronze, lake.current(PATIENT)), "records"),
-        lambda: materialize(links, "links"),
-    )
-    linked, by_chance = run_together(
-        lake.spark, lambda: _linked_patterns(links, records), lambda: _chance_pairs(records.rows)
+        lambda: materialize(linked_pairs(bronze), "links"),
     )
-    save_weights(lake, LINKAGE_MODEL, estimate_weights(linked, by_chance, records.count))
-
-    weights = load_weights(lake, LINKAGE_MODEL)
-    found = sum(pairs for pattern, pairs in linked.items() if _matches(pattern, weights, confidence))
-    counts = {"linked_pairs": "bigint", "matched_by_model": "bigint"}
-    quality = literal_rows(lake.spark, [(sum(linked.values()), found)], counts)
-    report_quality(lake, LINKAGE_MODEL, quality)
+    fit_linkage(lake, records, links, confidence)
 
-    matches = matching_links(records.rows, matching_rules(weights, confidence))
-    persons = connected_components(links.unionByName(matches)).withColumnRenamed("node", "patient_id")
-    assigned = records.rows.join(persons, "patient_id", "left").selectExpr(
+    rules = matching_rules(load_weights(lake, LINKAGE_MODEL), confidence)
+    persons = connected_components(links.unionByName(matching_links(records.rows, rules)))
+    assigned = records.rows.join(persons, F.expr("patient_id = node"), "left").selectExpr(
         "patient_id",
         "coalesce(component, patient_id) AS person_id",
         *_ATTRIBUTES,
@@ -99,6 +73,12 @@ def link_patients(lake: Lakehouse, confidence: float) -> DataFrame:
     return lake.read(PERSONS)
 
 
+def linked_pairs(bronze: DataFrame) -> DataFrame:
+    """Each pair of ids that some payload links, once, as `node` and `other`."""
+    pair = ["least(patient_id, linked_id) AS node", "greatest(patient_id, linked_id) AS other"]
+    return stated_links(bronze).filter("patient_id != linked_id").selectExpr(*pair).distinct()
+
+
 def comparable_records(bronze: DataFrame, current: DataFrame) -> DataFrame:
     """The newest record of each id in either layer, with a column per exact level of agreement."""
     columns = ["patient_id", "extraction_timestamp", *_ATTRIBUTES]
@@ -129,42 +109,18 @@ def comparable_records(bronze: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def estimate_weights(
-    linked: Mapping[Pattern, int], by_chance: Mapping[str, float], records: int
-) -> dict[str, float]:
-    """The weight of each outcome, and the prior log odds of a match as the intercept.
-
-    `linked` counts the linked pairs by their outcomes, and `by_chance` all pairs that reach a level.
-    Half a pair is added to every count, so that an outcome never seen isn't deemed impossible.
-    """
-    links, pairs = sum(linked.values()), records * (records - 1) / 2
-    weights = {INTERCEPT: math.log(links / (pairs + 1)) if links else -math.inf}
-    for outcomes in _OUTCOMES:
-        reached = [0, *(min(by_chance.get(level, 0), pairs) for level in outcomes[:-1]), pairs]
-        weaker = -math.inf
-        for place, outcome in reversed(list(enumerate(outcomes))):
-            if_linked = sum(count for pattern, count in linked.items() if outcome in pattern) + 0.5
-            if_random = reached[place + 1] - reached[place] + 0.5
-            weight = math.log(if_linked / (links + 1) / (if_random / (pairs + 1)))
-            weights[outcome] = weaker = max(weight, weaker)
-    return weights
-
-
-def matching_rules(weights: Mapping[str, float], confidence: float) -> list[Pattern]:
-    """The sets of levels that match, but would not if any one field agreed less."""
-
-    def pattern(places: Sequence[int]) -> Pattern:
-        return tuple(outcomes[place] for outcomes, place in zip(_OUTCOMES, places))
-
-    every = product(*(range(len(outcomes)) for outcomes in _OUTCOMES))
-    enough = {places for places in every if _matches(pattern(places), weights, confidence)}
-    weakest = (
-        places
-        for places in sorted(enough)
-        if not any((*places[:at], p + 1, *places[at + 1 :]) in enough for at, p in enumerate(places))
+def fit_linkage(lake: Lakehouse, records: Stored, links: DataFrame, confidence: float) -> None:
+    """Save the weights that the links teach, and report how many of the links they would find."""
+    linked, by_chance = run_together(
+        lake.spark, lambda: _linked_patterns(links, records), lambda: _chance_pairs(records.rows)
     )
-    rules = (tuple(o for o in pattern(places) if not o.endswith("_differs")) for places in weakest)
-    return [rule for rule in rules if rule]
+    weights = estimate_weights(linked, by_chance, records.count)
+    save_weights(lake, LINKAGE_MODEL, weights)
+
+    found = sum(linked[pattern] for pattern in linked if is_match(pattern, weights, confidence))
+    counts = {"linked_pairs": "bigint", "matched_by_model": "bigint"}
+    quality = literal_rows(lake.spark, [(sum(linked.values()), found)], counts)
+    report_quality(lake, LINKAGE_MODEL, quality)
 
 
 def matching_links(records: DataFrame, rules: Sequence[Pattern]) -> DataFrame:
@@ -173,15 +129,15 @@ def matching_links(records: DataFrame, rules: Sequence[Pattern]) -> DataFrame:
     def keys(number: int, rule: Pattern) -> str:
         parts = ", '  ', ".join([f"'{number}'", *rule])
         if "family_typo" in rule:
-            return f"transform({_SPELLINGS.format('family_name')}, family_typo -> concat({parts}))"
+            return f"transform({_spellings('family_name')}, family_typo -> concat({parts}))"
         return f"array(concat({parts}))"
 
     every_key = ", ".join(["array(string(NULL))", *(keys(*rule) for rule in enumerate(rules))])
-    keyed = records.selectExpr("patient_id AS node", f"explode(concat({every_key})) AS key").dropna()
-    shared = store(keyed.groupBy("key").count().filter("count > 1").select("key"), "shared_keys")
-    members = materialize(lookup_join(keyed, shared, ["key"], "semi"), "members")
-    least = store(members.groupBy("key").agg(F.min("node").alias("other")), "least_members")
-    return lookup_join(members, least, ["key"]).select("node", "other")
+    keyed = records.selectExpr("patient_id AS node", f"explode(concat({every_key})) AS key")
+    keyed = keyed.filter("key IS NOT NULL")
+    holders = keyed.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("records"))
+    shared = store(holders.filter("records > 1").drop("records"), "shared_keys")
+    return lookup_join(keyed, shared, ["key"], "inner").select("node", "other")
 
 
 def merged_persons(assigned: DataFrame) -> DataFrame:
@@ -206,26 +162,29 @@ def merged_persons(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _matches(pattern: Pattern, weights: Mapping[str, float], confidence: float) -> bool:
-    log_odds = weights[INTERCEPT] + sum(weights[outcome] for outcome in pattern)
-    return log_odds >= math.log(confidence / (1 - confidence))
+def _spellings(name: str) -> str:
+    """The name and its forms with one letter left out; names one slip apart share one of these."""
+    shortened = f"transform(sequence(1, length({name}) + 1), at -> overlay({name}, '', at, 1))"
+    may_be_mistyped = f"length({name}) BETWEEN 2 AND {LONGEST_MISTYPED_NAME}"
+    return f"IF({may_be_mistyped}, array_distinct({shortened}), array({name}))"
 
 
 def _linked_patterns(links: DataFrame, records: Stored) -> dict[Pattern, int]:
-    """How many linked pairs have each combination of outcomes."""
+    """How many linked pairs have each of the hundred or so combinations of outcomes."""
     for side in ("node", "other"):
         levels = (f"{level} AS {side}_{level}" for level in _EXACT_LEVELS)
-        links = lookup_join(links, records.select(f"patient_id AS {side}", *levels), [side], "inner")
-    spellings = ", ".join(_SPELLINGS.format(f"{side}_family_name") for side in ("node", "other"))
+        record = records.select(f"patient_id AS {side}", *levels)
+        links = lookup_join(links, record, [side], "inner")
+    spellings = ", ".join(_spellings(f"{side}_family_name") for side in ("node", "other"))
     agrees = {level: f"node_{level} = other_{level}" for level in _EXACT_LEVELS}
     agrees["family_typo"] = f"arrays_overlap({spellings})"
 
-    def outcome(*levels: str) -> Column:
-        cases = " ".join(f"WHEN {agrees[level]} THEN '{level}'" for level in levels[:-1])
-        return F.expr(f"CASE {cases} ELSE '{levels[-1]}' END").alias(levels[0])
+    def outcome(field: str) -> Column:
+        cases = " ".join(f"WHEN {agrees[level]} THEN '{level}'" for level in LEVELS[field])
+        return F.expr(f"CASE {cases} ELSE '{OUTCOMES[field][-1]}' END").alias(field)
 
-    patterns = links.select(*(outcome(*outcomes) for outcomes in _OUTCOMES))
-    return {tuple(row[:-1]): row[-1] for row in patterns.groupBy(*patterns.columns).count().collect()}
+    patterns = links.select(*map(outcome, LEVELS)).groupBy(*LEVELS).count()
+    return {tuple(pattern): pairs for *pattern, pairs in patterns.collect()}
 
 
 def _chance_pairs(records: DataFrame) -> dict[str, float]:
@@ -235,7 +194,7 @@ def _chance_pairs(records: DataFrame) -> dict[str, float]:
     equal = counts.selectExpr("level", "n * (n - 1) / 2 AS pairs")
     mistyped = (
         counts.filter("level = 'family_name'")
-        .selectExpr(f"explode({_SPELLINGS.format('value')}) AS spelling", "n")
+        .selectExpr(f"explode({_spellings('value')}) AS spelling", "n")
         .groupBy("spelling")
         .agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"))
         .selectExpr("'family_typo' AS level", "pairs")

@@ -27,7 +27,7 @@ READMISSION_MODEL = "readmission_model"
 
 
 def backtest_readmission(lake: Lakehouse, train_until: datetime, test_until: datetime) -> DataFrame:
-    """Fit and save the model on stays that ended earlier, then score and judge the later ones."""
+    """Fit and save the model on stays that ended earlier, then score the later ones with it."""
     stays = stay_examples(lake).filter(F.col("encounter_end") < test_until)
     stays = materialize(stays, "stays")
     is_earlier = F.col("encounter_end") < train_until

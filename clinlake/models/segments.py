@@ -5,114 +5,85 @@ Billions of patients share few distinct triples of counts, so the fit runs on th
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.concurrency import run_each
 from clinlake.frames import literal_rows
 from clinlake.plans.gold import TOTALS, with_fact_totals
 from clinlake.resources import PATIENT
 from clinlake.sources.lakehouse import Lakehouse
-from clinlake.sources.scratch import materialize
+from clinlake.sources.scratch import store
 
 SEGMENT_CENTRES = "segment_centres"
 COUNTS = tuple(f"{resource.name.lower()}_count" for resource in TOTALS)
 
+# A single start can end in a poor optimum, so several run side by side and the best is kept.
+STARTS = 2
 MAX_ITERATIONS = 50
 SETTLED_SHIFT = 0.005
 
-# Starting centres are searched for on a coarse grid, of which the fullest cells are enough.
-GRID_STEP = 0.05
-GRID_CELLS = 4096
-STARTS = 24
+# Starting points are drawn per partition, so a repeatable fit needs the same ones on any cluster.
+POINT_PARTITIONS = 8
 
-_AXES = tuple(f"{name}_axis" for name in COUNTS)
+# Sums differ in their last bits with the order of the rows; rounding makes the fit repeatable.
 _DIGITS = 8
 
+_CENTRE_COLUMNS = {"segment": "int", "centre": "array<double>", "scale": "array<double>"}
+
 
 def segment_patients(lake: Lakehouse, segments: int) -> DataFrame:
-    """Fit and save the centres, and return every current patient with its counts and `segment`."""
-    patients = lake.current(PATIENT).select("patient_id").distinct()
-    usage = with_fact_totals(patients, lake.current_facts()).toDF("patient_id", *COUNTS)
-    usage = materialize(usage, "usage")
-    lake.replace(SEGMENT_CENTRES, fit_centres(usage, segments).coalesce(1))
-    return with_segment(lake, usage)
+    """Fit and save the centres, and return every current patient with its counts and `segment`.
 
+    Segments are numbered from the lightest use up. A saved `centre` is in standard deviations;
+    multiplying it by the `scale` gives log counts.
+    """
+    patients = lake.current(PATIENT).select("patient_id").distinct()
+    counted = with_fact_totals(patients, lake.current_facts()).toDF("patient_id", *COUNTS)
+    usage = store(counted, "usage", **{name: F.stddev_pop(F.log1p(name)) for name in COUNTS})
+    scale = [round(usage.measures[name] or 0, _DIGITS) or 1.0 for name in COUNTS]
+
+    centres = fit_centres(usage.rows, scale, segments) if usage.count else []
+    rows = [(segment, centre, scale) for segment, centre in enumerate(sorted(centres, key=sum))]
+    lake.replace(SEGMENT_CENTRES, literal_rows(lake.spark, rows, _CENTRE_COLUMNS))
+    return with_segment(lake, usage.rows)
+
+
+def fit_centres(usage: DataFrame, scale: Sequence[float], segments: int) -> list[list[float]]:
+    """The centres of the best start; fewer than `segments` if there are too few distinct points."""
+    points = (
+        usage.groupBy(*COUNTS)
+        .count()
+        .repartition(POINT_PARTITIONS, *COUNTS)
+        .sortWithinPartitions(*COUNTS)
+        .select(array_to_vector(F.array(*_axes(scale))).alias("features"), "count")
+        .persist()
+    )
 
-def fit_centres(usage: DataFrame, segments: int) -> DataFrame:
-    """One row per segment, from the lightest use up.
+    def fit(seed: int) -> KMeansModel:
+        limits = {"maxIter": MAX_ITERATIONS, "tol": SETTLED_SHIFT}
+        return KMeans(k=segments, weightCol="count", seed=seed, **limits).fit(points)
 
-    Its `centre` is in log counts; dividing by `scale` gives distances in standard deviations.
-    """
-    columns = {"segment": "int", "centre": "array<double>", "scale": "array<double>"}
-    spread = usage.select(*(F.stddev_pop(F.log1p(name)) for name in COUNTS)).first()
-    if None in spread:
-        return literal_rows(usage.sparkSession, [], columns)
-    scale = [round(deviation, _DIGITS) or 1.0 for deviation in spread]
-    points = materialize(_with_axes(usage.groupBy(*COUNTS).count(), scale), "points")
-
-    centres = _starting_centres(points, segments)
-    means = [F.expr(f"round(sum({axis} * count) / sum(count), {_DIGITS})") for axis in _AXES]
-    for _ in range(MAX_ITERATIONS):
-        before = centres.copy()
-        for segment, *mean in points.groupBy(F.expr(_nearest(centres))).agg(*means).collect():
-            centres[segment] = mean
-        if np.abs(centres - before).max() < SETTLED_SHIFT:
-            break
-    ordered = centres[np.argsort(centres.sum(axis=1))] * scale
-    rows = [(segment, centre, scale) for segment, centre in enumerate(ordered.tolist())]
-    return literal_rows(usage.sparkSession, rows, columns)
+    try:
+        models = run_each(usage.sparkSession, fit, range(STARTS))
+    finally:
+        points.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.round(_DIGITS).tolist() for centre in best.clusterCenters()]
 
 
 def with_segment(lake: Lakehouse, usage: DataFrame) -> DataFrame:
     """Add the `segment` whose saved centre is nearest to each row's `COUNTS`."""
-    saved = sorted(lake.read(SEGMENT_CENTRES).collect())
-    if not saved:
-        return usage.withColumn("segment", F.lit(0))
-    centres = np.array([row.centre for row in saved]) / saved[0].scale
-    placed = _with_axes(usage, saved[0].scale)
-    return placed.selectExpr(*usage.columns, f"{_nearest(centres)} AS segment")
-
-
-def _with_axes(usage: DataFrame, scale: Sequence[float]) -> DataFrame:
-    return usage.withColumns({a: F.log1p(name) / s for a, name, s in zip(_AXES, COUNTS, scale)})
-
-
-def _nearest(centres: np.ndarray) -> str:
     squares = (
-        " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(_AXES, centre))
-        for centre in centres.tolist()
+        sum((axis - value) ** 2 for axis, value in zip(_axes(saved.scale), saved.centre))
+        for saved in sorted(lake.read(SEGMENT_CENTRES).collect())
     )
-    distances = f"array({', '.join(squares)})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    distances = F.array(*squares, F.lit(float("inf")))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return usage.withColumn("segment", nearest.cast("int"))
 
 
-def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
-    """The best of many k-means++ starts on the grid; a single start often ends in a poor optimum."""
-    cells = (
-        points.groupBy(*(F.floor(F.col(axis) / GRID_STEP + 0.5).alias(axis) for axis in _AXES))
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), *_AXES)
-        .limit(GRID_CELLS)
-    )
-    grid = np.array(cells.collect(), dtype=float)
-    places, weights = grid[:, :-1] * GRID_STEP, grid[:, -1]
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((places[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres, odds = np.empty((0, len(_AXES))), weights
-        while len(centres) < segments and odds.any():
-            centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_ITERATIONS):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            members = members[members.any(axis=1)]
-            before, centres = centres, members @ places / members.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centres):
-                break
-        return centres
-
-    return min((one_start() for _ in range(STARTS)), key=lambda c: weights @ distances(c).min(axis=1))
+def _axes(scale: Sequence[float]) -> list[Column]:
+    return [F.log1p(name) / deviation for name, deviation in zip(COUNTS, scale)]

@@ -1,6 +1,6 @@
-"""Following links between rows, in a number of rounds that is logarithmic in the longest chain.
+"""Following links between rows, in a number of passes that is logarithmic in the longest chain.
 
-Every round is written to scratch space, so a lost executor costs part of one round at most.
+Every pass is written to scratch space, so a lost executor costs part of one pass at most.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clinlake.operators.skew import is_small, lookup_join
 from clinlake.sources.scratch import Stored, materialize, store
 
-# Jumps through a broadcast table need no shuffle, so a round can afford several.
+# Jumps through a broadcast table need no shuffle, so a pass can afford several.
 _JUMPS_WHEN_BROADCAST = 4
 
 
@@ -17,19 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between `node` and `other`: each linked `node`, its `component` and its `size`.
 
     A component is named after its least node. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): each node is renamed after the neighbour with the least hash, which removes a
-    constant share of the nodes per round, for chains as well as for stars.
+    Todor, 2020): each node is renamed after a nearby one with a lesser hash. A pass shortens a
+    chain to well under half, and shrinks a star of any size to one node.
     """
     remaining = store(_in_both_directions(links), "links")
-    rounds: list[Stored] = []
-    while remaining.count or not rounds:
-        leaders = store(_leaders(remaining.rows, seed=len(rounds)), "leaders")
-        rounds.append(leaders)
+    passes: list[Stored] = []
+    while remaining.count or not passes:
+        leaders = store(_leaders(remaining.rows, seed=len(passes)), "leaders")
+        passes.append(leaders)
         contracted = _renamed(_renamed(remaining.rows, "node", leaders), "other", leaders)
         remaining = store(contracted.filter("node != other").distinct(), "links")
 
-    labels = rounds.pop()
-    for leaders in reversed(rounds):
+    labels = passes.pop()
+    for leaders in reversed(passes):
         labels = store(_renamed(leaders.rows, "leader", labels), "labels")
     components = labels.rows.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -41,13 +41,13 @@ def tree_roots(children: DataFrame) -> DataFrame:
     """For one row per `node` with its `parent`: that `node`, its `root` and its `depth`.
 
     A parent without a row of its own is a root. Nodes in a loop, or below one, get nulls. In each
-    round a node jumps to the ancestor that its own ancestor has reached, doubling the distance.
+    pass a node jumps to the ancestor that its own ancestor has reached, doubling the distance.
     """
     start = children.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived")
     state, arrived = store(start, "ancestors"), 0
     while arrived < state.count:
         travelling = state.rows.filter("NOT arrived")
-        for _ in range(_JUMPS_WHEN_BROADCAST if is_small(state) else 1):
+        for _ in range(_jumps(state)):
             travelling = _jump(travelling, state)
         everyone = state.rows.filter("arrived").unionByName(travelling)
         state = store(everyone, "ancestors", arrived=F.count_if("arrived"))
@@ -87,12 +87,21 @@ def _in_both_directions(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    lesser = f"IF(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
-    return (
-        links.selectExpr("node", f"{lesser} AS candidate")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
-    )
+    """Step a few times to the neighbour with the least hash, and take the least node on the way.
+
+    Every second step can only lower the hash, so that node is one of the last two.
+    """
+    least = F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("reached")
+    steps = store(links.groupBy("node").agg(least), "steps")
+    onward, walks = steps.select("node AS passed", "reached"), steps.rows
+    for _ in range(_jumps(steps)):
+        walks = lookup_join(walks.selectExpr("node", "reached AS passed"), onward, ["passed"])
+    lesser = f"IF(xxhash64({seed}, passed) < xxhash64({seed}, reached), passed, reached)"
+    return walks.selectExpr("node", f"{lesser} AS leader")
+
+
+def _jumps(table: Stored) -> int:
+    return _JUMPS_WHEN_BROADCAST if is_small(table) else 1
 
 
 def _renamed(rows: DataFrame, column: str, leaders: Stored) -> DataFrame:

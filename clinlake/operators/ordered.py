@@ -171,9 +171,11 @@ def with_running_sums(
     Unlike `OrderedGroups`, this keeps tied rows apart; each sum includes all of them.
     """
     sums = {name: (value, name in backward) for name, value in {**forward, **backward}.items()}
-    ordinary = rows.filter(~hot.contains_row).withColumns(
-        {n: F.sum(value).over(_window(hot.keys, [order], back)) for n, (value, back) in sums.items()}
-    )
+    windowed = {
+        name: F.sum(value).over(_window(hot.keys, [order], back))
+        for name, (value, back) in sums.items()
+    }
+    ordinary = rows.filter(~hot.contains_row).withColumns(windowed)
     if not hot:
         return ordinary
     hot_rows = rows.filter(hot.contains_row)

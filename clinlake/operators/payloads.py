@@ -17,7 +17,7 @@ _STRICT_JSON = (
     " 'columnNameOfCorruptRecord', 'misfit')"
 )
 _STEP = re.compile(r"\[[\d*]+\]|\w+")
-_FITS = "parsed.misfit IS NULL AND parsed.closed IS TRUE AND parsed.document IS NOT NULL"
+_FITS = "_misfit IS NULL AND _closed IS TRUE AND _document IS NOT NULL"
 
 
 def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
@@ -27,39 +27,46 @@ def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFra
     their JSON. A path with one `[*]`, like `link[*].url`, gives an array with an element for every
     element of that list. Absent or wrongly shaped paths, and all paths of invalid text, give null.
     """
-    steps = [_STEP.findall(path) for path in paths.values()]
-    typed = ", ".join(_typed("parsed.document", path) for path in steps)
-    searched = ", ".join(_searched(text, path) for path in paths.values())
-    nothing = ", ".join("NULL" for _ in paths)
-    names = ["is_object", *paths]
-    kinds = ["boolean", *("array<string>" if "[*]" in path else "string" for path in steps)]
-    result = f"struct<{', '.join(f'{name}: {kind}' for name, kind in zip(names, kinds))}>"
-    fields = f"""CASE
-        WHEN {_FITS} THEN CAST(struct(true, {typed}) AS {result})
-        WHEN exists({_parse(text, "struct<id: string>")}, parsed -> {_FITS})
-            THEN CAST(struct(true, {searched}) AS {result})
-        ELSE CAST(struct(false, {nothing}) AS {result}) END"""
-    # The generator keeps Catalyst from repeating the parse in filters on the new columns.
-    generated = f"inline(transform({_parse(text, _schema(steps))}, parsed -> {fields}))"
-    return rows.selectExpr(*(quoted(name) for name in rows.columns if name not in names), generated)
+    steps = {name: _STEP.findall(path) for name, path in paths.items()}
+    kept = [quoted(name) for name in rows.columns if name not in ("is_object", *paths)]
+    fields = (
+        f"CASE WHEN _fits THEN {_typed('_document', steps[name])}"
+        f" WHEN _is_object THEN {_searched(text, path)} END AS {name}"
+        for name, path in paths.items()
+    )
+    return (
+        _with_document(rows, text, _schema(steps.values()))
+        .selectExpr("*", f"{_FITS} AS _fits", f"{_FITS} OR {is_json_object(text)} AS _is_object")
+        .selectExpr(*kept, "_is_object AS is_object", *fields)
+    )
 
 
 def read_as_map(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the top-level members as a map to their text; null unless `text` is one JSON object."""
-    parse = _parse(text, "map<string, string>")
-    members = f"transform({parse}, parsed -> IF({_FITS}, parsed.document, NULL))"
-    return rows.selectExpr("*", f"explode({members}) AS {name}")
+    return _with_document(rows, text, "map<string, string>").selectExpr(
+        *map(quoted, rows.columns), f"IF({_FITS}, _document, NULL) AS {name}"
+    )
+
+
+def is_json_object(text: str) -> str:
+    """SQL that says whether a column holds exactly one valid JSON object."""
+    return f"{_parse(text, 'struct<>')} <=> struct(struct(), true, string(NULL))"
+
+
+def _with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """The generator keeps Catalyst from repeating the parse for every field and filter."""
+    parsed = f"inline(array({_parse(text, schema)})) AS (_document, _closed, _misfit)"
+    return rows.selectExpr("*", parsed)
 
 
 def _parse(text: str, schema: str) -> str:
-    """The parsed text as a one-element array, so that a lambda can name the result.
+    """Parse the text inside an envelope whose last member is reached only if nothing trails it.
 
-    Spark ignores whatever follows a JSON value. The text is therefore put in an envelope whose
-    last member is reached only if nothing trails it.
+    On its own, Spark would ignore whatever follows the first JSON value.
     """
     envelope = f"""concat('{{"document":', {text}, ',"closed":true}}')"""
     columns = f"document {schema}, closed boolean, misfit string"
-    return f"array(from_json({envelope}, '{columns}', {_STRICT_JSON}))"
+    return f"from_json({envelope}, '{columns}', {_STRICT_JSON})"
 
 
 def _schema(paths: Iterable[list[str]]) -> str:
@@ -77,6 +84,7 @@ def _schema(paths: Iterable[list[str]]) -> str:
 
 
 def _typed(value: str, steps: list[str]) -> str:
+    """SQL that follows the steps within a parsed value."""
     for index, step in enumerate(steps):
         if step == "[*]":
             return f"transform({value}, element -> {_typed('element', steps[index + 1 :])})"
@@ -85,6 +93,7 @@ def _typed(value: str, steps: list[str]) -> str:
 
 
 def _searched(text: str, path: str) -> str:
+    """SQL that looks one path up in the text itself."""
     outer, is_list, inner = path.partition("[*]")
     if is_list:
         elements = f"from_json({_searched(text, outer)}, 'array<string>')"

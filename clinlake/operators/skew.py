@@ -5,9 +5,10 @@ when one side is an aggregate on the join key, inside a stateful stream, or for
 cases are handled here and in `ordered`.
 """
 
+import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +21,35 @@ DEFAULT_HOT_ROWS = 25_000
 # The smallest hot group is expected this many times in the sample.
 _SAMPLED_PER_HOT_GROUP = 100
 
+# Salted keys land in partitions at random, so it takes several per partition to even them out.
+_SALTS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Hashes of the largest groups: at most two per shuffle partition, however large the table."""
+    """The largest groups: at most two per shuffle partition, however large the table.
+
+    `shares` maps the hash of each group's keys to its estimated share of the rows.
+    """
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
+    shares: Mapping[int, float] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     @property
     def contains_row(self) -> Column:
-        if not self.hashes:
+        if not self.shares:
             return F.lit(False)
-        return F.expr(f"{_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        return F.expr(f"{_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.shares)})")
+
+    def pieces(self, total: int) -> Column:
+        """Into how many pieces a row's group falls if the table is cut into `total` equal ones."""
+        if not self.shares:
+            return F.lit(1)
+        pairs = ", ".join(f"{h}L, {math.ceil(share * total)}" for h, share in self.shares.items())
+        return F.when(self.contains_row, F.expr(f"map({pairs})[{_hash(self.keys)}]")).otherwise(1)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -58,8 +72,9 @@ def hot_groups_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotGroups:
     counts = sample.selectExpr(f"{_hash(keys)} AS hash").rollup("hash").count()
     largest = counts.orderBy(F.desc("count"), "hash").limit(most + 1).collect()
     sizes = {group: count * step for group, count in largest}
-    limit = max(_smallest_hot_group(spark), sizes.pop(None, 0) // most)
-    return HotGroups(keys, [group for group, size in sizes.items() if size >= limit])
+    total = sizes.pop(None, 0)
+    limit = max(_smallest_hot_group(spark), total // most)
+    return HotGroups(keys, {group: size / total for group, size in sizes.items() if size >= limit})
 
 
 def lookup_join(
@@ -93,7 +108,7 @@ def salted_lookup_join(rows: DataFrame, lookup: Stored, hot: HotGroups) -> DataF
     """A left `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must."""
     if is_small(lookup):
         return _join(rows, F.broadcast(lookup.rows), hot.keys, "left")
-    salts = F.when(hot.contains_row, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = hot.pieces(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     return _join(salted, copies, [*hot.keys, "_salt"], "left").drop("_salt")

@@ -146,13 +146,16 @@ def with_trailing_totals(
             "_ahead",
         )
 
+    def totals(part: str, column: str) -> dict[str, Column]:
+        return {f"{part}_sum": F.col(column), f"{part}_count": F.expr(f"int({column} IS NOT NULL)")}
+
     sample = sample_rows(rows) if sample is None else sample
     summed = with_running_sums(
         visits(rows),
         hot_groups_in_sample(visits(sample), [*keys, "_block"]),
         "_offset",
-        forward={"head_sum": F.col(value), "head_count": F.expr(f"int({value} IS NOT NULL)")},
-        backward={"tail_sum": F.col("_visiting"), "tail_count": F.expr("int(_visiting IS NOT NULL)")},
+        forward=totals("head", value),
+        backward=totals("tail", "_visiting"),
     )
     return summed.filter("_ahead = 0").selectExpr(
         *rows.columns,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clinlake.concurrency import run_each
 from clinlake.frames import literal_rows
 from clinlake.operators.flatten import FlatTable, discover_shape, flat_tables, path_text
-from clinlake.operators.payloads import read_fields
-from clinlake.resources import ID_PATH, RESOURCES, Resource
+from clinlake.operators.payloads import is_json_object
+from clinlake.resources import RESOURCES, Resource
 from clinlake.sources.lakehouse import Lakehouse
 from clinlake.sources.scratch import materialize, measured
 
@@ -35,7 +35,7 @@ def flatten_bronze(lake: Lakehouse) -> DataFrame:
     tables = [table for plan in plans for table in plan]
     written = run_each(lake.spark, lambda table: _write(lake, table), tables)
     entries = [entry for columns in written for entry in columns]
-    lake.replace(FLAT_DICTIONARY, literal_rows(lake.spark, entries, _DICTIONARY_COLUMNS).coalesce(1))
+    lake.replace(FLAT_DICTIONARY, literal_rows(lake.spark, entries, _DICTIONARY_COLUMNS))
     return lake.read(FLAT_DICTIONARY)
 
 
@@ -45,11 +45,11 @@ def _plan_tables(lake: Lakehouse, resource: Resource) -> list[FlatTable]:
         .groupBy("resource_json")
         .agg(F.count("*").alias("copies"), F.max("extraction_timestamp").alias("last_extracted"))
     )
-    documents = read_fields(payloads, "resource_json", {"id": ID_PATH}).selectExpr(
+    documents = payloads.selectExpr(
         "sha2(resource_json, 256) AS payload_sha256",
         "copies",
         "last_extracted",
-        "IF(is_object, try_parse_json(resource_json), NULL) AS document",
+        f"IF({is_json_object('resource_json')}, try_parse_json(resource_json), NULL) AS document",
         "IF(document IS NULL, resource_json, NULL) AS unparsed_json",
     )
     documents = materialize(documents, "documents")
@@ -62,9 +62,9 @@ def _write(lake: Lakehouse, table: FlatTable) -> list[tuple]:
     counts = F.array(F.count("*"), *map(F.count, table.rows.columns))
     rows, observation = measured(table.rows, counts=counts)
     lake.replace(table.name, rows)
-    row_count, *filled = observation.get["counts"]
+    total, *filled = observation.get["counts"]
     paths = {name: path_text(path) for name, path in table.paths.items()}
     return [
-        (table.name, table.parent, name, kind, name in table.keys, paths.get(name), row_count, count)
+        (table.name, table.parent, name, kind, name in table.keys, paths.get(name), total, count)
         for (name, kind), count in zip(table.rows.dtypes, filled)
     ]

@@ -75,7 +75,8 @@ def encounter_facts(encounters: DataFrame) -> DataFrame:
 
 def observation_facts(observations: DataFrame) -> DataFrame:
     """Observations with a typed time, its UTC date, and the value as a number where it is one."""
-    return observations.withColumn("observation_effective", instant("observation_effective")).select(
+    timed = observations.withColumn("observation_effective", instant("observation_effective"))
+    return timed.select(
         "observation_id",
         "patient_id",
         "observation_status",
@@ -106,7 +107,7 @@ def condition_facts(conditions: DataFrame) -> DataFrame:
 
 def typed_rows(resource: Resource, current: DataFrame, as_of: date) -> DataFrame:
     """The gold rows of any resource. Text that cannot be read becomes null; no row is dropped."""
-    if resource is PATIENT:
+    if not resource.is_fact:
         return patient_dimension(current, as_of)
     facts = {ENCOUNTER: encounter_facts, OBSERVATION: observation_facts, CONDITION: condition_facts}
     return facts[resource](current)
@@ -167,10 +168,17 @@ def summary_from_silver(lake: Lakehouse, as_of: date) -> DataFrame:
 def store_gold(lake: Lakehouse, table: str, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
     """Replace a gold table's rows and columns, publish it, and return the stored rows."""
     lake.replace(table, rows, mark)
-    publish_table(lake, table)
+    publish_gold(lake, table)
     return lake.read(table)
 
 
+def publish_gold(lake: Lakehouse, table: str) -> None:
+    """Show a stored gold table in the catalog, together with its analytical view if it has one."""
+    publish_table(lake, table)
+    for view in (view for view, shown in VIEWS.items() if shown == table):
+        publish_view(lake, view, table)
+
+
 def refresh_gold(lake: Lakehouse, as_of: date, full: bool = False) -> None:
     """Rebuild the six gold tables and four views. Nothing is written if a silver table is missing.
 
@@ -187,5 +195,3 @@ def refresh_gold(lake: Lakehouse, as_of: date, full: bool = False) -> None:
     gold = dict(zip(RESOURCES, run_each(lake.spark, build, RESOURCES)))
     summary = store_gold(lake, PATIENT_SUMMARY, patient_summary(gold), mark)
     store_gold(lake, CLINICAL_SUMMARY, clinical_summary(summary), mark)
-    for view, table in VIEWS.items():
-        publish_view(lake, view, table)

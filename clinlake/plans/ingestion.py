@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.concurrency import run_together
-from clinlake.frames import stack_resources
+from clinlake.frames import empty_rows, stack_resources, union_all
 from clinlake.functions.text import endpoint
 from clinlake.functions.times import in_utc
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.pages import FETCH, bronze_rows, ingestion_date, outline_pages
 from clinlake.resources import RESOURCES
-from clinlake.schemas import BRONZE_COLUMNS, BRONZE_TABLES, EXECUTION_LOG, LOG_COLUMNS
+from clinlake.schemas import (
+    BRONZE_COLUMNS,
+    BRONZE_TABLES,
+    EXECUTION_LOG,
+    LOG_COLUMNS,
+    POLLING_COLUMNS,
+)
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store
 
@@ -34,10 +40,9 @@ def ingest_pages(
     """Append and log the fetches among `pages` that haven't been loaded yet.
 
     A fetch with an unreadable page is logged as failed and appends nothing; the others go ahead.
-    Pages may have a `server` column, to tell apart fetches that started at the same instant.
+    Pages may have the `POLLING_COLUMNS`; their server tells apart fetches that started together.
     """
-    if "server" not in pages.columns:
-        pages = pages.withColumn("server", F.lit(""))
+    pages = union_all([pages, empty_rows(lake.spark, POLLING_COLUMNS)]).fillna("", "server")
     for table in BRONZE_TABLES:
         lake.create(table, BRONZE_COLUMNS)
     lake.create(EXECUTION_LOG, LOG_COLUMNS)
@@ -55,6 +60,7 @@ def ingest_pages(
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
     """One row per fetch: its status, what it read and writes, and its error if it has one."""
+    url = F.min_by(endpoint("request_url"), F.expr("struct(NOT readable, file_path)"))
     fetches = (
         outline_pages(pages)
         .groupBy(*_FETCH)
@@ -63,10 +69,11 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
             F.sum("entry_count").alias("entries"),
             F.expr("count_if(NOT readable) AS broken"),
             F.expr("min(IF(readable, NULL, file_path)) AS first_broken"),
-            F.min_by(endpoint("request_url"), F.expr("struct(NOT readable, file_path)")).alias("url"),
+            url.alias("url"),
+            F.max("fetch_seconds").alias("fetch_seconds"),
         )
     )
-    error = "format_string('%d of %d pages are no JSON object, first %s', broken, pages, first_broken)"
+    error = "printf('%d of %d pages are no JSON object, first %s', broken, pages, first_broken)"
     return fetches.selectExpr(
         *_FETCH,
         "IF(broken = 0, 'SUCCESS', 'FAILED') AS status",
@@ -75,6 +82,7 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
         "IF(broken = 0, entries, 0) AS records_written",
         f"IF(broken = 0, NULL, {error}) AS error_message",
         "url AS api_url_or_params",
+        "fetch_seconds",
     )
 
 
@@ -83,7 +91,7 @@ def ingestion_report(lake: Lakehouse) -> DataFrame:
     sizes = stack_resources(
         {r: rows.selectExpr("count(*) AS bronze_rows_after") for r, rows in lake.bronze().items()}
     )
-    fetches = lake.read(LOADED_FETCHES).drop("server", "api_url_or_params")
+    fetches = lake.read(LOADED_FETCHES).drop("api_url_or_params", *POLLING_COLUMNS)
     return fetches.join(F.broadcast(sizes), "resource_name")  # One row per resource.
 
 
@@ -118,14 +126,17 @@ def _publish_last_load(lake: Lakehouse) -> None:
 
 
 def _log_rows(outcomes: DataFrame, run_time: datetime, pipeline_name: str) -> DataFrame:
-    """A fetch lasts from the start of its extraction until the run that loads it."""
-    finished = F.greatest(F.lit(run_time), "extraction_timestamp")
+    """A fetch whose download wasn't timed lasts until the run that loads it."""
+    downloaded = F.expr(
+        "timestamp_micros(unix_micros(extraction_timestamp) + bigint(fetch_seconds * 1e6))"
+    )
+    logged = F.greatest(F.lit(run_time), "extraction_timestamp", downloaded)
     return outcomes.withColumns(
         {
             "pipeline_name": F.lit(pipeline_name),
             "start_time": F.col("extraction_timestamp"),
-            "end_time": finished,
+            "end_time": F.coalesce(downloaded, logged),
             "ingestion_date": ingestion_date(),
-            "execution_timestamp": finished,
+            "execution_timestamp": logged,
         }
     ).select(*LOG_COLUMNS)

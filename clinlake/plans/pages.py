@@ -22,6 +22,11 @@ _OUTLINE = {
 }
 
 
+def fetch_columns(pages: DataFrame) -> list[str]:
+    """`FETCH`, after the `server` that pages carry if several servers were polled in one run."""
+    return [name for name in ("server", *FETCH) if name in pages.columns]
+
+
 def ingestion_date() -> Column:
     return utc_date("extraction_timestamp").cast("string").alias("ingestion_date")
 

@@ -35,10 +35,10 @@ def latest_payloads(bronze: DataFrame, key: str, paths: Mapping[str, str]) -> Da
 
 def clean_records(payloads: DataFrame, resource: Resource, keep: Sequence[str] = ()) -> DataFrame:
     """Clean and hash the resource's fields, as read by `identified_payloads`."""
-    if resource is PATIENT:
-        derived = {"patient_full_name": full_name("patient_given_name", "patient_family_name")}
-    else:
+    if resource.is_fact:
         derived = {"patient_id": linked_id("patient_reference", PATIENT.name)}
+    else:
+        derived = {"patient_full_name": full_name("patient_given_name", "patient_family_name")}
     return (
         payloads.withColumns({resource.code_column: clean_code(resource.code_column), **derived})
         .withColumn("record_hash", record_hash(resource.hashed))

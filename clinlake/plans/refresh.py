@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from clinlake.concurrency import run_together
 from clinlake.functions.times import in_utc
@@ -36,11 +36,14 @@ def validate(lake: Lakehouse) -> dict[str, int]:
         lake.spark, silver_quality(lake.silver()).collect, gold_quality(lake).collect
     )
     for row in silver:
-        _report(row, row.null_key_records or row.duplicate_current_ids)
+        table = f"silver_{row.resource_name.lower()}"
+        _report(table, row.total_records, row.null_key_records, row.duplicate_current_ids)
     for row in gold:
-        _report(row, row.null_ids or row.duplicate_ids)
+        _report(row.table_name, row.total_records, row.null_ids, row.duplicate_ids)
     return {row.table_name: row.total_records for row in gold}
 
 
-def _report(row: Row, flaws: int | None) -> None:
-    log.log(logging.WARNING if flaws else logging.INFO, "%s", row.asDict())
+def _report(table: str, rows: int | None, null_keys: int | None, repeated_keys: int | None) -> None:
+    log.info("%s: %s rows", table, rows)
+    if null_keys or repeated_keys:
+        log.warning("%s: %d null keys, %d keys current twice", table, null_keys, repeated_keys)

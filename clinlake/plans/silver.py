@@ -78,10 +78,14 @@ def merge_resource(
 
 
 def write_history(
-    lake: Lakehouse, resource: Resource, closing: Stored, versions: DataFrame, mark: Mark | None
+    lake: Lakehouse, resource: Resource, successors: Stored, versions: DataFrame, mark: Mark | None
 ) -> None:
-    """Close and insert versions. Closed rows move to the archive and are never rewritten again."""
+    """Insert `versions`, and close the current rows that the `successors` among them replace.
+
+    Closed rows move to the archive and are never rewritten again.
+    """
     table = resource.silver_table
+    closing = successors.select(resource.key, "created_timestamp AS closed_at")
     history = close_and_insert(lake.read_unarchived(table), closing, versions, resource.key)
     lake.replace_unarchived(table, history, F.expr("is_current IS NOT TRUE"), mark)
 
@@ -164,9 +168,7 @@ def _merge_changes(
     versions = as_versions(classified.filter("change != 'unchanged'"), F.lit(run_time))
     changes = store(versions, "changes")
     if changes.count:
-        closing = changes.filter("change = 'changed'")
-        closing = closing.select(resource.key, "created_timestamp AS closed_at")
-        write_history(lake, resource, closing, changes.rows, mark)
+        write_history(lake, resource, changes.filter("change = 'changed'"), changes.rows, mark)
     elif mark:
         lake.append_staged(resource.silver_table, [], {}, mark)
     return Merge(resource, bronze, **counts.get, changes=changes, before=before, version=version)

@@ -1,5 +1,7 @@
 """Jobs that tidy up or rebuild stored tables: quarantine, compaction, repair and backfill."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,22 @@ def backfill_history(lake: Lakehouse, resource: Resource) -> DataFrame:
     return _replace_history(lake, resource, versions)
 
 
+def superseded_folders(lake: Lakehouse) -> list[str]:
+    """The data folders that no table shows any more, or never did because their job was stopped.
+
+    The library deletes nothing. These can be expired while no job runs and no copy is in use.
+    """
+    shown = {path for v in lake.require(*lake.tables()) for path in (*v.folders, *v.archive)}
+
+    def unused_below(folder: str) -> Iterator[str]:
+        names = (name for name in lake.files.names_in(folder) if not name.startswith(("_", ".")))
+        for path in sorted({f"{folder}/{name}" for name in names} - shown):
+            partly_shown = any(other.startswith(f"{path}/") for other in shown)
+            yield from unused_below(path) if partly_shown else [path]
+
+    return list(unused_below(f"{lake.root}/data"))
+
+
 def _replace_history(lake: Lakehouse, resource: Resource, versions: DataFrame) -> DataFrame:
     """Write, check and commit numbered versions. They are returned with their numbers."""
     table = resource.silver_table

@@ -9,7 +9,7 @@ from clinlake.frames import PerResource, stack_resources, with_columns_once
 from clinlake.functions.times import instant, start_of, utc_date
 from clinlake.operators.payloads import read_as_map, read_fields
 from clinlake.operators.ranking import top_per_group
-from clinlake.resources import ID_PATH, LAST_UPDATED_PATH, LOOKBACK_DAYS
+from clinlake.resources import ID_PATH, LAST_UPDATED_PATH, LOOKBACK_DAYS, VERSION_PATH
 from clinlake.sources.scratch import materialize
 
 _HEADER = {"business_key": ID_PATH, "updated_text": LAST_UPDATED_PATH, "type": "resourceType"}
@@ -50,21 +50,35 @@ def most_repeated_ids(bronze: PerResource, limit: int) -> DataFrame:
 
 
 def field_profile(bronze: PerResource) -> DataFrame:
-    """Per table and top-level field: how many payloads and ids fill it, and from when to when."""
+    """Per table and top-level field: how many payloads and ids fill it, and from when to when.
+
+    An id is shuffled with its whole list of fields, and only then spread over them.
+    """
     filled = "transform(filter(map_entries(members), m -> m.value IS NOT NULL), m -> m.key)"
-    # Every payload also counts under a null field name, which gives each table's total.
-    names = f"array_union({filled}, array(string(NULL)))"
+    payloads = read_as_map(stack_resources(bronze), "resource_json", "members").selectExpr(
+        "resource_name",
+        "resource_id",
+        # Every payload also counts under a null field name, which gives each table's total.
+        f"array_union({filled}, array(string(NULL))) AS fields",
+        "1L AS row_count",
+        # As dates these aggregate in a hash table; as text they would need a sort.
+        "try_cast(ingestion_date AS date) AS first_day",
+        "first_day AS last_day",
+    )
+    merged = (
+        F.sum("row_count").alias("row_count"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
     profile = (
-        read_as_map(stack_resources(bronze), "resource_json", "members")
-        .selectExpr("*", f"explode({names}) AS field_name")
+        payloads.groupBy("resource_name", "resource_id", "fields")
+        .agg(*merged)
+        .repartition("resource_name", "resource_id")
+        .withColumn("field_name", F.explode("fields"))
+        .groupBy("resource_name", "resource_id", "field_name")
+        .agg(*merged)
         .groupBy("resource_name", "field_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("resource_id").alias("distinct_ids"),
-            # As dates these aggregate in a hash table; as text they would need a sort.
-            F.expr("string(min(try_cast(ingestion_date AS date))) AS first_ingestion_date"),
-            F.expr("string(max(try_cast(ingestion_date AS date))) AS last_ingestion_date"),
-        )
+        .agg(*merged, F.count("resource_id").alias("distinct_ids"))
     )
     profile = materialize(profile, "field_profile")
     totals = profile.filter("field_name IS NULL").selectExpr("resource_name", "row_count AS total")
@@ -77,8 +91,8 @@ def field_profile(bronze: PerResource) -> DataFrame:
             "row_count",
             "row_count / total AS share",
             "distinct_ids",
-            "first_ingestion_date",
-            "last_ingestion_date",
+            "string(first_day) AS first_ingestion_date",
+            "string(last_day) AS last_ingestion_date",
         )
     )
 
@@ -103,7 +117,7 @@ def stale_winners(bronze: PerResource) -> DataFrame:
     """Ids whose latest row is not their newest version, and why.
 
     Either the older version arrived later, or both came in one run and their times, compared as
-    text, sort the wrong way round because of their offsets.
+    text, sort in the wrong order because of their offsets.
     """
     ids = (
         with_header(stack_resources(bronze))
@@ -122,3 +136,21 @@ def stale_winners(bronze: PerResource) -> DataFrame:
         "newest.last_updated AS newest_updated",
         f"IF({same_run}, 'text_order', 'late_arrival') AS cause",
     )
+
+
+def missed_versions(bronze: PerResource) -> DataFrame:
+    """Ids with holes in their version numbers, because they changed twice between two polls."""
+    paths = {"business_key": ID_PATH, "version_id": VERSION_PATH}
+    return (
+        read_fields(stack_resources(bronze), "resource_json", paths)
+        .filter(F.isnotnull("business_key") & F.col("version_id").rlike(r"^\d{1,18}\z"))
+        .selectExpr("resource_name", "business_key", "try_cast(version_id AS bigint) AS version")
+        .groupBy("resource_name", "business_key")
+        .agg(
+            F.min("version").alias("first_version"),
+            F.max("version").alias("last_version"),
+            F.count_distinct("version").alias("versions_seen"),
+        )
+        .selectExpr("*", "last_version - first_version + 1 - versions_seen AS versions_missed")
+        .filter("versions_missed > 0")
+    )

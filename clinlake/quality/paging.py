@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.graphs import fewest_steps
 from clinlake.operators.skew import lookup_join
-from clinlake.plans.pages import FETCH, outline_pages
+from clinlake.plans.pages import fetch_columns, outline_pages
 from clinlake.sources.scratch import materialize, store
 
 _FIRST_PAGE = "first page"
@@ -21,16 +21,17 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
         page_number, request_url, 1, 0, int(NOT readable), int(next_url IS NULL), entry_count,
         page_number + 1, next_url, 0, 1, 0, 0, 0L
     ) AS (number, url, pages, links, unreadable_pages, pages_without_next, entries)"""
+    fetch = fetch_columns(pages)
     counts = ("pages", "unreadable_pages", "pages_without_next", "entries")
     sums = [F.sum(name).alias(name) for name in counts]
     fetches = (
         outline_pages(pages)
-        .selectExpr(*FETCH, places)
+        .selectExpr(*fetch, places)
         .filter("pages = 1 OR url IS NOT NULL")
-        .groupBy(*FETCH, "number", "url")
+        .groupBy(*fetch, "number", "url")
         .agg(*sums, F.expr("IF(sum(pages) = 0, sum(links), 0) AS broken_links"))
         .withColumn("taken", F.expr("IF(pages > 0 AND number >= 1, number, NULL)"))
-        .groupBy(*FETCH)
+        .groupBy(*fetch)
         .agg(
             *sums,
             F.sum("broken_links").alias("broken_links"),
@@ -39,7 +40,7 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
     )
     flaws = "unreadable_pages + missing_pages + broken_links"
     return fetches.selectExpr(
-        *FETCH,
+        *fetch,
         "pages",
         "unreadable_pages",
         "missing_pages",
@@ -54,7 +55,9 @@ def walk_fetches(pages: DataFrame) -> DataFrame:
     """Per page: the fewest next links that lead to it from its fetch's first page, if any do."""
 
     def address(url: str) -> str:
-        return f"concat(resource_name, ' ', unix_micros(extraction_timestamp), ' ', {url})"
+        """A URL within its fetch, as one text; null if the URL is."""
+        *names, started = fetch_columns(pages)
+        return f"concat_ws(' ', {', '.join(names)}, unix_micros({started}), '') || {url}"
 
     linked = outline_pages(pages).selectExpr(
         "file_path",

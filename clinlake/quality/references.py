@@ -36,7 +36,7 @@ def reference_outcomes(patient_history: DataFrame, facts: PerResource) -> DataFr
 
 
 def repaired_references(patients: DataFrame, facts: PerResource) -> DataFrame:
-    """References that aren't a plain `Patient/<id>`, the id within them, and whether it is known."""
+    """References other than a plain `Patient/<id>`: the id in them, and whether it is known."""
     reference = F.col("patient_reference")
     inner_id = F.regexp_extract(reference, r"(?:^|/)Patient/([^/]*)", 1)
     unusual = (

@@ -53,15 +53,32 @@ def latest_entries(log: DataFrame) -> DataFrame:
     )
 
 
+def latest_run(log: DataFrame) -> DataFrame:
+    """The fetches of the last ingestion day, totalled per resource and status."""
+    last_day = log.select(F.max("ingestion_date")).scalar()
+    return (
+        log.filter(F.col("ingestion_date") == last_day)
+        .distinct()
+        .groupBy("ingestion_date", "resource_name", "status")
+        .agg(
+            F.count("*").alias("fetches"),
+            F.sum("pages_read").alias("pages_read"),
+            F.sum("records_written").alias("records_written"),
+            F.min("start_time").alias("first_started"),
+            F.max("end_time").alias("last_ended"),
+        )
+    )
+
+
 def endpoint_states(log: DataFrame) -> DataFrame:
     """Per endpoint: its latest outcome, its last success, and the failures since."""
     fetches = log.distinct()
-    last_failure = "max(IF(status = 'FAILED', execution_timestamp, NULL))"
+    failed_last = "max(IF(status = 'FAILED', execution_timestamp, NULL)) = max(execution_timestamp)"
     states = fetches.groupBy(_ENDPOINT).agg(
         F.count("*").alias("fetches"),
         F.expr("count_if(status = 'FAILED') AS failed_fetches"),
         F.max("execution_timestamp").alias("last_logged"),
-        F.expr(f"IF({last_failure} = max(execution_timestamp), 'FAILED', 'SUCCESS') AS last_status"),
+        F.expr(f"IF({failed_last}, 'FAILED', 'SUCCESS') AS last_status"),
         F.expr("max(IF(status = 'SUCCESS', execution_timestamp, NULL)) AS last_success"),
         F.expr("sum(IF(status = 'SUCCESS', records_written, 0)) AS records_written"),
     )

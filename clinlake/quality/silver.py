@@ -42,6 +42,7 @@ def broken_histories(silver: PerResource) -> DataFrame:
     calendar. Copies of one period follow each other, so each further copy meets its own end.
     """
     key = ["resource_name", "business_key"]
+    in_order = Window.partitionBy(*key).orderBy("start", "end")
     periods = (
         versions_by_key(silver)
         .groupBy(*key, "start", "end")
@@ -50,7 +51,7 @@ def broken_histories(silver: PerResource) -> DataFrame:
             F.count_if("is_current").alias("open"),
             F.expr("count_if(is_current IS NULL) AS unflagged"),
         )
-        .withColumn("earlier_end", F.lag("end").over(Window.partitionBy(*key).orderBy("start", "end")))
+        .withColumn("earlier_end", F.lag("end").over(in_order))
     )
 
     def starting(comparison: str) -> Column:

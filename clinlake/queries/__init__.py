@@ -25,7 +25,19 @@ from clinlake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (daily, landing, bronze, runs, silver, history, gold, clinical, identity, estimates, streams)
+TOPICS = (
+    daily,
+    landing,
+    bronze,
+    runs,
+    silver,
+    history,
+    gold,
+    clinical,
+    identity,
+    estimates,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:

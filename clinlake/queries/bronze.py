@@ -1,7 +1,5 @@
 """Checks and upkeep of the bronze tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics.nested import encounter_roots, observation_values
@@ -12,21 +10,20 @@ from clinlake.plans.upkeep import compact_bronze, quarantine_bronze
 from clinlake.quality.bronze import (
     arrival_lag,
     field_profile,
+    missed_versions,
     most_repeated_ids,
     stale_winners,
     within_lookback,
 )
-from clinlake.queries.settings import REPORT_ROWS
+from clinlake.queries.settings import LAST_LOGGED_RUN, REPORT_ROWS
 from clinlake.resources import ENCOUNTER, OBSERVATION, PATIENT
 from clinlake.sources.lakehouse import Lakehouse
 
-LAST_BRONZE_RUN = date(2024, 12, 28)
-
 
 def lookback_window_filter(spark: SparkSession, root: str) -> DataFrame:
     """Select the rows that were updated within the lookback of the last run."""
     bronze = stack_resources(Lakehouse(spark, root).bronze())
-    return within_lookback(bronze, LAST_BRONZE_RUN).select(
+    return within_lookback(bronze, LAST_LOGGED_RUN).select(
         "resource_name", "resource_id", "last_updated", "extraction_timestamp", "source_page"
     )
 
@@ -47,7 +44,7 @@ def bronze_newest_patients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Measure how many days updates take to arrive, to judge the length of the lookback."""
+    """Measure how many days updates take to arrive, to see if the lookback is long enough."""
     return arrival_lag(Lakehouse(spark, root).bronze())
 
 
@@ -56,6 +53,11 @@ def stale_winner_audit(spark: SparkSession, root: str) -> DataFrame:
     return stale_winners(Lakehouse(spark, root).bronze())
 
 
+def missed_version_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Find the records that had versions which no run has seen, and that the history lacks."""
+    return missed_versions(Lakehouse(spark, root).bronze())
+
+
 def bronze_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Store faulty rows apart from the sound ones, and return them with their reason."""
     return quarantine_bronze(Lakehouse(spark, root).copy()).select(

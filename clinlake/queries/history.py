@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.analytics.history import attribute_changes, daily_churn, state_on, with_patient_version
+from clinlake.analytics.history import (
+    attribute_changes,
+    daily_churn,
+    state_on,
+    with_patient_version,
+)
 from clinlake.plans.upkeep import backfill_history, repair_history
 from clinlake.quality.silver import broken_histories
 from clinlake.queries.settings import MID_YEAR, YEAR_END, YEAR_START
@@ -51,8 +56,8 @@ def patients_as_of_date(spark: SparkSession, root: str) -> DataFrame:
 def observations_with_patient_version(spark: SparkSession, root: str) -> DataFrame:
     """Attach to every observation where its patient was known to live on that day."""
     lake = Lakehouse(spark, root)
-    history = lake.read(PATIENT.silver_table)
-    return with_patient_version(lake.current(OBSERVATION), history, ["patient_city", "patient_state"])
+    observations, history = lake.current(OBSERVATION), lake.read(PATIENT.silver_table)
+    return with_patient_version(observations, history, ["patient_city", "patient_state"])
 
 
 def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:

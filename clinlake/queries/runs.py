@@ -1,15 +1,20 @@
 """The execution log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.plans.polling import logged_endpoints, plan_requests
 from clinlake.quality.runs import (
     coverage_gaps,
     daily_health,
     endpoint_states,
     latest_entries,
+    latest_run,
     log_history,
     reconcile,
 )
+from clinlake.queries.settings import LAST_LOGGED_RUN
 from clinlake.schemas import EXECUTION_LOG
 from clinlake.sources.lakehouse import Lakehouse
 
@@ -24,6 +29,11 @@ def execution_log_latest_entry(spark: SparkSession, root: str) -> DataFrame:
     return latest_entries(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
+def execution_log_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Sum up the whole of the last day's run, of which the latest entry shows only one fetch."""
+    return latest_run(Lakehouse(spark, root).read(EXECUTION_LOG))
+
+
 def endpoint_status(spark: SparkSession, root: str) -> DataFrame:
     """Show each endpoint's latest outcome, its last success and the failures since."""
     return endpoint_states(Lakehouse(spark, root).read(EXECUTION_LOG))
@@ -43,3 +53,9 @@ def ingestion_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def ingestion_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Find the days whose updates were never fetched, as an outage outlasted the lookback."""
     return coverage_gaps(Lakehouse(spark, root).read(EXECUTION_LOG))
+
+
+def next_run_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Plan each endpoint's next request, reaching further back where an outage calls for it."""
+    log = Lakehouse(spark, root).read(EXECUTION_LOG)
+    return plan_requests(logged_endpoints(log), log, LAST_LOGGED_RUN + timedelta(1))

@@ -5,6 +5,9 @@ from datetime import date, datetime, timezone
 RUN_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 RUN_DATE = RUN_TIME.date()
 
+# The last day whose run is in bronze and the log; the pages of later runs have only landed.
+LAST_LOGGED_RUN = date(2024, 12, 28)
+
 YEAR_START = date(2024, 1, 1)
 MID_YEAR = date(2024, 7, 1)
 YEAR_END = date(2024, 12, 31)

@@ -22,6 +22,11 @@ class Resource:
     def key(self) -> str:
         return f"{self.name.lower()}_id"
 
+    @property
+    def is_fact(self) -> bool:
+        """Whether its records are about a patient, instead of being one."""
+        return "patient_reference" in self.paths
+
     @property
     def bronze_table(self) -> str:
         return f"bronze_{self.name.lower()}"
@@ -40,6 +45,7 @@ LOOKBACK_DAYS = 3
 
 ID_PATH = "id"
 LAST_UPDATED_PATH = "meta.lastUpdated"
+VERSION_PATH = "meta.versionId"
 SUBJECT_PATH = "subject.reference"
 
 PATIENT = Resource(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from clinlake.resources import PATIENT, RESOURCES, Resource
+from clinlake.resources import RESOURCES, Resource
 
 Columns = Mapping[str, str]
 
@@ -24,6 +24,9 @@ PAGE_COLUMNS = {
     "body": "string",
 }
 
+# Pages that this library polled also say where they came from and how long their fetch had run.
+POLLING_COLUMNS = {"server": "string", "fetch_seconds": "double"}
+
 LINEAGE_COLUMNS = {
     "extraction_timestamp": "timestamp",
     "api_url_or_params": "string",
@@ -68,14 +71,13 @@ VERSION_COLUMNS = {
 
 def record_columns(resource: Resource) -> Columns:
     """Columns of a cleaned and hashed record, before it is given a period of validity."""
-    is_patient = resource is PATIENT
     return {
         resource.key: "string",
-        **({"patient_full_name": "string"} if is_patient else {}),
+        **({} if resource.is_fact else {"patient_full_name": "string"}),
         **dict.fromkeys(resource.paths, "string"),
         "resource_last_updated": "string",
         **LINEAGE_COLUMNS,
-        **({} if is_patient else {"patient_id": "string"}),
+        **({"patient_id": "string"} if resource.is_fact else {}),
         "record_hash": "string",
     }
 

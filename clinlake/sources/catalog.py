@@ -39,7 +39,10 @@ def publish_table(lake: Lakehouse, table: str) -> None:
 
 
 def publish_view(lake: Lakehouse, view: str, table: str) -> None:
-    """Create or replace a view that follows a published table through its rebuilds."""
+    """Create or replace a view that follows a published table through its rebuilds.
+
+    A temporary view follows only new rows; publish it again when the table's columns change.
+    """
     name = catalog_name(lake, view)
     head = f"VIEW {name} WITH SCHEMA EVOLUTION" if lake.database else f"TEMPORARY VIEW {name}"
     lake.spark.sql(f"CREATE OR REPLACE {head} AS SELECT * FROM {catalog_name(lake, table)}")

@@ -25,6 +25,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether any path matches a glob pattern."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def names_in(self, folder: str) -> list[str]:
         """Names directly inside a folder; none if it doesn't exist."""
         system, location = self._locate(folder)

@@ -7,6 +7,8 @@ steps use Arrow's file systems, inside tasks. The task functions are nested, whi
 them to executors that don't have this package.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,35 +43,39 @@ def write_landing_folder(pages: DataFrame, folder: str) -> None:
     pages.select(checked, "body").mapInArrow(save, "saved int").collect()
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per page file: its `body`, when it was `modified`, and the lineage in its path."""
-    root = Files(spark).qualify(folder)
-    filled = (
-        spark.read.format("binaryFile")
-        .load(f"{root}/raw", recursiveFileLookup=True, pathGlobFilter="batch_*.json")
-        .selectExpr(
+def read_landing_folder(spark: SparkSession, folder: str, days: Sequence[date] = ()) -> DataFrame:
+    """One row per page file: its `body`, when it was `modified`, and the lineage in its path.
+
+    Give a daily job its landing `days`, so that it doesn't list the files of all earlier ones.
+    """
+    files = Files(spark)
+    root, day_names = files.qualify(folder), [day.isoformat() for day in days]
+    if not files.exists(f"{root}/raw"):
+        raise FileNotFoundError(f"no landing folder at {root}/raw")
+    pages = _empty_files(spark, root, day_names).withColumn("body", F.lit(""))
+    pattern = f"{root}/raw/*/*/{{{','.join(day_names)}}}" if days else f"{root}/raw"
+    if files.any_match(pattern):
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="batch_*.json")
+        filled = reader.load(pattern, "binaryFile").selectExpr(
             f"substr(path, {len(root) + 2}) AS file_path",
             "modificationTime AS modified",
             "string(content) AS body",
         )
-    )
+        pages = filled.unionByName(pages)
+
     server, resource, day, page = (F.regexp_extract("file_path", PAGE_PATH, n) for n in range(1, 5))
-    return (
-        filled.unionByName(_empty_files(spark, root).withColumn("body", F.lit("")))
-        .filter(F.col("file_path").rlike(PAGE_PATH))
-        .select(
-            "file_path",
-            server.alias("server"),
-            resource.alias("resource_name"),
-            day.try_cast("date").alias("landing_date"),
-            page.try_cast("long").alias("source_page"),
-            "modified",
-            "body",
-        )
+    return pages.filter(F.col("file_path").rlike(PAGE_PATH)).select(
+        "file_path",
+        server.alias("server"),
+        resource.alias("resource_name"),
+        day.try_cast("date").alias("landing_date"),
+        page.try_cast("long").alias("source_page"),
+        "modified",
+        "body",
     )
 
 
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+def _empty_files(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
     """Search the folder for empty files, with the servers dealt out among the tasks."""
     uri, shares = _arrow_uri(root), shuffle_partitions(spark)
 
@@ -78,22 +84,28 @@ def _empty_files(spark: SparkSession, root: str) -> DataFrame:
         from pyarrow.fs import FileSelector, FileSystem
 
         system, base = FileSystem.from_uri(uri)
-        entries = system.get_file_info(FileSelector(f"{base}/raw"))
-        servers = sorted(entry.path for entry in entries if not entry.is_file)
+
+        def folders_in(folder):
+            entries = system.get_file_info(FileSelector(folder))
+            return sorted(entry.path for entry in entries if not entry.is_file)
+
+        def files_of(server):
+            dated = [f"{resource}/{day}" for resource in folders_in(server) for day in days]
+            for folder in dated if days else [server]:
+                selector = FileSelector(folder, allow_not_found=True, recursive=True)
+                yield from system.get_file_info(selector)
+
+        servers = folders_in(f"{base}/raw")
         for share in (number for batch in batches for number in batch["id"].to_pylist()):
-            for server in servers[share::shares]:
-                empty = [
-                    {"file_path": file.path[len(base) + 1 :], "millis": file.mtime_ns // 10**6}
-                    for file in system.get_file_info(FileSelector(server, recursive=True))
-                    if file.is_file and file.size == 0
-                ]
-                if empty:
-                    yield pa.RecordBatch.from_pylist(empty)
+            for file in (file for server in servers[share::shares] for file in files_of(server)):
+                if file.is_file and file.size == 0:
+                    path, micros = file.path[len(base) + 1 :], file.mtime_ns // 1000
+                    yield pa.record_batch({"file_path": [path], "micros": [micros]})
 
     return (
         spark.range(shares, numPartitions=shares)
-        .mapInArrow(search, "file_path string, millis bigint")
-        .selectExpr("file_path", "timestamp_millis(millis) AS modified")
+        .mapInArrow(search, "file_path string, micros bigint")
+        .selectExpr("file_path", "timestamp_micros(micros) AS modified")
     )
 
 

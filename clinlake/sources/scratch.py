@@ -62,7 +62,8 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    # Without dictionaries the write is faster, and the files' size is closer to that of the rows.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -120,5 +120,6 @@ def _new_matches(sightings: DataFrame, width: int) -> DataFrame:
     )
     observations = sightings.filter("observation_id IS NOT NULL").drop("encounter_class")
     meet = "(is_new OR is_new_encounter) AND first_seen <= reach_end AND last_seen >= reach_start"
-    matches = lookup_join(observations, store(encounters, "sighted"), ["encounter_id"], "inner", meet)
+    sighted = store(encounters, "sighted")
+    matches = lookup_join(observations, sighted, ["encounter_id"], "inner", meet)
     return matches.select(*_MATCH).distinct()

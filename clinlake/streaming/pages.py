@@ -21,7 +21,7 @@ _RECEIPT_COLUMNS = {name: kind for name, kind in PAGE_COLUMNS.items() if name !=
 def load_pages(pages: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Append each page's entries to its bronze table, and keep unreadable pages whole, apart.
 
-    A stream can't know when a fetch is complete, so unlike the daily job it judges single pages.
+    A stream can't know when a fetch is complete, so unlike the daily job it checks single pages.
     """
     for table in BRONZE_TABLES:
         lake.create(table, BRONZE_COLUMNS)

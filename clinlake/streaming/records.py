@@ -57,7 +57,6 @@ def extend_history(bronze: DataFrame, lake: Lakehouse, resource: Resource) -> Da
         records = daily_records(batch, resource)
         opened = store(successive_versions(records, lake.current(resource), key, "loaded_at"), key)
         if opened.count:
-            first = opened.filter("version_number = 1").select(key, "created_timestamp AS closed_at")
-            write_history(lake, resource, first, opened.rows, mark)
+            write_history(lake, resource, opened.filter("version_number = 1"), opened.rows, mark)
 
     return each_batch(bronze, lake, resource.silver_table, merge)
