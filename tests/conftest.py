@@ -3,16 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from clinlake.operators.skew import HOT_ROWS_SETTING
+import clinlake
 from clinlake.session import build_session, temporary_settings
 from clinlake.sources.lakehouse import Lakehouse
-
-# With these, small tables take the paths of huge ones: hot groups, many slices, no broadcasts.
-CLUSTER_SETTINGS = {
-    HOT_ROWS_SETTING: "2",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.compare import CLUSTER_SETTINGS
+from tests.made_up import DirtyTables, export
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +19,12 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.executorEnv.PYTHONPATH": str(Path(clinlake.__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -40,6 +38,21 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dirty_tables() -> dict[str, list[dict]]:
+    return DirtyTables(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory, dirty_tables) -> Path:
+    return export(tmp_path_factory.mktemp("dirty"), dirty_tables)
+
+
+@pytest.fixture
+def dirty_lake(spark, dirty_dir) -> Lakehouse:
+    return Lakehouse(spark, str(dirty_dir)).copy()
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))

@@ -1,17 +1,54 @@
 """Every named query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clinlake.queries import expected_result_sql, named_queries
-from tests.compare import assert_same_rows, run_sql
+from clinlake.schemas import DECLARED_COLUMNS
+from tests.compare import CLUSTER_SETTINGS, assert_same_rows, run_sql
+from tests.made_up import export
 
 QUERIES = named_queries()
-WITH_SQL = [name for name in QUERIES if expected_result_sql(name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    result, expected = QUERIES[name](spark, str(folder)), run_sql(folder, expected_result_sql(name))
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module", params=["sample", "dirty", "empty"])
+def tables(request, data_dir, dirty_dir, tmp_path_factory):
+    """A folder of tables, and the settings to query it with."""
+    if request.param == "sample":
+        return data_dir / "sf0.01", {}
+    if request.param == "dirty":
+        return dirty_dir, CLUSTER_SETTINGS
+    return export(tmp_path_factory.mktemp("empty"), dict.fromkeys(DECLARED_COLUMNS, [])), {}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, started side by side in sessions of their own to save time."""
+    folder, settings = tables
+
+    def run(name: str):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, str(folder)).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_and_agrees_with_its_sql(tables, results, name):
+    result = results[name].result()
+    if sql := expected_result_sql(name):
+        expected = run_sql(tables[0], sql)
+        assert result.column_names == expected.column_names
+        assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if expected_result_sql(name)])
+def test_the_dirty_tables_give_the_query_something_to_find(dirty_dir, name):
+    assert run_sql(dirty_dir, expected_result_sql(name)).num_rows
