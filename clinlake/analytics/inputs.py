@@ -1,6 +1,7 @@
 """The typed columns that the analyses need from current silver rows, each parsed only once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinlake.frames import with_columns_once
 from clinlake.functions.numbers import is_finite, number
@@ -42,3 +43,9 @@ def dated_conditions(conditions: DataFrame) -> DataFrame:
     with_patient = conditions.filter("patient_id IS NOT NULL")
     dated = with_columns_once(with_patient, onset_date=written_date("onset_date"))
     return dated.filter("onset_date IS NOT NULL")
+
+
+def birth_dates(patients: DataFrame) -> DataFrame:
+    """One row per `patient_id` with a readable `birth_date`; of several, the earliest."""
+    born = F.min(written_date("patient_birth_date")).alias("birth_date")
+    return patients.groupBy("patient_id").agg(born).dropna()

@@ -1,4 +1,4 @@
-"""Reading measured values, which arrive as text."""
+"""Reading numbers, which arrive as text."""
 
 import sys
 
@@ -15,6 +15,11 @@ def number(text: str) -> Column:
     return F.when(is_number, F.col(text)).try_cast("double")
 
 
+def whole_number(text: str) -> Column:
+    """The number that up to 18 digits spell; null for any other text."""
+    return F.when(F.rlike(text, F.lit(r"^\d{1,18}\z")), F.col(text)).try_cast("long")
+
+
 def is_finite(value: str) -> Column:
     """False for NaN and the infinities, which would spoil any statistic."""
     return F.abs(value) <= sys.float_info.max

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.times import age_in_years, utc_date, written_date
+from clinlake.analytics.inputs import birth_dates
+from clinlake.functions.times import age_in_years, utc_date
 from clinlake.operators.skew import lookup_join
 from clinlake.sources.scratch import store
 
@@ -16,10 +17,8 @@ def with_age(encounters: DataFrame, patients: DataFrame, like: DataFrame) -> Dat
 
     `like` has the same patient ids as `encounters` and is cheaper to read.
     """
-    births = patients.groupBy("patient_id").agg(
-        F.min(written_date("patient_birth_date")).alias("birth_date")
-    )
-    joined = lookup_join(encounters, store(births, "births"), ["patient_id"], like=like)
+    births = store(birth_dates(patients), "births")
+    joined = lookup_join(encounters, births, ["patient_id"], like=like)
     age = age_in_years("birth_date", utc_date("encounter_start"))
     return joined.select(*encounters.columns, F.when(age.between(0, OLDEST_AGE), age).alias("age"))
 

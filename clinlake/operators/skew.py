@@ -110,7 +110,8 @@ def salted_lookup_join(rows: DataFrame, lookup: Stored, hot: HotGroups) -> DataF
         return _join(rows, F.broadcast(lookup.rows), hot.keys, "left")
     salts = hot.pieces(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # With the partition in the hash, identical rows stay as spread out as they arrived.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     return _join(salted, copies, [*hot.keys, "_salt"], "left").drop("_salt")
 
 

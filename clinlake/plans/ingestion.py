@@ -49,13 +49,21 @@ def ingest_pages(
 
     if lake.exists(LOADED_FETCHES):
         _publish_last_load(lake)
-        fetches = pages.select(*_FETCH).distinct()
-        pending = store(fetches.join(lake.read(LOADED_FETCHES), _FETCH, "anti"), "pending")
-        if not pending.count:
-            return
-        pages = lookup_join(pages, pending, _FETCH, "semi")
-    _write_load(lake, pages, in_utc(run_time), pipeline_name)
-    _publish_last_load(lake)
+        pages = unloaded_pages(pages, lake.read(LOADED_FETCHES))
+    if pages is not None:
+        _write_load(lake, pages, in_utc(run_time), pipeline_name)
+        _publish_last_load(lake)
+
+
+def unloaded_pages(pages: DataFrame, loaded_fetches: DataFrame) -> DataFrame | None:
+    """The pages of all other fetches, or None. The scan skips the bodies of earlier days."""
+    fetches = pages.select(*_FETCH).distinct().join(loaded_fetches, _FETCH, "anti")
+    pending = store(fetches, "pending", earliest=F.min(F.unix_micros("extraction_timestamp")))
+    if not pending.count:
+        return None
+    earliest = F.timestamp_micros(F.lit(pending.measures["earliest"]))
+    recent = pages.filter(F.col("extraction_timestamp") >= earliest)
+    return lookup_join(recent, pending, _FETCH, "semi")
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:

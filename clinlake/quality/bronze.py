@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.frames import PerResource, stack_resources, with_columns_once
+from clinlake.functions.numbers import whole_number
 from clinlake.functions.times import instant, start_of, utc_date
 from clinlake.operators.payloads import read_as_map, read_fields
 from clinlake.operators.ranking import top_per_group
@@ -143,8 +144,8 @@ def missed_versions(bronze: PerResource) -> DataFrame:
     paths = {"business_key": ID_PATH, "version_id": VERSION_PATH}
     return (
         read_fields(stack_resources(bronze), "resource_json", paths)
-        .filter(F.isnotnull("business_key") & F.col("version_id").rlike(r"^\d{1,18}\z"))
-        .selectExpr("resource_name", "business_key", "try_cast(version_id AS bigint) AS version")
+        .select("resource_name", "business_key", whole_number("version_id").alias("version"))
+        .dropna()
         .groupBy("resource_name", "business_key")
         .agg(
             F.min("version").alias("first_version"),

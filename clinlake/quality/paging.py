@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.numbers import whole_number
 from clinlake.operators.graphs import fewest_steps
+from clinlake.operators.payloads import read_fields
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.pages import fetch_columns, outline_pages
 from clinlake.sources.scratch import materialize, store
@@ -51,6 +53,24 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
+def total_mismatches(pages: DataFrame) -> DataFrame:
+    """The fetches that landed more or fewer entries than their server announced as the `total`.
+
+    This catches what the links can't show, such as a page that came without its entries.
+    """
+    paths = {"total": "total", "entry_ids": "entry[*].resource.id"}
+    return (
+        read_fields(pages, "body", paths)
+        .groupBy(*fetch_columns(pages))
+        .agg(
+            F.max(whole_number("total")).alias("announced"),
+            F.expr("coalesce(sum(array_size(entry_ids)), 0) AS landed"),
+        )
+        .withColumn("difference", F.expr("landed - announced"))
+        .filter("difference != 0")
+    )
+
+
 def walk_fetches(pages: DataFrame) -> DataFrame:
     """Per page: the fewest next links that lead to it from its fetch's first page, if any do."""
 

@@ -1,11 +1,22 @@
-"""Whether facts point to known patients. Nothing enforces this, and the summaries omit the rest."""
+"""Whether facts point to known patients and encounters, which nothing enforces."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.frames import PerResource, stack_resources, union_all
+from clinlake.functions.text import linked_id
+from clinlake.operators.ranking import latest_per_key
 from clinlake.operators.skew import lookup_join
-from clinlake.sources.scratch import store
+from clinlake.plans.records import latest_payloads, latest_records
+from clinlake.resources import (
+    CONDITION,
+    ENCOUNTER,
+    ENCOUNTER_PATH,
+    OBSERVATION,
+    PATIENT,
+    SUBJECT_PATH,
+)
+from clinlake.sources.scratch import materialize, store
 
 
 def reference_outcomes(patient_history: DataFrame, facts: PerResource) -> DataFrame:
@@ -51,3 +62,34 @@ def repaired_references(patients: DataFrame, facts: PerResource) -> DataFrame:
     known = patients.selectExpr("patient_id AS repaired_patient_id", "true AS resolves").dropna()
     resolved = lookup_join(unusual, store(known.distinct(), "patient_ids"), ["repaired_patient_id"])
     return resolved.fillna(False, "resolves")
+
+
+def encounter_conflicts(bronze: PerResource, encounters: DataFrame) -> DataFrame:
+    """The latest observations and conditions whose encounter is unknown or not their patient's.
+
+    Where a fact has no patient or a placeholder, `encounter_patient_id` says whose it likely is.
+    An encounter's newest row counts, be it in bronze or among the current silver `encounters`.
+    """
+    columns = [ENCOUNTER.key, "extraction_timestamp", "patient_id"]
+    layers = (latest_records(bronze[ENCOUNTER], ENCOUNTER), encounters)
+    both = union_all(rows.select(*columns) for rows in layers)
+    owners = latest_per_key(both, columns[:1], columns[1:]).selectExpr(
+        ENCOUNTER.key, "patient_id AS encounter_patient_id", "true AS is_known"
+    )
+    paths = {"subject": SUBJECT_PATH, "link": ENCOUNTER_PATH}
+    latest = {r: latest_payloads(bronze[r], "fact_id", paths) for r in (OBSERVATION, CONDITION)}
+    facts = stack_resources(latest).filter("link IS NOT NULL")
+    facts = facts.select(
+        "resource_name",
+        "fact_id",
+        linked_id("subject", PATIENT.name).alias("patient_id"),
+        linked_id("link", ENCOUNTER.name).alias(ENCOUNTER.key),
+    )
+    problem = """CASE WHEN is_known IS NULL THEN 'unknown_encounter'
+                      WHEN patient_id IS NULL AND encounter_patient_id IS NOT NULL THEN 'no_patient'
+                      WHEN patient_id != encounter_patient_id THEN 'other_patient' END"""
+    return (
+        lookup_join(materialize(facts, "linked_facts"), store(owners, "owners"), [ENCOUNTER.key])
+        .selectExpr(*facts.columns, "encounter_patient_id", f"{problem} AS problem")
+        .filter("problem IS NOT NULL")
+    )

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.analytics import conditions, encounters, observations, patients
+from clinlake.analytics import conditions, encounters, observations, patients, units
 from clinlake.queries.settings import MID_YEAR, RUN_DATE, YEAR_END, YEAR_START
 from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
 from clinlake.sources.lakehouse import Lakehouse
@@ -69,6 +69,11 @@ def observation_outliers(spark: SparkSession, root: str) -> DataFrame:
     return observations.outliers(Lakehouse(spark, root).current(OBSERVATION), z_limit=3)
 
 
+def observations_in_standard_units(spark: SparkSession, root: str) -> DataFrame:
+    """Convert readings to metric units, and fill in a missing unit where the code has only one."""
+    return units.in_standard_units(Lakehouse(spark, root).current(OBSERVATION))
+
+
 def condition_prevalence(spark: SparkSession, root: str) -> DataFrame:
     """Report the share of patients with each active condition, by gender."""
     lake = Lakehouse(spark, root)

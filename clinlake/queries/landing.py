@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.plans.pages import bronze_rows, outline_pages
-from clinlake.quality.paging import audit_fetches, walk_fetches
+from clinlake.quality.paging import audit_fetches, total_mismatches, walk_fetches
 from clinlake.resources import OBSERVATION
 from clinlake.schemas import BRONZE_COLUMNS, LANDED_PAGES
 from clinlake.sources.lakehouse import Lakehouse
@@ -49,3 +49,8 @@ def page_chain_audit(spark: SparkSession, root: str) -> DataFrame:
 def page_chain_walk(spark: SparkSession, root: str) -> DataFrame:
     """Follow the next links from each first page, to see which pages they reach."""
     return walk_fetches(Lakehouse(spark, root).read(LANDED_PAGES))
+
+
+def bundle_total_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Find the fetches whose entries don't add up to the total that the server announced."""
+    return total_mismatches(Lakehouse(spark, root).read(LANDED_PAGES))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics.reports import history_preview
 from clinlake.plans.silver import merge_resource, preview_changes
-from clinlake.quality.references import reference_outcomes, repaired_references
+from clinlake.quality.plausibility import implausible_events
+from clinlake.quality.references import encounter_conflicts, reference_outcomes, repaired_references
 from clinlake.quality.silver import hash_mismatches, untracked_changes
 from clinlake.quality.tables import silver_quality
 from clinlake.queries.settings import REPORT_ROWS, RUN_TIME
@@ -96,6 +97,18 @@ def patient_reference_repair(spark: SparkSession, root: str) -> DataFrame:
     return repaired_references(lake.current(PATIENT), lake.current_facts())
 
 
+def encounter_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Find the facts whose encounter is unknown or belongs to another patient."""
+    lake = Lakehouse(spark, root)
+    return encounter_conflicts(lake.bronze(), lake.current(ENCOUNTER))
+
+
+def implausible_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Find the facts that end before they start, or lie before the birth or in the future."""
+    lake = Lakehouse(spark, root)
+    return implausible_events(lake.current(PATIENT), lake.current_facts())
+
+
 def _merged(lake: Lakehouse, resource: Resource) -> DataFrame:
     merge_resource(lake, resource, RUN_TIME)
     return lake.read(resource.silver_table)

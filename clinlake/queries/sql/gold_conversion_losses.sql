@@ -8,7 +8,7 @@ WITH texts AS (
     UNION ALL
     SELECT 'observation_effective', observation_effective, is_current FROM silver_observation
 ),
-judged AS (
+tried AS (
     SELECT *, CASE column_name
         WHEN 'observation_value' THEN try_cast(text AS double) IS NOT NULL
         ELSE try_cast(text || '????-01-01'[length(text) + 1:] AS timestamptz) IS NOT NULL
@@ -27,5 +27,5 @@ FROM (
     VALUES ('patient_birth_date'), ('encounter_start'), ('encounter_end'), ('onset_date'),
         ('observation_value'), ('observation_effective')
 ) AS expected(column_name)
-LEFT JOIN judged USING (column_name)
+LEFT JOIN tried USING (column_name)
 GROUP BY ALL

@@ -6,8 +6,8 @@ WITH calendar AS (
 uncovered AS (
     SELECT
         *,
-        calendar_date - row_number() OVER (PARTITION BY api_url_or_params ORDER BY calendar_date)::int
-            AS stretch
+        row_number() OVER (PARTITION BY api_url_or_params ORDER BY calendar_date) AS place,
+        calendar_date - place::int AS stretch
     FROM (SELECT DISTINCT api_url_or_params FROM execution_log) AS endpoints, calendar
     WHERE NOT EXISTS (
         FROM execution_log

@@ -1,5 +1,6 @@
 WITH logged AS (
-    SELECT split_part(api_url_or_params, '?', 1) AS endpoint, ingestion_date, sum(records_written) AS n
+    SELECT
+        split_part(api_url_or_params, '?', 1) AS endpoint, ingestion_date, sum(records_written) AS n
     FROM (SELECT DISTINCT * FROM execution_log) WHERE status = 'SUCCESS' GROUP BY ALL
 ),
 appended AS (

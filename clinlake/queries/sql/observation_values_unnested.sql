@@ -1,6 +1,7 @@
 WITH holders AS (
     SELECT
-        id, patient_id, unnest(parts) AS holder, generate_subscripts(parts, 1) - 1 AS component_index
+        id, patient_id, unnest(parts) AS holder,
+        generate_subscripts(parts, 1) - 1 AS component_index
     FROM (
         SELECT *, list_prepend(doc, json_extract(doc, '$.component[*]')) AS parts
         FROM daily_payloads WHERE resource_name = 'Observation' AND is_latest

@@ -9,7 +9,8 @@ SELECT
 FROM (VALUES ('Patient'), ('Encounter'), ('Observation'), ('Condition')) AS r(resource_name)
 LEFT JOIN (
     SELECT
-        *, count(*) FILTER (is_current) OVER (PARTITION BY resource_name, business_key) AS current_rows
+        *,
+        count(*) FILTER (is_current) OVER (PARTITION BY resource_name, business_key) AS current_rows
     FROM silver
 ) USING (resource_name)
 GROUP BY ALL

@@ -47,6 +47,7 @@ ID_PATH = "id"
 LAST_UPDATED_PATH = "meta.lastUpdated"
 VERSION_PATH = "meta.versionId"
 SUBJECT_PATH = "subject.reference"
+ENCOUNTER_PATH = "encounter.reference"
 
 PATIENT = Resource(
     name="Patient",

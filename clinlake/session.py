@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Writes that feed a few tables at once keep a file open for each instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The daily job generates more classes than the default cache holds, and a restarted stream
+    # would compile its own again if each session had a class loader to itself.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     **STATE_SETTINGS,
 }
 

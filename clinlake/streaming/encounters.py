@@ -17,7 +17,7 @@ from clinlake.operators.skew import (
     sample_rows,
 )
 from clinlake.plans.records import identified_payloads
-from clinlake.resources import ENCOUNTER, OBSERVATION, PATIENT, SUBJECT_PATH
+from clinlake.resources import ENCOUNTER, ENCOUNTER_PATH, OBSERVATION, PATIENT, SUBJECT_PATH
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store
 from clinlake.streaming.dedup import first_copies
@@ -75,7 +75,7 @@ def match_observations(
     last sighting, which decide every match, and a batch is compared only with the blocks near it.
     """
     width = within // timedelta(microseconds=1)
-    naming = identified_payloads(observations, OBSERVATION.key, {"link": "encounter.reference"})
+    naming = identified_payloads(observations, OBSERVATION.key, {"link": ENCOUNTER_PATH})
     naming = naming.withColumn(ENCOUNTER.key, relative_id("link", ENCOUNTER.name))
     classes = {"encounter_class": ENCOUNTER.paths["encounter_class"]}
     both = union_all([naming, identified_payloads(encounters, ENCOUNTER.key, classes)])

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -152,12 +152,11 @@ class DirtyTables:
 
     def measurement(self) -> dict:
         value = 9000 if self.random.random() < 0.02 else self.pick(*self.VALUES)
-        quantity = {"value": value, "unit": self.rarely("/min", "Hz", None)}
+        code = self.coded("OB-001", "OB-001", "OB-002", "OB-007")
+        units = ("degF", "lb", "Hz") if "OB-007" in str(code) else ("/min",)
+        quantity = {"value": value, "unit": self.rarely(self.pick(*units), "", None)}
         others = ({"valueString": ""}, {"valueBoolean": False}, {"valueCodeableConcept": {}})
-        return {
-            "code": self.coded("OB-001", "OB-001", "OB-002", "OB-007"),
-            **self.rarely({"valueQuantity": quantity}, *others),
-        }
+        return {"code": code, **self.rarely({"valueQuantity": quantity}, *others)}
 
     def members(self, resource: Resource) -> dict:
         if resource is PATIENT:
@@ -259,6 +258,7 @@ class DirtyTables:
                     for _ in range(4)
                 ]
                 members = {"link": self.listed(link), "entry": self.rarely(entries, None, {})}
+                members["total"] = self.pick(4, 8, "many", None)
                 body = json.dumps(members, indent=2, ensure_ascii=False)
                 body = self.rarely(body, body[:-9], "", "[]", '{"issue": []}')
                 pages += self.rarely([page(resource, extracted, number, body, f"s{server}")], [])
