@@ -1,33 +1,73 @@
-"""Run the daily job or one of its stages, check a lakehouse, and query it."""
+"""Run the daily job, upkeep and streams on a lakehouse, check it, and query it."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from clinlake.functions.times import in_utc
+from clinlake.plans.flat import flatten_bronze
 from clinlake.plans.gold import VIEWS, publish_gold, refresh_gold
 from clinlake.plans.ingestion import ingest_pages
 from clinlake.plans.pages import pages_from_files
 from clinlake.plans.polling import poll, server_endpoints
 from clinlake.plans.refresh import refresh_lakehouse
 from clinlake.plans.silver import merge_report, refresh_silver
-from clinlake.plans.upkeep import superseded_folders
+from clinlake.plans.upkeep import (
+    backfill_history,
+    compact_bronze,
+    quarantine_bronze,
+    repair_history,
+    superseded_folders,
+)
 from clinlake.quality.runs import latest_run
 from clinlake.quality.tables import gold_quality, table_inventory
-from clinlake.queries import named_queries
-from clinlake.schemas import BRONZE_TABLES, EXECUTION_LOG, LANDED_PAGES, SILVER_TABLES
+from clinlake.queries import Query, named_queries
+from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
+from clinlake.schemas import (
+    BRONZE_TABLES,
+    DECLARED_COLUMNS,
+    EXECUTION_LOG,
+    LANDED_PAGES,
+    SILVER_TABLES,
+    ddl,
+)
 from clinlake.session import build_session
 from clinlake.sources.catalog import register_tables
 from clinlake.sources.lakehouse import Lakehouse, MissingTableError
 from clinlake.sources.landing import read_landing_folder
+from clinlake.streaming.alerts import raise_alerts
+from clinlake.streaming.encounters import count_by_state, match_observations
+from clinlake.streaming.observations import keep_hourly_statistics, keep_sessions
+from clinlake.streaming.pages import load_pages
+from clinlake.streaming.records import collect_versions, extend_history, keep_latest
 
 Options = argparse.Namespace
 
+BRONZE_JOBS = {
+    "quarantine": quarantine_bronze,
+    "compact": compact_bronze,
+    "flatten": flatten_bronze,
+}
+HISTORY_JOBS = {"repair": repair_history, "backfill": backfill_history}
+
+# Each streaming job with the tables whose new rows it takes.
+STREAM_JOBS = {
+    "pages": (load_pages, [LANDED_PAGES]),
+    "patient-history": (partial(extend_history, resource=PATIENT), [PATIENT.bronze_table]),
+    "latest-conditions": (partial(keep_latest, resource=CONDITION), [CONDITION.bronze_table]),
+    "versions": (partial(collect_versions, resource=OBSERVATION), [OBSERVATION.bronze_table]),
+    "hourly": (keep_hourly_statistics, [OBSERVATION.bronze_table]),
+    "sessions": (keep_sessions, [OBSERVATION.bronze_table]),
+    "matches": (match_observations, [OBSERVATION.bronze_table, ENCOUNTER.bronze_table]),
+    "states": (count_by_state, [ENCOUNTER.bronze_table]),
+    "alerts": (raise_alerts, [EXECUTION_LOG]),
+}
+
 log = logging.getLogger("clinlake")
 
 
@@ -76,6 +116,29 @@ def _gold(options: Options) -> None:
     gold_quality(lake).show(truncate=False)
 
 
+def _bronze(options: Options) -> None:
+    """Write tables beside bronze: its faulty rows set apart, its copies removed, or all fields."""
+    BRONZE_JOBS[options.job](_open(options))
+
+
+def _history(options: Options) -> None:
+    """Replace a silver table: mend its chains of versions, or rebuild it from bronze alone."""
+    (resource,) = (resource for resource in RESOURCES if resource.silver_table == options.table)
+    HISTORY_JOBS[options.job](_open(options), resource)
+
+
+def _stream(options: Options) -> None:
+    """Run a streaming job on the Parquet files that arrive in <inbox>/<table>."""
+    lake, (job, tables) = _open(options), STREAM_JOBS[options.job]
+
+    def arriving(table: str) -> DataFrame:
+        reader = lake.spark.readStream.schema(ddl(DECLARED_COLUMNS[table]))
+        return reader.parquet(f"{options.inbox}/{table}")
+
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job(*map(arriving, tables), lake=lake).trigger(**trigger).start().awaitTermination()
+
+
 def _check(options: Options) -> None:
     """List the expected tables; fail if a bronze or silver table is missing."""
     lake = _open(options)
@@ -85,7 +148,8 @@ def _check(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a named query. It leaves the lakehouse as it is."""
-    _deliver(named_queries()[options.name](build_session(), options.root), options)
+    arguments = {name: getattr(options, name) for name in _defaults(options.query)}
+    _deliver(options.query(build_session(), options.root, **arguments), options)
 
 
 def _sql(options: Options) -> None:
@@ -106,7 +170,11 @@ def _superseded(options: Options) -> None:
 def _queries(_: Options) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:36}{query.__doc__}")
+
+
+def _defaults(query: Query) -> dict:
+    return query.__kwdefaults__ or {}
 
 
 def _open(options: Options) -> Lakehouse:
@@ -169,10 +237,33 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, root, timed, landed)
     command("silver", _silver, root, timed, full)
     command("gold", _gold, root, timed, full, published)
+    command("bronze", _bronze, root).add_argument("job", choices=BRONZE_JOBS)
+    history = command("history", _history, root)
+    history.add_argument("job", choices=HISTORY_JOBS)
+    history.add_argument("table", choices=SILVER_TABLES)
+    stream = command("stream", _stream, root)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox")
+    stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or so")
     command("check", _check, root)
-    query = command("query", _query, root, shown)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see `queries`")
+    _add_queries(command("query", _query, root), shown)
     command("queries", _queries)
     command("sql", _sql, root, shown).add_argument("statement")
     command("superseded", _superseded, root)
     return parser
+
+
+def _add_queries(command: argparse.ArgumentParser, shown: argparse.ArgumentParser) -> None:
+    """One subcommand per named query, with an option for each of its keyword arguments."""
+    names = command.add_subparsers(metavar="name", required=True, help="see `clinlake queries`")
+    readers = {datetime: _iso_time, date: date.fromisoformat}
+    for name, query in named_queries().items():
+        parser = names.add_parser(name, parents=[shown], description=query.__doc__)
+        parser.set_defaults(query=query)
+        for keyword, default in _defaults(query).items():
+            parser.add_argument(
+                f"--{keyword.replace('_', '-')}",
+                type=readers.get(type(default), type(default)),
+                default=default,
+                help=f"default: {default}",
+            )

@@ -9,7 +9,7 @@ segments, and split again, until each text has only a few candidates left to be
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.frames import union_all
+from clinlake.frames import union_all, with_columns_once
 from clinlake.operators.skew import lookup_join
 from clinlake.sources.scratch import materialize, store
 
@@ -25,24 +25,12 @@ def similar_pairs(
     entries, settled = _by_length(texts, max_edits), []
     while (crowded := store(_crowded(entries, max_edits, crowded_from), "crowded")).count:
         settled.append(lookup_join(entries, crowded, ["bucket"], "anti"))
-        unsettled = lookup_join(entries, crowded, ["bucket"], "semi")
+        unsettled = _trimmed(lookup_join(entries, crowded, ["bucket"], "semi"), max_edits)
         entries = materialize(_by_segment(unsettled, max_edits), "candidates")
-    entries = union_all([*settled, entries])
 
-    indexed = entries.filter("NOT probes").selectExpr("bucket", "block", "text AS shorter")
-    probing = entries.filter("probes").selectExpr("bucket", "block", "text AS longer")
-    distance = f"levenshtein(shorter, longer, {max_edits})"
-    return (
-        indexed.join(probing, ["bucket", "block"])
-        .filter(f"(shorter < longer OR length(shorter) < length(longer)) AND {distance} > 0")
-        .selectExpr(
-            f"block AS {block}",
-            "least(shorter, longer) AS text_a",
-            "greatest(shorter, longer) AS text_b",
-            f"{distance} AS distance",
-        )
-        .distinct()
-    )
+    candidates = _candidates(union_all([*settled, entries]), max_edits)
+    pairs = with_columns_once(candidates, distance=F.levenshtein("text_a", "text_b", max_edits))
+    return pairs.filter("distance > 0").withColumnRenamed("block", block)
 
 
 def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -71,6 +59,32 @@ def _crowded(entries: DataFrame, max_edits: int, crowded_from: int) -> DataFrame
     )
 
 
+def _trimmed(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Cut off the start and end that all of a bucket shares, which changes no edit distance.
+
+    Segments within those parts would only copy the bucket instead of splitting it.
+    """
+
+    def shared_start(text: str) -> str:
+        equal = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"int(array_position(array_append({equal}, false), false)) - 1"
+
+    ends = entries.groupBy("bucket").agg(
+        F.expr(f"{shared_start('rest')} AS prefix"),
+        F.expr(f"{shared_start('reverse(rest)')} AS suffix"),
+        F.expr(f"min(width) - {max_edits + 1} AS spare"),
+    )
+    cuts = ends.selectExpr(
+        "bucket", "least(prefix, spare) AS head", "least(prefix + suffix, spare) AS cut"
+    )
+    return lookup_join(entries, store(cuts, "cuts"), ["bucket"]).withColumns(
+        {
+            "rest": F.expr("substr(rest, head + 1, length(rest) - cut)"),
+            "width": F.expr("width - cut"),
+        }
+    )
+
+
 def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move every entry to one bucket per segment, and a probe to one per place it may have.
 
@@ -95,3 +109,24 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
             "xxhash64(bucket, segment, substr(rest, skipped + shift + 1, size)) AS bucket",
         )
     )
+
+
+def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct pairs of texts that share a bucket and whose rests are close enough."""
+
+    def side(role: str, name: str) -> DataFrame:
+        columns = ["bucket", "block", f"text AS {name}", f"rest AS {name}_rest"]
+        return entries.filter(role).selectExpr(*columns)
+
+    return (
+        side("NOT probes", "shorter")
+        .join(side("probes", "longer"), ["bucket", "block"])
+        .filter("shorter < longer OR length(shorter_rest) < length(longer_rest)")
+        .filter(F.levenshtein("shorter_rest", "longer_rest", max_edits) >= 0)
+        .select(
+            "block",
+            F.least("shorter", "longer").alias("text_a"),
+            F.greatest("shorter", "longer").alias("text_b"),
+        )
+        .distinct()
+    )

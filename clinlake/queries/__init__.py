@@ -1,7 +1,7 @@
 """Named queries: each takes a session and the root folder of a lakehouse, and returns a DataFrame.
 
-They run the library's jobs and analyses with their usual parameters. None of them changes the
-lakehouse that it is given; those that write work on a private copy in scratch space.
+They run the library's jobs and analyses; keyword arguments override the usual dates and thresholds.
+None of them changes the lakehouse that it is given: those that write work on a private copy.
 """
 
 from collections.abc import Callable

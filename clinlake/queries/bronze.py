@@ -1,5 +1,7 @@
 """Checks and upkeep of the bronze tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics.nested import encounter_roots, observation_values
@@ -16,14 +18,16 @@ from clinlake.quality.bronze import (
     within_lookback,
 )
 from clinlake.queries.settings import LAST_LOGGED_RUN, REPORT_ROWS
-from clinlake.resources import ENCOUNTER, OBSERVATION, PATIENT
+from clinlake.resources import ENCOUNTER, LOOKBACK_DAYS, OBSERVATION, PATIENT
 from clinlake.sources.lakehouse import Lakehouse
 
 
-def lookback_window_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Select the rows that were updated within the lookback of the last run."""
+def lookback_window_filter(
+    spark: SparkSession, root: str, *, end_date: date = LAST_LOGGED_RUN, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Select the rows that were updated within the lookback of a run."""
     bronze = stack_resources(Lakehouse(spark, root).bronze())
-    return within_lookback(bronze, LAST_LOGGED_RUN).select(
+    return within_lookback(bronze, end_date, days).select(
         "resource_name", "resource_id", "last_updated", "extraction_timestamp", "source_page"
     )
 
@@ -33,14 +37,16 @@ def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return field_profile(Lakehouse(spark, root).bronze())
 
 
-def bronze_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+def bronze_duplicate_ids(spark: SparkSession, root: str, *, limit: int = REPORT_ROWS) -> DataFrame:
     """List the most repeated ids of each table."""
-    return most_repeated_ids(Lakehouse(spark, root).bronze(), REPORT_ROWS)
+    return most_repeated_ids(Lakehouse(spark, root).bronze(), limit)
 
 
-def bronze_newest_patients(spark: SparkSession, root: str) -> DataFrame:
+def bronze_newest_patients(
+    spark: SparkSession, root: str, *, limit: int = REPORT_ROWS
+) -> DataFrame:
     """Show the most recently extracted patient rows."""
-    return newest_rows(Lakehouse(spark, root).read(PATIENT.bronze_table), REPORT_ROWS)
+    return newest_rows(Lakehouse(spark, root).read(PATIENT.bronze_table), limit)
 
 
 def bronze_arrival_lag(spark: SparkSession, root: str) -> DataFrame:

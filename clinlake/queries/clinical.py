@@ -1,6 +1,6 @@
 """Clinical analyses of the current records."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,9 @@ VITALS = {"pulse": "OB-001", "breaths": "OB-002", "oxygen": "OB-004", "sugar": "
 MONITORED_CONDITION = "CN-001"
 
 
-def population_rollup(spark: SparkSession, root: str) -> DataFrame:
+def population_rollup(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """Count patients by country, state, gender and age band, with subtotals and a total."""
-    return patients.population(Lakehouse(spark, root).current(PATIENT), RUN_DATE)
+    return patients.population(Lakehouse(spark, root).current(PATIENT), as_of)
 
 
 def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -31,9 +31,9 @@ def encounter_duration_by_class(spark: SparkSession, root: str) -> DataFrame:
     return encounters.duration_statistics(Lakehouse(spark, root).current(ENCOUNTER))
 
 
-def inpatient_readmissions(spark: SparkSession, root: str) -> DataFrame:
-    """Flag the inpatient stays that were followed by another within 30 days."""
-    return encounters.readmissions(Lakehouse(spark, root).current(ENCOUNTER))
+def inpatient_readmissions(spark: SparkSession, root: str, *, days: int = 30) -> DataFrame:
+    """Flag the inpatient stays that were followed by another within so many days."""
+    return encounters.readmissions(Lakehouse(spark, root).current(ENCOUNTER), timedelta(days))
 
 
 def care_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -41,10 +41,12 @@ def care_episodes(spark: SparkSession, root: str) -> DataFrame:
     return encounters.episodes(Lakehouse(spark, root).current(ENCOUNTER))
 
 
-def daily_census(spark: SparkSession, root: str) -> DataFrame:
-    """Count the encounters and patients in care at each midnight of the year, per class."""
+def daily_census(
+    spark: SparkSession, root: str, *, first_day: date = YEAR_START, last_day: date = YEAR_END
+) -> DataFrame:
+    """Count the encounters and patients in care at each midnight, per class."""
     lake = Lakehouse(spark, root)
-    return encounters.midnight_census(lake.current(ENCOUNTER), YEAR_START, YEAR_END)
+    return encounters.midnight_census(lake.current(ENCOUNTER), first_day, last_day)
 
 
 def observations_per_encounter(spark: SparkSession, root: str) -> DataFrame:
@@ -58,15 +60,15 @@ def latest_vitals_by_patient(spark: SparkSession, root: str) -> DataFrame:
     return observations.latest_readings(Lakehouse(spark, root).current(OBSERVATION), VITALS)
 
 
-def observation_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
-    """Put every reading beside the patient's seven-day mean of the same measure."""
+def observation_rolling_mean(spark: SparkSession, root: str, *, days: int = 7) -> DataFrame:
+    """Put every reading beside the patient's mean of the same measure over the last days."""
     lake = Lakehouse(spark, root)
-    return observations.rolling_means(lake.current(OBSERVATION), timedelta(days=7))
+    return observations.rolling_means(lake.current(OBSERVATION), timedelta(days))
 
 
-def observation_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Flag the readings that lie over three standard deviations from the mean of their measure."""
-    return observations.outliers(Lakehouse(spark, root).current(OBSERVATION), z_limit=3)
+def observation_outliers(spark: SparkSession, root: str, *, z_limit: float = 3.0) -> DataFrame:
+    """Flag the readings that lie many standard deviations from the mean of their measure."""
+    return observations.outliers(Lakehouse(spark, root).current(OBSERVATION), z_limit)
 
 
 def observations_in_standard_units(spark: SparkSession, root: str) -> DataFrame:
@@ -85,23 +87,33 @@ def comorbidity_pairs(spark: SparkSession, root: str) -> DataFrame:
     return conditions.comorbidities(Lakehouse(spark, root).current(CONDITION))
 
 
-def care_gap_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """List living patients with the monitored condition whose sugar check is overdue."""
+def care_gap_cohort(
+    spark: SparkSession,
+    root: str,
+    *,
+    condition_code: str = MONITORED_CONDITION,
+    check_code: str = VITALS["sugar"],
+    due_since: date = MID_YEAR,
+    as_of: date = RUN_DATE,
+) -> DataFrame:
+    """List living patients with an active condition whose follow-up measurement is overdue."""
     lake = Lakehouse(spark, root)
     return conditions.overdue_checks(
         lake.current(PATIENT),
         lake.current(CONDITION),
         lake.current(OBSERVATION),
-        condition_code=MONITORED_CONDITION,
-        check_code=VITALS["sugar"],
-        due_since=MID_YEAR,
-        as_of=RUN_DATE,
+        condition_code,
+        check_code,
+        due_since,
+        as_of,
     )
 
 
-def last_reading_before_onset(spark: SparkSession, root: str) -> DataFrame:
-    """Find for every condition the patient's last pulse before its onset."""
+def last_reading_before_onset(
+    spark: SparkSession, root: str, *, code: str = VITALS["pulse"]
+) -> DataFrame:
+    """Find for every condition the patient's last reading of a code before its onset."""
     lake = Lakehouse(spark, root)
     return conditions.readings_before_onset(
-        lake.current(CONDITION), lake.current(OBSERVATION), VITALS["pulse"]
+        lake.current(CONDITION), lake.current(OBSERVATION), code
     )

@@ -1,5 +1,7 @@
 """The daily job and its three stages."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.plans.drill import refresh_with_stops
@@ -13,37 +15,45 @@ from clinlake.schemas import LANDED_PAGES, PATIENT_SUMMARY
 from clinlake.sources.lakehouse import Lakehouse
 
 
-def lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+def lakehouse_refresh(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run the whole daily job, and return the patient summary that it leaves."""
     lake = Lakehouse(spark, root).copy()
-    refresh_lakehouse(lake, lake.read(LANDED_PAGES), RUN_TIME)
+    refresh_lakehouse(lake, lake.read(LANDED_PAGES), run_time)
     return lake.read(PATIENT_SUMMARY)
 
 
-def lakehouse_refresh_restart(spark: SparkSession, root: str) -> DataFrame:
+def lakehouse_refresh_restart(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Stop and restart the daily job in each stage, and count the rows of all its tables."""
     lake = Lakehouse(spark, root).copy()
-    refresh_with_stops(lake, lake.read(LANDED_PAGES), RUN_TIME)
+    refresh_with_stops(lake, lake.read(LANDED_PAGES), run_time)
     return stored_row_counts(lake)
 
 
-def ingest_pages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+def ingest_pages_to_bronze(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Append the landed pages to bronze and the log, and report the outcome of each fetch."""
     lake = Lakehouse(spark, root).copy()
-    ingest_pages(lake, lake.read(LANDED_PAGES), RUN_TIME)
+    ingest_pages(lake, lake.read(LANDED_PAGES), run_time)
     return ingestion_report(lake)
 
 
-def bronze_to_silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+def bronze_to_silver_refresh(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge bronze into the four histories, and report what changed and how sound they are."""
     lake = Lakehouse(spark, root).copy()
-    return merge_report(lake, refresh_silver(lake, RUN_TIME))
+    return merge_report(lake, refresh_silver(lake, run_time))
 
 
-def silver_to_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+def silver_to_gold_refresh(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """Rebuild the gold tables and views, and report their rows and faulty ids."""
     lake = Lakehouse(spark, root).copy()
-    refresh_gold(lake, RUN_DATE)
+    refresh_gold(lake, as_of)
     return gold_quality(lake)
 
 

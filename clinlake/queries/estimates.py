@@ -31,22 +31,29 @@ def approx_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.value_ranges(Lakehouse(spark, root).current(OBSERVATION), fractions)
 
 
-def approx_heavy_patients(spark: SparkSession, root: str) -> DataFrame:
-    """Spot the patient ids, such as placeholders, that hold 0.5% or more of a fact table."""
-    return sketches.heavy_patients(Lakehouse(spark, root).current_facts(), share=0.005)
-
-
-def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+def approx_heavy_patients(spark: SparkSession, root: str, *, share: float = 0.005) -> DataFrame:
+    """Spot the patient ids, such as placeholders, that hold a large share of a fact table."""
+    return sketches.heavy_patients(Lakehouse(spark, root).current_facts(), share)
+
+
+def readmission_risk_model(
+    spark: SparkSession,
+    root: str,
+    *,
+    train_until: datetime = READMISSION_TRAIN_UNTIL,
+    test_until: datetime = LABELLED_UNTIL,
+) -> DataFrame:
     """Train a model of 30-day readmission on earlier inpatient stays, and score later ones."""
-    lake = Lakehouse(spark, root).copy()
-    return backtest_readmission(lake, READMISSION_TRAIN_UNTIL, LABELLED_UNTIL)
+    return backtest_readmission(Lakehouse(spark, root).copy(), train_until, test_until)
 
 
-def encounter_duration_model(spark: SparkSession, root: str) -> DataFrame:
+def encounter_duration_model(
+    spark: SparkSession, root: str, *, train_until: datetime = DURATION_TRAIN_UNTIL
+) -> DataFrame:
     """Train a model of encounter length on earlier encounters, and predict later ones."""
-    return backtest_duration(Lakehouse(spark, root).copy(), DURATION_TRAIN_UNTIL)
+    return backtest_duration(Lakehouse(spark, root).copy(), train_until)
 
 
-def patient_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Cluster the patients into five segments by how much care they use."""
-    return segment_patients(Lakehouse(spark, root).copy(), segments=5)
+def patient_segments(spark: SparkSession, root: str, *, segments: int = 5) -> DataFrame:
+    """Cluster the patients into segments by how much care they use."""
+    return segment_patients(Lakehouse(spark, root).copy(), segments)

@@ -1,5 +1,7 @@
 """Gold tables, views and ranked reports."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics.reports import busiest_patients, encounter_mix, most_frequent, view_overview
@@ -19,9 +21,9 @@ from clinlake.schemas import CLINICAL_SUMMARY, PATIENT_SUMMARY
 from clinlake.sources.lakehouse import Lakehouse
 
 
-def gold_patient_build(spark: SparkSession, root: str) -> DataFrame:
+def gold_patient_build(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """Store the patient dimension, with a typed birth date and the age."""
-    return _built(Lakehouse(spark, root).copy(), PATIENT)
+    return _built(Lakehouse(spark, root).copy(), PATIENT, as_of)
 
 
 def gold_encounter_build(spark: SparkSession, root: str) -> DataFrame:
@@ -39,30 +41,36 @@ def gold_condition_build(spark: SparkSession, root: str) -> DataFrame:
     return _built(Lakehouse(spark, root).copy(), CONDITION)
 
 
-def gold_patient_summary_build(spark: SparkSession, root: str) -> DataFrame:
+def gold_patient_summary_build(
+    spark: SparkSession, root: str, *, as_of: date = RUN_DATE
+) -> DataFrame:
     """Store each patient's demographics, totals, and first and last encounter date."""
     lake = Lakehouse(spark, root).copy()
-    return store_gold(lake, PATIENT_SUMMARY, summary_from_silver(lake, RUN_DATE))
+    return store_gold(lake, PATIENT_SUMMARY, summary_from_silver(lake, as_of))
 
 
-def gold_clinical_summary_build(spark: SparkSession, root: str) -> DataFrame:
+def gold_clinical_summary_build(
+    spark: SparkSession, root: str, *, as_of: date = RUN_DATE
+) -> DataFrame:
     """Store the summary without names: gender, age, state and three counts per patient."""
     lake = Lakehouse(spark, root).copy()
-    return store_gold(lake, CLINICAL_SUMMARY, clinical_summary(summary_from_silver(lake, RUN_DATE)))
+    return store_gold(lake, CLINICAL_SUMMARY, clinical_summary(summary_from_silver(lake, as_of)))
 
 
-def analytics_views_publish(spark: SparkSession, root: str) -> DataFrame:
+def analytics_views_publish(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """Publish the four analytical views over the gold tables, and query each by its name."""
     lake = Lakehouse(spark, root).copy()
-    refresh_gold(lake, RUN_DATE)
+    refresh_gold(lake, as_of)
     return view_overview(lake)
 
 
-def patient_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
+def patient_summary_incremental(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Store the patient totals, merge bronze, and upsert only the patients whose totals changed."""
     lake = Lakehouse(spark, root).copy()
     rebuild_patient_totals(lake)
-    return update_patient_totals(lake, refresh_silver(lake, RUN_TIME))
+    return update_patient_totals(lake, refresh_silver(lake, run_time))
 
 
 def gold_conversion_losses(spark: SparkSession, root: str) -> DataFrame:
@@ -71,9 +79,11 @@ def gold_conversion_losses(spark: SparkSession, root: str) -> DataFrame:
     return conversion_losses({resource: lake.current(resource) for resource in RESOURCES})
 
 
-def top_patients_by_encounters(spark: SparkSession, root: str) -> DataFrame:
+def top_patients_by_encounters(
+    spark: SparkSession, root: str, *, as_of: date = RUN_DATE, limit: int = REPORT_ROWS
+) -> DataFrame:
     """Report the patients with the most encounters."""
-    return busiest_patients(summary_from_silver(Lakehouse(spark, root), RUN_DATE), REPORT_ROWS)
+    return busiest_patients(summary_from_silver(Lakehouse(spark, root), as_of), limit)
 
 
 def encounter_status_class_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -81,20 +91,20 @@ def encounter_status_class_mix(spark: SparkSession, root: str) -> DataFrame:
     return encounter_mix(Lakehouse(spark, root).current(ENCOUNTER))
 
 
-def top_observation_codes(spark: SparkSession, root: str) -> DataFrame:
+def top_observation_codes(spark: SparkSession, root: str, *, limit: int = REPORT_ROWS) -> DataFrame:
     """Report the most frequent observation codes with their display text."""
     observations = Lakehouse(spark, root).current(OBSERVATION)
     columns = ["observation_code", "observation_display"]
-    return most_frequent(observations, columns, "observation_count", REPORT_ROWS)
+    return most_frequent(observations, columns, "observation_count", limit)
 
 
-def top_condition_codes(spark: SparkSession, root: str) -> DataFrame:
+def top_condition_codes(spark: SparkSession, root: str, *, limit: int = REPORT_ROWS) -> DataFrame:
     """Report the most frequent conditions by code, display text and clinical status."""
     conditions = Lakehouse(spark, root).current(CONDITION)
     columns = ["condition_code", "condition_display", "condition_clinical_status"]
-    return most_frequent(conditions, columns, "condition_count", REPORT_ROWS)
+    return most_frequent(conditions, columns, "condition_count", limit)
 
 
-def _built(lake: Lakehouse, resource: Resource) -> DataFrame:
-    rows = typed_rows(resource, lake.current(resource), RUN_DATE)
+def _built(lake: Lakehouse, resource: Resource, as_of: date = RUN_DATE) -> DataFrame:
+    rows = typed_rows(resource, lake.current(resource), as_of)
     return store_gold(lake, resource.gold_table, rows)

@@ -1,5 +1,7 @@
 """Using and mending the version history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics.history import (
@@ -46,11 +48,11 @@ def encounter_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def patients_as_of_date(spark: SparkSession, root: str) -> DataFrame:
-    """Reproduce the patient table as it was known in the middle of the year."""
+def patients_as_of_date(spark: SparkSession, root: str, *, day: date = MID_YEAR) -> DataFrame:
+    """Reproduce the patient table as it was known on a past day."""
     history = Lakehouse(spark, root).read(PATIENT.silver_table)
     columns = [*PATIENT.hashed, "record_hash", "effective_start_date"]
-    return state_on(history, PATIENT.key, columns, MID_YEAR)
+    return state_on(history, PATIENT.key, columns, day)
 
 
 def observations_with_patient_version(spark: SparkSession, root: str) -> DataFrame:
@@ -66,6 +68,8 @@ def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     return attribute_changes(history, PATIENT.key, TRACKED_ATTRIBUTES)
 
 
-def silver_daily_churn(spark: SparkSession, root: str) -> DataFrame:
-    """Count the versions opened, closed and valid on each day of the year."""
-    return daily_churn(Lakehouse(spark, root).silver(), YEAR_START, YEAR_END)
+def silver_daily_churn(
+    spark: SparkSession, root: str, *, first_day: date = YEAR_START, last_day: date = YEAR_END
+) -> DataFrame:
+    """Count the versions opened, closed and valid on each day."""
+    return daily_churn(Lakehouse(spark, root).silver(), first_day, last_day)

@@ -8,9 +8,11 @@ from clinlake.resources import PATIENT
 from clinlake.sources.lakehouse import Lakehouse
 
 
-def duplicate_patient_candidates(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_patient_candidates(
+    spark: SparkSession, root: str, *, max_edits: int = 2
+) -> DataFrame:
     """Find the pairs of patients with the same birth date and nearly the same name."""
-    return lookalikes(Lakehouse(spark, root).current(PATIENT), max_edits=2)
+    return lookalikes(Lakehouse(spark, root).current(PATIENT), max_edits)
 
 
 def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +20,6 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return linked_clusters(Lakehouse(spark, root).read(PATIENT.bronze_table))
 
 
-def patient_record_linkage(spark: SparkSession, root: str) -> DataFrame:
+def patient_record_linkage(spark: SparkSession, root: str, *, confidence: float = 0.8) -> DataFrame:
     """Learn match weights from linked records, match all patients, and merge each person."""
-    return link_patients(Lakehouse(spark, root).copy(), confidence=0.8)
+    return link_patients(Lakehouse(spark, root).copy(), confidence)

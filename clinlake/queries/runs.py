@@ -1,6 +1,6 @@
 """The execution log."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from clinlake.quality.runs import (
     log_history,
     reconcile,
 )
-from clinlake.queries.settings import LAST_LOGGED_RUN
+from clinlake.queries.settings import NEXT_RUN
 from clinlake.schemas import EXECUTION_LOG
 from clinlake.sources.lakehouse import Lakehouse
 
@@ -55,7 +55,7 @@ def ingestion_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return coverage_gaps(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
-def next_run_requests(spark: SparkSession, root: str) -> DataFrame:
+def next_run_requests(spark: SparkSession, root: str, *, run_date: date = NEXT_RUN) -> DataFrame:
     """Plan each endpoint's next request, reaching further back where an outage calls for it."""
     log = Lakehouse(spark, root).read(EXECUTION_LOG)
-    return plan_requests(logged_endpoints(log), log, LAST_LOGGED_RUN + timedelta(1))
+    return plan_requests(logged_endpoints(log), log, run_date)

@@ -1,4 +1,4 @@
-"""The reporting period that the named queries share. The jobs behind them take any other."""
+"""The reporting period that the named queries use unless they are given another."""
 
 from datetime import date, datetime, timezone
 
@@ -7,6 +7,7 @@ RUN_DATE = RUN_TIME.date()
 
 # The last day whose run is in bronze and the log; the pages of later runs have only landed.
 LAST_LOGGED_RUN = date(2024, 12, 28)
+NEXT_RUN = date(2024, 12, 29)
 
 YEAR_START = date(2024, 1, 1)
 MID_YEAR = date(2024, 7, 1)

@@ -1,5 +1,7 @@
 """Building and checking the silver history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics.reports import history_preview
@@ -13,44 +15,60 @@ from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resou
 from clinlake.sources.lakehouse import Lakehouse
 
 
-def silver_patient_first_load(spark: SparkSession, root: str) -> DataFrame:
+def silver_patient_first_load(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Create the patient history from bronze, where there is none yet."""
-    return _merged(Lakehouse(spark, root).copy([PATIENT.bronze_table]), PATIENT)
+    return _merged(Lakehouse(spark, root).copy([PATIENT.bronze_table]), PATIENT, run_time)
 
 
-def silver_encounter_first_load(spark: SparkSession, root: str) -> DataFrame:
+def silver_encounter_first_load(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Create the encounter history from bronze, where there is none yet."""
-    return _merged(Lakehouse(spark, root).copy([ENCOUNTER.bronze_table]), ENCOUNTER)
+    return _merged(Lakehouse(spark, root).copy([ENCOUNTER.bronze_table]), ENCOUNTER, run_time)
 
 
-def silver_observation_first_load(spark: SparkSession, root: str) -> DataFrame:
+def silver_observation_first_load(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Create the observation history from bronze, where there is none yet."""
-    return _merged(Lakehouse(spark, root).copy([OBSERVATION.bronze_table]), OBSERVATION)
+    return _merged(Lakehouse(spark, root).copy([OBSERVATION.bronze_table]), OBSERVATION, run_time)
 
 
-def silver_condition_first_load(spark: SparkSession, root: str) -> DataFrame:
+def silver_condition_first_load(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Create the condition history from bronze, where there is none yet."""
-    return _merged(Lakehouse(spark, root).copy([CONDITION.bronze_table]), CONDITION)
+    return _merged(Lakehouse(spark, root).copy([CONDITION.bronze_table]), CONDITION, run_time)
 
 
-def silver_patient_merge(spark: SparkSession, root: str) -> DataFrame:
+def silver_patient_merge(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge the latest bronze patients into their history, and return all of it."""
-    return _merged(Lakehouse(spark, root).copy(), PATIENT)
+    return _merged(Lakehouse(spark, root).copy(), PATIENT, run_time)
 
 
-def silver_encounter_merge(spark: SparkSession, root: str) -> DataFrame:
+def silver_encounter_merge(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge the latest bronze encounters into their history, and return all of it."""
-    return _merged(Lakehouse(spark, root).copy(), ENCOUNTER)
+    return _merged(Lakehouse(spark, root).copy(), ENCOUNTER, run_time)
 
 
-def silver_observation_merge(spark: SparkSession, root: str) -> DataFrame:
+def silver_observation_merge(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge the latest bronze observations into their history, and return all of it."""
-    return _merged(Lakehouse(spark, root).copy(), OBSERVATION)
+    return _merged(Lakehouse(spark, root).copy(), OBSERVATION, run_time)
 
 
-def silver_condition_merge(spark: SparkSession, root: str) -> DataFrame:
+def silver_condition_merge(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge the latest bronze conditions into their history, and return all of it."""
-    return _merged(Lakehouse(spark, root).copy(), CONDITION)
+    return _merged(Lakehouse(spark, root).copy(), CONDITION, run_time)
 
 
 def silver_change_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +82,13 @@ def silver_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return silver_quality(Lakehouse(spark, root).silver())
 
 
-def silver_patient_preview(spark: SparkSession, root: str) -> DataFrame:
+def silver_patient_preview(
+    spark: SparkSession, root: str, *, limit: int = REPORT_ROWS
+) -> DataFrame:
     """Show the first versions of the patient history."""
     history = Lakehouse(spark, root).read(PATIENT.silver_table)
     attributes = ["patient_full_name", "patient_gender", "patient_birth_date"]
-    return history_preview(history, PATIENT.key, attributes, REPORT_ROWS)
+    return history_preview(history, PATIENT.key, attributes, limit)
 
 
 def silver_hash_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -109,6 +129,6 @@ def implausible_event_audit(spark: SparkSession, root: str) -> DataFrame:
     return implausible_events(lake.current(PATIENT), lake.current_facts())
 
 
-def _merged(lake: Lakehouse, resource: Resource) -> DataFrame:
-    merge_resource(lake, resource, RUN_TIME)
+def _merged(lake: Lakehouse, resource: Resource, run_time: datetime) -> DataFrame:
+    merge_resource(lake, resource, run_time)
     return lake.read(resource.silver_table)

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page can be hundreds of kilobytes; the default batch of 4096 could fill a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Writes that feed a few tables at once keep a file open for each instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The daily job generates more classes than the default cache holds, and a restarted stream

@@ -17,7 +17,14 @@ from clinlake.operators.skew import (
     sample_rows,
 )
 from clinlake.plans.records import identified_payloads
-from clinlake.resources import ENCOUNTER, ENCOUNTER_PATH, OBSERVATION, PATIENT, SUBJECT_PATH
+from clinlake.resources import (
+    ENCOUNTER,
+    ENCOUNTER_PATH,
+    LOOKBACK_DAYS,
+    OBSERVATION,
+    PATIENT,
+    SUBJECT_PATH,
+)
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store
 from clinlake.streaming.dedup import first_copies
@@ -30,13 +37,11 @@ SIGHTINGS = "encounter_sightings"
 _MATCH = ("observation_id", "encounter_id", "encounter_class")
 
 
-def count_by_state(
-    bronze: DataFrame, lake: Lakehouse, like: DataFrame | None = None
-) -> DataStreamWriter:
+def count_by_state(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Count distinct encounters per ingestion day and state of their patient.
 
     Patients are read once, when the job starts. A stream can't be sampled, so placeholder patients
-    are looked for in `like`, a stored table that resembles it.
+    are looked for among the encounters that are already stored in bronze.
     """
     states = (
         lake.current(PATIENT)
@@ -44,8 +49,9 @@ def count_by_state(
         .agg(F.max("patient_state").alias("patient_state"), F.lit(True).alias("is_known"))
     )
     states, hot = store(states, "patient_states"), HotGroups(["patient_id"])
-    if like is not None and not is_small(states):
-        hot = hot_groups_in_sample(_with_patients(sample_rows(like)), hot.keys)
+    if not is_small(states) and lake.exists(ENCOUNTER.bronze_table):
+        sample = sample_rows(lake.read(ENCOUNTER.bronze_table))
+        hot = hot_groups_in_sample(_with_patients(sample), hot.keys)
 
     # Streams have no distinct count, so rows are deduplicated per count that they belong to.
     groups = ["ingestion_date", "patient_state"]
@@ -66,7 +72,10 @@ def count_by_state(
 
 
 def match_observations(
-    observations: DataFrame, encounters: DataFrame, lake: Lakehouse, within: timedelta
+    observations: DataFrame,
+    encounters: DataFrame,
+    lake: Lakehouse,
+    within: timedelta = timedelta(LOOKBACK_DAYS),
 ) -> DataStreamWriter:
     """Match observations to the encounter they name, if both were extracted `within` of each other.
 

@@ -49,7 +49,9 @@ def keep_hourly_statistics(bronze: DataFrame, lake: Lakehouse) -> DataStreamWrit
     return upsert_to(hours, lake, HOURLY_STATISTICS, ["observation_code", "hour_start"])
 
 
-def keep_sessions(bronze: DataFrame, lake: Lakehouse, pause: timedelta) -> DataStreamWriter:
+def keep_sessions(
+    bronze: DataFrame, lake: Lakehouse, pause: timedelta = timedelta(minutes=30)
+) -> DataStreamWriter:
     """Keep each patient's sessions: runs of readings that are at most `pause` apart.
 
     Without a watermark, Spark's session window would have to emit all sessions with every batch.

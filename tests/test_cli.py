@@ -3,8 +3,9 @@ import pytest
 from clinlake import cli
 from clinlake.queries import named_queries
 from clinlake.resources import ENCOUNTER, PATIENT
+from clinlake.schemas import LANDED_PAGES, PAGE_COLUMNS
 from tests.compare import rows
-from tests.made_up import bundle, encounter, page, patient, utc
+from tests.made_up import bundle, encounter, frame, page, patient, utc
 
 
 @pytest.fixture
@@ -54,6 +55,24 @@ def test_the_stages_one_by_one_and_a_named_query(spark, run, landing, tmp_path):
     assert rows(mix) == [("finished", None, 1, 1), ("planned", None, 1, 2)]
 
 
+def test_options_override_the_defaults_of_a_query(spark, run, dirty_dir, tmp_path):
+    days = ["--first-day", "2023-02-27", "--last-day", "2023-03-01"]
+    run("query", dirty_dir, "silver_daily_churn", *days, "--output", tmp_path / "churn")
+    assert spark.read.parquet(str(tmp_path / "churn")).count() == 3 * 4
+
+
+def test_a_stream_and_upkeep_change_the_lakehouse_itself(run, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    landed = page(PATIENT, utc(2024, 12, 31), 1, bundle(patient("p"), patient(None)))
+    frame(lake.spark, [landed], PAGE_COLUMNS).write.parquet(str(inbox / LANDED_PAGES))
+    for _ in range(2):
+        run("stream", lake.root, "pages", inbox)
+    run("bronze", lake.root, "compact")
+    run("history", lake.root, "backfill", PATIENT.silver_table)
+    assert rows(lake.read("bronze_patient_compacted").select("copies")) == [(1,), (1,)]
+    assert rows(lake.current(PATIENT).select("patient_id")) == [("p",)]
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = [line.split(maxsplit=1) for line in run("queries")[1].splitlines()]
     assert [name for name, _purpose in lines] == list(named_queries())

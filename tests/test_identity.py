@@ -33,6 +33,19 @@ def test_no_similar_pair_is_missed_however_often_buckets_are_split(spark, crowde
     assert_same_rows(similar_pairs(table, "born", "name", 2, crowded_from), expected)
 
 
+def test_long_shared_starts_and_ends_do_not_multiply_the_work(spark):
+    random = Random(1)
+    middles = sorted({"".join(random.choices("abж😀", k=random.randrange(8))) for _ in range(300)})
+    padded = {middle: "unknown😀" * 100 + middle + "a" * 500 for middle in middles}
+    expected = [
+        ("x", *sorted([padded[a], padded[b]]), distance)
+        for a, b in combinations(middles, 2)
+        if (distance := plain.edit_distance(a, b)) <= 2
+    ]
+    table = frame(spark, [("x", text) for text in padded.values()], "born string, name string")
+    assert_same_rows(similar_pairs(table, "born", "name", 2, crowded_from=4), expected)
+
+
 def test_candidates_equal_a_comparison_of_all_pairs(spark, dirty_dir, dirty_tables, any_size):
     people = {
         (row["patient_id"], born, name)
