@@ -77,10 +77,8 @@ def successive_versions(
     return as_versions(opening, F.col(loaded_at), F.col("closed_at")).drop(loaded_at, "closed_at")
 
 
-def close_and_insert(
-    history: DataFrame, closing: Stored, versions: DataFrame, key: str
-) -> DataFrame:
-    """The history with `versions` added and the current rows of the `closing` keys closed.
+def close_versions(history: DataFrame, closing: Stored, key: str) -> DataFrame:
+    """The history with all current rows of the `closing` keys closed.
 
     `closing` holds each key once, with the instant in `closed_at`.
     """
@@ -90,10 +88,10 @@ def close_and_insert(
         "is_current": F.lit(False),
         "updated_timestamp": F.col("closed_at"),
     }
-    kept = lookup_join(history, closing, [key]).withColumns(
+    updated = lookup_join(history, closing, [key]).withColumns(
         {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closed.items()}
     )
-    return kept.unionByName(versions, allowMissingColumns=True).select(*history.columns)
+    return updated.select(*history.columns)
 
 
 def rechain(history: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,18 +11,14 @@ from pyspark.sql import functions as F
 from clinlake.concurrency import run_each
 from clinlake.frames import PerResource, literal_rows, stack_resources
 from clinlake.functions.times import in_utc
-from clinlake.operators.history import (
-    as_versions,
-    classify_changes,
-    close_and_insert,
-    current_state,
-)
+from clinlake.operators.history import as_versions, classify_changes, close_versions, current_state
+from clinlake.operators.skew import is_small
 from clinlake.plans.records import latest_records
 from clinlake.quality.tables import silver_quality
 from clinlake.resources import RESOURCES, Resource
 from clinlake.schemas import BRONZE_TABLES
-from clinlake.sources.lakehouse import Lakehouse, Mark
-from clinlake.sources.scratch import Stored, measured, store
+from clinlake.sources.lakehouse import Lakehouse, Mark, Version
+from clinlake.sources.scratch import Stored, measured, store, store_in
 
 _WRITER = "bronze"
 
@@ -63,31 +59,32 @@ def merge_resource(
     ever finds a key without its current row. Only what bronze gained since the last merge is
     examined; ask for a `full` merge after silver was edited by other means.
     """
-    (bronze_version,) = lake.require(resource.bronze_table)
-    mark = Mark(_WRITER, bronze_version.number)
-    bronze = lake.read(resource.bronze_table)
-    examined = bronze if full else _unmerged(lake, resource, bronze)
-    if examined is None:
-        merge = Merge(resource, bronze.limit(0))
-    elif lake.exists(resource.silver_table):
-        merge = _merge_changes(lake, resource, examined, in_utc(run_time), None if full else mark)
+    (loads,) = lake.require(resource.bronze_table)
+    mark = Mark(_WRITER, loads.folders[-1] if loads.folders else "")
+    bronze = lake.scan(loads.folders, loads.columns)
+    if not lake.exists(resource.silver_table):
+        merge = _first_load(lake, resource, bronze, in_utc(run_time), mark)
+    elif (examined := bronze if full else _unmerged(lake, resource, loads)) is not None:
+        merge = _merge_changes(lake, resource, examined, in_utc(run_time), mark)
     else:
-        merge = _first_load(lake, resource, examined, in_utc(run_time), mark)
+        merge = Merge(resource, bronze.limit(0))
     log.info("%s: %d new, %d changed", resource.silver_table, merge.new_keys, merge.changed_keys)
     return merge
 
 
 def write_history(
-    lake: Lakehouse, resource: Resource, successors: Stored, versions: DataFrame, mark: Mark | None
+    lake: Lakehouse, resource: Resource, versions: Stored, replacing: str, mark: Mark
 ) -> None:
-    """Insert `versions`, and close the current rows that the `successors` among them replace.
+    """Add the stored `versions`, and close the current rows of those for which `replacing` holds.
 
     Closed rows move to the archive and are never rewritten again.
     """
     table = resource.silver_table
-    closing = successors.select(resource.key, "created_timestamp AS closed_at")
-    history = close_and_insert(lake.read_unarchived(table), closing, versions, resource.key)
-    lake.replace_unarchived(table, history, F.expr("is_current IS NOT TRUE"), mark)
+    closing = versions.filter(replacing).select(resource.key, "created_timestamp AS closed_at")
+    if not is_small(closing):
+        closing = store(closing.rows, "closing")  # Measured on their own, the keys may well be.
+    kept = close_versions(lake.read_unarchived(table), closing, resource.key)
+    lake.replace_unarchived(table, kept, F.expr("is_current IS NOT TRUE"), [versions.folder], mark)
 
 
 def merge_report(lake: Lakehouse, merges: Sequence[Merge]) -> DataFrame:
@@ -128,22 +125,23 @@ def preview_changes(bronze: PerResource, silver: PerResource) -> DataFrame:
     return stack_resources({resource: preview(resource) for resource in bronze})
 
 
-def _unmerged(lake: Lakehouse, resource: Resource, bronze: DataFrame) -> DataFrame | None:
+def _unmerged(lake: Lakehouse, resource: Resource, bronze: Version) -> DataFrame | None:
     """The bronze rows that can change the outcome of the last merge; None if there are none.
 
     A new row competes only with rows extracted as late as itself. So it is enough to go back to
     the earliest extraction among the new rows, even when a batch arrives days late.
     """
-    merged = lake.position(resource.silver_table, _WRITER)
-    if merged is None:
-        return bronze
-    if merged == lake.version(resource.bronze_table).number:
+    rows = lake.scan(bronze.folders, bronze.columns)
+    last_merged = lake.position(resource.silver_table, _WRITER)
+    if last_merged not in bronze.folders:
+        return rows
+    if last_merged == bronze.folders[-1]:
         return None
-    appended = lake.read_since(resource.bronze_table, merged)
+    appended = lake.scan(bronze.folders[bronze.folders.index(last_merged) + 1 :], bronze.columns)
     (earliest,) = appended.selectExpr("unix_micros(min(extraction_timestamp))").first()
     if earliest is None:
         return None
-    return bronze.filter(f"extraction_timestamp >= timestamp_micros({earliest}L)")
+    return rows.filter(f"extraction_timestamp >= timestamp_micros({earliest}L)")
 
 
 def _first_load(
@@ -156,9 +154,10 @@ def _first_load(
 
 
 def _merge_changes(
-    lake: Lakehouse, resource: Resource, bronze: DataFrame, run_time: datetime, mark: Mark | None
+    lake: Lakehouse, resource: Resource, bronze: DataFrame, run_time: datetime, mark: Mark
 ) -> Merge:
-    before, version = lake.current(resource), lake.version(resource.silver_table).number
+    table = resource.silver_table
+    stored, before = lake.version(table), lake.current(resource)
     classified, counts = measured(
         classify_changes(latest_records(bronze, resource), before, resource.key),
         source_keys=F.count("*"),
@@ -166,9 +165,14 @@ def _merge_changes(
         changed_keys=F.expr("count_if(change = 'changed')"),
     )
     versions = as_versions(classified.filter("change != 'unchanged'"), F.lit(run_time))
-    changes = store(versions, "changes")
-    if changes.count:
-        write_history(lake, resource, changes.filter("change = 'changed'"), changes.rows, mark)
-    elif mark:
-        lake.append_staged(resource.silver_table, [], {}, mark)
-    return Merge(resource, bronze, **counts.get, changes=changes, before=before, version=version)
+    changes = store_in(lake.new_folder(table), versions)
+    merge = Merge(
+        resource, bronze, **counts.get, changes=changes, before=before, version=stored.number
+    )
+    if merge.changed_keys:
+        write_history(lake, resource, changes, "change = 'changed'", mark)
+    elif merge.new_keys:
+        lake.commit(table, replace(stored, folders=[*stored.folders, changes.folder]), mark)
+    elif not lake.has_mark(table, mark):
+        lake.commit(table, stored, mark)
+    return merge

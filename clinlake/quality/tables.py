@@ -58,17 +58,19 @@ def silver_quality(silver: PerResource) -> DataFrame:
     """Per table, in one pass: rows by their flag, rows without a key, and keys current twice."""
 
     def measure(rows: DataFrame, key: str) -> DataFrame:
-        keys = rows.groupBy(key).agg(
+        # All rows that aren't current form one group, so their keys aren't shuffled.
+        keys = rows.groupBy(F.when(F.col("is_current"), F.col(key))).agg(
             F.count("*").alias("total"),
             F.count_if("is_current").alias("open"),
             F.expr("count_if(NOT is_current) AS closed"),
+            F.count_if(F.isnull(key)).alias("keyless"),
         )
         return keys.selectExpr(
             "coalesce(sum(total), 0) AS total_records",
             "coalesce(sum(open), 0) AS current_records",
             "coalesce(sum(closed), 0) AS historical_records",
             "coalesce(sum(total - open - closed), 0) AS unflagged_records",
-            f"coalesce(sum(IF({key} IS NULL, total, 0)), 0) AS null_key_records",
+            "coalesce(sum(keyless), 0) AS null_key_records",
             "count_if(open > 1) AS duplicate_current_ids",
         )
 

@@ -13,7 +13,6 @@ pointer file names it. No data is ever changed in place or deleted.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -87,15 +86,12 @@ class Lakehouse:
         self.files.write_new_text(f"{copy.root}/{_ORIGINS}", json.dumps(origins, indent=1))
         return copy
 
-    def version(self, table: str, number: int | None = None) -> Version | None:
-        """The newest version of a table, or the one with that number; None if there is none."""
-        names = self.files.names_in(f"{self.root}/versions/{table}")
-        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-        wanted = max(numbers, default=None) if number is None else number
-        if wanted in numbers:
-            return Version(**json.loads(self.files.read_text(self._version_file(table, wanted))))
-        first = self._origins.get(table) or self._export(table)
-        return first if first and wanted in (None, first.number) else None
+    def version(self, table: str) -> Version | None:
+        """The present state of a table; None if it doesn't exist."""
+        folder = f"{self.root}/versions/{table}"
+        if pointers := [name for name in self.files.names_in(folder) if name.endswith(".json")]:
+            return Version(**json.loads(self.files.read_text(f"{folder}/{max(pointers)}")))
+        return self._origins.get(table) or self._export(table)
 
     def tables(self) -> list[str]:
         written = self.files.names_in(f"{self.root}/versions")
@@ -136,13 +132,6 @@ class Lakehouse:
         (version,) = self.require(table)
         return self.scan(version.folders, version.columns)
 
-    def read_since(self, table: str, number: int) -> DataFrame:
-        """The rows that were written after the version with that number."""
-        (version,) = self.require(table)
-        earlier = self.version(table, number)
-        known = set(earlier.folders if earlier else ())
-        return self.scan([path for path in version.folders if path not in known], version.columns)
-
     def bronze(self) -> PerResource:
         return {resource: self.read(resource.bronze_table) for resource in RESOURCES}
 
@@ -172,16 +161,23 @@ class Lakehouse:
             self.replace_staged(table, [self.stage(rows, table)], dict(rows.dtypes), mark)
 
     def replace_unarchived(
-        self, table: str, rows: DataFrame, archived: Column, mark: Mark | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        archived: Column,
+        added: Sequence[str] = (),
+        mark: Mark | None = None,
     ) -> None:
-        """Replace all rows outside the archive, and add to it those for which `archived` holds."""
-        if self.has_mark(table, mark):
-            return
+        """Replace all that is outside the archive by `rows` and by the staged folders in `added`.
+
+        The rows for which `archived` holds go to the archive.
+        """
         (version,) = self.require(table)
         route = F.when(archived, "archive").otherwise("open")
         staged = self.stage_routed(rows.withColumn(_ROUTE, route), self.new_folder(table))
+        folders = [*staged.get("open", []), *added]
         archive = [*version.archive, *staged.get("archive", [])]
-        self.commit(table, replace(version, folders=staged.get("open", []), archive=archive), mark)
+        self.commit(table, replace(version, folders=folders, archive=archive), mark)
 
     def upsert(self, table: str, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the rows of the keys that occur in `rows`, writing nothing but `rows`.
@@ -243,7 +239,7 @@ class Lakehouse:
         """Store an edited version as its successor. Fails if another writer got there first."""
         marks = {**version.marks, **dict([mark] if mark else [])}
         successor = replace(version, number=version.number + 1, marks=marks)
-        path = self._version_file(table, successor.number)
+        path = f"{self.root}/versions/{table}/{successor.number:012d}.json"
         self.files.write_new_text(path, json.dumps(asdict(successor), indent=1))
 
     @cached_property
@@ -257,9 +253,6 @@ class Lakehouse:
             return Version(0, DECLARED_COLUMNS[table], [path])
         return None
 
-    def _version_file(self, table: str, number: int) -> str:
-        return f"{self.root}/versions/{table}/{number:08d}.json"
-
     def _read_upserted(self, version: Version) -> DataFrame:
         base = self.scan(version.folders[:1], version.columns)
         upserts = self.scan(version.folders[1:], {**version.columns, _REVISION: "int"})

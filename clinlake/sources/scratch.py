@@ -19,12 +19,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows in scratch space, with what was measured while they were written.
+    """Rows in a folder, with what was measured while they were written.
 
     `count` and `size`, in uncompressed bytes, stay upper bounds under `filter` and `select`.
     """
 
     rows: DataFrame
+    folder: str
     count: int
     size: int
     measures: Mapping[str, Any]
@@ -61,10 +62,7 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     They are read back in `spark`, if given, and in their own session otherwise.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    # Without dictionaries the write is faster, and the files' size is closer to that of the rows.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(spark, purpose), spark)
 
 
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -79,13 +77,24 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 
 def store(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
     """`materialize`, and measure count, size and any further aggregates in the same pass."""
+    return store_in(scratch_folder(rows.sparkSession, purpose), rows, **measures)
+
+
+def store_in(folder: str, rows: DataFrame, **measures: Column) -> Stored:
+    """`store` in a new folder of the caller's choice."""
     row_size = " + ".join(_value_size(quoted(name), kind) for name, kind in rows.dtypes)
     rows, observation = measured(
         rows, _count=F.expr("count(*)"), _size=F.expr(f"sum(0L + {row_size})"), **measures
     )
-    written = materialize(rows, purpose)
+    written = _written(rows, folder, rows.sparkSession)
     values = observation.get
-    return Stored(written, values.pop("_count"), values.pop("_size") or 0, values)
+    return Stored(written, folder, values.pop("_count"), values.pop("_size") or 0, values)
+
+
+def _written(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    # Without dictionaries the write is faster, and the files' size is closer to that of the rows.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _value_size(column: str, kind: str) -> str:

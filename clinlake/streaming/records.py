@@ -10,7 +10,7 @@ from clinlake.plans.silver import write_history
 from clinlake.resources import Resource
 from clinlake.schemas import LINEAGE_COLUMNS, silver_columns
 from clinlake.sources.lakehouse import Lakehouse, Mark
-from clinlake.sources.scratch import store
+from clinlake.sources.scratch import store_in
 from clinlake.streaming.dedup import first_copies
 from clinlake.streaming.sinks import append_to, each_batch, upsert_to
 
@@ -50,13 +50,13 @@ def extend_history(bronze: DataFrame, lake: Lakehouse, resource: Resource) -> Da
     Batches must hold whole UTC days of extraction, in order. All days of a batch are merged in one
     pass, with the same outcome as one merge per day.
     """
-    key = resource.key
     lake.create(resource.silver_table, silver_columns(resource))
 
     def merge(batch: DataFrame, mark: Mark) -> None:
         records = daily_records(batch, resource)
-        opened = store(successive_versions(records, lake.current(resource), key, "loaded_at"), key)
+        versions = successive_versions(records, lake.current(resource), resource.key, "loaded_at")
+        opened = store_in(lake.new_folder(resource.silver_table), versions)
         if opened.count:
-            write_history(lake, resource, opened.filter("version_number = 1"), opened.rows, mark)
+            write_history(lake, resource, opened, "version_number = 1", mark)
 
     return each_batch(bronze, lake, resource.silver_table, merge)

@@ -79,6 +79,19 @@ def test_only_hashed_columns_open_a_version_and_callers_can_hash_more(lake):
     assert rows(lake.current(PATIENT).select("patient_deceased")) == [("true",)]
 
 
+def test_new_keys_alone_rewrite_nothing_even_after_bronze_was_compacted(lake):
+    land(lake, 1, patient("first"))
+    merge_resource(lake, PATIENT, NOW)
+    written = set(lake.read(PATIENT.silver_table).inputFiles())
+
+    land(lake, 2, patient("second"))
+    lake.compact(PATIENT.bronze_table)
+    merge_resource(lake, PATIENT, NOW)
+    history = lake.read(PATIENT.silver_table)
+    assert history.columns == list(silver_columns(PATIENT))
+    assert history.count() == 2 and written < set(history.inputFiles())
+
+
 def test_merging_only_the_news_equals_merging_all_of_bronze_each_time(spark, lake, any_size):
     dirty, columns = DirtyTables(seed=5), silver_columns(OBSERVATION)
     bronze, history = [], dirty.repeated(dirty.silver_row, 40, OBSERVATION)
