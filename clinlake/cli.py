@@ -39,7 +39,7 @@ from clinlake.schemas import (
 from clinlake.session import build_session
 from clinlake.sources.catalog import register_tables
 from clinlake.sources.lakehouse import Lakehouse, MissingTableError
-from clinlake.sources.landing import read_landing_folder
+from clinlake.sources.landing import read_landing_folder, write_landing_folder
 from clinlake.streaming.alerts import raise_alerts
 from clinlake.streaming.encounters import count_by_state, match_observations
 from clinlake.streaming.observations import keep_hourly_statistics, keep_sessions
@@ -87,7 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _poll(options: Options) -> None:
     """Download what the servers have updated lately into the landed pages."""
     lake = _open(options)
-    poll(lake, server_endpoints(lake.spark, options.servers), options.run_time)
+    pages = poll(lake, server_endpoints(lake.spark, options.servers), options.run_time)
+    if options.landing:
+        write_landing_folder(pages, options.landing)
 
 
 def _refresh(options: Options) -> None:
@@ -232,7 +234,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("poll", _poll, root, timed).add_argument("servers", nargs="+", help="their base URLs")
+    polling = command("poll", _poll, root, timed)
+    polling.add_argument("servers", nargs="+", help="their base URLs")
+    polling.add_argument("--landing", help="also save the pages as files below this folder")
     command("refresh", _refresh, root, timed, landed, full, published)
     command("ingest", _ingest, root, timed, landed)
     command("silver", _silver, root, timed, full)

@@ -17,7 +17,7 @@ _STRICT_JSON = (
     " 'columnNameOfCorruptRecord', 'misfit')"
 )
 _STEP = re.compile(r"\[[\d*]+\]|\w+")
-_FITS = "_misfit IS NULL AND _closed IS TRUE AND _document IS NOT NULL"
+_FITS = "parsed.misfit IS NULL AND parsed.closed IS TRUE AND parsed.document IS NOT NULL"
 
 
 def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
@@ -27,25 +27,23 @@ def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFra
     their JSON. A path with one `[*]`, like `link[*].url`, gives an array with an element for every
     element of that list. Absent or wrongly shaped paths, and all paths of invalid text, give null.
     """
-    steps = {name: _STEP.findall(path) for name, path in paths.items()}
-    kept = [quoted(name) for name in rows.columns if name not in ("is_object", *paths)]
-    fields = (
-        f"CASE WHEN _fits THEN {_typed('_document', steps[name])}"
-        f" WHEN _is_object THEN {_searched(text, path)} END AS {name}"
-        for name, path in paths.items()
-    )
-    return (
-        _with_document(rows, text, _schema(steps.values()))
-        .selectExpr("*", f"{_FITS} AS _fits", f"{_FITS} OR {is_json_object(text)} AS _is_object")
-        .selectExpr(*kept, "_is_object AS is_object", *fields)
-    )
+    names, steps = ["is_object", *paths], [_STEP.findall(path) for path in paths.values()]
+
+    def row(*values: str) -> str:
+        return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, names))})"
+
+    typed = row("true", *(_typed("parsed.document", path) for path in steps))
+    searched = row("true", *(_searched(text, path) for path in paths.values()))
+    nothing = row("false", *("NULL" for _ in paths))
+    fields = f"IF({_FITS}, {typed}, IF({is_json_object(text)}, {searched}, {nothing}))"
+    kept = (quoted(name) for name in rows.columns if name not in names)
+    return rows.selectExpr(*kept, f"inline({_from_parsed(text, _schema(steps), fields)})")
 
 
 def read_as_map(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the top-level members as a map to their text; null unless `text` is one JSON object."""
-    return _with_document(rows, text, "map<string, string>").selectExpr(
-        *map(quoted, rows.columns), f"IF({_FITS}, _document, NULL) AS {name}"
-    )
+    members = _from_parsed(text, "map<string, string>", f"IF({_FITS}, parsed.document, NULL)")
+    return rows.selectExpr("*", f"explode({members}) AS {name}")
 
 
 def is_json_object(text: str) -> str:
@@ -53,10 +51,12 @@ def is_json_object(text: str) -> str:
     return f"{_parse(text, 'struct<>')} <=> struct(struct(), true, string(NULL))"
 
 
-def _with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """The generator keeps Catalyst from repeating the parse for every field and filter."""
-    parsed = f"inline(array({_parse(text, schema)})) AS (_document, _closed, _misfit)"
-    return rows.selectExpr("*", parsed)
+def _from_parsed(text: str, schema: str, result: str) -> str:
+    """A one-element array of `result`, in which `parsed` stands for the parsed text.
+
+    Unpacking it with a generator keeps Catalyst from repeating the parse in later filters.
+    """
+    return f"transform(array({_parse(text, schema)}), parsed -> {result})"
 
 
 def _parse(text: str, schema: str) -> str:

@@ -19,9 +19,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return numbered.withColumn("position", F.expr("bigint(position)"))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Order) -> DataFrame:
     """One row per key: the greatest in the `by` columns, where null is least."""
-    return top_per_group(rows, keys, [F.desc(name) for name in by], 1).drop("position")
+    return top_per_group(rows, keys, [F.desc(column) for column in by], 1).drop("position")
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:

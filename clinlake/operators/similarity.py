@@ -16,6 +16,9 @@ from clinlake.sources.scratch import materialize, store
 # From about this many candidates per text, splitting a bucket costs less than comparing it.
 CROWDED_FROM = 48
 
+# A larger bucket is split even if one of its sides is small, so that no task gets all of it.
+LARGEST_BUCKET = 25_000
+
 
 def similar_pairs(
     rows: DataFrame, block: str, text: str, max_edits: int, crowded_from: int = CROWDED_FROM
@@ -49,12 +52,13 @@ def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded(entries: DataFrame, max_edits: int, crowded_from: int) -> DataFrame:
-    """Buckets with many texts on both sides, unless so little is left that nearly all match."""
+    """Buckets with many texts, unless so little is left of them that nearly all match."""
+    candidates = "least(count_if(probes), count_if(NOT probes))"
     return (
         entries.filter(f"width > {max_edits}")
         .groupBy("bucket")
-        .agg(F.expr("least(count_if(probes), count_if(NOT probes)) AS candidates"))
-        .filter(f"candidates >= {crowded_from}")
+        .agg(F.expr(f"{candidates} >= {crowded_from} OR count(*) > {LARGEST_BUCKET} AS is_crowded"))
+        .filter("is_crowded")
         .select("bucket")
     )
 

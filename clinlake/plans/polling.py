@@ -61,8 +61,8 @@ def plan_requests(
 
 def poll(
     lake: Lakehouse, endpoints: DataFrame, run_time: datetime, client: Client | None = None
-) -> None:
-    """Append the endpoints' answers to `landed_pages`. A restart of the same run adds nothing."""
+) -> DataFrame:
+    """Append the endpoints' answers to `landed_pages` and return them. A restart adds nothing."""
     run_time = in_utc(run_time)
     lake.create(EXECUTION_LOG, LOG_COLUMNS)
     base_url = F.regexp_extract("endpoint", r"^(?:\w+://)?(.*)/", 1)
@@ -81,3 +81,4 @@ def poll(
     )
     mark = Mark("polling", run_time.isoformat())
     lake.append(LANDED_PAGES, pages.select(*PAGE_COLUMNS, *POLLING_COLUMNS), mark)
+    return lake.read(LANDED_PAGES).filter(F.col("extraction_timestamp") == run_time)

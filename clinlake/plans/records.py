@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinlake.functions.text import clean_code, full_name, linked_id, record_hash
-from clinlake.functions.times import utc_date, utc_midnight
+from clinlake.functions.times import instant, utc_date, utc_midnight
 from clinlake.operators.payloads import read_fields
 from clinlake.operators.ranking import latest_per_key
 from clinlake.resources import ID_PATH, LAST_UPDATED_PATH, PATIENT, Resource
@@ -46,15 +47,22 @@ def clean_records(payloads: DataFrame, resource: Resource, keep: Sequence[str] =
     )
 
 
-def latest_records(bronze: DataFrame, resource: Resource) -> DataFrame:
-    """The newest record of each id. Only these are cleaned and hashed, not their many copies."""
-    return clean_records(latest_payloads(bronze, resource.key, resource.paths), resource)
+def latest_records(bronze: DataFrame, resource: Resource, per: Sequence[str] = ()) -> DataFrame:
+    """The newest record of each id, or of each id `per` value of some more columns.
+
+    Only these are cleaned and hashed, not their many copies.
+    """
+    if resource.own_type_only:
+        bronze = bronze.filter(F.col("resource_type") == resource.name)
+    extracted, *recency = RECENCY
+    if resource.updates_as_instants:
+        recency.insert(0, instant("resource_last_updated"))
+    payloads = identified_payloads(bronze, resource.key, resource.paths)
+    latest = latest_per_key(payloads, [resource.key, *per], [extracted, *recency])
+    return clean_records(latest, resource, keep=per)
 
 
 def daily_records(bronze: DataFrame, resource: Resource) -> DataFrame:
     """The newest record of each id and UTC day of extraction, with that midnight as `loaded_at`."""
-    payloads = identified_payloads(bronze, resource.key, resource.paths).withColumn(
-        "loaded_at", utc_midnight(utc_date("extraction_timestamp"))
-    )
-    latest = latest_per_key(payloads, [resource.key, "loaded_at"], RECENCY)
-    return clean_records(latest, resource, keep=["loaded_at"])
+    dated = bronze.withColumn("loaded_at", utc_midnight(utc_date("extraction_timestamp")))
+    return latest_records(dated, resource, per=["loaded_at"])

@@ -49,17 +49,18 @@ def distinct_payloads(bronze: DataFrame) -> DataFrame:
 
     The counting is done on hashes alone, so the payloads themselves are shuffled only once.
     """
-    hashed = bronze.withColumn("payload_sha256", F.sha2("resource_json", 256))
-    copies = hashed.groupBy("payload_sha256").agg(
+    sha256 = F.sha2("resource_json", 256)
+    hashed = bronze.withColumn("digest", F.unhex(sha256))
+    copies = hashed.groupBy("digest").agg(
         F.min("resource_id").alias("resource_id"),
         F.count("*").alias("copies"),
         F.count_distinct("extraction_timestamp").alias("runs"),
         F.min("extraction_timestamp").alias("first_extracted"),
     )
     lineage = ["extraction_timestamp", "api_url_or_params", "source_page", "resource_type"]
-    last = latest_per_key(hashed.drop("resource_id"), ["payload_sha256"], lineage)
-    return last.join(copies, "payload_sha256").select(
-        *bronze.columns, "payload_sha256", "copies", "runs", "first_extracted"
+    last = latest_per_key(hashed.drop("resource_id"), ["digest"], lineage)
+    return last.join(copies, "digest").select(
+        *bronze.columns, sha256.alias("payload_sha256"), "copies", "runs", "first_extracted"
     )
 
 

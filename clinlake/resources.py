@@ -11,12 +11,17 @@ class Resource:
     `paths` maps silver columns to their place in the JSON payload. `code_column` is the one that
     is trimmed and lower-cased. A change in any `hashed` column opens a new version; their order
     is part of the stored hashes and must not change.
+
+    Silver merges can follow two stricter rules: `own_type_only` skips entries of other types, such
+    as warnings, and `updates_as_instants` compares last updates as instants instead of as text.
     """
 
     name: str
     paths: Mapping[str, str]
     code_column: str
     hashed: tuple[str, ...]
+    own_type_only: bool = False
+    updates_as_instants: bool = False
 
     @property
     def key(self) -> str:

@@ -13,31 +13,44 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These are fixed when the session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The daily job generates more classes than the default cache holds, and a restarted stream
+    # would compile its own again if each session had a class loader to itself.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Results do not depend on these settings; they only affect speed and how values are displayed.
-SETTINGS = {
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON compresses more than tenfold, so the default split would give a task gigabytes to sort.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    # Landing folders hold many small files, of which the default would give a task only a few.
+    "spark.sql.files.openCostInBytes": "256k",
     # A page can be hundreds of kilobytes; the default batch of 4096 could fill a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Writes that feed a few tables at once keep a file open for each instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The daily job generates more classes than the default cache holds, and a restarted stream
-    # would compile its own again if each session had a class loader to itself.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     **STATE_SETTINGS,
 }
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Master, memory and parallelism are left to `spark-submit`."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("clinlake").config(map=settings).getOrCreate()
+    """Get or start a session. What `spark-submit` or `overrides` set wins over the defaults."""
+    settings = {**START_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("clinlake").config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -1,9 +1,11 @@
 import pytest
 
 from clinlake import cli
+from clinlake.plans import polling
 from clinlake.queries import named_queries
 from clinlake.resources import ENCOUNTER, PATIENT
 from clinlake.schemas import LANDED_PAGES, PAGE_COLUMNS
+from clinlake.sources.api import Client
 from tests.compare import rows
 from tests.made_up import bundle, encounter, frame, page, patient, utc
 
@@ -55,6 +57,15 @@ def test_the_stages_one_by_one_and_a_named_query(spark, run, landing, tmp_path):
     assert rows(mix) == [("finished", None, 1, 1), ("planned", None, 1, 2)]
 
 
+def test_polled_pages_can_be_kept_as_files_and_loaded_from_there(run, tmp_path, monkeypatch):
+    answer = bundle(patient("p"))
+    monkeypatch.setattr(polling, "Client", lambda: Client(lambda url: answer))
+    saved = ["--landing", tmp_path / "saved", "--run-time", "2024-12-31"]
+    run("poll", tmp_path / "first", "https://a.example:8443/api", *saved)
+    assert [file.read_text() for file in tmp_path.glob("saved/raw/*/*/*/*")] == [answer] * 4
+    assert run("ingest", tmp_path / "second", *saved)[1].count("SUCCESS") == 4
+
+
 def test_options_override_the_defaults_of_a_query(spark, run, dirty_dir, tmp_path):
     days = ["--first-day", "2023-02-27", "--last-day", "2023-03-01"]
     run("query", dirty_dir, "silver_daily_churn", *days, "--output", tmp_path / "churn")

@@ -79,6 +79,24 @@ def test_only_hashed_columns_open_a_version_and_callers_can_hash_more(lake):
     assert rows(lake.current(PATIENT).select("patient_deceased")) == [("true",)]
 
 
+def test_stricter_rules_skip_other_types_and_see_through_offsets(lake):
+    land(
+        lake,
+        1,
+        patient("p", "Older", meta={"lastUpdated": "2024-12-01T09:00:00+02:00"}),
+        patient("p", "Newer", meta={"lastUpdated": "2024-12-01T08:00:00Z"}),
+        {"resourceType": "OperationOutcome", "id": "warning"},
+    )
+
+    def latest(resource) -> list[tuple]:
+        records = latest_records(lake.read(PATIENT.bronze_table), resource)
+        return rows(records.select("patient_id", "patient_city"))
+
+    strict = replace(PATIENT, own_type_only=True, updates_as_instants=True)
+    assert latest(PATIENT) == [("p", "Older"), ("warning", None)]
+    assert latest(strict) == [("p", "Newer")]
+
+
 def test_new_keys_alone_rewrite_nothing_even_after_bronze_was_compacted(lake):
     land(lake, 1, patient("first"))
     merge_resource(lake, PATIENT, NOW)
