@@ -172,7 +172,7 @@ def _superseded(options: Options) -> None:
 def _queries(_: Options) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:36}{query.__doc__}")
+        print(f"{name:36}{query.__doc__.splitlines()[0]}")
 
 
 def _defaults(query: Query) -> dict:

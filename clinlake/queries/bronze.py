@@ -25,7 +25,11 @@ from clinlake.sources.lakehouse import Lakehouse
 def lookback_window_filter(
     spark: SparkSession, root: str, *, end_date: date = LAST_LOGGED_RUN, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Select the rows that were updated within the lookback of a run."""
+    """Select the rows that were updated within the lookback of a run.
+
+    The window covers `end_date` and the `days` before it as whole UTC days, just as a server is
+    asked for them. Rows without a readable last update are left out.
+    """
     bronze = stack_resources(Lakehouse(spark, root).bronze())
     return within_lookback(bronze, end_date, days).select(
         "resource_name", "resource_id", "last_updated", "extraction_timestamp", "source_page"
@@ -33,39 +37,66 @@ def lookback_window_filter(
 
 
 def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Show which top-level fields the payloads have, how often and since when."""
+    """Show which top-level fields the payloads have, how often and since when.
+
+    This is how new or vanishing fields are noticed. `share` is relative to the table's payloads
+    that are valid JSON objects; a field that is null counts as absent.
+    """
     return field_profile(Lakehouse(spark, root).bronze())
 
 
 def bronze_duplicate_ids(spark: SparkSession, root: str, *, limit: int = REPORT_ROWS) -> DataFrame:
-    """List the most repeated ids of each table."""
+    """List the most repeated ids of each table.
+
+    The lookback brings every version a few times, so look for counts far above that. Rows without
+    an id count as one group.
+    """
     return most_repeated_ids(Lakehouse(spark, root).bronze(), limit)
 
 
 def bronze_newest_patients(
     spark: SparkSession, root: str, *, limit: int = REPORT_ROWS
 ) -> DataFrame:
-    """Show the most recently extracted patient rows."""
+    """Show the most recently extracted patient rows.
+
+    A quick look at whether ingestion is alive; payloads are left out.
+    """
     return newest_rows(Lakehouse(spark, root).read(PATIENT.bronze_table), limit)
 
 
 def bronze_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Measure how many days updates take to arrive, to see if the lookback is long enough."""
+    """Measure how many days updates take to arrive, to see if the lookback is long enough.
+
+    Only the first copy of each version counts. `cumulative_share` is the part of all versions that
+    had arrived after so many days.
+    """
     return arrival_lag(Lakehouse(spark, root).bronze())
 
 
 def stale_winner_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the ids for which the latest row is not the newest version."""
+    """Find the ids for which the latest row is not the newest version.
+
+    Silver takes the latest extraction, so for these ids it holds outdated values. `cause` tells a
+    late batch from update times whose offsets spoil their order as text.
+    """
     return stale_winners(Lakehouse(spark, root).bronze())
 
 
 def missed_version_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the records that had versions which no run has seen, and that the history lacks."""
+    """Find the records that had versions which no run has seen, and that the history lacks.
+
+    Many of these mean that daily polling is too coarse for a resource. Only holes between the first
+    and last version seen are counted.
+    """
     return missed_versions(Lakehouse(spark, root).bronze())
 
 
 def bronze_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Store faulty rows apart from the sound ones, and return them with their reason."""
+    """Store faulty rows apart from the sound ones, and return them with their reason.
+
+    The reason is the first of: not a JSON object, no id, another resource type, no readable last
+    update. Every bronze row ends up on exactly one side.
+    """
     return quarantine_bronze(Lakehouse(spark, root).copy()).select(
         "resource_name",
         "reason",
@@ -78,7 +109,11 @@ def bronze_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Store each distinct payload once, and say how often and when it came."""
+    """Store each distinct payload once, and say how often and when it came.
+
+    Most of bronze is copies from the lookback. A payload keeps the lineage of its last extraction,
+    so silver would pick the same records from the compacted table.
+    """
     return stack_resources(compact_bronze(Lakehouse(spark, root).copy())).selectExpr(
         "resource_name",
         "payload_sha256",
@@ -91,15 +126,27 @@ def bronze_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_full_flatten(spark: SparkSession, root: str) -> DataFrame:
-    """Store whole payloads as parent and child tables, and return their data dictionary."""
+    """Store whole payloads as parent and child tables, and return their data dictionary.
+
+    The schema is found from the data, and every list becomes a child table. The dictionary has one
+    row per column, with its JSON path and how many rows fill it.
+    """
     return flatten_bronze(Lakehouse(spark, root).copy())
 
 
 def observation_values_unnested(spark: SparkSession, root: str) -> DataFrame:
-    """Extract all values of each observation, also components and results that aren't numbers."""
+    """Extract all values of each observation, also components and results that aren't numbers.
+
+    Silver keeps only an observation's own quantity. Here each value is a row: index 0 is the
+    observation itself, and its components count from 1.
+    """
     return observation_values(Lakehouse(spark, root).read(OBSERVATION.bronze_table))
 
 
 def encounter_hierarchy_roots(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve nested encounters to the top-level stay that they are part of."""
+    """Resolve nested encounters to the top-level stay that they are part of.
+
+    Counting roots keeps ward transfers from counting as stays of their own. Encounters in or below
+    a loop of parents get no root and no depth.
+    """
     return encounter_roots(Lakehouse(spark, root).read(ENCOUNTER.bronze_table))

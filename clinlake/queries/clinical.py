@@ -17,73 +17,122 @@ MONITORED_CONDITION = "CN-001"
 
 
 def population_rollup(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """Count patients by country, state, gender and age band, with subtotals and a total."""
+    """Count patients by country, state, gender and age band, with subtotals and a total.
+
+    `level` is the number of grouping columns in use, which tells a subtotal from a missing value.
+    Unreadable and future birth dates fall in the band `unknown`.
+    """
     return patients.population(Lakehouse(spark, root).current(PATIENT), as_of)
 
 
 def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Number each patient's encounters, observations and conditions in time order."""
+    """Number each patient's encounters, observations and conditions in time order.
+
+    Each event also has the time of the one before it. Conditions stand at midnight UTC of their
+    onset; events without a patient or a readable time are left out.
+    """
     return patients.timelines(Lakehouse(spark, root).current_facts())
 
 
 def encounter_duration_by_class(spark: SparkSession, root: str) -> DataFrame:
-    """Report mean, median and 90th percentile of encounter lengths per class and month."""
+    """Report mean, median and 90th percentile of encounter lengths per class and month.
+
+    Only finished encounters that don't end before they start count. The percentiles are exact.
+    """
     return encounters.duration_statistics(Lakehouse(spark, root).current(ENCOUNTER))
 
 
 def inpatient_readmissions(spark: SparkSession, root: str, *, days: int = 30) -> DataFrame:
-    """Flag the inpatient stays that were followed by another within so many days."""
+    """Flag the inpatient stays that were followed by another within so many days.
+
+    One row per finished stay. The next stay must begin after this one has ended, so a transfer is
+    no readmission.
+    """
     return encounters.readmissions(Lakehouse(spark, root).current(ENCOUNTER), timedelta(days))
 
 
 def care_episodes(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each patient's overlapping encounters into episodes of care."""
+    """Merge each patient's overlapping encounters into episodes of care.
+
+    Encounters that overlap or touch, directly or through others, are one episode, so that a stay
+    with its transfers counts once.
+    """
     return encounters.episodes(Lakehouse(spark, root).current(ENCOUNTER))
 
 
 def daily_census(
     spark: SparkSession, root: str, *, first_day: date = YEAR_START, last_day: date = YEAR_END
 ) -> DataFrame:
-    """Count the encounters and patients in care at each midnight, per class."""
+    """Count the encounters and patients in care at each midnight, per class.
+
+    Midnight is in UTC. An encounter in progress without an end stays in care; a finished one
+    without an end isn't counted. Days without anyone in care have no row.
+    """
     lake = Lakehouse(spark, root)
     return encounters.midnight_census(lake.current(ENCOUNTER), first_day, last_day)
 
 
 def observations_per_encounter(spark: SparkSession, root: str) -> DataFrame:
-    """Count for every encounter the patient's observations within its period."""
+    """Count for every encounter the patient's observations within its period.
+
+    This goes by patient and time, both ends included, and not by the observation's link. An
+    observation counts for every encounter around it.
+    """
     lake = Lakehouse(spark, root)
     return encounters.observation_counts(lake.current(ENCOUNTER), lake.current(OBSERVATION))
 
 
 def latest_vitals_by_patient(spark: SparkSession, root: str) -> DataFrame:
-    """Give each patient one row with the latest pulse, breath, oxygen and sugar readings."""
+    """Give each patient one row with the latest pulse, breath, oxygen and sugar readings.
+
+    Only readings with a finite number and a readable time count. Status and unit are ignored.
+    """
     return observations.latest_readings(Lakehouse(spark, root).current(OBSERVATION), VITALS)
 
 
 def observation_rolling_mean(spark: SparkSession, root: str, *, days: int = 7) -> DataFrame:
-    """Put every reading beside the patient's mean of the same measure over the last days."""
+    """Put every reading beside the patient's mean of the same measure over the last days.
+
+    A measure is a code with its unit. The window ends at the reading, and includes it and all
+    others at that instant.
+    """
     lake = Lakehouse(spark, root)
     return observations.rolling_means(lake.current(OBSERVATION), timedelta(days))
 
 
 def observation_outliers(spark: SparkSession, root: str, *, z_limit: float = 3.0) -> DataFrame:
-    """Flag the readings that lie many standard deviations from the mean of their measure."""
+    """Flag the readings that lie many standard deviations from the mean of their measure.
+
+    These are mostly slips of the decimal point or the unit. Mean and deviation are taken per code
+    and unit, over all values.
+    """
     return observations.outliers(Lakehouse(spark, root).current(OBSERVATION), z_limit)
 
 
 def observations_in_standard_units(spark: SparkSession, root: str) -> DataFrame:
-    """Convert readings to metric units, and fill in a missing unit where the code has only one."""
+    """Convert readings to metric units, and fill in a missing unit where the code has only one.
+
+    One row per numeric reading, with its recorded value and unit beside the standard ones.
+    """
     return units.in_standard_units(Lakehouse(spark, root).current(OBSERVATION))
 
 
 def condition_prevalence(spark: SparkSession, root: str) -> DataFrame:
-    """Report the share of patients with each active condition, by gender."""
+    """Report the share of patients with each active condition, by gender.
+
+    A patient counts once per code. The population is all current patients of that gender, living or
+    not.
+    """
     lake = Lakehouse(spark, root)
     return conditions.prevalence_by_gender(lake.current(PATIENT), lake.current(CONDITION))
 
 
 def comorbidity_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Find which conditions occur together, and how much more often than by chance."""
+    """Find which conditions occur together, and how much more often than by chance.
+
+    One row per pair of codes that some patient has both of. A `lift` above 1 means that they share
+    more patients than two unrelated codes would.
+    """
     return conditions.comorbidities(Lakehouse(spark, root).current(CONDITION))
 
 
@@ -96,7 +145,11 @@ def care_gap_cohort(
     due_since: date = MID_YEAR,
     as_of: date = RUN_DATE,
 ) -> DataFrame:
-    """List living patients with an active condition whose follow-up measurement is overdue."""
+    """List living patients with an active condition whose follow-up measurement is overdue.
+
+    This is a recall list. It also has those who were never measured; measurements dated from
+    `as_of` on are ignored.
+    """
     lake = Lakehouse(spark, root)
     return conditions.overdue_checks(
         lake.current(PATIENT),
@@ -112,7 +165,11 @@ def care_gap_cohort(
 def last_reading_before_onset(
     spark: SparkSession, root: str, *, code: str = VITALS["pulse"]
 ) -> DataFrame:
-    """Find for every condition the patient's last reading of a code before its onset."""
+    """Find for every condition the patient's last reading of a code before its onset.
+
+    This gives a baseline, however old. Readings from the day of the onset don't count, and
+    conditions without an earlier one are kept with nulls.
+    """
     lake = Lakehouse(spark, root)
     return conditions.readings_before_onset(
         lake.current(CONDITION), lake.current(OBSERVATION), code

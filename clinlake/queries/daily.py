@@ -18,7 +18,11 @@ from clinlake.sources.lakehouse import Lakehouse
 def lakehouse_refresh(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Run the whole daily job, and return the patient summary that it leaves."""
+    """Run the whole daily job, and return the patient summary that it leaves.
+
+    Landed pages go to bronze, bronze is merged into the silver history, and gold is rebuilt and
+    validated. The summary has one row per current patient row.
+    """
     lake = Lakehouse(spark, root).copy()
     refresh_lakehouse(lake, lake.read(LANDED_PAGES), run_time)
     return lake.read(PATIENT_SUMMARY)
@@ -27,7 +31,11 @@ def lakehouse_refresh(
 def lakehouse_refresh_restart(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Stop and restart the daily job in each stage, and count the rows of all its tables."""
+    """Stop and restart the daily job in each stage, and count the rows of all its tables.
+
+    This is the recovery drill: the counts must be those of one undisturbed run, and a further run
+    must change nothing.
+    """
     lake = Lakehouse(spark, root).copy()
     refresh_with_stops(lake, lake.read(LANDED_PAGES), run_time)
     return stored_row_counts(lake)
@@ -36,7 +44,11 @@ def lakehouse_refresh_restart(
 def ingest_pages_to_bronze(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Append the landed pages to bronze and the log, and report the outcome of each fetch."""
+    """Append the landed pages to bronze and the log, and report the outcome of each fetch.
+
+    A fetch with an unreadable page fails as a whole, so that bronze never holds half an answer.
+    Each row also gives the size of its bronze table after the load.
+    """
     lake = Lakehouse(spark, root).copy()
     ingest_pages(lake, lake.read(LANDED_PAGES), run_time)
     return ingestion_report(lake)
@@ -45,18 +57,30 @@ def ingest_pages_to_bronze(
 def bronze_to_silver_refresh(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge bronze into the four histories, and report what changed and how sound they are."""
+    """Merge bronze into the four histories, and report what changed and how sound they are.
+
+    One row per resource. A key is new if it had no current row, and changed if any of its current
+    rows had another hash.
+    """
     lake = Lakehouse(spark, root).copy()
     return merge_report(lake, refresh_silver(lake, run_time))
 
 
 def silver_to_gold_refresh(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """Rebuild the gold tables and views, and report their rows and faulty ids."""
+    """Rebuild the gold tables and views, and report their rows and faulty ids.
+
+    One row per gold table, measured on what was written. Repeated ids come from keys that are
+    current twice in silver.
+    """
     lake = Lakehouse(spark, root).copy()
     refresh_gold(lake, as_of)
     return gold_quality(lake)
 
 
 def layer_table_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Say which of the expected tables exist, and how many rows each holds."""
+    """Say which of the expected tables exist, and how many rows each holds.
+
+    Run it before a stage. A missing bronze or silver table is an error, because later stages read
+    it; any other is only a warning, because the job writes it anew.
+    """
     return table_inventory(Lakehouse(spark, root))

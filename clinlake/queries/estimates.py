@@ -19,20 +19,32 @@ LABELLED_UNTIL = datetime(2024, 11, 1, tzinfo=timezone.utc)
 
 
 def approx_patients_per_code(spark: SparkSession, root: str) -> DataFrame:
-    """Store a sketch of the patients per code and month, and estimate distinct counts from them."""
+    """Store a sketch of the patients per code and month, and estimate distinct counts from them.
+
+    Sketches can be merged, so any span of months is answered without reading observations again;
+    the period `all` is made that way. The standard error is below 1%.
+    """
     lake = Lakehouse(spark, root).copy()
     lake.replace(sketches.PATIENT_SKETCHES, sketches.patient_sketches(lake.current(OBSERVATION)))
     return sketches.patients_per_code(lake.read(sketches.PATIENT_SKETCHES))
 
 
 def approx_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of the values of each code and unit."""
+    """Estimate the 5th, 50th and 95th percentile of the values of each code and unit.
+
+    These serve as ranges of usual values. An estimate's rank is off by at most 0.1% of the
+    readings; the count and the extremes are exact.
+    """
     fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return sketches.value_ranges(Lakehouse(spark, root).current(OBSERVATION), fractions)
 
 
 def approx_heavy_patients(spark: SparkSession, root: str, *, share: float = 0.005) -> DataFrame:
-    """Spot the patient ids, such as placeholders, that hold a large share of a fact table."""
+    """Spot the patient ids, such as placeholders, that hold a large share of a fact table.
+
+    Such ids distort every statistic per patient. Only a few candidates are counted, instead of all
+    ids.
+    """
     return sketches.heavy_patients(Lakehouse(spark, root).current_facts(), share)
 
 
@@ -43,17 +55,29 @@ def readmission_risk_model(
     train_until: datetime = READMISSION_TRAIN_UNTIL,
     test_until: datetime = LABELLED_UNTIL,
 ) -> DataFrame:
-    """Train a model of 30-day readmission on earlier inpatient stays, and score later ones."""
+    """Train a model of 30-day readmission on earlier inpatient stays, and score later ones.
+
+    One row per held-out stay, with what really happened and the `risk` from the saved model. It
+    uses only what was known at discharge: age, length of stay and conditions so far.
+    """
     return backtest_readmission(Lakehouse(spark, root).copy(), train_until, test_until)
 
 
 def encounter_duration_model(
     spark: SparkSession, root: str, *, train_until: datetime = DURATION_TRAIN_UNTIL
 ) -> DataFrame:
-    """Train a model of encounter length on earlier encounters, and predict later ones."""
+    """Train a model of encounter length on earlier encounters, and predict later ones.
+
+    One row per held-out encounter, with its actual length and the saved model's prediction from
+    class, age and day of the week.
+    """
     return backtest_duration(Lakehouse(spark, root).copy(), train_until)
 
 
 def patient_segments(spark: SparkSession, root: str, *, segments: int = 5) -> DataFrame:
-    """Cluster the patients into segments by how much care they use."""
+    """Cluster the patients into segments by how much care they use.
+
+    One row per current patient. Segments are numbered from the lightest use up, and their centres
+    are saved so that new patients can be placed.
+    """
     return segment_patients(Lakehouse(spark, root).copy(), segments)

@@ -22,29 +22,48 @@ from clinlake.sources.lakehouse import Lakehouse
 
 
 def gold_patient_build(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """Store the patient dimension, with a typed birth date and the age."""
+    """Store the patient dimension, with a typed birth date and the age.
+
+    One row per current silver row. The age is in completed years on `as_of`, whether or not the
+    patient is alive.
+    """
     return _built(Lakehouse(spark, root).copy(), PATIENT, as_of)
 
 
 def gold_encounter_build(spark: SparkSession, root: str) -> DataFrame:
-    """Store the encounter facts, with typed times, date and duration."""
+    """Store the encounter facts, with typed times, date and duration.
+
+    One row per current silver row. The date is the UTC date of the start, and the duration is
+    negative where the end precedes the start.
+    """
     return _built(Lakehouse(spark, root).copy(), ENCOUNTER)
 
 
 def gold_observation_build(spark: SparkSession, root: str) -> DataFrame:
-    """Store the observation facts, with typed time, date and numeric value."""
+    """Store the observation facts, with typed time, date and numeric value.
+
+    One row per current silver row. Values such as `<5` stay in the text column and have no number;
+    units aren't converted.
+    """
     return _built(Lakehouse(spark, root).copy(), OBSERVATION)
 
 
 def gold_condition_build(spark: SparkSession, root: str) -> DataFrame:
-    """Store the condition facts, with a typed onset date."""
+    """Store the condition facts, with a typed onset date.
+
+    One row per current silver row. The onset is the date as the source wrote it, not its UTC date.
+    """
     return _built(Lakehouse(spark, root).copy(), CONDITION)
 
 
 def gold_patient_summary_build(
     spark: SparkSession, root: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Store each patient's demographics, totals, and first and last encounter date."""
+    """Store each patient's demographics, totals, and first and last encounter date.
+
+    One row per current patient row. Totals count current facts of any status; facts of unknown
+    patients count nowhere.
+    """
     lake = Lakehouse(spark, root).copy()
     return store_gold(lake, PATIENT_SUMMARY, summary_from_silver(lake, as_of))
 
@@ -52,13 +71,21 @@ def gold_patient_summary_build(
 def gold_clinical_summary_build(
     spark: SparkSession, root: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Store the summary without names: gender, age, state and three counts per patient."""
+    """Store the summary without names: gender, age, state and three counts per patient.
+
+    It is meant for analysts who don't need to know who a patient is. Its counts equal the totals of
+    the patient summary.
+    """
     lake = Lakehouse(spark, root).copy()
     return store_gold(lake, CLINICAL_SUMMARY, clinical_summary(summary_from_silver(lake, as_of)))
 
 
 def analytics_views_publish(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """Publish the four analytical views over the gold tables, and query each by its name."""
+    """Publish the four analytical views over the gold tables, and query each by its name.
+
+    The views are the stable names for reporting tools. One row per view, with its rows, its
+    distinct patients and the dates it spans.
+    """
     lake = Lakehouse(spark, root).copy()
     refresh_gold(lake, as_of)
     return view_overview(lake)
@@ -67,14 +94,22 @@ def analytics_views_publish(spark: SparkSession, root: str, *, as_of: date = RUN
 def patient_summary_incremental(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store the patient totals, merge bronze, and upsert only the patients whose totals changed."""
+    """Store the patient totals, merge bronze, and upsert only the patients whose totals changed.
+
+    The result has those patients with their new totals and by how much each moved. The stored table
+    ends up equal to a full rebuild.
+    """
     lake = Lakehouse(spark, root).copy()
     rebuild_patient_totals(lake)
     return update_patient_totals(lake, refresh_silver(lake, run_time))
 
 
 def gold_conversion_losses(spark: SparkSession, root: str) -> DataFrame:
-    """Count the values that are lost or guessed when text becomes typed columns."""
+    """Count the values that are lost or guessed when text becomes typed columns.
+
+    One row per converted column. Unreadable text is lost, and a bare year or month is guessed to
+    mean its first day.
+    """
     lake = Lakehouse(spark, root)
     return conversion_losses({resource: lake.current(resource) for resource in RESOURCES})
 
@@ -82,24 +117,36 @@ def gold_conversion_losses(spark: SparkSession, root: str) -> DataFrame:
 def top_patients_by_encounters(
     spark: SparkSession, root: str, *, as_of: date = RUN_DATE, limit: int = REPORT_ROWS
 ) -> DataFrame:
-    """Report the patients with the most encounters."""
+    """Report the patients with the most encounters.
+
+    Placeholder patients tend to lead this list. Ties go to the smaller id.
+    """
     return busiest_patients(summary_from_silver(Lakehouse(spark, root), as_of), limit)
 
 
 def encounter_status_class_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Report how the encounters spread over status and class."""
+    """Report how the encounters spread over status and class.
+
+    Codes are compared as stored, so misspelt and missing ones show up as rows of their own.
+    """
     return encounter_mix(Lakehouse(spark, root).current(ENCOUNTER))
 
 
 def top_observation_codes(spark: SparkSession, root: str, *, limit: int = REPORT_ROWS) -> DataFrame:
-    """Report the most frequent observation codes with their display text."""
+    """Report the most frequent observation codes with their display text.
+
+    Only current rows count. A code appears once for each spelling of its display text.
+    """
     observations = Lakehouse(spark, root).current(OBSERVATION)
     columns = ["observation_code", "observation_display"]
     return most_frequent(observations, columns, "observation_count", limit)
 
 
 def top_condition_codes(spark: SparkSession, root: str, *, limit: int = REPORT_ROWS) -> DataFrame:
-    """Report the most frequent conditions by code, display text and clinical status."""
+    """Report the most frequent conditions by code, display text and clinical status.
+
+    Only current rows count, whether or not they are verified.
+    """
     conditions = Lakehouse(spark, root).current(CONDITION)
     columns = ["condition_code", "condition_display", "condition_clinical_status"]
     return most_frequent(conditions, columns, "condition_count", limit)

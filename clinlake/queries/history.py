@@ -30,40 +30,64 @@ TRACKED_ATTRIBUTES = (
 
 
 def history_interval_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the keys whose history has gaps, overlaps, or not exactly one current row."""
+    """Find the keys whose history has gaps, overlaps, or not exactly one current row.
+
+    Lookups of a past day find no version in a gap and several in an overlap. A version that starts
+    on the day the one before it ends is neither.
+    """
     return broken_histories(Lakehouse(spark, root).silver())
 
 
 def patient_history_repair(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the patient history as unbroken chains with one current row each."""
+    """Rewrite the patient history as unbroken chains with one current row each.
+
+    Each version ends where the next begins; stored end dates and flags are ignored. Versions that
+    only repeat the one before them are dropped.
+    """
     return repair_history(Lakehouse(spark, root).copy(), PATIENT).select(
         PATIENT.key, "version_number", "record_hash", *VALIDITY_COLUMNS, "created_timestamp"
     )
 
 
 def encounter_history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the encounter history from bronze alone, day by day."""
+    """Rebuild the encounter history from bronze alone, day by day.
+
+    A single merge keeps only the latest state. This recovers the states in between, as if a merge
+    had followed every day's ingestion.
+    """
     return backfill_history(Lakehouse(spark, root).copy(), ENCOUNTER).select(
         ENCOUNTER.key, "version_number", *ENCOUNTER.hashed, "record_hash", *VALIDITY_COLUMNS
     )
 
 
 def patients_as_of_date(spark: SparkSession, root: str, *, day: date = MID_YEAR) -> DataFrame:
-    """Reproduce the patient table as it was known on a past day."""
+    """Reproduce the patient table as it was known on a past day.
+
+    Use it to reproduce an old report. One row per patient with a version valid on that day; where
+    versions overlap, the one created last is shown.
+    """
     history = Lakehouse(spark, root).read(PATIENT.silver_table)
     columns = [*PATIENT.hashed, "record_hash", "effective_start_date"]
     return state_on(history, PATIENT.key, columns, day)
 
 
 def observations_with_patient_version(spark: SparkSession, root: str) -> DataFrame:
-    """Attach to every observation where its patient was known to live on that day."""
+    """Attach to every observation where its patient was known to live on that day.
+
+    One row per current observation. The patient's columns are null if no version was valid on its
+    UTC date; no other version stands in.
+    """
     lake = Lakehouse(spark, root)
     observations, history = lake.current(OBSERVATION), lake.read(PATIENT.silver_table)
     return with_patient_version(observations, history, ["patient_city", "patient_state"])
 
 
 def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Turn the patient history into a log with one row per changed attribute."""
+    """Turn the patient history into a log with one row per changed attribute.
+
+    Each version is compared with the one created before it. Text is compared exactly, and null
+    differs from empty text.
+    """
     history = Lakehouse(spark, root).read(PATIENT.silver_table)
     return attribute_changes(history, PATIENT.key, TRACKED_ATTRIBUTES)
 
@@ -71,5 +95,9 @@ def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
 def silver_daily_churn(
     spark: SparkSession, root: str, *, first_day: date = YEAR_START, last_day: date = YEAR_END
 ) -> DataFrame:
-    """Count the versions opened, closed and valid on each day."""
+    """Count the versions opened, closed and valid on each day.
+
+    One row per table and day, also for quiet days. A spike points to a source that rewrote its
+    records.
+    """
     return daily_churn(Lakehouse(spark, root).silver(), first_day, last_day)

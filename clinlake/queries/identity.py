@@ -11,15 +11,27 @@ from clinlake.sources.lakehouse import Lakehouse
 def duplicate_patient_candidates(
     spark: SparkSession, root: str, *, max_edits: int = 2
 ) -> DataFrame:
-    """Find the pairs of patients with the same birth date and nearly the same name."""
+    """Find the pairs of patients with the same birth date and nearly the same name.
+
+    Names are compared in lower case and without spaces, and no pair within `max_edits` is missed.
+    The pairs are meant to be checked by a person.
+    """
     return lookalikes(Lakehouse(spark, root).current(PATIENT), max_edits)
 
 
 def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Group the patient records that link to each other under one master id."""
+    """Group the patient records that link to each other under one master id.
+
+    Links count in both directions and from every version. The master is the least id of the group;
+    ids that are only ever linked to have `has_record` false.
+    """
     return linked_clusters(Lakehouse(spark, root).read(PATIENT.bronze_table))
 
 
 def patient_record_linkage(spark: SparkSession, root: str, *, confidence: float = 0.8) -> DataFrame:
-    """Learn match weights from linked records, match all patients, and merge each person."""
+    """Learn match weights from linked records, match all patients, and merge each person.
+
+    One row per person, with the number of merged records and the best name, birth date and address
+    among them. This also finds duplicates that nobody has linked yet.
+    """
     return link_patients(Lakehouse(spark, root).copy(), confidence)

@@ -13,19 +13,31 @@ from clinlake.sources.scratch import scratch_folder
 
 
 def landing_folder_read(spark: SparkSession, root: str) -> DataFrame:
-    """Save the pages as files, read that folder back, and outline every file in it."""
+    """Save the pages as files, read that folder back, and outline every file in it.
+
+    One row per file, with the server, resource, day and page number from its path. Empty and
+    cut-off files are listed as not readable instead of failing the job.
+    """
     folder = scratch_folder(spark, "landing")
     write_landing_folder(Lakehouse(spark, root).read(LANDED_PAGES), folder)
     return outline_pages(read_landing_folder(spark, folder)).drop("modified", "body")
 
 
 def bronze_rows_from_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Give one bronze row for every entry of every page, with its whole payload and lineage."""
+    """Give one bronze row for every entry of every page, with its whole payload and lineage.
+
+    Unlike ingestion, this looks at each page on its own and writes nothing. An entry without a
+    resource has the payload `{}`.
+    """
     return bronze_rows(Lakehouse(spark, root).read(LANDED_PAGES))
 
 
 def bronze_append_new_column(spark: SparkSession, root: str) -> DataFrame:
-    """Append observations with their full URL as a new column, and count old and new rows."""
+    """Append observations with their full URL as a new column, and count old and new rows.
+
+    Bronze can gain lineage columns without being rewritten. The counts per ingestion day show that
+    earlier rows are still there, with null in the new column.
+    """
     lake = Lakehouse(spark, root).copy()
     pages = lake.read(LANDED_PAGES).filter(F.col("resource_name") == OBSERVATION.name)
     entries = bronze_rows(pages, extra={"full_url": "fullUrl"})
@@ -42,15 +54,27 @@ def bronze_append_new_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_chain_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Check every fetch for unreadable pages, missing pages and broken next links."""
+    """Check every fetch for unreadable pages, missing pages and broken next links.
+
+    Ingestion accepts a fetch whose pages are all readable, even if some never landed. A fetch is
+    `complete` only if every link meets the following page and just one page has no link.
+    """
     return audit_fetches(Lakehouse(spark, root).read(LANDED_PAGES))
 
 
 def page_chain_walk(spark: SparkSession, root: str) -> DataFrame:
-    """Follow the next links from each first page, to see which pages they reach."""
+    """Follow the next links from each first page, to see which pages they reach.
+
+    One row per page, with the fewest links that lead to it. Pages that can't be reached lie behind
+    a lost page or were left over from an earlier attempt.
+    """
     return walk_fetches(Lakehouse(spark, root).read(LANDED_PAGES))
 
 
 def bundle_total_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the fetches whose entries don't add up to the total that the server announced."""
+    """Find the fetches whose entries don't add up to the total that the server announced.
+
+    A negative `difference` means that entries were lost on the way. Fetches that announce no total
+    aren't listed.
+    """
     return total_mismatches(Lakehouse(spark, root).read(LANDED_PAGES))

@@ -20,42 +20,69 @@ from clinlake.sources.lakehouse import Lakehouse
 
 
 def execution_log_history(spark: SparkSession, root: str) -> DataFrame:
-    """List the whole log, ranked from the newest entry, with the duration of each fetch."""
+    """List the whole log, ranked from the newest entry, with the duration of each fetch.
+
+    Rows logged at the same instant share a rank. Of an error, only the first line is shown.
+    """
     return log_history(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
 def execution_log_latest_entry(spark: SparkSession, root: str) -> DataFrame:
-    """Show the fetch that was logged last."""
+    """Show the fetch that was logged last.
+
+    That is usually a single row, but all rows of that instant are returned.
+    """
     return latest_entries(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
 def execution_log_latest_run(spark: SparkSession, root: str) -> DataFrame:
-    """Sum up the whole of the last day's run, of which the latest entry shows only one fetch."""
+    """Sum up the whole of the last day's run, of which the latest entry shows only one fetch.
+
+    One row per resource and status. Rows that were logged twice count once.
+    """
     return latest_run(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
 def endpoint_status(spark: SparkSession, root: str) -> DataFrame:
-    """Show each endpoint's latest outcome, its last success and the failures since."""
+    """Show each endpoint's latest outcome, its last success and the failures since.
+
+    This is the list to work through after an outage. Rows that were logged twice count once, and a
+    failure wins over a success at the same instant.
+    """
     return endpoint_states(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
 def ingestion_daily_health(spark: SparkSession, root: str) -> DataFrame:
-    """Track failure rate, volume and durations per day and resource."""
+    """Track failure rate, volume and durations per day and resource.
+
+    Volumes and durations are those of the successful fetches, and the median is exact. Rows that
+    were logged twice count once.
+    """
     return daily_health(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
 def ingestion_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the log with bronze, to find batches that were lost, doubled or never logged."""
+    """Compare the log with bronze, to find batches that were lost, doubled or never logged.
+
+    One row per endpoint and day on which the two disagree; `difference` is bronze minus the log.
+    """
     lake = Lakehouse(spark, root)
     return reconcile(lake.read(EXECUTION_LOG), lake.bronze())
 
 
 def ingestion_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Find the days whose updates were never fetched, as an outage outlasted the lookback."""
+    """Find the days whose updates were never fetched, as an outage outlasted the lookback.
+
+    One row per endpoint and unbroken stretch of such days. These are the periods to fetch again.
+    """
     return coverage_gaps(Lakehouse(spark, root).read(EXECUTION_LOG))
 
 
 def next_run_requests(spark: SparkSession, root: str, *, run_date: date = NEXT_RUN) -> DataFrame:
-    """Plan each endpoint's next request, reaching further back where an outage calls for it."""
+    """Plan each endpoint's next request, reaching further back where an outage calls for it.
+
+    One row per endpoint in the log. `catch_up_days` is how far its window was widened beyond the
+    usual lookback.
+    """
     log = Lakehouse(spark, root).read(EXECUTION_LOG)
     return plan_requests(logged_endpoints(log), log, run_date)

@@ -18,86 +18,136 @@ from clinlake.sources.lakehouse import Lakehouse
 def silver_patient_first_load(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Create the patient history from bronze, where there is none yet."""
+    """Create the patient history from bronze, where there is none yet.
+
+    One current version per id, from its latest payload. The first name and address of a payload are
+    used; payloads without an id are dropped.
+    """
     return _merged(Lakehouse(spark, root).copy([PATIENT.bronze_table]), PATIENT, run_time)
 
 
 def silver_encounter_first_load(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Create the encounter history from bronze, where there is none yet."""
+    """Create the encounter history from bronze, where there is none yet.
+
+    One current version per id, from its latest payload. Times stay text until gold; payloads
+    without an id are dropped.
+    """
     return _merged(Lakehouse(spark, root).copy([ENCOUNTER.bronze_table]), ENCOUNTER, run_time)
 
 
 def silver_observation_first_load(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Create the observation history from bronze, where there is none yet."""
+    """Create the observation history from bronze, where there is none yet.
+
+    One current version per id, from its latest payload, with its first coding and its quantity as
+    text. Payloads without an id are dropped.
+    """
     return _merged(Lakehouse(spark, root).copy([OBSERVATION.bronze_table]), OBSERVATION, run_time)
 
 
 def silver_condition_first_load(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Create the condition history from bronze, where there is none yet."""
+    """Create the condition history from bronze, where there is none yet.
+
+    One current version per id, from its latest payload, with the first coding of its code and
+    statuses. Payloads without an id are dropped.
+    """
     return _merged(Lakehouse(spark, root).copy([CONDITION.bronze_table]), CONDITION, run_time)
 
 
 def silver_patient_merge(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the latest bronze patients into their history, and return all of it."""
+    """Merge the latest bronze patients into their history, and return all of it.
+
+    A change of name, gender, birth date, active flag or address closes the current version and
+    opens a new one. No row is ever deleted.
+    """
     return _merged(Lakehouse(spark, root).copy(), PATIENT, run_time)
 
 
 def silver_encounter_merge(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the latest bronze encounters into their history, and return all of it."""
+    """Merge the latest bronze encounters into their history, and return all of it.
+
+    A change of status, class, period or patient closes the current version and opens a new one. No
+    row is ever deleted.
+    """
     return _merged(Lakehouse(spark, root).copy(), ENCOUNTER, run_time)
 
 
 def silver_observation_merge(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the latest bronze observations into their history, and return all of it."""
+    """Merge the latest bronze observations into their history, and return all of it.
+
+    A change of status, code, display text, value, unit, time or patient closes the current version
+    and opens a new one. No row is ever deleted.
+    """
     return _merged(Lakehouse(spark, root).copy(), OBSERVATION, run_time)
 
 
 def silver_condition_merge(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the latest bronze conditions into their history, and return all of it."""
+    """Merge the latest bronze conditions into their history, and return all of it.
+
+    A change of either status, code, display text, onset or patient closes the current version and
+    opens a new one. No row is ever deleted.
+    """
     return _merged(Lakehouse(spark, root).copy(), CONDITION, run_time)
 
 
 def silver_change_preview(spark: SparkSession, root: str) -> DataFrame:
-    """Show what a merge would do to every key, without writing anything."""
+    """Show what a merge would do to every key, without writing anything.
+
+    A key is `new`, `changed` or `unchanged`; `reopened` if silver has it without a current row; or
+    `absent` if only silver has it, in which case the merge leaves it alone.
+    """
     lake = Lakehouse(spark, root)
     return preview_changes(lake.bronze(), lake.silver())
 
 
 def silver_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Count each table's current and closed rows, null keys and keys that are current twice."""
+    """Count each table's current and closed rows, null keys and keys that are current twice.
+
+    Rows whose flag is null are neither current nor closed and are counted apart. A key that is
+    current twice appears twice in gold.
+    """
     return silver_quality(Lakehouse(spark, root).silver())
 
 
 def silver_patient_preview(
     spark: SparkSession, root: str, *, limit: int = REPORT_ROWS
 ) -> DataFrame:
-    """Show the first versions of the patient history."""
+    """Show the first versions of the patient history.
+
+    Rows are ordered by id as text, and then by their period of validity.
+    """
     history = Lakehouse(spark, root).read(PATIENT.silver_table)
     attributes = ["patient_full_name", "patient_gender", "patient_birth_date"]
     return history_preview(history, PATIENT.key, attributes, limit)
 
 
 def silver_hash_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the rows whose stored hash no longer fits their attributes."""
+    """Find the rows whose stored hash no longer fits their attributes.
+
+    They were edited by other means. Merges compare only hashes, so they would overlook such an
+    edit.
+    """
     return hash_mismatches(Lakehouse(spark, root).silver())
 
 
 def untracked_patient_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Find changes of the deceased flag that the merge skips, because the hash omits that flag."""
+    """Find changes of the deceased flag that the merge skips, because the hash omits that flag.
+
+    Until a hashed attribute changes too, silver and gold keep showing the stored flag.
+    """
     lake = Lakehouse(spark, root)
     bronze, current = lake.read(PATIENT.bronze_table), lake.current(PATIENT)
     return untracked_changes(bronze, current, PATIENT, "patient_deceased").withColumnsRenamed(
@@ -106,25 +156,39 @@ def untracked_patient_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_fact_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Count the facts that point to no current patient, which the summaries leave out."""
+    """Count the facts that point to no current patient, which the summaries leave out.
+
+    One row per fact table and outcome: the patient is `matched`, `not_current` or `unknown`, or the
+    fact has `no_reference`.
+    """
     lake = Lakehouse(spark, root)
     return reference_outcomes(lake.read(PATIENT.silver_table), lake.current_facts())
 
 
 def patient_reference_repair(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve absolute and versioned patient references to patient ids."""
+    """Resolve absolute and versioned patient references to patient ids.
+
+    One row per such reference, with the number of facts that use it and whether the id in it
+    belongs to a current patient. No table is changed.
+    """
     lake = Lakehouse(spark, root)
     return repaired_references(lake.current(PATIENT), lake.current_facts())
 
 
 def encounter_link_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the facts whose encounter is unknown or belongs to another patient."""
+    """Find the facts whose encounter is unknown or belongs to another patient.
+
+    The encounter's patient is given too, as it often shows whose fact a placeholder's really is.
+    """
     lake = Lakehouse(spark, root)
     return encounter_conflicts(lake.bronze(), lake.current(ENCOUNTER))
 
 
 def implausible_event_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the facts that end before they start, or lie before the birth or in the future."""
+    """Find the facts that end before they start, or lie before the birth or in the future.
+
+    Such times convert without a complaint, and then distort durations, ages and timelines.
+    """
     lake = Lakehouse(spark, root)
     return implausible_events(lake.current(PATIENT), lake.current_facts())
 
