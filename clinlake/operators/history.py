@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.times import utc_date
 from clinlake.operators.ordered import OrderedGroups, following, previous, row_number
-from clinlake.operators.skew import lookup_join
+from clinlake.operators.sieve import sieve
+from clinlake.operators.skew import is_small, lookup_join
 from clinlake.sources.scratch import Stored
 
 OPEN_END = date(9999, 12, 31)
@@ -88,10 +89,13 @@ def close_versions(history: DataFrame, closing: Stored, key: str) -> DataFrame:
         "is_current": F.lit(False),
         "updated_timestamp": F.col("closed_at"),
     }
-    updated = lookup_join(history, closing, [key]).withColumns(
+    touched, untouched = history, history.limit(0)
+    if not is_small(closing):
+        touched, untouched = sieve(history, closing, key)
+    updated = lookup_join(touched, closing, [key]).withColumns(
         {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closed.items()}
     )
-    return updated.select(*history.columns)
+    return updated.select(*history.columns).unionByName(untouched)
 
 
 def rechain(history: DataFrame, key: str) -> DataFrame:

@@ -1,0 +1,35 @@
+"""Keeping the rows that cannot match out of a join's shuffle.
+
+A day's keys are too many to broadcast, yet touch few rows of the whole history. A set with one bit
+for the hash of each key is small enough, and tells most of the other rows apart where they lie.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinlake.operators.skew import broadcast_limit
+from clinlake.sources.scratch import Stored
+
+# With this many bits for each key, 3% of the other rows get through; with the fewest, 39%.
+_BITS_PER_KEY, _FEWEST_BITS_PER_KEY = 32, 2
+
+# The set is a table of 64-bit words and their numbers.
+_BYTES_PER_WORD = 16
+
+
+def sieve(rows: DataFrame, wanted: Stored, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into those whose key may be among the `wanted`, and those whose key isn't.
+
+    The set is held within the session's broadcast limit. If that is too tight, all rows may match.
+    """
+    affordable = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    words = min(wanted.count * _BITS_PER_KEY // 64 + 1, affordable)
+    if words * 64 <= wanted.count * _FEWEST_BITS_PER_KEY:
+        return rows, rows.limit(0)
+
+    word = F.expr(f"pmod(xxhash64({key}) >> 6, {words})")
+    bit = F.expr(f"1L << int(xxhash64({key}) & 63)")
+    bit_set = wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    shipped = F.broadcast(bit_set)
+    return rows.join(shipped, is_set, "semi"), rows.join(shipped, is_set, "anti")

@@ -105,13 +105,15 @@ def lookup_join(
 
 
 def salted_lookup_join(rows: DataFrame, lookup: Stored, hot: HotGroups) -> DataFrame:
-    """A left `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must."""
+    """A left `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must.
+
+    The salt comes from a row's values, so thin out identical rows first.
+    """
     if is_small(lookup):
         return _join(rows, F.broadcast(lookup.rows), hot.keys, "left")
     salts = hot.pieces(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # With the partition in the hash, identical rows stay as spread out as they arrived.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     return _join(salted, copies, [*hot.keys, "_salt"], "left").drop("_salt")
 
 
@@ -140,9 +142,14 @@ def tiled_join(
 
 def is_small(table: Stored) -> bool:
     """Whether the measured size is within the session's own limit for broadcasts."""
-    limit = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return table.size <= broadcast_limit(table.rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets Spark broadcast; negative if it allows none."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", limit.strip().lower()).groups()
-    return table.size <= int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

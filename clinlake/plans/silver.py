@@ -12,6 +12,7 @@ from clinlake.concurrency import run_each
 from clinlake.frames import PerResource, literal_rows, stack_resources
 from clinlake.functions.times import in_utc
 from clinlake.operators.history import as_versions, classify_changes, close_versions, current_state
+from clinlake.operators.sieve import sieve
 from clinlake.operators.skew import is_small
 from clinlake.plans.records import latest_records
 from clinlake.quality.tables import silver_quality
@@ -62,10 +63,13 @@ def merge_resource(
     (loads,) = lake.require(resource.bronze_table)
     mark = Mark(_WRITER, loads.folders[-1] if loads.folders else "")
     bronze = lake.scan(loads.folders, loads.columns)
+    last_merged = lake.position(resource.silver_table, _WRITER)
     if not lake.exists(resource.silver_table):
         merge = _first_load(lake, resource, bronze, in_utc(run_time), mark)
-    elif (examined := bronze if full else _unmerged(lake, resource, loads)) is not None:
-        merge = _merge_changes(lake, resource, examined, in_utc(run_time), mark)
+    elif full or last_merged not in loads.folders:
+        merge = _merge_changes(lake, resource, bronze, in_utc(run_time), mark, sparse=False)
+    elif (news := _news(lake, loads, last_merged)) is not None:
+        merge = _merge_changes(lake, resource, news, in_utc(run_time), mark, sparse=True)
     else:
         merge = Merge(resource, bronze.limit(0))
     log.info("%s: %d new, %d changed", resource.silver_table, merge.new_keys, merge.changed_keys)
@@ -82,7 +86,8 @@ def write_history(
     table = resource.silver_table
     closing = versions.filter(replacing).select(resource.key, "created_timestamp AS closed_at")
     if not is_small(closing):
-        closing = store(closing.rows, "closing")  # Measured on their own, the keys may well be.
+        # That size is the one of all versions; measured alone, the keys may fit a broadcast.
+        closing = store(closing.rows, "closing")
     kept = close_versions(lake.read_unarchived(table), closing, resource.key)
     lake.replace_unarchived(table, kept, F.expr("is_current IS NOT TRUE"), [versions.folder], mark)
 
@@ -125,22 +130,19 @@ def preview_changes(bronze: PerResource, silver: PerResource) -> DataFrame:
     return stack_resources({resource: preview(resource) for resource in bronze})
 
 
-def _unmerged(lake: Lakehouse, resource: Resource, bronze: Version) -> DataFrame | None:
+def _news(lake: Lakehouse, bronze: Version, last_merged: str) -> DataFrame | None:
     """The bronze rows that can change the outcome of the last merge; None if there are none.
 
     A new row competes only with rows extracted as late as itself. So it is enough to go back to
     the earliest extraction among the new rows, even when a batch arrives days late.
     """
-    rows = lake.scan(bronze.folders, bronze.columns)
-    last_merged = lake.position(resource.silver_table, _WRITER)
-    if last_merged not in bronze.folders:
-        return rows
     if last_merged == bronze.folders[-1]:
         return None
     appended = lake.scan(bronze.folders[bronze.folders.index(last_merged) + 1 :], bronze.columns)
     (earliest,) = appended.selectExpr("unix_micros(min(extraction_timestamp))").first()
     if earliest is None:
         return None
+    rows = lake.scan(bronze.folders, bronze.columns)
     return rows.filter(f"extraction_timestamp >= timestamp_micros({earliest}L)")
 
 
@@ -154,12 +156,22 @@ def _first_load(
 
 
 def _merge_changes(
-    lake: Lakehouse, resource: Resource, bronze: DataFrame, run_time: datetime, mark: Mark
+    lake: Lakehouse,
+    resource: Resource,
+    bronze: DataFrame,
+    run_time: datetime,
+    mark: Mark,
+    sparse: bool,
 ) -> Merge:
+    """If the rows are `sparse` in the table's keys, the other keys are kept out of the shuffle."""
     table = resource.silver_table
     stored, before = lake.version(table), lake.current(resource)
+    records, compared = latest_records(bronze, resource), before
+    if sparse:
+        latest = store(records, "records")
+        records, (compared, _) = latest.rows, sieve(before, latest, resource.key)
     classified, counts = measured(
-        classify_changes(latest_records(bronze, resource), before, resource.key),
+        classify_changes(records, compared, resource.key),
         source_keys=F.count("*"),
         new_keys=F.expr("count_if(change = 'new')"),
         changed_keys=F.expr("count_if(change = 'changed')"),

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Pass on one row per value of the keys, by default of all columns, however late copies come.
 
-    There is no watermark, so the state keeps every key; it holds no other column. Spark's streaming
-    deduplication has no map-side step and would send all copies of a row to one task. They are
-    therefore thinned out first within each Arrow batch, before the shuffle.
+    There is no watermark, so the state keeps every key; it holds no other column.
     """
     keys = list(keys or stream.columns)
+    return thinned(stream, keys).dropDuplicates(keys)
+
+
+def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, without a shuffle and without state.
+
+    Streaming joins and deduplication have no such step, and would send all copies to one task.
+    """
 
     def thin_out(batches):
         import numpy as np
@@ -23,4 +29,4 @@ def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFr
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin_out, stream.schema)

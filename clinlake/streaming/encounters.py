@@ -27,7 +27,7 @@ from clinlake.resources import (
 )
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store
-from clinlake.streaming.dedup import first_copies
+from clinlake.streaming.dedup import first_copies, thinned
 from clinlake.streaming.sinks import each_batch, upsert_to
 
 ENCOUNTERS_BY_STATE = "encounters_by_state"
@@ -48,14 +48,17 @@ def count_by_state(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
         .groupBy("patient_id")
         .agg(F.max("patient_state").alias("patient_state"), F.lit(True).alias("is_known"))
     )
-    states, hot = store(states, "patient_states"), HotGroups(["patient_id"])
-    if not is_small(states) and lake.exists(ENCOUNTER.bronze_table):
-        sample = sample_rows(lake.read(ENCOUNTER.bronze_table))
-        hot = hot_groups_in_sample(_with_patients(sample), hot.keys)
+    states = store(states, "patient_states")
+    encounters, hot = _with_patients(bronze), HotGroups(["patient_id"])
+    if not is_small(states):
+        encounters = thinned(encounters, encounters.columns)
+        if lake.exists(ENCOUNTER.bronze_table):
+            sample = sample_rows(lake.read(ENCOUNTER.bronze_table))
+            hot = hot_groups_in_sample(_with_patients(sample), hot.keys)
 
     # Streams have no distinct count, so rows are deduplicated per count that they belong to.
     groups = ["ingestion_date", "patient_state"]
-    tallies = salted_lookup_join(_with_patients(bronze), states, hot).selectExpr(
+    tallies = salted_lookup_join(encounters, states, hot).selectExpr(
         *groups,
         ENCOUNTER.key,
         "explode(IF(is_known, array('any'), array('any', 'unmatched'))) AS tally",

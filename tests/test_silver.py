@@ -23,6 +23,7 @@ from clinlake.plans.upkeep import (
 from clinlake.quality.silver import broken_histories
 from clinlake.resources import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from clinlake.schemas import BRONZE_COLUMNS, BRONZE_TABLES, VALIDITY_COLUMNS, silver_columns
+from clinlake.session import temporary_settings
 from clinlake.sources.lakehouse import Lakehouse, MissingTableError
 from tests import plain
 from tests.compare import assert_same_rows, rows
@@ -110,7 +111,14 @@ def test_new_keys_alone_rewrite_nothing_even_after_bronze_was_compacted(lake):
     assert history.count() == 2 and written < set(history.inputFiles())
 
 
-def test_merging_only_the_news_equals_merging_all_of_bronze_each_time(spark, lake, any_size):
+@pytest.fixture(params=["10mb", "100", "-1"])
+def any_broadcast_limit(request, spark, as_on_a_cluster):
+    """Enough to broadcast the changed keys, only a sieve for them, or nothing."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def test_merging_only_the_news_equals_merging_all_of_bronze(spark, lake, any_broadcast_limit):
     dirty, columns = DirtyTables(seed=5), silver_columns(OBSERVATION)
     bronze, history = [], dirty.repeated(dirty.silver_row, 40, OBSERVATION)
     lake.replace(OBSERVATION.silver_table, frame(spark, history, columns))

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clinlake.operators.sieve import sieve
 from clinlake.operators.skew import (
     HOT_ROWS_SETTING,
     find_hot_groups,
@@ -71,3 +72,13 @@ def test_a_tiled_join_finds_every_match_once(facts, any_size):
     joined = tiled_join(facts, facts.toDF("key", "m"), ["key"], tile_rows=7)
     pairs = [(a, n, m) for a, n in FACTS for b, m in FACTS if a == b and a is not None]
     assert_same_rows(joined, pairs)
+
+
+@pytest.mark.parametrize(("limit", "most"), [("1mb", 2_000), ("1kb", 7_000), ("100", 20_000)])
+def test_a_sieve_loses_no_match_and_sifts_as_well_as_the_limit_allows(spark, limit, most):
+    everyone = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key", "id")
+    wanted = store(everyone.filter("id % 20 = 0"), "wanted")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        maybe, never = map(rows, sieve(everyone, wanted, "key"))
+    assert set(rows(wanted.rows)) <= set(maybe) and len(maybe) <= most
+    assert_same_rows(maybe + never, everyone)

@@ -14,6 +14,7 @@ from clinlake.schemas import DECLARED_COLUMNS, EXECUTION_LOG, LANDED_PAGES, ddl
 from clinlake.session import temporary_settings
 from clinlake.sources.lakehouse import Lakehouse
 from clinlake.streaming import alerts, encounters, observations, pages, records
+from clinlake.streaming.dedup import thinned
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import arrow_table
 
@@ -128,3 +129,10 @@ def test_encounters_count_once_per_day_and_state(deliver, check):
 def test_a_streak_across_batches_raises_one_alert(deliver, check):
     lake = deliver(partial(alerts.raise_alerts, failures=3), EXECUTION_LOG, split=in_time_order)
     check(lake.read(alerts.FAILURE_ALERTS), "stream_failure_alerts")
+
+
+def test_copies_are_thinned_out_where_they_lie(spark):
+    table = spark.range(30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    kept = thinned(table, ["key"])
+    assert kept.filter("key IS NOT NULL").count() == 20_000
+    assert 1 <= kept.filter("key IS NULL").count() <= 3
