@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.times import utc_date
 from clinlake.operators.ordered import OrderedGroups, following, previous, row_number
 from clinlake.operators.sieve import sieve
-from clinlake.operators.skew import is_small, lookup_join
+from clinlake.operators.skew import is_small, lookup_join, tightened
 from clinlake.sources.scratch import Stored
 
 OPEN_END = date(9999, 12, 31)
@@ -89,6 +89,7 @@ def close_versions(history: DataFrame, closing: Stored, key: str) -> DataFrame:
         "is_current": F.lit(False),
         "updated_timestamp": F.col("closed_at"),
     }
+    closing = tightened(closing)
     touched, untouched = history, history.limit(0)
     if not is_small(closing):
         touched, untouched = sieve(history, closing, key)

@@ -92,6 +92,7 @@ def lookup_join(
     they are while all others are shuffled. Hot keys are looked for in `like`, if that has the keys
     of `rows` and is cheaper to read.
     """
+    lookup = tightened(lookup)
     if not lookup.count and how == "anti":
         return rows
     if is_small(lookup):
@@ -145,6 +146,12 @@ def is_small(table: Stored) -> bool:
     return table.size <= broadcast_limit(table.rows.sparkSession)
 
 
+def tightened(table: Stored) -> Stored:
+    """Measure a table again if only a loose bound on its size keeps it from being broadcast."""
+    could_fit = table.narrowed and broadcast_limit(table.rows.sparkSession) > 0
+    return table.remeasured() if could_fit and not is_small(table) else table
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets Spark broadcast; negative if it allows none."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

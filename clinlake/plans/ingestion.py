@@ -25,7 +25,7 @@ from clinlake.schemas import (
     POLLING_COLUMNS,
 )
 from clinlake.sources.lakehouse import Lakehouse, Mark
-from clinlake.sources.scratch import store
+from clinlake.sources.scratch import store, store_in
 
 LOADED_FETCHES = "loaded_fetches"
 PIPELINE_NAME = "clinlake"
@@ -105,22 +105,20 @@ def ingestion_report(lake: Lakehouse) -> DataFrame:
 
 def _write_load(lake: Lakehouse, pages: DataFrame, run_time: datetime, pipeline_name: str) -> None:
     folder = lake.new_folder("load")
-    outcomes = fetch_outcomes(pages)
-    outcomes.write.parquet(f"{folder}/fetches")
-    outcomes = lake.scan([f"{folder}/fetches"], dict(outcomes.dtypes))
+    outcomes = store_in(f"{folder}/fetches", fetch_outcomes(pages))
 
     def write_entries() -> None:
-        failed = store(outcomes.filter("status = 'FAILED'").select(*_FETCH), "failed_fetches")
+        failed = outcomes.filter("status = 'FAILED'").select(*_FETCH)
         entries = bronze_rows(lookup_join(pages, failed, _FETCH, "anti"))
         routed = entries.selectExpr(*BRONZE_COLUMNS, "resource_name AS route")
         lake.stage_routed(routed, f"{folder}/entries")
 
     def write_log() -> None:
-        _log_rows(outcomes, run_time, pipeline_name).write.parquet(f"{folder}/log")
+        _log_rows(outcomes.rows, run_time, pipeline_name).write.parquet(f"{folder}/log")
 
     run_together(lake.spark, write_entries, write_log)
-    columns = dict(outcomes.dtypes)
-    lake.append_staged(LOADED_FETCHES, [f"{folder}/fetches"], columns, Mark(_WRITER, folder))
+    columns = dict(outcomes.rows.dtypes)
+    lake.append_staged(LOADED_FETCHES, [outcomes.folder], columns, Mark(_WRITER, folder))
 
 
 def _publish_last_load(lake: Lakehouse) -> None:

@@ -13,7 +13,6 @@ from clinlake.frames import PerResource, literal_rows, stack_resources
 from clinlake.functions.times import in_utc
 from clinlake.operators.history import as_versions, classify_changes, close_versions, current_state
 from clinlake.operators.sieve import sieve
-from clinlake.operators.skew import is_small
 from clinlake.plans.records import latest_records
 from clinlake.quality.tables import silver_quality
 from clinlake.resources import RESOURCES, Resource
@@ -85,9 +84,6 @@ def write_history(
     """
     table = resource.silver_table
     closing = versions.filter(replacing).select(resource.key, "created_timestamp AS closed_at")
-    if not is_small(closing):
-        # That size is the one of all versions; measured alone, the keys may fit a broadcast.
-        closing = store(closing.rows, "closing")
     kept = close_versions(lake.read_unarchived(table), closing, resource.key)
     lake.replace_unarchived(table, kept, F.expr("is_current IS NOT TRUE"), [versions.folder], mark)
 

@@ -1,12 +1,11 @@
 """Gates between the stages: which tables exist, how large they are, and whether keys are sound."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.frames import PerResource, stack_resources, union_all
+from clinlake.frames import PerResource, empty_rows, literal_rows, stack_resources, union_all
 from clinlake.resources import PATIENT, RESOURCES
 from clinlake.schemas import BRONZE_TABLES, EXECUTION_LOG, GOLD_TABLES, SILVER_TABLES
 from clinlake.sources.lakehouse import Lakehouse
@@ -56,44 +55,54 @@ def stored_row_counts(lake: Lakehouse) -> DataFrame:
 
 def silver_quality(silver: PerResource) -> DataFrame:
     """Per table, in one pass: rows by their flag, rows without a key, and keys current twice."""
-
-    def measure(rows: DataFrame, key: str) -> DataFrame:
+    conditions = {
+        "total_records": "true",
+        "current_records": "is_current",
+        "historical_records": "NOT is_current",
+        "unflagged_records": "is_current IS NULL",
+        "null_key_records": "key IS NULL",
+    }
+    flags = {r: rows.selectExpr(f"{r.key} AS key", "is_current") for r, rows in silver.items()}
+    keys = (
+        stack_resources(flags)
         # All rows that aren't current form one group, so their keys aren't shuffled.
-        keys = rows.groupBy(F.when(F.col("is_current"), F.col(key))).agg(
-            F.count("*").alias("total"),
-            F.count_if("is_current").alias("open"),
-            F.expr("count_if(NOT is_current) AS closed"),
-            F.count_if(F.isnull(key)).alias("keyless"),
-        )
-        return keys.selectExpr(
-            "coalesce(sum(total), 0) AS total_records",
-            "coalesce(sum(open), 0) AS current_records",
-            "coalesce(sum(closed), 0) AS historical_records",
-            "coalesce(sum(total - open - closed), 0) AS unflagged_records",
-            "coalesce(sum(keyless), 0) AS null_key_records",
-            "count_if(open > 1) AS duplicate_current_ids",
+        .groupBy("resource_name", F.expr("IF(is_current, key, NULL) AS current_key"))
+        .agg(*(F.expr(f"count_if({holds}) AS {name}") for name, holds in conditions.items()))
+    )
+    even_if_empty = literal_rows(
+        keys.sparkSession, [(resource.name,) for resource in silver], {"resource_name": "string"}
+    )
+    return (
+        union_all([keys, even_if_empty])
+        .groupBy("resource_name")
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in conditions),
+            F.expr("count_if(current_records > 1) AS duplicate_current_ids"),
         )
-
-    return stack_resources({r: measure(rows, r.key) for r, rows in silver.items()})
+    )
 
 
-def gold_quality(lake: Lakehouse, tables: Sequence[str] = GOLD_TABLES) -> DataFrame:
+def gold_quality(lake: Lakehouse) -> DataFrame:
     """Per stored gold table: its rows, null ids and repeated ids. A missing table gets nulls."""
     keys = {resource.gold_table: resource.key for resource in RESOURCES}
-
-    def measure(table: str) -> DataFrame:
-        key = keys.get(table, PATIENT.key)
-        measures = {
-            "total_records": "coalesce(sum(count), 0)",
-            "null_ids": f"coalesce(sum(IF({key} IS NULL, count, 0)), 0)",
-            "duplicate_ids": "count_if(count > 1)",
-        }
+    ids = [empty_rows(lake.spark, {"table_name": "string", "id": "string"})]
+    starting_counts = dict.fromkeys(GOLD_TABLES, 0)
+    for table in GOLD_TABLES:
         if lake.exists(table):
-            ids = lake.read(table).groupBy(key).count()
+            key = keys.get(table, PATIENT.key)
+            ids.append(lake.read(table).selectExpr(f"'{table}' AS table_name", f"{key} AS id"))
         else:
             log.warning("%s is missing in %s", table, lake.root)
-            ids, measures = lake.spark.range(1), dict.fromkeys(measures, "bigint(NULL)")
-        named = (f"{value} AS {name}" for name, value in measures.items())
-        return ids.selectExpr(f"'{table}' AS table_name", *named)
-
-    return union_all(map(measure, tables))
+            starting_counts[table] = None
+    even_if_empty = literal_rows(
+        lake.spark, list(starting_counts.items()), {"table_name": "string", "count": "bigint"}
+    )
+    return (
+        union_all([union_all(ids).groupBy("table_name", "id").count(), even_if_empty])
+        .groupBy("table_name")
+        .agg(
+            F.sum("count").alias("total_records"),
+            F.expr("sum(count) FILTER (WHERE id IS NULL) AS null_ids"),
+            F.expr("sum(int(count > 1)) AS duplicate_ids"),
+        )
+    )

@@ -21,7 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 class Stored:
     """Rows in a folder, with what was measured while they were written.
 
-    `count` and `size`, in uncompressed bytes, stay upper bounds under `filter` and `select`.
+    `size` is in uncompressed bytes. Once `narrowed` by `filter` or `select`, it and `count` are
+    only upper bounds.
     """
 
     rows: DataFrame
@@ -29,12 +30,18 @@ class Stored:
     count: int
     size: int
     measures: Mapping[str, Any]
+    narrowed: bool = False
 
     def filter(self, condition: Column | str) -> Stored:
-        return replace(self, rows=self.rows.filter(condition))
+        return replace(self, rows=self.rows.filter(condition), narrowed=True)
 
     def select(self, *expressions: str) -> Stored:
-        return replace(self, rows=self.rows.selectExpr(*expressions))
+        return replace(self, rows=self.rows.selectExpr(*expressions), narrowed=True)
+
+    def remeasured(self) -> Stored:
+        """With the exact count and size again, which takes a scan of the remaining columns."""
+        count, size = self.rows.select(F.count("*"), _total_size(self.rows)).first()
+        return replace(self, count=count, size=size or 0, narrowed=False)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,10 +89,7 @@ def store(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
 
 def store_in(folder: str, rows: DataFrame, **measures: Column) -> Stored:
     """`store` in a new folder of the caller's choice."""
-    row_size = " + ".join(_value_size(quoted(name), kind) for name, kind in rows.dtypes)
-    rows, observation = measured(
-        rows, _count=F.expr("count(*)"), _size=F.expr(f"sum(0L + {row_size})"), **measures
-    )
+    rows, observation = measured(rows, _count=F.count("*"), _size=_total_size(rows), **measures)
     written = _written(rows, folder, rows.sparkSession)
     values = observation.get
     return Stored(written, folder, values.pop("_count"), values.pop("_size") or 0, values)
@@ -97,6 +101,11 @@ def _written(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _total_size(rows: DataFrame) -> Column:
+    row_size = " + ".join(_value_size(quoted(name), kind) for name, kind in rows.dtypes)
+    return F.expr(f"sum(0L + {row_size})")
+
+
 def _value_size(column: str, kind: str) -> str:
     if kind in ("string", "binary"):
         return f"8 + coalesce(octet_length({column}), 0)"

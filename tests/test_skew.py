@@ -10,6 +10,7 @@ from clinlake.operators.skew import (
     is_small,
     lookup_join,
     salted_lookup_join,
+    tightened,
     tiled_join,
 )
 from clinlake.session import temporary_settings
@@ -50,6 +51,13 @@ def test_smallness_is_the_measured_size_against_the_broadcast_limit(spark, label
         assert is_small(labels) is small
 
 
+def test_a_narrowed_table_is_measured_again_only_if_that_can_matter(spark, labels):
+    keys = labels.filter("key = 'hot'").select("key")
+    assert tightened(keys) is keys
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20"}):
+        assert not is_small(keys) and is_small(tightened(keys))
+
+
 def test_every_kind_of_lookup_keeps_the_rows_of_a_plain_join(facts, labels, any_size):
     expected = {
         "left": [(key, n, LABELS.get(key)) for key, n in FACTS],
