@@ -66,6 +66,20 @@ def bronze_to_silver_refresh(
     return merge_report(lake, refresh_silver(lake, run_time))
 
 
+def silver_incremental_refresh(
+    spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Bring silver level with bronze, load the landed pages, and report the merge of just those.
+
+    This is the everyday case. It shows what the newest pages change, and in `bronze_rows` how
+    little of bronze had to be examined for that.
+    """
+    lake = Lakehouse(spark, root).copy()
+    refresh_silver(lake, run_time)
+    ingest_pages(lake, lake.read(LANDED_PAGES), run_time)
+    return merge_report(lake, refresh_silver(lake, run_time))
+
+
 def silver_to_gold_refresh(spark: SparkSession, root: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """Rebuild the gold tables and views, and report their rows and faulty ids.
 

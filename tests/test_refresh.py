@@ -9,7 +9,11 @@ import pytest
 from clinlake.plans.drill import Stopped, StoppingLakehouse
 from clinlake.plans.gold import VIEWS, refresh_gold
 from clinlake.plans.refresh import refresh_lakehouse, validate
-from clinlake.queries.daily import lakehouse_refresh, lakehouse_refresh_restart
+from clinlake.queries.daily import (
+    lakehouse_refresh,
+    lakehouse_refresh_restart,
+    silver_incremental_refresh,
+)
 from clinlake.queries.settings import RUN_DATE, RUN_TIME
 from clinlake.resources import ENCOUNTER, FACTS, PATIENT, RESOURCES
 from clinlake.schemas import (
@@ -79,6 +83,22 @@ def test_stops_in_every_stage_end_in_the_tables_of_one_run(spark, dirty_dir):
     assert_same_rows(lakehouse_refresh_restart(spark, str(dirty_dir)), expected)
 
 
+def test_the_next_merge_examines_only_the_newly_loaded_rows(spark, dirty_dir, dirty_tables):
+    fetches, expected = plain.fetches(dirty_tables[LANDED_PAGES]), []
+    for resource in RESOURCES:
+        history, bronze = dirty_tables[resource.silver_table], dirty_tables[resource.bronze_table]
+        own = (entries or [] for (name, _), entries in fetches.items() if name == resource.name)
+        news = [row for entries in own for row in entries]
+        level = plain.merged(resource, history, bronze, RUN_TIME)
+        after = plain.merged(resource, level, bronze + news, RUN_TIME)
+        current = sum(row["is_current"] is True for row in after)
+        expected.append((resource.name, len(news), len(after) - len(level), len(after), current))
+
+    report = silver_incremental_refresh(spark, str(dirty_dir))
+    counts = ["bronze_rows", "new_keys + changed_keys", "total_records", "current_records"]
+    assert_same_rows(report.selectExpr("resource_name", *counts), expected)
+
+
 def test_two_days_from_an_empty_lakehouse_show_in_the_views(spark, lake):
     monday, tuesday = utc(2024, 12, 30), utc(2024, 12, 31)
     pages = [
