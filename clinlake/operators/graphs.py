@@ -6,12 +6,16 @@ Every pass is written to scratch space, so a lost executor costs part of one pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.frames import literal_rows
 from clinlake.operators.skew import is_small, lookup_join
-from clinlake.sources.scratch import Stored, materialize, store
+from clinlake.sources.scratch import Stored, store
 
 # Jumps through a broadcast table need no shuffle, so a pass can afford several.
 _JUMPS_WHEN_BROADCAST = 4
 
+# Trees are cut from a graph again if the last cut left at most this share of its edges.
+_WORTH_REPEATING = 0.8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between `node` and `other`: each linked `node`, its `component` and its `size`.
@@ -37,13 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(labels.rows, store(components, "components"), ["leader"]).drop("leader")
 
 
-def tree_roots(children: DataFrame) -> DataFrame:
+def tree_roots(children: DataFrame, length: str = "1L") -> DataFrame:
     """For one row per `node` with its `parent`: that `node`, its `root` and its `depth`.
 
-    A parent without a row of its own is a root. Nodes in a loop, or below one, get nulls. In each
-    pass a node jumps to the ancestor that its own ancestor has reached, doubling the distance.
+    The depth adds up the `length` of the links. A parent without a row of its own is a root. Nodes
+    in a loop, or below one, get nulls. In each pass a node jumps to the ancestor that its own
+    ancestor has reached, doubling the distance.
     """
-    start = children.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived")
+    start = children.selectExpr("node", "parent AS root", f"{length} AS depth", "false AS arrived")
     state, arrived = store(start, "ancestors"), 0
     while arrived < state.count:
         travelling = state.rows.filter("NOT arrived")
@@ -59,26 +64,10 @@ def tree_roots(children: DataFrame) -> DataFrame:
     )
 
 
-def fewest_steps(edges: DataFrame, origin: str) -> DataFrame:
-    """For edges from `parent` to `node`: every `node` that `origin` leads to, and its `steps`.
-
-    Nodes with a single way in hang in trees, which `tree_roots` resolves however deep they are.
-    Only the junctions, where several edges meet, are searched breadth first.
-    """
-    edges = edges.filter((F.col("node") != F.col("parent")) & (F.col("node") != origin))
-    edges = materialize(edges.select("parent", "node").distinct(), "edges")
-    ways_in = edges.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("ways"))
-    trees = store(tree_roots(ways_in.filter("ways = 1")), "trees")
-
-    into_junctions = lookup_join(edges, trees.select("node"), ["node"], "anti")
-    shortcuts = (
-        lookup_join(into_junctions, trees.select("node AS parent", "root", "depth"), ["parent"])
-        .selectExpr("coalesce(root, parent) AS parent", "node", "coalesce(depth, 0) + 1 AS length")
-        .filter("parent != node")
-    )
-    junctions = _shortest_paths(store(shortcuts, "shortcuts"), origin)
-    below = lookup_join(trees.rows, junctions.select("node AS root", "steps"), ["root"], "inner")
-    return junctions.rows.unionByName(below.selectExpr("node", "steps + depth AS steps"))
+def fewest_steps(edges: DataFrame, origin: str) -> Stored:
+    """For edges from `parent` to `node`: every `node` that `origin` leads to, and its `steps`."""
+    onward = edges.filter(F.col("node") != origin).selectExpr("parent", "node", "1L AS length")
+    return _distances(_shortest_edges(onward), origin)
 
 
 def _in_both_directions(links: DataFrame) -> DataFrame:
@@ -123,11 +112,57 @@ def _jump(travelling: DataFrame, state: Stored) -> DataFrame:
     )
 
 
+def _shortest_edges(edges: DataFrame) -> Stored:
+    """One edge for each pair of different nodes."""
+    pairs = edges.filter("parent != node").groupBy("parent", "node")
+    return store(pairs.agg(F.min("length").alias("length")), "edges")
+
+
+def _distances(edges: Stored, origin: str) -> Stored:
+    """Nodes with one way in hang in trees, which `tree_roots` resolves however deep they are.
+
+    The junctions, where several edges meet, form a smaller graph. It is treated in the same way for
+    as long as that shrinks it, and only a knot that remains is searched step by step.
+    """
+    if not edges.count:
+        return store(_at_origin(edges, origin), "distances")
+    ways_in = edges.rows.groupBy("node").agg(
+        F.min("parent").alias("parent"), F.min("length").alias("length"), F.count("*").alias("ways")
+    )
+    trees = store(tree_roots(ways_in.filter("ways = 1"), "length"), "trees")
+
+    into_junctions = lookup_join(edges.rows, trees.select("node"), ["node"], "anti")
+    above = lookup_join(into_junctions, trees.select("node AS parent", "root", "depth"), ["parent"])
+    shortcuts = _shortest_edges(
+        above.selectExpr(
+            "coalesce(root, parent) AS parent", "node", "coalesce(depth, 0) + length AS length"
+        )
+    )
+    if shortcuts.count:
+        shortcuts = _without_dead_starts(shortcuts, origin)
+    search = _distances if shortcuts.count <= _WORTH_REPEATING * edges.count else _shortest_paths
+    junctions = search(shortcuts, origin)
+
+    below = lookup_join(trees.rows, junctions.select("node AS root", "steps"), ["root"], "inner")
+    reached = junctions.rows.unionByName(below.selectExpr("node", "steps + depth AS steps"))
+    return store(reached, "distances")
+
+
+def _without_dead_starts(edges: Stored, origin: str) -> Stored:
+    """Drop the edges from nodes that nothing leads to."""
+    entered = edges.rows.select("node").union(_at_origin(edges, origin).select("node"))
+    entered = store(entered.distinct().toDF("parent"), "entered")
+    return store(lookup_join(edges.rows, entered, ["parent"], "semi"), "edges")
+
+
+def _at_origin(edges: Stored, origin: str) -> DataFrame:
+    return literal_rows(edges.rows.sparkSession, [(origin, 0)], {"node": "string", "steps": "long"})
+
+
 def _shortest_paths(edges: Stored, origin: str) -> Stored:
     """Bellman-Ford over edges with a `length`; only nodes that just improved are followed."""
-    start = edges.rows.sparkSession.range(1).select(F.lit(origin).alias("node"))
     first_steps = edges.rows.filter(F.col("parent") == origin).selectExpr("node", "length AS steps")
-    known, offers = start.selectExpr("node", "0L AS steps"), first_steps
+    known, offers = _at_origin(edges, origin), first_steps
     while True:
         best = (
             known.selectExpr("node", "steps", "steps AS before")

@@ -8,7 +8,7 @@ from clinlake.operators.graphs import fewest_steps
 from clinlake.operators.payloads import read_fields
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.pages import fetch_columns, outline_pages
-from clinlake.sources.scratch import materialize, store
+from clinlake.sources.scratch import materialize
 
 _FIRST_PAGE = "first page"
 
@@ -87,7 +87,7 @@ def walk_fetches(pages: DataFrame) -> DataFrame:
     )
     linked = materialize(linked, "page_links")
     edges = linked.filter("next IS NOT NULL").selectExpr("here AS parent", "next AS node")
-    reached = store(fewest_steps(edges, _FIRST_PAGE), "reached").select("node AS here", "steps")
+    reached = fewest_steps(edges, _FIRST_PAGE).select("node AS here", "steps")
     return lookup_join(linked, reached, ["here"]).selectExpr(
         "file_path", "next_url", "steps AS hops", "steps IS NOT NULL AS reachable"
     )

@@ -31,7 +31,7 @@ def log_history(log: DataFrame) -> DataFrame:
     ranked = with_running_sums(
         hourly, find_hot_groups(hourly, ["hour"]), "execution_timestamp", {"up_to": F.lit(1)}, {}
     )
-    return ranked.join(F.broadcast(later_hours), "hour").select(
+    return lookup_join(ranked, store(later_hours, "hours"), ["hour"], like=hourly).select(
         F.expr("since_hour - up_to + 1 AS recency_rank"),
         "execution_timestamp",
         "resource_name",

@@ -195,8 +195,10 @@ class Lakehouse:
             self.compact(table)
 
     def compact(self, table: str) -> None:
-        """Rewrite the table's many small folders as one."""
-        self.replace(table, self.read(table))
+        """Rewrite the table's many small folders as one. Fails if it is written to meanwhile."""
+        (version,) = self.require(table)
+        folder = self.stage(self.read(table), table)
+        self.commit(table, replace(version, folders=[folder], archive=[]))
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}_{uuid4().hex}"
@@ -220,6 +222,7 @@ class Lakehouse:
     def append_staged(
         self, table: str, folders: Iterable[str], columns: Columns, mark: Mark | None = None
     ) -> None:
+        """`append` for rows that are already written."""
         if self.has_mark(table, mark):
             return
         old = self.version(table) or Version(0, {})
@@ -232,6 +235,7 @@ class Lakehouse:
     def replace_staged(
         self, table: str, folders: Iterable[str], columns: Columns, mark: Mark | None = None
     ) -> None:
+        """`replace` for rows that are already written."""
         old = self.version(table) or Version(0, {})
         self.commit(table, replace(old, columns=columns, folders=[*folders], archive=[]), mark)
 

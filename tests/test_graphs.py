@@ -31,10 +31,19 @@ def test_roots_of_deep_trees_and_none_for_loops(spark, any_size):
 
 def test_a_very_long_chain_takes_few_passes(spark):
     edges = spark.range(20_000).selectExpr("string(id) AS parent", "string(id + 1) AS node")
-    reached = fewest_steps(edges, "0")
+    reached = fewest_steps(edges, "0").rows
     assert reached.filter("string(steps) = node").count() == 20_001
 
 
+def test_strays_and_detours_at_every_node_do_not_add_a_pass_each(spark):
+    edges = chain("c", 2000)
+    for parent, node in chain("c", 2000):
+        edges += [(f"stray {node}", node), (parent, f"via {node}"), (f"via {node}", node)]
+    reached = fewest_steps(frame(spark, edges, "parent string, node string"), "c0").rows
+    expected = [(f"{via}c{n}", n) for n in range(1, 2001) for via in ("", "via ")]
+    assert_same_rows(reached, [("c0", 0), *expected])
+
+
 def test_fewest_steps_equal_a_breadth_first_search(spark, any_size):
     random = Random(2)
     shortcuts = [(f"c{random.randrange(30)}", f"c{random.randrange(30)}") for _ in range(6)]
@@ -45,4 +54,4 @@ def test_fewest_steps_equal_a_breadth_first_search(spark, any_size):
             steps[node] = steps[parent] + 1
             frontier.append(node)
     result = fewest_steps(frame(spark, edges, "parent string, node string"), "c0")
-    assert_same_rows(result, steps.items())
+    assert_same_rows(result.rows, steps.items())

@@ -60,6 +60,18 @@ def test_the_slower_of_two_writers_fails(spark, lake):
         lake.commit("t", replace(seen, folders=[]))
 
 
+def test_compaction_never_drops_rows_that_were_appended_meanwhile(spark, lake):
+    class Overtaken(Lakehouse):
+        def stage(self, rows, name):
+            lake.append("t", spark.range(1, 2))
+            return super().stage(rows, name)
+
+    lake.append("t", spark.range(1))
+    with pytest.raises(FileExistsError):
+        Overtaken(spark, lake.root).compact("t")
+    assert rows(lake.read("t")) == [(0,), (1,)]
+
+
 def test_upserts_replace_all_rows_of_their_keys_also_after_compaction(spark, lake, monkeypatch):
     monkeypatch.setattr(lakehouse, "MAX_PENDING_UPSERTS", 2)
     lake.create("t", {"key": "string", "n": "bigint"}, keys=["key"])
