@@ -16,10 +16,8 @@ STATE_SETTINGS = {
 # These are fixed when the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The daily job generates more classes than the default cache holds, and a restarted stream
-    # would compile its own again if each session had a class loader to itself.
+    # The daily job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Results do not depend on these settings; they only affect speed and how values are displayed.

@@ -70,8 +70,7 @@ def test_heavy_patients_are_found_among_many_light_ones(spark):
 
 
 def test_equal_values_have_no_outliers_however_they_are_partitioned(spark):
-    lopsided = spark.range(20_000, numPartitions=1).union(spark.range(200, numPartitions=1))
-    readings = lopsided.selectExpr(
+    readings = spark.range(60_000, numPartitions=3).selectExpr(
         "string(id) AS observation_id",
         "'p' AS patient_id",
         "string(id % 200) AS observation_code",

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 
 from clinlake.operators.payloads import read_fields
 from clinlake.plans.gold import summary_from_silver
+from clinlake.plans.ingestion import unloaded_pages
 from clinlake.plans.records import latest_records
 from clinlake.plans.silver import merge_resource
 from clinlake.queries import named_queries
 from clinlake.queries.settings import RUN_DATE, RUN_TIME
 from clinlake.resources import OBSERVATION, PATIENT
+from clinlake.schemas import LANDED_PAGES
 
 
 @pytest.fixture
@@ -66,3 +68,10 @@ def test_time_joins_never_pair_the_rows_of_a_patient(spark, dirty_dir, plan_of,
     plan = plan_of(named_queries()[name](spark, str(dirty_dir)))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
     assert not re.search(r"Join \[patient_id#\d+\]", plan)
+
+
+def test_later_ingestion_skips_the_pages_of_earlier_days(dirty_lake, plan_of):
+    pages = dirty_lake.read(LANDED_PAGES).selectExpr("*", "'' AS server")
+    loaded = pages.filter("extraction_timestamp < '2024-12-31T00:00:00Z'")
+    plan = plan_of(unloaded_pages(pages, loaded), "formatted")
+    assert "GreaterThanOrEqual(extraction_timestamp" in plan

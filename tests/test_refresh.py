@@ -9,6 +9,7 @@ import pytest
 from clinlake.plans.drill import Stopped, StoppingLakehouse
 from clinlake.plans.gold import VIEWS, refresh_gold
 from clinlake.plans.refresh import refresh_lakehouse, validate
+from clinlake.quality.tables import gold_quality, silver_quality, table_inventory
 from clinlake.queries.daily import (
     lakehouse_refresh,
     lakehouse_refresh_restart,
@@ -131,3 +132,19 @@ def test_no_gold_is_written_while_a_silver_table_is_missing(dirty_lake):
     with pytest.raises(MissingTableError, match=SILVER_TABLES[-1]):
         refresh_gold(lake, RUN_DATE)
     assert not any(map(lake.exists, GOLD_TABLES))
+
+
+def test_the_inventory_tells_empty_tables_from_missing_ones(lake):
+    lake.create(PATIENT.bronze_table, DECLARED_COLUMNS[PATIENT.bronze_table])
+    found = {name: tuple(verdict) for name, _, *verdict in rows(table_inventory(lake))}
+    assert found[PATIENT.bronze_table] == (True, 0, "ok")
+    assert found[ENCOUNTER.bronze_table] == found[PATIENT.silver_table] == (False, None, "error")
+    assert found[EXECUTION_LOG] == found[PATIENT_SUMMARY] == (False, None, "warning")
+
+
+def test_quality_checks_count_null_and_repeated_keys(spark, lake):
+    history = [("a", True), ("a", True), ("b", True), ("b", False), ("b", None), (None, False)]
+    table = frame(spark, history, "patient_id string, is_current boolean")
+    assert rows(silver_quality({PATIENT: table})) == [("Patient", 6, 3, 2, 1, 1, 1)]
+    lake.replace(PATIENT.gold_table, table)
+    assert (PATIENT.gold_table, 6, 1, 2) in rows(gold_quality(lake))

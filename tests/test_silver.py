@@ -80,6 +80,20 @@ def test_only_hashed_columns_open_a_version_and_callers_can_hash_more(lake):
     assert rows(lake.current(PATIENT).select("patient_deceased")) == [("true",)]
 
 
+def test_the_latest_row_is_chosen_by_extraction_then_update_then_payload(spark):
+    early, late = utc(2024, 12, 1), utc(2024, 12, 2)
+    bronze = [
+        bronze_row(patient("extracted", "Loser", meta={"lastUpdated": "2024-11-30"}), early),
+        bronze_row(patient("extracted", "A winner", meta={"lastUpdated": "2024-01-01"}), late),
+        bronze_row(patient("updated", "Loser"), late),
+        bronze_row(patient("updated", "A winner", meta={"lastUpdated": "2024-01-01"}), late),
+        bronze_row(patient("tied", "A loser"), late, "https://z.example"),
+        bronze_row(patient("tied", "A winner"), late, "https://a.example"),
+    ]
+    records = latest_records(frame(spark, bronze, BRONZE_COLUMNS), PATIENT)
+    assert rows(records.select("patient_city")) == [("A winner",)] * 3
+
+
 def test_stricter_rules_skip_other_types_and_see_through_offsets(lake):
     land(
         lake,

@@ -15,7 +15,9 @@ from clinlake.session import temporary_settings
 from clinlake.sources.lakehouse import Lakehouse
 from clinlake.streaming import alerts, encounters, observations, pages, records
 from clinlake.streaming.dedup import thinned
-from tests.compare import assert_same_rows, run_sql
+from clinlake.streaming.replay import replay
+from clinlake.streaming.sinks import each_batch
+from tests.compare import assert_same_rows, rows, run_sql
 from tests.made_up import arrow_table
 
 
@@ -136,3 +138,15 @@ def test_copies_are_thinned_out_where_they_lie(spark):
     kept = thinned(table, ["key"])
     assert kept.filter("key IS NOT NULL").count() == 20_000
     assert 1 <= kept.filter("key IS NULL").count() <= 3
+
+
+def test_a_replay_delivers_whole_days_in_order_and_leaves_the_session_as_it_was(spark, dirty_lake):
+    log, days, settings = dirty_lake.read(EXECUTION_LOG), [], spark.conf.getAll
+
+    def note(batch, _mark) -> None:
+        days.append(rows(batch.select("ingestion_date")))
+
+    replay(lambda stream: each_batch(stream, dirty_lake, "noted", note), [log], "start_time")
+    assert len(days) == 3 and days[0][-1] < days[1][0] and days[1][-1] < days[2][0]
+    assert sum(days, []) == rows(log.select("ingestion_date"))
+    assert spark.conf.getAll == settings
