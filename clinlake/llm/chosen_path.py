@@ -59,7 +59,7 @@ class ChosenPaths:
             raise ValueError("the threshold must lie in (0, 1], and the recall in (0, 1)")
 
     def candidate_links(self, sets: Stored) -> DataFrame:
-        """Links (`node`, `other`) that span all sets (`node`, `sketch`, `digest`) that seem alike."""
+        """Links (`node`, `other`) that span similar sets (`node`, `sketch`, `digest`)."""
         depths, leaves = [], []
         while runs := self._runs_needed(depths):
             reached, found = self._descend(sets, range(len(depths), len(depths) + runs))

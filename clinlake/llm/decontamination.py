@@ -173,12 +173,13 @@ def _passages(texts: DataFrame, seeds: Stored, seed_words: int, longest_item: in
             ends = np.minimum(places + reach, offsets[rows + 1])
             first, ends = arrays.merge_spans(starts, ends, rows)
             rows, starts, edges = rows[first], starts[first], np.append(first, len(found))
-            hits = [ngrams.view(np.int64), places - np.repeat(starts, np.diff(edges))]
+            places -= np.repeat(starts, np.diff(edges))
+            hits = pa.StructArray.from_arrays([ngrams.view(np.int64), places], ["seed", "place"])
             yield (
                 *(batch[key].take(rows) for key in KEYS),
                 starts - offsets[rows],
                 arrays.cut_ranges(hashes.view(np.uint8), 8 * starts, 8 * ends),
-                pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(hits, ["seed", "place"])),
+                pa.ListArray.from_arrays(edges, hits),
             )
 
     columns = """doc_key long, text_key long, first_word long, words binary,

@@ -109,8 +109,8 @@ def _without_spans(chars: Column, spans: Column, reach: Column) -> Column:
         return F.array_join(F.slice(chars, start + 1, end - start), "")
 
     def up_to(span: Column, at: Column) -> Column:
-        label = F.format_string("[%s]", F.upper(span["kind"]))
-        return F.when(span["start"] >= reach[at], F.concat(between(reach[at], span["start"]), label))
+        start, label = span["start"], F.format_string("[%s]", F.upper(span["kind"]))
+        return F.when(start >= reach[at], F.concat(between(reach[at], start), label))
 
     return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(reach), F.size(chars)))
 

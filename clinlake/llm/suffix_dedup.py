@@ -86,8 +86,8 @@ class PrefixFreeParsing(NamedTuple):
                 offsets,
                 skipped,
                 self._priorities(data),
-                hashes=lambda first, count, data=data: arrays.hash_ranges(data, first, first + count),
-                ranges=lambda first, count: (first, first + count),
+                hashes=lambda first, n, data=data: arrays.hash_ranges(data, first, first + n),
+                ranges=lambda first, n: (first, first + n),
             )
 
     def precedence(self, excerpts: Excerpts, which: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -88,11 +88,10 @@ def write_training_order(
     After a failure, call it again: finished shards are skipped. A folder that holds other sequences
     or another order is refused.
     """
-    spark, files = sequences.rows.sparkSession, Files(sequences.rows.sparkSession)
-    folder, order = files.qualify(folder), Feistel(sequences.count, seed)
-    layout = ShardLayout(
-        sequences.count, sequences.tokens, shard_sequences, sequences.dtype, seed, sequences.checksum
-    )
+    rows, count, tokens, dtype, checksum = sequences
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    folder, order = files.qualify(folder), Feistel(count, seed)
+    layout = ShardLayout(count, tokens, shard_sequences, dtype, seed, checksum)
     if not files.exists(description := f"{folder}/{LAYOUT_FILE}"):
         files.write_new_text(description, layout.to_json())
     elif files.read_text(description) != layout.to_json():
@@ -103,11 +102,11 @@ def write_training_order(
         return pa.array(order.forward(numbers.to_numpy()))
 
     def write_shards(batches: Batches) -> Iterator[Arrays]:
-        for (shard,), rows in sorted_groups(batches, "shard"):
-            write_shard(folder, shard, (Texts.of(batch["ids"]).data for batch in rows))
+        for (shard,), contents in sorted_groups(batches, "shard"):
+            write_shard(folder, shard, (Texts.of(batch["ids"]).data for batch in contents))
             yield [[shard]]
 
-    placed = sequences.rows.withColumn("slot", F.explode(F.array(slot_of("sequence_id"))))
+    placed = rows.withColumn("slot", F.explode(F.array(slot_of("sequence_id"))))
     placed = placed.withColumn("shard", F.expr(f"int(slot DIV {shard_sequences})"))
     finished, per_wave = set(files.names_in(folder)), math.ceil(layout.shards / waves)
     missing = (shard for shard in range(layout.shards) if shard_name(shard) not in finished)
@@ -127,7 +126,7 @@ def write_training_order(
 
 
 def _cut_block(documents: Batches, vocabulary: Vocabulary, tokens: int):
-    """Batches of sequences: a matrix of their ids, how many are not padding, and their documents."""
+    """Batches of sequences: a matrix of ids, how many are not padding, and their documents."""
     encoder = Encoder(vocabulary)
     # What doesn't fill a sequence yet: its ids, its documents, and where each of those ends.
     ids, doc_ids, ends = np.zeros(0, np.uint32), pa.array([], pa.int64()), np.zeros(0, np.int64)

@@ -49,7 +49,7 @@ def test_measures_equal_a_plain_count(spark):
 
 
 def test_prose_of_any_length_and_script_is_kept(spark):
-    cyrillic = Prose(2, [consonant + vowel for consonant in "бвгдклмнпрстхцчш" for vowel in "аеиоу"])
+    cyrillic = Prose(2, [letter + vowel for letter in "бвгдклмнпрстхцчш" for vowel in "аеиоу"])
     texts = [prose.text(words) for prose in (Prose(1), cyrillic) for words in (50, 300, 2_000)]
     assert reasons(spark, texts) == [None] * 6
 

@@ -42,7 +42,7 @@ def test_leaks_equal_those_of_aligning_every_document_with_every_item(spark, any
     texts = [prose.words(25) + edit(item) + prose.words(9) for item in items for edit in variants]
     expected = []
     for doc_id, words in enumerate(texts):
-        scored = [(number, plain_score(item, words), len(item)) for number, item in enumerate(items)]
+        scored = [(at, plain_score(item, words), len(item)) for at, item in enumerate(items)]
         leaks = [leak for *leak, n in scored if leak[1] / 2 >= min(13, max(n / 2, min(n, 8)))]
         expected.append((doc_id, bool(leaks), *(leaks[0] if leaks else (None, None))))
     flagged = flag_contamination(

@@ -38,8 +38,9 @@ def test_encoding_gives_the_ids_of_the_tokenizer(monkeypatch, file):
 def test_only_longer_documents_are_cut_and_only_their_first_piece_is_short(spark, vocabulary):
     rows = [(length, " a" * (length - 1)) for length in (1, 8, 9, 16, 19)]
     pieces = cut_into_pieces(table(spark, rows), vocabulary, longest=8).drop("ids")
-    expected = [(1, 0, 0, 1), (8, 0, 0, 8), (9, 0, 0, 1), (9, 1, 1, 8), (16, 0, 0, 8), (16, 1, 8, 8)]
-    assert_same_rows(pieces, [*expected, (19, 0, 0, 3), (19, 1, 3, 8), (19, 2, 11, 8)])
+    expected = [(1, 0, 0, 1), (8, 0, 0, 8), (9, 0, 0, 1), (9, 1, 1, 8)]
+    expected += [(16, 0, 0, 8), (16, 1, 8, 8), (19, 0, 0, 3), (19, 1, 3, 8), (19, 2, 11, 8)]
+    assert_same_rows(pieces, expected)
 
 
 def test_every_piece_is_found_again_in_its_sequence(spark, any_size, vocabulary, plain_ids):
