@@ -53,6 +53,7 @@ def map_batches(
     def as_batches(batches: Batches) -> Batches:
         for arrays in task(batches):
             yield _batch(arrays, layout)
+        _return_memory()
 
     as_batches.__name__ = task.__name__
     return rows.mapInArrow(as_batches, schema)
@@ -71,6 +72,7 @@ def with_computed(
     def by_portion(*arrays: pa.Array) -> pa.Array:
         parts = _slices(arrays[0], PORTION_BYTES)
         results = [_batch(compute(*(array[part] for array in arrays)), layout) for part in parts]
+        _return_memory()
         return pa.concat_batches(results).to_struct_array()
 
     by_portion.__name__ = compute.__name__
@@ -85,6 +87,11 @@ def columns_besides(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [rows[quoted(name)] for name in rows.columns if name.lower() not in taken]
 
 
+def _return_memory() -> None:
+    """Spark keeps idle workers for later tasks, and Arrow would let each hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, size: int) -> list[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     edges = [*np.flatnonzero(changes(starts // size)).tolist(), len(texts)]

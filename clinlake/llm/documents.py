@@ -17,10 +17,11 @@ KEYS = ("doc_key", "text_key")
 
 MISSING_ID = 2**63 - 1
 
-# Once a pass is written, nothing reads its shuffle files again, and they can be corpus-sized.
 _PASS_SETTINGS = {
+    # Once a pass is written, nothing reads its shuffle files again, and they can be corpus-sized.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

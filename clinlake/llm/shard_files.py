@@ -44,8 +44,10 @@ def shard_name(shard: int) -> str:
 
 
 def write_shard(folder: str, shard: int, contents: Iterable[np.ndarray]) -> None:
-    """Make a shard appear whole or not at all. Attempts that race write the same bytes."""
+    """Make a missing shard appear whole or not at all. Attempts that race write the same bytes."""
     system, path = _locate(folder)
+    if system.get_file_info(f"{path}/{shard_name(shard)}").is_file:
+        return
     draft = f"{path}/.{shard_name(shard)}.{uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:
         for content in contents:

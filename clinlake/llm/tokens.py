@@ -49,7 +49,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._end_id = vocabulary.end_id
+        self.end_id = vocabulary.end_id
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -60,7 +60,7 @@ class Encoder:
         """The ids of all texts in a row, each text's followed by the end id, and their offsets."""
         encode = self._whole if self._token_bytes is None else self._word_by_word
         ids, offsets = encode(texts)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._ids(text or "") for text in texts.to_pylist()]

@@ -7,7 +7,6 @@ files from front to back, and can resume at any slot. Another epoch needs only a
 
 import math
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +21,12 @@ from clinlake.llm.permutation import Feistel
 from clinlake.llm.shard_files import LAYOUT_FILE, ShardLayout, shard_name, write_shard
 from clinlake.llm.texts import Texts
 from clinlake.llm.tokens import ENCODED_BYTES, SEQUENCE_TOKENS, Encoder, Vocabulary
+from clinlake.operators.skew import shuffle_partitions
 from clinlake.sources.files import Files
 
 
 class Sequences(NamedTuple):
-    """`rows` have a gapless `sequence_id`, `ids`, `n_tokens` before padding, and `doc_ids`."""
+    """`rows` have a gapless `sequence_id`, `ids`, their `crc`, unpadded `n_tokens`, `doc_ids`."""
 
     rows: DataFrame
     count: int
@@ -53,9 +53,10 @@ def cut_sequences(
     dtype = "<u2" if vocabulary.largest_id() < 1 << 16 else "<u4"
 
     def encode_blocks(batches: Batches) -> Iterator[Arrays]:
+        encoder = Encoder(vocabulary)
         for (block,), rows in sorted_groups(batches, "block"):
             done = 0
-            for ids, n_tokens, doc_ids in _cut_block(rows, vocabulary, tokens):
+            for ids, n_tokens, doc_ids in _cut_block(rows, encoder, tokens):
                 data, places = ids.astype(dtype).view(np.uint8), np.arange(len(ids) + 1)
                 packed = Texts(data.ravel(), places * data.shape[1]).to_arrow()
                 yield np.full(len(ids), block), done + places[:-1], packed, n_tokens, doc_ids
@@ -64,16 +65,16 @@ def cut_sequences(
     blocks = max(1, math.ceil(text_bytes(documents) / block_bytes))
     block = F.pmod(scatter(documents, ["doc_id"]), blocks).cast("int").alias("block")
     dealt = documents.select(block, F.col("doc_id").cast("long"), "text")
-    in_order = dealt.repartitionById(blocks, "block").sortWithinPartitions(*dealt.columns)
+    in_order = _in_ranges(dealt, "block", range(blocks)).sortWithinPartitions(*dealt.columns)
     columns = "block int, place long, ids binary, n_tokens long, doc_ids array<long>"
-    checksum = F.bit_xor(F.xxhash64("block", "place", "ids"))
-    cut = finish_pass(map_batches(in_order, encode_blocks, columns), "sequences", checksum=checksum)
+    encoded = map_batches(in_order, encode_blocks, columns).withColumn("crc", F.crc32("ids"))
+    cut = finish_pass(encoded, "sequences", checksum=F.bit_xor(F.xxhash64("block", "place", "crc")))
 
     # This window has one row for each block.
     first_id = F.sum("count").over(Window.orderBy("block")) - F.col("count")
     firsts = cut.rows.groupBy("block").count().select("block", first_id.alias("first_id"))
     rows = cut.rows.join(sized(finish_pass(firsts, "blocks")), "block").selectExpr(
-        "first_id + place AS sequence_id", "ids", "n_tokens", "doc_ids"
+        "first_id + place AS sequence_id", "ids", "n_tokens", "doc_ids", "crc"
     )
     return Sequences(rows, cut.count, tokens, dtype, cut.measures["checksum"] or 0)
 
@@ -104,30 +105,34 @@ def write_training_order(
     def write_shards(batches: Batches) -> Iterator[Arrays]:
         for (shard,), contents in sorted_groups(batches, "shard"):
             write_shard(folder, shard, (Texts.of(batch["ids"]).data for batch in contents))
-            yield [[shard]]
+        return iter(())
 
     placed = rows.withColumn("slot", F.explode(F.array(slot_of("sequence_id"))))
     placed = placed.withColumn("shard", F.expr(f"int(slot DIV {shard_sequences})"))
-    finished, per_wave = set(files.names_in(folder)), math.ceil(layout.shards / waves)
-    missing = (shard for shard in range(layout.shards) if shard_name(shard) not in finished)
-    while wave := list(islice(missing, per_wave)):
-        # Slots are gapless, so the ranges are known and need not be estimated from a sample.
-        ranges = (
-            placed.filter(f"shard IN ({', '.join(map(str, wave))})")
-            .select("shard", "slot", "ids")
-            .repartitionById(wave[-1] - wave[0] + 1, F.col("shard") - wave[0])
-        )
+    finished, per_wave = set(files.names_in(folder)), max(1, math.ceil(layout.shards / waves))
+    for first in range(0, layout.shards, per_wave):
+        wave = range(first, min(first + per_wave, layout.shards))
+        if finished.issuperset(map(shard_name, wave)):
+            continue
+        due = placed.filter(F.col("shard").between(first, wave[-1])).select("shard", "slot", "ids")
+        in_order = _in_ranges(due, "shard", wave).sortWithinPartitions("slot")
         with freeing_shuffles(spark):
-            map_batches(ranges.sortWithinPartitions("slot"), write_shards, "shard int").collect()
+            map_batches(in_order, write_shards, "shard int").collect()
     return placed.selectExpr(
         *("slot", "shard", f"slot % {shard_sequences} * {layout.stride} AS byte_offset"),
-        *("sequence_id", "n_tokens", "crc32(ids) AS ids_crc32", "doc_ids"),
+        *("sequence_id", "n_tokens", "crc AS ids_crc32", "doc_ids"),
     )
 
 
-def _cut_block(documents: Batches, vocabulary: Vocabulary, tokens: int):
+def _in_ranges(rows: DataFrame, column: str, values: range) -> DataFrame:
+    """Range partitions of a column with known, gapless values, so no sample has to be taken."""
+    tasks = min(len(values), shuffle_partitions(rows.sparkSession))
+    task = F.expr(f"int(({column} - {values.start}L) * {tasks} DIV {len(values)})")
+    return rows.repartitionById(tasks, task)
+
+
+def _cut_block(documents: Batches, encoder: Encoder, tokens: int):
     """Batches of sequences: a matrix of ids, how many are not padding, and their documents."""
-    encoder = Encoder(vocabulary)
     # What doesn't fill a sequence yet: its ids, its documents, and where each of those ends.
     ids, doc_ids, ends = np.zeros(0, np.uint32), pa.array([], pa.int64()), np.zeros(0, np.int64)
     for batch in portions(documents, ENCODED_BYTES):
@@ -146,5 +151,5 @@ def _cut_block(documents: Batches, vocabulary: Vocabulary, tokens: int):
         )
         ids, doc_ids, ends = ids[full:], doc_ids.filter(ends > full), ends[ends > full] - full
     if len(ids):
-        padded = np.pad(ids, (0, tokens - len(ids)), constant_values=vocabulary.end_id)
+        padded = np.pad(ids, (0, tokens - len(ids)), constant_values=encoder.end_id)
         yield padded[None], [len(ids)], [doc_ids.to_pylist()]
