@@ -2,12 +2,12 @@
 
 import json
 import os
+import re
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from clinlake.llm.arrays import offsets_of
@@ -20,7 +20,7 @@ SEQUENCE_TOKENS = 2_048
 ENCODED_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 12 << 20
-_WORDS_PER_CALL = 2_048
+_WORDS_PER_CALL = 512
 
 
 class Vocabulary(NamedTuple):
@@ -70,7 +70,9 @@ class Encoder:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         texts, known = Texts.of(strings), len(self._words)
-        edges = _word_edges(texts)
+        is_edge = _starts_token(texts.data)
+        is_edge[texts.offsets] = True
+        edges = np.flatnonzero(is_edge)
         words = pa.concat_arrays([self._words, Texts(texts.data, edges).to_arrow()])
         numbered = words.dictionary_encode()
         self._words = numbered.dictionary
@@ -80,12 +82,16 @@ class Encoder:
         return ids.values.to_numpy(), offsets
 
     def _learn(self, words: pa.Array):
-        """Lists of each word's ids. Tokens are told apart by the bytes that they stand for."""
+        """Lists of each word's ids. Tokens are told apart by the bytes that they stand for.
+
+        The tokenizer is faster on few long strings, so words stay in a row wherever that is safe.
+        """
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            ids = self._ids(some.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-            word_offsets = offsets_of(pc.binary_length(some).to_numpy())
-            edges = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+            data, offsets = Texts.of(words[start : start + _WORDS_PER_CALL])
+            in_a_row = _starts_token(data)[offsets[1:-1]] & (np.diff(offsets[1:]) > 1)
+            rows = Texts(data, offsets[~np.pad(in_a_row, 1)]).to_arrow().cast(pa.large_string())
+            ids = self._ids(rows.to_pylist())
+            edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
             yield pa.LargeListArray.from_arrays(edges, ids)
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
@@ -109,7 +115,7 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in added)
+        and not any(re.search("[ .,\n]", t["content"]) or t["lstrip"] or t["rstrip"] for t in added)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
     )
     if not plain:
@@ -121,9 +127,13 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
     return table
 
 
-def _word_edges(texts: Texts) -> np.ndarray:
-    """The ends of the texts, and the spaces beside a visible ASCII sign: a token starts at each."""
-    visible = np.pad((texts.data > 0x20) & (texts.data < 0x7F), 1)
-    edges = np.append((texts.data == 0x20) & (visible[:-2] | visible[2:]), True)
-    edges[texts.offsets] = True
-    return np.flatnonzero(edges)
+def _starts_token(data: np.ndarray) -> np.ndarray:
+    """Places where a text can be cut without changing its tokens, with one entry for its end.
+
+    These are a space beside a visible ASCII sign, and a stop, comma or line break after a letter.
+    """
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    starts = np.append((data == 0x20) & (visible[:-2] | visible[2:]), False)
+    is_mark = (data == ord(".")) | (data == ord(",")) | (data == ord("\n"))
+    starts[1:-1] |= is_mark[1:] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return starts

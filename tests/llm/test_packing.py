@@ -26,7 +26,7 @@ def test_encoding_gives_the_ids_of_the_tokenizer(monkeypatch, file):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 6_000)
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], file), end_id=7)
     encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
-    pieces = [*"    \n\t'.1é漢 　\x85\x00\x1c", "the", "'ll", "😀", "<|endoftext|>"]
+    pieces = [*"    \n\t'.,1é漢 　\x85\x00\x1c", "the", "'ll", "😀", "<|endoftext|>"]
     source = random.Random(14)
     for _ in range(8):
         texts = ["".join(source.choices(pieces, k=n % 25)) for n in range(150)]
