@@ -1,12 +1,17 @@
 """How much it says that two patient records agree in a field (Fellegi and Sunter, 1969).
 
 A level of agreement weighs the logarithm of how much more often linked records reach it than two
-random ones. Two records match if their weights outdo the prior odds against it.
+random ones. A field that either record lacks weighs nothing. Two records match if their weights
+outdo the prior odds against it.
+
+Agreeing in a birth date says little if many records have that date, as with a placeholder. So its
+weight is completed for each date by the date's rarity: minus the logarithm of its share.
 """
 
 import math
 from collections.abc import Mapping
 from itertools import product
+from typing import NamedTuple
 
 from clinlake.models.linear import INTERCEPT
 
@@ -19,54 +24,85 @@ LEVELS = {
     "address": ("town", "state"),
 }
 
-# What comparing each field can give: one of its levels, or that it differs.
+# What comparing a field that both records have can give: one of its levels, or that it differs.
 OUTCOMES = {field: (*levels, f"{field}_differs") for field, levels in LEVELS.items()}
+MISSING = "missing"
 
-# One outcome for each field, or as a rule, the levels that two records must share.
+# One outcome for each field.
 Pattern = tuple[str, ...]
 
 
+class Rule(NamedTuple):
+    """Levels that two records share, and by how much that exceeds a match if all else differs.
+
+    Only records whose birth date has a rarity from `min_rarity` up to `max_rarity` need the rule.
+    Below that it can't give a match, and above it a weaker rule finds the same pairs.
+    """
+
+    levels: Pattern
+    margin: float
+    # What the margin gains for each field, if it is missing instead of different.
+    if_missing: tuple[float, ...]
+    min_rarity: float
+    max_rarity: float
+
+
 def estimate_weights(
     linked: Mapping[Pattern, int], by_chance: Mapping[str, float], records: int
 ) -> dict[str, float]:
     """The weight of each outcome, and the prior log odds of a match as the intercept.
 
-    `linked` counts linked pairs by their outcomes, and `by_chance` all pairs that reach a level.
-    Half a pair is added to every count, so that an outcome never seen isn't deemed impossible.
+    `linked` counts linked pairs by their outcomes. `by_chance` counts all pairs that reach a level,
+    and under a field's name all that have the field. Half a pair is added to every count, so that
+    an outcome never seen isn't deemed impossible.
     """
+
+    def linked_with(*outcomes: str) -> int:
+        return sum(count for pattern, count in linked.items() if set(outcomes) & set(pattern))
+
     links, pairs = sum(linked.values()), records * (records - 1) / 2
-    weights = {INTERCEPT: math.log(links / (pairs + 1)) if links else -math.inf}
+    weights = {INTERCEPT: math.log(links / (pairs + 1)) if links else -math.inf, MISSING: 0.0}
     for field, outcomes in OUTCOMES.items():
-        reached = [0, *(min(by_chance.get(level, 0), pairs) for level in LEVELS[field]), pairs]
-        weaker = -math.inf
+        comparable = by_chance.get(field, 0)
+        levels = (min(by_chance.get(level, 0), comparable) for level in LEVELS[field])
+        reached, weaker = [0, *levels, comparable], None
         for place, outcome in reversed(list(enumerate(outcomes))):
-            if_linked = sum(count for pattern, count in linked.items() if outcome in pattern) + 0.5
-            if_random = reached[place + 1] - reached[place] + 0.5
-            weight = math.log(if_linked / (links + 1) / (if_random / (pairs + 1)))
-            weights[outcome] = weaker = max(weight, weaker)
+            if_linked = (linked_with(outcome) + 0.5) / (linked_with(*outcomes) + 1)
+            if_random = (reached[place + 1] - reached[place] + 0.5) / (comparable + 1)
+            weight = math.log(if_linked / if_random)
+            weaker = min(weight, 0.0) if weaker is None else max(weight, weaker)
+            weights[outcome] = math.log(if_linked) if outcome == "birth_day" else weaker
     return weights
 
 
-def is_match(pattern: Pattern, weights: Mapping[str, float], confidence: float) -> bool:
-    """Whether records with these outcomes are one person with at least this probability."""
-    log_odds = weights[INTERCEPT] + sum(weights[outcome] for outcome in pattern)
-    return log_odds >= math.log(confidence / (1 - confidence))
+def margin(pattern: Pattern, weights: Mapping[str, float], confidence: float) -> float:
+    """By how much the log odds of these outcomes exceed the confidence, before any rarity."""
+    needed = math.log(confidence / (1 - confidence))
+    return weights[INTERCEPT] + sum(weights[outcome] for outcome in pattern) - needed
 
 
-def matching_rules(weights: Mapping[str, float], confidence: float) -> list[Pattern]:
-    """The sets of levels that match, but would not if any one field agreed less."""
+def matching_rules(weights: Mapping[str, float], confidence: float) -> list[Rule]:
+    """The sets of levels that can match, unless the same with one weaker level always does."""
     weaker = {a: b for outcomes in OUTCOMES.values() for a, b in zip(outcomes, outcomes[1:])}
 
-    def is_just_enough(pattern: Pattern) -> bool:
+    def rarity_needed(pattern: Pattern, gain: float = 0.0) -> float:
+        shortfall = -margin(pattern, weights, confidence) - gain
+        return shortfall if "birth_day" in pattern else math.inf if shortfall > 0 else -math.inf
+
+    def rule(pattern: Pattern) -> Rule:
+        gains = tuple(0.0 if outcome in weaker else -weights[outcome] for outcome in pattern)
         lowered = (
-            (*pattern[:place], weaker[outcome], *pattern[place + 1 :])
+            rarity_needed((*pattern[:place], weaker[outcome], *pattern[place + 1 :]))
             for place, outcome in enumerate(pattern)
             if outcome in weaker
         )
-        return is_match(pattern, weights, confidence) and not any(
-            is_match(other, weights, confidence) for other in lowered
+        return Rule(
+            tuple(outcome for outcome in pattern if outcome in weaker),
+            margin(pattern, weights, confidence),
+            gains,
+            rarity_needed(pattern, sum(gains)),
+            min(lowered, default=-math.inf),
         )
 
-    patterns = filter(is_just_enough, product(*OUTCOMES.values()))
-    rules = (tuple(outcome for outcome in pattern if outcome in weaker) for pattern in patterns)
-    return [rule for rule in rules if rule]
+    rules = map(rule, product(*OUTCOMES.values()))
+    return [rule for rule in rules if rule.min_rarity < rule.max_rarity]

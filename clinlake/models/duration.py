@@ -1,6 +1,5 @@
 """An encounter's length from what is known at its start: linear regression on its logarithm."""
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,38 +9,37 @@ from clinlake.analytics.inputs import timed_encounters
 from clinlake.functions.times import seconds_between, utc_date
 from clinlake.models.features import age_features, with_age
 from clinlake.models.linear import (
+    WEIGHT_DIGITS,
     fit_weights,
     linear_score,
     load_weights,
     report_quality,
     save_weights,
 )
+from clinlake.operators.skew import lookup_join
 from clinlake.resources import ENCOUNTER, PATIENT
 from clinlake.sources.lakehouse import Lakehouse
-from clinlake.sources.scratch import materialize
+from clinlake.sources.scratch import materialize, store
 
 DURATION_MODEL = "duration_model"
+CLASS_EFFECTS = "duration_model_classes"
 
-# This many of the most frequent classes get a weight of their own; rarer ones share the intercept.
-WEIGHTED_CLASSES = 24
+# Each class is drawn toward the overall mean, as if it had so many more encounters of that length.
+PRIOR_ENCOUNTERS = 2
 
-# Lengths above 90 days come from placeholder times, and count only as this much in training.
-LONGEST_MINUTES = 90 * 24 * 60
-
-_CLASS = "class "
 _EXAMPLE = ("encounter_id", "encounter_start", "encounter_end")
 
 
 def backtest_duration(lake: Lakehouse, train_until: datetime) -> DataFrame:
     """Fit and save the model on encounters that began earlier, then predict the later ones."""
     examples = materialize(duration_examples(lake), "encounters")
-    is_earlier = F.col("encounter_start") < train_until
+    is_earlier, label = F.col("encounter_start") < train_until, F.log("actual_minutes")
     training = examples.filter(is_earlier)
-    counts = training.filter("class IS NOT NULL").groupBy("class").count()
-    frequent = counts.orderBy(F.desc("count"), "class").limit(WEIGHTED_CLASSES).collect()
-    features = _features(name for name, _ in frequent)
-    label = F.log(F.least("actual_minutes", F.lit(LONGEST_MINUTES)))
-    save_weights(lake, DURATION_MODEL, fit_weights(training, features, label, "gaussian"))
+    overall = training.select(F.mean(label)).first()[0] or 0
+    effect = F.round(F.sum(label - overall) / (F.count("*") + PRIOR_ENCOUNTERS), WEIGHT_DIGITS)
+    lake.replace(CLASS_EFFECTS, training.groupBy("class").agg(effect.alias("class_effect")))
+    weights = fit_weights(_with_class_effect(lake, training), _features(), label, "gaussian")
+    save_weights(lake, DURATION_MODEL, weights)
 
     predicted = with_prediction(lake, examples.filter(~is_earlier))
     errors = predicted.selectExpr(
@@ -70,14 +68,19 @@ def duration_examples(lake: Lakehouse) -> DataFrame:
 
 def with_prediction(lake: Lakehouse, encounters: DataFrame) -> DataFrame:
     """Add the saved model's `predicted_minutes`, from `class`, `age` and `encounter_start`."""
-    weights = load_weights(lake, DURATION_MODEL)
-    features = _features(name.removeprefix(_CLASS) for name in weights if name.startswith(_CLASS))
-    return encounters.withColumn("predicted_minutes", F.exp(linear_score(weights, features)))
+    log_minutes = linear_score(load_weights(lake, DURATION_MODEL), _features())
+    return _with_class_effect(lake, encounters).withColumn("predicted_minutes", F.exp(log_minutes))
+
+
+def _with_class_effect(lake: Lakehouse, encounters: DataFrame) -> DataFrame:
+    """Add how far the mean log length of each row's class lies from that of all; 0 if unseen."""
+    effects = store(lake.read(CLASS_EFFECTS), "classes")
+    return lookup_join(encounters, effects, ["class"]).fillna(0, "class_effect")
 
 
-def _features(classes: Iterable[str]) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     return {
         **age_features(),
         "weekend": (F.weekday(utc_date("encounter_start")) >= 5).cast("int"),
-        **{_CLASS + name: F.col("class").eqNullSafe(name).cast("int") for name in classes},
+        "class effect": F.col("class_effect"),
     }

@@ -8,23 +8,28 @@ from clinlake.functions.times import age_in_years, utc_date
 from clinlake.operators.skew import lookup_join
 from clinlake.sources.scratch import store
 
-# Greater ages come from placeholder birth dates.
+# Greater ages, and negative ones, mostly come from placeholder birth dates.
 OLDEST_AGE = 110
 
 
 def with_age(encounters: DataFrame, patients: DataFrame, like: DataFrame) -> DataFrame:
-    """Add the patient's `age` at `encounter_start`; null if unknown or implausible.
+    """Add the patient's `age` at `encounter_start`; null if unknown.
 
     `like` has the same patient ids as `encounters` and is cheaper to read.
     """
     births = store(birth_dates(patients), "births")
     joined = lookup_join(encounters, births, ["patient_id"], like=like)
     age = age_in_years("birth_date", utc_date("encounter_start"))
-    return joined.select(*encounters.columns, F.when(age.between(0, OLDEST_AGE), age).alias("age"))
+    return joined.select(*encounters.columns, age.alias("age"))
 
 
 def age_features() -> dict[str, Column]:
+    """Implausible ages get a level and a slope of their own, so they don't sway the others'."""
+    decades = F.expr("coalesce((age - 50) / 10, 0)")
+    is_implausible = F.expr(f"int((age NOT BETWEEN 0 AND {OLDEST_AGE}) IS TRUE)")
     return {
-        "decades over 50": F.expr("coalesce((age - 50) / 10, 0)"),
+        "decades over 50": decades,
         "age unknown": F.expr("int(age IS NULL)"),
+        "age implausible": is_implausible,
+        "implausible decades": is_implausible * decades,
     }

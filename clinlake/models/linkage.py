@@ -1,10 +1,11 @@
 """Record linkage: learn from stated links how much each agreement says, and merge each person.
 
 No candidate pairs are ever formed. Every level of agreement means that two records share a key, so
-each combination of levels that is just strong enough to match is itself a key. Grouping by those
-keys finds every match of the model.
+each combination of levels that may be strong enough to match is itself a key. Grouping by those
+keys, and by which fields a record lacks, finds every match of the model.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 
 from clinlake.analytics.identity import stated_links
 from clinlake.concurrency import run_together
-from clinlake.frames import literal_rows
+from clinlake.frames import literal_rows, union_all, with_columns_once
 from clinlake.functions.text import full_name, name_key
 from clinlake.functions.times import is_partial_date, written_date
 from clinlake.models.agreement import (
     LEVELS,
+    MISSING,
     OUTCOMES,
-    Pattern,
+    Rule,
     estimate_weights,
-    is_match,
+    margin,
     matching_rules,
 )
 from clinlake.models.linear import load_weights, report_quality, save_weights
@@ -36,15 +38,15 @@ LINKAGE_MODEL = "linkage_model"
 PATIENT_PERSONS = "patient_persons"
 PERSONS = "persons"
 
-# A birth date is taken for a placeholder if it is this many times as common as the average one.
-PLACEHOLDER_FACTOR = 50
-
-# Longer text is no name that someone mistyped; it agrees only if it is equal.
-LONGEST_MISTYPED_NAME = 64
+# No birth date is deemed rarer than one day in a century.
+_LEAST_SHARE = 1 / 36_525
 
 _EXACT_LEVELS = [level for levels in LEVELS.values() for level in levels if level != "family_typo"]
 _ATTRIBUTES = tuple(PATIENT.paths)
 
+# A record has a field if it has a value at this level.
+_COARSEST = {field: levels[-1] for field, levels in LEVELS.items()} | {"family": "family_name"}
+
 
 def link_patients(lake: Lakehouse, confidence: float) -> DataFrame:
     """Fit and save the model, assign every patient id to a person, and return the merged persons.
@@ -80,64 +82,93 @@ def linked_pairs(bronze: DataFrame) -> DataFrame:
 
 
 def comparable_records(bronze: DataFrame, current: DataFrame) -> DataFrame:
-    """The newest record of each id in either layer, with a column per exact level of agreement."""
+    """The newest record of each id in either layer, with a column per exact level of agreement.
+
+    `rarity` is that of the birth date, and `lacks` says for each field whether it is missing.
+    """
     columns = ["patient_id", "extraction_timestamp", *_ATTRIBUTES]
     both = latest_records(bronze, PATIENT).select(*columns).unionByName(current.select(*columns))
     born = written_date("patient_birth_date")
     newest = latest_per_key(both, ["patient_id"], columns[1:]).withColumn(
-        "birth_day", F.when(~is_partial_date("patient_birth_date") & (F.year(born) > 1900), born)
+        "birth_day", F.when(~is_partial_date("patient_birth_date"), born).cast("string")
     )
-    newest = materialize(newest, "patients")
-
-    births = newest.filter("birth_day IS NOT NULL").groupBy("birth_day").count()
-    usual = births.select(F.mean("count")).scalar()
-    placeholders = births.filter(F.col("count") > usual * PLACEHOLDER_FACTOR)  # Some days at most.
-    is_real = F.isnull("count") & (F.year(born) > 1900)
+    newest = store(newest, "patients")
+    besides_a_pair = F.greatest(F.count("*") - 2, F.lit(0)) / max(newest.count, 1)
+    rarity = (-F.log(besides_a_pair + _LEAST_SHARE)).alias("rarity")
+    rarities = store(newest.rows.groupBy("birth_day").agg(rarity), "birth_days")
 
     def key(column: str) -> Column:
         return F.nullif(name_key(column), F.lit(""))
 
-    return newest.join(F.broadcast(placeholders), "birth_day", "left").select(
-        *columns,
+    records = lookup_join(newest.rows, rarities, ["birth_day"]).select(
+        "*",
         key("patient_given_name").alias("given_name"),
         key("patient_family_name").alias("family_name"),
-        F.when(is_real, F.col("birth_day")).cast("string").alias("birth_day"),
-        F.when(is_real, F.year(born)).cast("string").alias("birth_year"),
+        F.year(born).cast("string").alias("birth_year"),
         F.nullif(key("patient_gender"), F.lit("unknown")).alias("gender"),
         F.concat(key("patient_city"), F.lit(" "), key("patient_state")).alias("town"),
         key("patient_state").alias("state"),
     )
+    return records.withColumn("lacks", F.array(*map(F.isnull, _COARSEST.values())))
 
 
 def fit_linkage(lake: Lakehouse, records: Stored, links: DataFrame, confidence: float) -> None:
     """Save the weights that the links teach, and report how many of the links they would find."""
-    linked, by_chance = run_together(
-        lake.spark, lambda: _linked_patterns(links, records), lambda: _chance_pairs(records.rows)
+    compared, by_chance = run_together(
+        lake.spark,
+        lambda: materialize(_compared(links, records), "compared"),
+        lambda: _chance_pairs(records.rows),
     )
+    patterns = compared.groupBy(*LEVELS).count().collect()  # A few hundred at most.
+    linked = {tuple(pattern): pairs for *pattern, pairs in patterns}
     weights = estimate_weights(linked, by_chance, records.count)
     save_weights(lake, LINKAGE_MODEL, weights)
 
-    found = sum(linked[pattern] for pattern in linked if is_match(pattern, weights, confidence))
-    counts = {"linked_pairs": "bigint", "matched_by_model": "bigint"}
-    quality = literal_rows(lake.spark, [(sum(linked.values()), found)], counts)
+    margins = literal_rows(
+        lake.spark,
+        [(*pattern, margin(pattern, weights, confidence)) for pattern in linked],
+        {**dict.fromkeys(LEVELS, "string"), "margin": "double"},
+    )
+    quality = compared.join(F.broadcast(margins), list(LEVELS)).selectExpr(
+        "count(*) AS linked_pairs",
+        "count_if(margin + IF(birth = 'birth_day', rarity, 0) >= 0) AS matched_by_model",
+    )
     report_quality(lake, LINKAGE_MODEL, quality)
 
 
-def matching_links(records: DataFrame, rules: Sequence[Pattern]) -> DataFrame:
-    """Link each `node` to the least `other` id that it shares the key of some rule with."""
+def matching_links(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Link each `node` to the least `other` ids that it matches under the key of some rule.
 
-    def keys(number: int, rule: Pattern) -> str:
-        parts = ", '  ', ".join([f"'{number}'", *rule])
-        if "family_typo" in rule:
-            return f"transform({_spellings('family_name')}, family_typo -> concat({parts}))"
-        return f"array(concat({parts}))"
-
-    every_key = ", ".join(["array(string(NULL))", *(keys(*rule) for rule in enumerate(rules))])
-    keyed = records.selectExpr("patient_id AS node", f"explode(concat({every_key})) AS key")
-    keyed = keyed.filter("key IS NOT NULL")
-    holders = keyed.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("records"))
-    shared = store(holders.filter("records > 1").drop("records"), "shared_keys")
-    return lookup_join(keyed, shared, ["key"], "inner").select("node", "other")
+    Records with one key that lack the same fields match the same others, so one stands for all.
+    """
+    columns = "levels array<string>, margin double, if_missing array<double>, min_rarity double"
+    listed = F.lit(json.dumps([rule._asdict() for rule in rules]))
+    needed = F.filter(
+        F.from_json(listed, f"array<struct<{columns}, max_rarity double>>"),
+        lambda rule: (rule.min_rarity <= F.col("rarity")) & (F.col("rarity") < rule.max_rarity),
+    )
+    values = ", ".join(f"'{level}', {level}" for level in _EXACT_LEVELS)
+    keyed = (
+        with_columns_once(records, spellings=F.expr(_spellings("family_name")))
+        .select("*", F.inline(needed))
+        .withColumn("parts", F.expr(f"transform(levels, l -> map({values}, 'family_typo', '')[l])"))
+        .filter("forall(parts, part -> part IS NOT NULL)")
+        .selectExpr(
+            *("patient_id AS node", "lacks", "if_missing", "levels", "parts"),
+            "margin + IF(array_contains(levels, 'birth_day'), rarity, 0) AS margin",
+            "explode(IF(array_contains(levels, 'family_typo'), spellings, array(0L))) AS spelling",
+        )
+        .withColumn("key", F.expr("unhex(md5(to_json(struct(levels, parts, spelling))))"))
+    )
+    keyed = materialize(keyed.drop("levels", "parts", "spelling"), "keys")
+    holders = keyed.groupBy("key", F.col("lacks").alias("other_lacks")).agg(
+        F.min("node").alias("other")
+    )
+    fields = range(len(LEVELS))
+    gains = (f"IF(lacks[{at}] OR other_lacks[{at}], if_missing[{at}], 0)" for at in fields)
+    is_match = f"node != other AND margin + {' + '.join(gains)} >= 0"
+    matches = lookup_join(keyed, store(holders, "holders"), ["key"], "inner", is_match)
+    return matches.select("node", "other")
 
 
 def merged_persons(assigned: DataFrame) -> DataFrame:
@@ -163,35 +194,34 @@ def merged_persons(assigned: DataFrame) -> DataFrame:
 
 
 def _spellings(name: str) -> str:
-    """The name and its forms with one letter left out; names one slip apart share one of these."""
-    shortened = f"transform(sequence(1, length({name}) + 1), at -> overlay({name}, '', at, 1))"
-    may_be_mistyped = f"length({name}) BETWEEN 2 AND {LONGEST_MISTYPED_NAME}"
-    return f"IF({may_be_mistyped}, array_distinct({shortened}), array({name}))"
+    """Hashes of the name and its forms without one letter; names one slip apart share one."""
+    form = f"xxhash64(overlay({name}, '', at, 1))"
+    return f"array_distinct(transform(sequence(1, length({name}) + 1), at -> {form}))"
 
 
-def _linked_patterns(links: DataFrame, records: Stored) -> dict[Pattern, int]:
-    """How many linked pairs have each of the hundred or so combinations of outcomes."""
+def _compared(links: DataFrame, records: Stored) -> DataFrame:
+    """For each linked pair, the outcome in every field and the `rarity` of one birth date."""
     for side in ("node", "other"):
-        levels = (f"{level} AS {side}_{level}" for level in _EXACT_LEVELS)
+        levels = (f"{level} AS {side}_{level}" for level in (*_EXACT_LEVELS, "rarity"))
         record = records.select(f"patient_id AS {side}", *levels)
         links = lookup_join(links, record, [side], "inner")
     spellings = ", ".join(_spellings(f"{side}_family_name") for side in ("node", "other"))
     agrees = {level: f"node_{level} = other_{level}" for level in _EXACT_LEVELS}
     agrees["family_typo"] = f"arrays_overlap({spellings})"
 
-    def outcome(field: str) -> Column:
+    def outcome(field: str) -> str:
+        lacking = f"WHEN ({agrees[_COARSEST[field]]}) IS NULL THEN '{MISSING}'"
         cases = " ".join(f"WHEN {agrees[level]} THEN '{level}'" for level in LEVELS[field])
-        return F.expr(f"CASE {cases} ELSE '{OUTCOMES[field][-1]}' END").alias(field)
+        return f"CASE {lacking} {cases} ELSE '{OUTCOMES[field][-1]}' END AS {field}"
 
-    patterns = links.select(*map(outcome, LEVELS)).groupBy(*LEVELS).count()
-    return {tuple(pattern): pairs for *pattern, pairs in patterns.collect()}
+    return links.selectExpr(*map(outcome, LEVELS), "node_rarity AS rarity")
 
 
 def _chance_pairs(records: DataFrame) -> dict[str, float]:
-    """How many of all pairs of records reach each level, from the frequencies of the values."""
+    """How many of all pairs have each field, and reach each level, by the values' frequencies."""
     values = records.unpivot([], _EXACT_LEVELS, "level", "value").dropna()
     counts = values.groupBy("level", "value").agg(F.expr("double(count(*)) AS n"))
-    equal = counts.selectExpr("level", "n * (n - 1) / 2 AS pairs")
+    equal = counts.selectExpr("level", "n * (n - 1) / 2 AS pairs", "n")
     mistyped = (
         counts.filter("level = 'family_name'")
         .selectExpr(f"explode({_spellings('value')}) AS spelling", "n")
@@ -199,5 +229,8 @@ def _chance_pairs(records: DataFrame) -> dict[str, float]:
         .agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"))
         .selectExpr("'family_typo' AS level", "pairs")
     )
-    pairs = dict(equal.unionByName(mistyped).groupBy("level").sum("pairs").collect())
-    return {**pairs, "family_typo": pairs.get("family_typo", 0) + pairs.get("family_name", 0)}
+    totals = union_all([equal, mistyped]).groupBy("level").sum("pairs", "n").collect()
+    pairs, filled = ({row.level: row[place] for row in totals} for place in (1, 2))
+    pairs["family_typo"] = pairs.get("family_typo", 0) + pairs.get("family_name", 0)
+    having = {field: filled.get(level, 0) for field, level in _COARSEST.items()}
+    return pairs | {field: count * (count - 1) / 2 for field, count in having.items()}

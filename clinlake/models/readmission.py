@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.analytics.encounters import inpatient_stays, readmissions
@@ -17,6 +17,7 @@ from clinlake.models.linear import (
     report_quality,
     save_weights,
 )
+from clinlake.operators.ordered import OrderedGroups, running_sum
 from clinlake.operators.skew import find_hot_groups
 from clinlake.operators.temporal import count_events_within
 from clinlake.resources import CONDITION, ENCOUNTER, PATIENT
@@ -46,7 +47,7 @@ def stay_examples(lake: Lakehouse) -> DataFrame:
         *PERIOD,
         "readmitted",
         "timestamp_micros(unix_micros(encounter_end) - 1) AS until",
-        "least(until, TIMESTAMP '1900-01-01T00:00:00Z') AS ever",
+        "TIMESTAMP '-0001-01-01T00:00:00Z' AS ever",  # Before any time that can be written.
     )
     onsets = with_columns_once(conditions, onset=instant("onset_date")).filter("onset IS NOT NULL")
     mentions = union_all(rows.select("patient_id") for rows in (inpatient, conditions))
@@ -64,26 +65,24 @@ def with_risk(lake: Lakehouse, stays: DataFrame) -> DataFrame:
 
 def risk_quality(scored: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve, and the mean risk beside the readmitted share."""
-    bands = scored.groupBy(F.round("risk", 3).alias("band")).agg(
+    ties = [
         F.expr("double(count_if(readmitted)) AS returned"),
         F.expr("double(count_if(NOT readmitted)) AS stayed_away"),
-        F.sum("risk").alias("risk"),
-    )
-    by_risk = Window.orderBy("band")  # At most 1001 rows.
-    outranked = F.sum("stayed_away").over(by_risk) - F.col("stayed_away") / 2
-    return bands.withColumn("outranked", outranked).selectExpr(
+    ]
+    by_risk = OrderedGroups.of(scored.withColumn("cohort", F.lit(0)), ["cohort"], ["risk"], ties)
+    ranked = by_risk.scan(up_to=running_sum("stayed_away")).rows
+    return ranked.withColumn("outranked", F.expr("up_to - stayed_away / 2")).selectExpr(
         "bigint(coalesce(sum(returned + stayed_away), 0)) AS stays",
         "try_divide(sum(returned * outranked), sum(returned) * sum(stayed_away)) AS area_under_roc",
-        "sum(risk) / sum(returned + stayed_away) AS mean_risk",
+        "sum(risk * (returned + stayed_away)) / sum(returned + stayed_away) AS mean_risk",
         "sum(returned) / sum(returned + stayed_away) AS readmitted_share",
     )
 
 
 def _features() -> dict[str, Column]:
-    """Lengths and counts level off, so that placeholder times and patients can't sway the fit."""
     days = seconds_between("encounter_start", "encounter_end") / 86_400
     return {
         **age_features(),
-        "log days in care": F.log1p(F.least(days, F.lit(60))),
-        "log conditions": F.expr("log1p(least(conditions, 100))"),
+        "log days in care": F.log1p(days),
+        "log conditions": F.log1p("conditions"),
     }

@@ -3,7 +3,9 @@
 Billions of patients share few distinct triples of counts, so the fit runs on those, weighted.
 """
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -20,21 +22,28 @@ from clinlake.sources.scratch import store
 SEGMENT_CENTRES = "segment_centres"
 COUNTS = tuple(f"{resource.name.lower()}_count" for resource in TOTALS)
 
-# A single start can end in a poor optimum, so several run side by side and the best is kept.
-STARTS = 2
-MAX_ITERATIONS = 50
-SETTLED_SHIFT = 0.005
-
-# Starting points are drawn per partition, so a repeatable fit needs the same ones on any cluster.
-POINT_PARTITIONS = 8
-
 # Sums differ in their last bits with the order of the rows; rounding makes the fit repeatable.
 _DIGITS = 8
 
 _CENTRE_COLUMNS = {"segment": "int", "centre": "array<double>", "scale": "array<double>"}
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Search:
+    """How centres are sought: the best of some `starts`, each until no centre moves by `shift`.
+
+    Starting points are drawn per partition, so the same `partitions` give the same fit anywhere.
+    """
+
+    starts: int = 2
+    shift: float = 0.005
+    max_iterations: int = 1_000
+    partitions: int = 8
+
 
-def segment_patients(lake: Lakehouse, segments: int) -> DataFrame:
+def segment_patients(lake: Lakehouse, segments: int, search: Search = Search()) -> DataFrame:
     """Fit and save the centres, and return every current patient with its counts and `segment`.
 
     Segments are numbered from the lightest use up. A saved `centre` is in standard deviations;
@@ -45,32 +54,36 @@ def segment_patients(lake: Lakehouse, segments: int) -> DataFrame:
     usage = store(counted, "usage", **{name: F.stddev_pop(F.log1p(name)) for name in COUNTS})
     scale = [round(usage.measures[name] or 0, _DIGITS) or 1.0 for name in COUNTS]
 
-    centres = fit_centres(usage.rows, scale, segments) if usage.count else []
+    centres = fit_centres(usage.rows, scale, segments, search) if usage.count else []
     rows = [(segment, centre, scale) for segment, centre in enumerate(sorted(centres, key=sum))]
     lake.replace(SEGMENT_CENTRES, literal_rows(lake.spark, rows, _CENTRE_COLUMNS))
     return with_segment(lake, usage.rows)
 
 
-def fit_centres(usage: DataFrame, scale: Sequence[float], segments: int) -> list[list[float]]:
+def fit_centres(
+    usage: DataFrame, scale: Sequence[float], segments: int, search: Search
+) -> list[list[float]]:
     """The centres of the best start; fewer than `segments` if there are too few distinct points."""
     points = (
         usage.groupBy(*COUNTS)
         .count()
-        .repartition(POINT_PARTITIONS, *COUNTS)
+        .repartition(search.partitions, *COUNTS)
         .sortWithinPartitions(*COUNTS)
         .select(array_to_vector(F.array(*_axes(scale))).alias("features"), "count")
         .persist()
     )
 
     def fit(seed: int) -> KMeansModel:
-        limits = {"maxIter": MAX_ITERATIONS, "tol": SETTLED_SHIFT}
+        limits = {"maxIter": search.max_iterations, "tol": search.shift}
         return KMeans(k=segments, weightCol="count", seed=seed, **limits).fit(points)
 
     try:
-        models = run_each(usage.sparkSession, fit, range(STARTS))
+        models = run_each(usage.sparkSession, fit, range(search.starts))
     finally:
         points.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= search.max_iterations:
+        log.warning("the centres have not settled after %d iterations", search.max_iterations)
     return [centre.round(_DIGITS).tolist() for centre in best.clusterCenters()]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinlake.analytics import sketches
 from clinlake.models.duration import backtest_duration
 from clinlake.models.readmission import backtest_readmission
-from clinlake.models.segments import segment_patients
+from clinlake.models.segments import Search, segment_patients
 from clinlake.resources import OBSERVATION
 from clinlake.sources.lakehouse import Lakehouse
 
@@ -74,10 +74,18 @@ def encounter_duration_model(
     return backtest_duration(Lakehouse(spark, root).copy(), train_until)
 
 
-def patient_segments(spark: SparkSession, root: str, *, segments: int = 5) -> DataFrame:
+def patient_segments(
+    spark: SparkSession,
+    root: str,
+    *,
+    segments: int = 5,
+    max_iterations: int = Search.max_iterations,
+    partitions: int = Search.partitions,
+) -> DataFrame:
     """Cluster the patients into segments by how much care they use.
 
     One row per current patient. Segments are numbered from the lightest use up, and their centres
     are saved so that new patients can be placed.
     """
-    return segment_patients(Lakehouse(spark, root).copy(), segments)
+    search = Search(max_iterations=max_iterations, partitions=partitions)
+    return segment_patients(Lakehouse(spark, root).copy(), segments, search)

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out rows."""
 
 from collections import Counter
+from datetime import timedelta
 from statistics import median
 
 import numpy as np
@@ -11,16 +12,17 @@ from clinlake.analytics.inputs import measurements
 from clinlake.analytics.observations import MEASURE, outliers
 from clinlake.analytics.sketches import heavy_patients
 from clinlake.functions.times import instant
-from clinlake.models.duration import duration_examples
+from clinlake.models.duration import backtest_duration, duration_examples
 from clinlake.models.readmission import READMISSION_MODEL, backtest_readmission
-from clinlake.models.segments import COUNTS
+from clinlake.models.segments import COUNTS, Search, segment_patients
 from clinlake.queries import clinical, estimates
-from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION
+from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
+from clinlake.schemas import silver_columns
 from clinlake.session import temporary_settings
 from clinlake.sources.lakehouse import Lakehouse
 from tests import plain
 from tests.compare import assert_same_rows, records, rows
-from tests.made_up import utc
+from tests.made_up import frame, utc
 
 OTHER_CLUSTER = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
 
@@ -30,8 +32,8 @@ def sample(spark, data_dir) -> Lakehouse:
     return Lakehouse(spark, str(data_dir / "sf0.1"))
 
 
-def test_distinct_patients_are_estimated_within_five_percent(spark, sample, dirty_lake):
-    for lake in (sample, dirty_lake):
+def test_distinct_patients_are_estimated_within_five_percent(spark, sample, dirty_dir):
+    for lake in (sample, Lakehouse(spark, str(dirty_dir))):
         observations = records(lake.current(OBSERVATION).filter("observation_code IS NOT NULL"))
         for row in observations:
             moment = plain.instant(row["observation_effective"])
@@ -96,7 +98,7 @@ def test_readmission_risk_ranks_later_stays_without_looking_ahead(sample):
     with temporary_settings(sample.spark, OTHER_CLUSTER):
         assert rows(backtest_readmission(lake, start, end)) == rows(scored)
     (quality,) = records(lake.read(f"{READMISSION_MODEL}_quality"))
-    assert quality["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert quality["area_under_roc"] == pytest.approx(area)
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(spark, sample):
@@ -110,6 +112,31 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, sample):
     assert np.abs(np.log(guess / actual)).mean() <= 0.5 * np.abs(np.log(typical / actual)).mean()
 
 
+def test_every_class_gets_its_own_length_however_rare_or_long(spark, lake):
+    def stay(kind: int, start) -> dict:
+        return {
+            "encounter_id": f"{kind} {start}",
+            "encounter_status": "finished",
+            "encounter_class": f"C{kind}",
+            "encounter_start": start.isoformat(),
+            "encounter_end": (start + timedelta(minutes=10 * 1.3**kind)).isoformat(),
+            "is_current": True,
+        }
+
+    stays = [stay(kind, utc(2024, month, 1)) for kind in range(45) for month in range(1, 10)]
+    lake.replace(ENCOUNTER.silver_table, frame(spark, stays, silver_columns(ENCOUNTER)))
+    lake.create(PATIENT.silver_table, silver_columns(PATIENT))
+    predicted = records(backtest_duration(lake, utc(2024, 9, 1)))
+    assert len(predicted) == 45
+    for row in predicted:
+        assert row["predicted_minutes"] == pytest.approx(row["actual_minutes"], rel=0.02)
+
+
+def test_centres_that_have_not_settled_are_reported(sample, caplog):
+    segment_patients(sample.copy(), 5, Search(starts=1, max_iterations=1))
+    assert "not settled" in caplog.text
+
+
 def test_unknown_patients_and_missing_values_are_scored_too(spark, dirty_dir):
     risks = rows(estimates.readmission_risk_model(spark, str(dirty_dir)).select("risk"))
     assert risks and all(0 <= risk <= 1 for (risk,) in risks)
