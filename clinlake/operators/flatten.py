@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
 from clinlake.schemas import quoted
+from clinlake.sources.scratch import materialize
 
 # The way to a place in a document: member names, and None for "each element of this list".
 Path = tuple[str | None, ...]
@@ -73,7 +74,10 @@ def discover_shape(documents: DataFrame, column: str) -> Shape:
 def flat_tables(
     documents: DataFrame, column: str, shape: Shape, name: str, keys: Sequence[str]
 ) -> list[FlatTable]:
-    """The documents' own table, which keeps their other columns, and one table per list."""
+    """The documents' own table, which keeps their other columns, and one table per list.
+
+    The documents' lists are first stored as a column each, so a child table reads only its own.
+    """
     table_names = {name}
 
     def tables(rows, shape, name, parent, keys, base) -> Iterator[FlatTable]:
@@ -91,9 +95,13 @@ def flat_tables(
                 values.append(f"try_cast({value} AS {inner.plain}) AS {quoted(label)}")
         yield FlatTable(name, parent, keys, paths, rows.selectExpr(*map(quoted, kept), *values))
 
-        for path, value, element in lists:
+        apart = (f"{value} AS _list_{place}" for place, (_, value, _) in enumerate(lists))
+        rows = rows.selectExpr(*map(quoted, keys), *apart)
+        if lists and parent is None:
+            rows = materialize(rows, "lists")
+        for place, (path, _, element) in enumerate(lists):
             index = _free_name([*path[-1:], "index"], set(keys))
-            spread = f"posexplode({_as_list(value)}) AS ({quoted(index)}, {column})"
+            spread = f"posexplode({_as_list(f'_list_{place}')}) AS ({quoted(index)}, {column})"
             elements = rows.selectExpr(*map(quoted, keys), spread)
             child = _free_name([name, *(path or ["item"])], table_names)
             yield from tables(elements, element, child, name, [*keys, index], (*base, *path, None))

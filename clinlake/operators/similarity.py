@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.frames import union_all, with_columns_once
-from clinlake.operators.skew import lookup_join
+from clinlake.operators.skew import lookup_join, tiled_join
 from clinlake.sources.scratch import materialize, store
 
 # From about this many candidates per text, splitting a bucket costs less than comparing it.
@@ -116,15 +116,17 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The distinct pairs of texts that share a bucket and whose rests are close enough."""
+    """The distinct pairs of texts that share a bucket and whose rests are close enough.
+
+    Buckets of very short rests can't be split by segments, so large ones are joined in tiles.
+    """
 
     def side(role: str, name: str) -> DataFrame:
         columns = ["bucket", "block", f"text AS {name}", f"rest AS {name}_rest"]
         return entries.filter(role).selectExpr(*columns)
 
     return (
-        side("NOT probes", "shorter")
-        .join(side("probes", "longer"), ["bucket", "block"])
+        tiled_join(side("probes", "longer"), side("NOT probes", "shorter"), ["bucket", "block"])
         .filter("shorter < longer OR length(shorter_rest) < length(longer_rest)")
         .filter(F.levenshtein("shorter_rest", "longer_rest", max_edits) >= 0)
         .select(

@@ -89,8 +89,8 @@ def lookup_join(
 
     `how` is `left`, `inner`, `semi` or `anti`. A lookup that is measured to be small is broadcast.
     Of a large one, only the rows of hot keys are, so the rows that carry those keys stay where
-    they are while all others are shuffled. Hot keys are looked for in `like`, if that has the keys
-    of `rows` and is cheaper to read.
+    they are while all others are shuffled. If even those are too large, the hot keys are salted.
+    Hot keys are looked for in `like`, if that has the keys of `rows` and is cheaper to read.
     """
     lookup = tightened(lookup)
     if not lookup.count and how == "anti":
@@ -101,21 +101,26 @@ def lookup_join(
     if not hot:
         return _join(rows, lookup.rows, keys, how, where)
     is_hot = hot.contains_row
-    in_place = _join(rows.filter(is_hot), F.broadcast(lookup.rows.filter(is_hot)), keys, how, where)
+    of_hot_keys = tightened(lookup.filter(is_hot))
+    if not is_small(of_hot_keys):
+        return salted_lookup_join(rows, lookup, hot, how, where)
+    in_place = _join(rows.filter(is_hot), F.broadcast(of_hot_keys.rows), keys, how, where)
     return _join(rows.filter(~is_hot), lookup.rows, keys, how, where).unionByName(in_place)
 
 
-def salted_lookup_join(rows: DataFrame, lookup: Stored, hot: HotGroups) -> DataFrame:
-    """A left `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must.
+def salted_lookup_join(
+    rows: DataFrame, lookup: Stored, hot: HotGroups, how: str = "left", where: str = "true"
+) -> DataFrame:
+    """A `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must.
 
     The salt comes from a row's values, so thin out identical rows first.
     """
     if is_small(lookup):
-        return _join(rows, F.broadcast(lookup.rows), hot.keys, "left")
+        return _join(rows, F.broadcast(lookup.rows), hot.keys, how, where)
     salts = hot.pieces(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    return _join(salted, copies, [*hot.keys, "_salt"], "left").drop("_salt")
+    return _join(salted, copies, [*hot.keys, "_salt"], how, where).drop("_salt")
 
 
 def tiled_join(

@@ -2,13 +2,21 @@
 
 import json
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import pytest
 
-from clinlake.models.agreement import OUTCOMES, matching_rules
-from clinlake.models.linkage import PATIENT_PERSONS, link_patients, linked_pairs
+from clinlake.models.agreement import LEVELS, MISSING, OUTCOMES, margin, matching_rules
+from clinlake.models.linear import load_weights
+from clinlake.models.linkage import (
+    LINKAGE_MODEL,
+    PATIENT_PERSONS,
+    comparable_records,
+    link_patients,
+    linked_pairs,
+)
 from clinlake.operators.similarity import similar_pairs
 from clinlake.queries.identity import duplicate_patient_candidates
 from clinlake.resources import PATIENT
@@ -46,6 +54,15 @@ def test_long_shared_starts_and_ends_do_not_multiply_the_work(spark):
     assert_same_rows(similar_pairs(table, "born", "name", 2, crowded_from=4), expected)
 
 
+def test_many_very_short_names_are_compared_in_tiles(spark, capsys):
+    names = sorted(chr(0x4E00 + n // 30) + chr(0x5000 + n % 30) for n in range(1_100))
+    pairs = similar_pairs(frame(spark, zip(names), "name string"), "'x'", "name", 2)
+    pairs.explain()
+    assert "_tile" in capsys.readouterr().out
+    expected = Counter((a[0] != b[0]) + (a[1] != b[1]) for a, b in combinations(names, 2))
+    assert_same_rows(pairs.groupBy("distance").count(), expected.items())
+
+
 def test_candidates_equal_a_comparison_of_all_pairs(spark, dirty_dir, dirty_tables, any_size):
     people = {
         (row["patient_id"], born, name)
@@ -66,7 +83,8 @@ def test_candidates_equal_a_comparison_of_all_pairs(spark, dirty_dir, dirty_tabl
 def test_rules_are_the_weakest_agreements_that_still_match():
     weights = {outcome: 0.0 for outcomes in OUTCOMES.values() for outcome in outcomes}
     weights.update(intercept=-9, given_name=4, family_name=6, family_typo=4, birth_day=6)
-    assert set(matching_rules(weights, confidence=0.6)) == {
+    rules = matching_rules(weights, confidence=0.6)
+    assert {rule.levels for rule in rules if rule.min_rarity <= 0 < rule.max_rarity} == {
         ("given_name", "family_name"),
         ("given_name", "birth_day"),
         ("family_typo", "birth_day"),
@@ -113,3 +131,52 @@ def test_a_person_gets_the_best_parts_of_all_records_and_namesakes_stay_apart(sp
     assert len(persons) == 61 and persons["namesake"]["records"] == 1
     parts = [persons["a0"][name] for name in ("records", "patient_city", "patient_deceased")]
     assert parts == [3, "Newtown", "true"]
+
+
+def test_persons_equal_those_of_scoring_all_pairs(spark, lake):
+    random, long_name = Random(2), "Featherstonehaugh" * 4 + "ly"
+
+    def registration(key: str, given, family, born, **members) -> dict:
+        known = {"name": [{"given": [given], "family": family}], "birthDate": born}
+        return bronze_row(patient(key, **known | members), utc(2024, 12, 1))
+
+    bronze = [
+        registration("long", "Zed", long_name, "1931-01-01"),
+        registration("mistyped", "Zed", long_name[:-1] + "i", "1931-01-01"),
+    ]
+    for who in range(150):
+        born = "1900-01-01" if who % 3 == 0 else f"{1940 + who % 60}-0{1 + who % 7}-17"
+        values = [f"Given{who % 12}", "".join(random.choices("abcdefgh", k=7)), born]
+        bronze.append(registration(f"a{who}", *values))
+        values[1] = values[1][who % 2 :]
+        link = [{"other": {"reference": f"Patient/a{who}"}}] if who < 90 else []
+        known = (value if random.random() < 0.8 else None for value in values)
+        bronze.append(registration(f"b{who}", *known, link=link))
+    lake.replace(PATIENT.bronze_table, frame(spark, bronze, BRONZE_COLUMNS))
+    lake.create(PATIENT.silver_table, silver_columns(PATIENT))
+    link_patients(lake, confidence=0.8)
+
+    def spellings(name: str) -> set[str]:
+        return {name[:at] + name[at + 1 :] for at in range(len(name) + 1)}
+
+    def outcome(field: str, a: dict, b: dict) -> str:
+        if not all(any(record.get(level) for level in LEVELS[field]) for record in (a, b)):
+            return MISSING
+        agrees = {level: a.get(level) and a[level] == b[level] for level in LEVELS[field]}
+        if field == "family":
+            agrees["family_typo"] = spellings(a["family_name"]) & spellings(b["family_name"])
+        return next(filter(agrees.get, LEVELS[field]), OUTCOMES[field][-1])
+
+    stored, weights = lake.read(PATIENT.bronze_table), load_weights(lake, LINKAGE_MODEL)
+    people = records(comparable_records(stored, lake.current(PATIENT)))
+    matches = rows(linked_pairs(stored))
+    for a, b in combinations(people, 2):
+        pattern = [outcome(field, a, b) for field in LEVELS]
+        if margin(pattern, weights, 0.8) + a["rarity"] * ("birth_day" in pattern) >= 0:
+            matches.append((a["patient_id"], b["patient_id"]))
+    expected = {row["patient_id"]: row["patient_id"] for row in people}
+    for pair in matches:
+        joined = {expected[key] for key in pair}
+        expected |= {key: min(joined) for key, person in expected.items() if person in joined}
+    assert dict(rows(lake.read(PATIENT_PERSONS).select("patient_id", "person_id"))) == expected
+    assert expected["mistyped"] == "long" and expected["a0"] != expected["a12"]

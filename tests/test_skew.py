@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.operators.sieve import sieve
 from clinlake.operators.skew import (
     HOT_ROWS_SETTING,
     find_hot_groups,
@@ -82,11 +81,12 @@ def test_a_tiled_join_finds_every_match_once(facts, any_size):
     assert_same_rows(joined, pairs)
 
 
-@pytest.mark.parametrize(("limit", "most"), [("1mb", 2_000), ("1kb", 7_000), ("100", 20_000)])
-def test_a_sieve_loses_no_match_and_sifts_as_well_as_the_limit_allows(spark, limit, most):
-    everyone = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key", "id")
-    wanted = store(everyone.filter("id % 20 = 0"), "wanted")
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("40", True), ("20", False)])
+def test_the_rows_of_hot_keys_are_broadcast_only_if_they_are_measured_to_fit(
+    spark, facts, labels, as_on_a_cluster, capsys, limit, is_broadcast
+):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        maybe, never = map(rows, sieve(everyone, wanted, "key"))
-    assert set(rows(wanted.rows)) <= set(maybe) and len(maybe) <= most
-    assert_same_rows(maybe + never, everyone)
+        joined = lookup_join(facts, labels, ["key"])
+        joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) is is_broadcast
+    assert_same_rows(joined, [(key, n, LABELS.get(key)) for key, n in FACTS])
