@@ -36,13 +36,15 @@ def in_standard_units(
     """Every numeric reading with its `standard_value` and `standard_unit`.
 
     `basis` says whether that unit is as `recorded`, `converted`, `assumed` or still `unknown`.
+    An assumed unit is converted like a recorded one.
     """
     unit, value = F.col("observation_unit"), F.col("value")
-    standard_unit, standard_value = F.coalesce(F.nullif(unit, F.lit("")), "usual_unit"), value
+    filled_unit = F.coalesce(F.nullif(unit, F.lit("")), "usual_unit")
+    standard_unit, standard_value = filled_unit, value
     for name, to in conversions.items():
         converted = (value - to.zero) * to.factor
-        standard_unit = F.when(unit == name, to.unit).otherwise(standard_unit)
-        standard_value = F.when(unit == name, converted).otherwise(standard_value)
+        standard_unit = F.when(filled_unit == name, to.unit).otherwise(standard_unit)
+        standard_value = F.when(filled_unit == name, converted).otherwise(standard_value)
     basis = (
         F.when(unit.isin(*conversions), "converted")
         .when(unit != "", "recorded")

@@ -30,6 +30,11 @@ def relative_id(link: str, resource_name: str) -> Column:
     return F.when(F.col(link).startswith(f"{resource_name}/"), linked_id(link, resource_name))
 
 
+def resolved_id(link: str, resource_name: str) -> Column:
+    """The id in a relative, absolute or versioned link; null if it names no such resource."""
+    return F.nullif(F.regexp_extract(link, f"(?:^|/){resource_name}/([^/]*)", 1), F.lit(""))
+
+
 def endpoint(url: str) -> Column:
     """A request URL without its parameters: one resource on one server."""
     return F.substring_index(url, "?", 1)

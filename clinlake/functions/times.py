@@ -10,9 +10,10 @@ SECONDS_PER_DAY = 86_400
 # Spark's casts also accept text such as "10:30" or "2024-1-5", so the form is checked first.
 _YEAR_OR_MONTH = r"\d{4}(-\d\d)?"
 _DAY = r"\d{4}-\d\d-\d\d"
-_MINUTE = r"[T ]\d\d:\d\d"
-_SECOND = r":\d\d(\.\d+)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_TIME = r"[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ANY_FORM = f"{_YEAR_OR_MONTH}|{_DAY}(?:{_TIME}{_OFFSET}?)?"
+_USUAL_FORM = rf"{_DAY}T\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}"
 
 
 def _has_form(text: Column | str, pattern: str) -> Column:
@@ -25,16 +26,12 @@ def instant(text: Column | str) -> Column:
     Offsets are honoured, a missing offset means UTC, and a partial date means its first moment.
     """
     text = F.col(text) if isinstance(text, str) else text
-    missing_parts = F.substr(F.lit("0000-01-01T00:00:00"), F.length(text) + 1)
-    complete = (
-        F.when(_has_form(text, _DAY + _MINUTE + _SECOND + _OFFSET), text)
-        .when(
-            _has_form(text, f"{_YEAR_OR_MONTH}|{_DAY}({_MINUTE}({_SECOND})?)?"),
-            F.concat(text, missing_parts, F.lit("Z")),
-        )
-        .when(_has_form(text, _DAY + _MINUTE + _OFFSET), F.overlay(text, F.lit(":00"), 17, 0))
-    )
-    return complete.try_cast("timestamp")
+    local = F.regexp_replace(text, rf"({_TIME}){_OFFSET}\z", "$1")
+    missing_parts = F.substr(F.lit("0000-01-01T00:00:00"), F.length(local) + 1)
+    offset = F.when(local == text, "Z").otherwise(F.substr(text, F.length(local) + 1))
+    completed = F.concat(F.translate(local, ",", "."), missing_parts, offset)
+    usual = F.when(_has_form(text, _USUAL_FORM), text)
+    return usual.when(_has_form(text, _ANY_FORM), completed).try_cast("timestamp")
 
 
 def written_date(text: str) -> Column:
@@ -42,8 +39,7 @@ def written_date(text: str) -> Column:
 
     This suits birthdays and onsets, which are days on the patient's own calendar.
     """
-    is_date = _has_form(text, f"{_YEAR_OR_MONTH}|{_DAY}([T ].*)?")
-    return F.when(is_date, F.col(text)).try_cast("date")
+    return F.when(_has_form(text, _ANY_FORM), F.col(text)).try_cast("date")
 
 
 def is_partial_date(text: str) -> Column:
@@ -51,6 +47,11 @@ def is_partial_date(text: str) -> Column:
     return _has_form(text, _YEAR_OR_MONTH)
 
 
+def has_time(text: str) -> Column:
+    """Whether the text goes on after its date."""
+    return F.length(text) > len("YYYY-MM-DD")
+
+
 def utc_date(moment: Column | str) -> Column:
     days = F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
@@ -65,6 +66,11 @@ def utc_hour(moment: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / 3600) * 3600)
 
 
+def month_of(day: Column | str) -> Column:
+    """The month of a date, as YYYY-MM."""
+    return (F.col(day) if isinstance(day, str) else day).cast("string").substr(1, 7)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 

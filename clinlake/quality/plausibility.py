@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinlake.analytics.inputs import birth_dates
 from clinlake.frames import PerResource, stack_resources, union_all, with_columns_once
-from clinlake.functions.times import instant, is_partial_date, utc_date, written_date
+from clinlake.functions.times import has_time, instant, is_partial_date, utc_date, written_date
 from clinlake.operators.skew import lookup_join
 from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, Resource
 from clinlake.sources.scratch import store
@@ -20,15 +20,18 @@ EVENT_TIMES = {
 def implausible_events(patients: DataFrame, facts: PerResource) -> DataFrame:
     """The fact rows that end before they start, precede the birth, or were recorded beforehand.
 
-    Partial dates aren't held against an event, planned encounters may lie ahead, and so may any
-    event by one day, as its date is local.
+    Partial dates aren't held against an event, and an end without a time only by its day. Planned
+    encounters may lie ahead, and so may any event by one day, as its date is local. Where a birth
+    follows the very extraction of an event, the birth is blamed.
     """
     births = store(birth_dates(patients), "births")
     events = stack_resources({r: _events(r, rows) for r, rows in facts.items()})
     mentions = union_all(rows.select("patient_id") for rows in facts.values())
     problem = """CASE WHEN is_reversed THEN 'ends_before_start'
+                      WHEN birth_date > recorded_by AND event_date < birth_date THEN 'future_birth'
                       WHEN event_date < birth_date THEN 'before_birth'
-                      WHEN event_date > latest_date THEN 'after_extraction' END"""
+                      WHEN is_planned THEN NULL
+                      WHEN event_date > recorded_by THEN 'after_extraction' END"""
     return (
         lookup_join(events, births, ["patient_id"], like=mentions)
         .withColumn("problem", F.expr(problem))
@@ -39,10 +42,13 @@ def implausible_events(patients: DataFrame, facts: PerResource) -> DataFrame:
 
 def _events(resource: Resource, rows: DataFrame) -> DataFrame:
     time = EVENT_TIMES[resource]
-    is_reversed, latest_date = F.lit(False), F.date_add(utc_date("extraction_timestamp"), 1)
+    is_reversed = is_planned = F.lit(False)
     if resource is ENCOUNTER:
-        is_reversed = _unless_partial("encounter_end", instant("encounter_end") < instant(time))
-        latest_date = F.when(~F.col("encounter_status").eqNullSafe("planned"), latest_date)
+        end = "encounter_end"
+        by_instants = F.when(has_time(time) & has_time(end), instant(end) < instant(time))
+        by_days = _unless_partial(end, written_date(end) < written_date(time))
+        is_reversed = by_instants.otherwise(by_days)
+        is_planned = F.col("encounter_status").eqNullSafe("planned")
     return with_columns_once(
         rows, event_date=_unless_partial(time, written_date(time)), is_reversed=is_reversed
     ).select(
@@ -51,7 +57,8 @@ def _events(resource: Resource, rows: DataFrame) -> DataFrame:
         F.col(time).alias("event_time"),
         "event_date",
         "is_reversed",
-        latest_date.alias("latest_date"),
+        is_planned.alias("is_planned"),
+        F.date_add(utc_date("extraction_timestamp"), 1).alias("recorded_by"),
     )
 
 

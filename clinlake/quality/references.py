@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.frames import PerResource, stack_resources, union_all
-from clinlake.functions.text import linked_id
+from clinlake.functions.text import resolved_id
 from clinlake.operators.ranking import latest_per_key
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.records import latest_payloads, latest_records
@@ -49,13 +49,12 @@ def reference_outcomes(patient_history: DataFrame, facts: PerResource) -> DataFr
 def repaired_references(patients: DataFrame, facts: PerResource) -> DataFrame:
     """References other than a plain `Patient/<id>`: the id in them, and whether it is known."""
     reference = F.col("patient_reference")
-    inner_id = F.regexp_extract(reference, r"(?:^|/)Patient/([^/]*)", 1)
     unusual = (
         union_all(rows.select(reference) for rows in facts.values())
         .filter(~reference.rlike(r"^Patient/[^/]*\z"))
         .groupBy(reference)
         .agg(
-            F.nullif(inner_id, F.lit("")).alias("repaired_patient_id"),
+            resolved_id("patient_reference", PATIENT.name).alias("repaired_patient_id"),
             F.count("*").alias("fact_rows"),
         )
     )
@@ -69,11 +68,13 @@ def encounter_conflicts(bronze: PerResource, encounters: DataFrame) -> DataFrame
 
     Where a fact has no patient or a placeholder, `encounter_patient_id` says whose it likely is.
     An encounter's newest row counts, be it in bronze or among the current silver `encounters`.
+    Absolute and versioned links are resolved; one to anything else names no patient or encounter.
     """
     columns = [ENCOUNTER.key, "extraction_timestamp", "patient_id"]
     layers = (latest_records(bronze[ENCOUNTER], ENCOUNTER), encounters)
-    both = union_all(rows.select(*columns) for rows in layers)
-    owners = latest_per_key(both, columns[:1], columns[1:]).selectExpr(
+    owner = resolved_id("patient_reference", PATIENT.name)
+    both = union_all(rows.withColumn("patient_id", owner).select(*columns) for rows in layers)
+    owners = latest_per_key(both.dropna(subset=ENCOUNTER.key), columns[:1], columns[1:]).selectExpr(
         ENCOUNTER.key, "patient_id AS encounter_patient_id", "true AS is_known"
     )
     paths = {"subject": SUBJECT_PATH, "link": ENCOUNTER_PATH}
@@ -82,8 +83,8 @@ def encounter_conflicts(bronze: PerResource, encounters: DataFrame) -> DataFrame
     facts = facts.select(
         "resource_name",
         "fact_id",
-        linked_id("subject", PATIENT.name).alias("patient_id"),
-        linked_id("link", ENCOUNTER.name).alias(ENCOUNTER.key),
+        resolved_id("subject", PATIENT.name).alias("patient_id"),
+        resolved_id("link", ENCOUNTER.name).alias(ENCOUNTER.key),
     )
     problem = """CASE WHEN is_known IS NULL THEN 'unknown_encounter'
                       WHEN patient_id IS NULL AND encounter_patient_id IS NOT NULL THEN 'no_patient'

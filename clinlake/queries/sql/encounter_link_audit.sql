@@ -1,17 +1,23 @@
 WITH owners AS (
-    SELECT DISTINCT ON (encounter_id) encounter_id, patient_id AS encounter_patient_id
+    SELECT DISTINCT ON (encounter_id)
+        encounter_id,
+        nullif(regexp_extract('/' || patient_reference, '/Patient/([^/]*)', 1), '')
+            AS encounter_patient_id
     FROM (
-        SELECT encounter_id, extraction_timestamp, patient_id FROM encounter_records WHERE is_latest
-        UNION ALL SELECT encounter_id, extraction_timestamp, patient_id FROM encounters
+        SELECT encounter_id, extraction_timestamp, patient_reference
+        FROM encounter_records WHERE is_latest
+        UNION ALL SELECT encounter_id, extraction_timestamp, patient_reference FROM encounters
     )
-    ORDER BY extraction_timestamp DESC, patient_id DESC NULLS LAST
+    ORDER BY extraction_timestamp DESC, encounter_patient_id DESC NULLS LAST
 ),
 facts AS (
     SELECT
-        resource_name, id AS fact_id, patient_id,
-        regexp_replace(doc ->> '$.encounter.reference', '^Encounter/', '') AS encounter_id
-    FROM daily_payloads
-    WHERE is_latest AND resource_name IN ('Observation', 'Condition') AND encounter_id IS NOT NULL
+        resource_name,
+        id AS fact_id,
+        nullif(regexp_extract('/' || patient_reference, '/Patient/([^/]*)', 1), '') AS patient_id,
+        nullif(regexp_extract('/' || link, '/Encounter/([^/]*)', 1), '') AS encounter_id
+    FROM (SELECT *, doc ->> '$.encounter.reference' AS link FROM daily_payloads)
+    WHERE is_latest AND resource_name IN ('Observation', 'Condition') AND link IS NOT NULL
 )
 SELECT
     facts.*,

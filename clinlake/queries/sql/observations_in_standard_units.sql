@@ -7,13 +7,13 @@ WITH usual AS (
 )
 SELECT
     observation_id, patient_id, observation_code, value, observation_unit,
-    CASE observation_unit
+    CASE coalesce(nullif(observation_unit, ''), usual_unit)
         WHEN 'degF' THEN (value - 32) / 1.8
         WHEN 'lb' THEN value * 0.45359237
         WHEN 'in' THEN value * 2.54
         ELSE value
     END AS standard_value,
-    CASE observation_unit
+    CASE coalesce(nullif(observation_unit, ''), usual_unit)
         WHEN 'degF' THEN 'Cel'
         WHEN 'lb' THEN 'kg'
         WHEN 'in' THEN 'cm'

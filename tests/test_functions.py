@@ -30,6 +30,9 @@ def test_instants_honour_offsets_and_default_to_utc(spark):
         "2024-01-01T23:30+0530": utc(2024, 1, 1, 18),
         "2024-03-10T02:30:00": utc(2024, 3, 10, 2, 30),
         "2024-03-10 02:30": utc(2024, 3, 10, 2, 30),
+        "2024-01-01T10Z": utc(2024, 1, 1, 10),
+        "2024-01-01T10-05": utc(2024, 1, 1, 15),
+        "2024-01-01T10:00:00,5Z": utc(2024, 1, 1, 10, 0, 0, 500_000),
         "2024-02-29": utc(2024, 2, 29),
         "2024-05": utc(2024, 5, 1),
         "1900": utc(1900, 1, 1),
@@ -40,7 +43,7 @@ def test_instants_honour_offsets_and_default_to_utc(spark):
 def test_text_that_is_no_iso_time_gives_null(spark):
     bad = [None, "", "now", "10:30", "2024-1-5", "2023-02-30", "17/04/2024", "2024-13", "2024\n"]
     assert_maps(spark, instant("text"), dict.fromkeys([*bad, "2024-01-01T25:00:00Z"]))
-    assert_maps(spark, written_date("text"), dict.fromkeys(bad))
+    assert_maps(spark, written_date("text"), dict.fromkeys([*bad, "2024-01-01 junk"]))
 
 
 def test_written_date_ignores_the_offset_and_utc_date_does_not(spark):
