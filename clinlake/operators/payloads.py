@@ -6,67 +6,149 @@ that one oddly shaped member never hides the others.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clinlake.schemas import quoted
 
+# A word that no text contains, because nobody can know it beforehand.
+_SEAL = f"seal{uuid4().hex[:16]}"
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit')"
 )
 _STEP = re.compile(r"\[[\d*]+\]|\w+")
-_FITS = "parsed.misfit IS NULL AND parsed.closed IS TRUE AND parsed.document IS NOT NULL"
+_DOCUMENT = f"parsed.{_SEAL}['document']"
+_FITS = (
+    f"parsed.misfit IS NULL AND map_keys(parsed.{_SEAL}) <=> array('document', '{_SEAL}')"
+    f" AND {_DOCUMENT} IS NOT NULL"
+)
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+
+# All up to the next number that has a fraction or an exponent, outside strings; and that number.
+_UP_TO_DECIMAL = (
+    rf'\G((?:[^"\d-]++|"{_IN_STRING}"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
+# Makes SQL for a final value from SQL for the parsed one, and for whether that was a JSON string.
+_Finish = Callable[[str, str], str]
 
 
 def read_fields(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
     """Add one column per path, and `is_object`: whether `text` is exactly one valid JSON object.
 
-    Paths look like `name[0].family`. Values come back as text; numbers, booleans and objects as
-    their JSON. A path with one `[*]`, like `link[*].url`, gives an array with an element for every
-    element of that list. Absent or wrongly shaped paths, and all paths of invalid text, give null.
+    Paths look like `name[0].family`. Values come back as text, numbers and booleans too. A path
+    with one `[*]`, like `link[*].url`, gives an array with an element for every element of that
+    list. Absent paths, lists or objects where a value belongs, and invalid text give null.
     """
-    names, steps = ["is_object", *paths], [_STEP.findall(path) for path in paths.values()]
 
-    def row(*values: str) -> str:
-        return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, names))})"
+    def plain_value(value: str, was_string: str) -> str:
+        return f"IF(ascii({value}) IN (91, 123) AND NOT {was_string}, NULL, {value})"
+
+    return _read(rows, text, text, paths, plain_value)
 
-    typed = row("true", *(_typed("parsed.document", path) for path in steps))
-    searched = row("true", *(_searched(text, path) for path in paths.values()))
-    nothing = row("false", *("NULL" for _ in paths))
-    fields = f"IF({_FITS}, {typed}, IF({is_json_object(text)}, {searched}, {nothing}))"
-    kept = (quoted(name) for name in rows.columns if name not in names)
-    return rows.selectExpr(*kept, f"inline({_from_parsed(text, _schema(steps), fields)})")
+
+def read_json(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
+    """Like `read_fields`, but each value, of any kind, comes back as JSON with all its digits.
+
+    Spark would pass decimals through a double, so they are parsed as sealed strings.
+    """
+    names = "|".join(_STEP.findall(path)[-1] for path in paths.values())
+    marked = rows.selectExpr(
+        "*", rf"""explode(array({text} RLIKE r'"(?:{names})"\s*:\s*"')) AS _has_strings"""
+    )
+
+    def as_json(value: str, was_string: str) -> str:
+        return f"IF(_has_strings AND {was_string}, to_json({value}::variant), {_unsealed(value)})"
+
+    return _read(marked, text, _sealed(text), paths, as_json).drop("_has_strings")
+
+
+def without_elements(text: str, member: str, places: str) -> Column:
+    """A valid JSON object without the elements at some `places` of its list `member`.
+
+    All strings are tagged for the time being, as only that tells them from other parsed values.
+    """
+    tag = _SEAL.upper()
+
+    def as_json(value: str) -> str:
+        requoted = f"to_json({value}::variant)"
+        return f"IF(startswith({value}, '{tag}'), {requoted}, coalesce({value}, 'null'))"
+
+    tagged = f"""regexp_replace({text}, r'"({_IN_STRING})"', '"{tag}$1"')"""
+    kept = f"filter(from_json(m.value, 'array<string>'), (e, at) -> !array_contains({places}, at))"
+    shortened = f"concat('[', array_join(transform({kept}, e -> {as_json('e')}), ','), ']')"
+    value = f"IF(m.key = '{tag}{member}', {shortened}, {as_json('m.value')})"
+    members = f"map_entries(from_json({_sealed(tagged)}, 'map<string, string>'))"
+    joined = f"array_join(transform({members}, m -> concat({as_json('m.key')}, ':', {value})), ',')"
+    return F.expr(f"concat('{{', replace({_unsealed(joined)}, '{tag}'), '}}')")
 
 
 def read_as_map(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the top-level members as a map to their text; null unless `text` is one JSON object."""
-    members = _from_parsed(text, "map<string, string>", f"IF({_FITS}, parsed.document, NULL)")
+    members = _from_parsed(text, "map<string, string>", f"IF({_FITS}, {_DOCUMENT}, NULL)")
     return rows.selectExpr("*", f"explode({members}) AS {name}")
 
 
 def is_json_object(text: str) -> str:
     """SQL that says whether a column holds exactly one valid JSON object."""
-    return f"{_parse(text, 'struct<>')} <=> struct(struct(), true, string(NULL))"
+    return f"{_from_parsed(text, 'struct<>', _FITS)}[0]"
 
 
-def _from_parsed(text: str, schema: str, result: str) -> str:
-    """A one-element array of `result`, in which `parsed` stands for the parsed text.
+def _read(
+    rows: DataFrame, text: str, source: str, paths: Mapping[str, str], finish: _Finish
+) -> DataFrame:
+    """Read the paths from `source`, which is SQL for the `text` or for a prepared form of it."""
+    steps = [_STEP.findall(path) for path in paths.values()]
 
-    Unpacking it with a generator keeps Catalyst from repeating the parse in later filters.
-    """
-    return f"transform(array({_parse(text, schema)}), parsed -> {result})"
+    def row(*values: str) -> str:
+        named = (f"{value} AS {name}" for value, name in zip(values, ["is_object", *paths]))
+        return f"struct({', '.join(named)})"
+
+    def was_string(path: str) -> str:
+        return f"schema_of_variant(try_variant_get(try_parse_json({text}), {path})) <=> 'STRING'"
+
+    def finished(name: str, path: str) -> str:
+        outer, is_list, inner = path.partition("[*]")
+        if not is_list:
+            return finish(f"found.{name}", was_string(f"'$.{path}'"))
+        element = finish("element", was_string(f"concat('$.{outer}[', place, ']{inner}')"))
+        return f"transform(found.{name}, (element, place) -> {element})"
+
+    typed = row("true", *(_typed(_DOCUMENT, path) for path in steps))
+    searched = row("true", *(_searched(source, path) for path in paths.values()))
+    nothing = row("false", *("NULL" for _ in paths))
+    fields = f"IF({_FITS}, {typed}, IF({is_json_object(text)}, {searched}, {nothing}))"
+    final = row("found.is_object", *(finished(*named) for named in paths.items()))
+    added = f"inline(transform({_from_parsed(source, _schema(steps), fields)}, found -> {final}))"
+    kept = (quoted(name) for name in rows.columns if name not in ("is_object", *paths))
+    return rows.selectExpr(*kept, added)
+
+
+def _sealed(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_UP_TO_DECIMAL}', '$1"{_SEAL}$2"')"""
 
 
-def _parse(text: str, schema: str) -> str:
-    """Parse the text inside an envelope whose last member is reached only if nothing trails it.
+def _unsealed(text: str) -> str:
+    return f"""regexp_replace({text}, '"?{_SEAL}([-+.0-9eE]+)"?', '$1')"""
+
+
+def _from_parsed(text: str, schema: str, result: str) -> str:
+    """A one-element array of `result`, in which `parsed` stands for the parsed text.
 
-    On its own, Spark would ignore whatever follows the first JSON value.
+    On its own, Spark would ignore whatever follows the first JSON value. So the text goes into a
+    sealed envelope, which holds just the text and the seal only if the text is one whole value.
+    Unpacking the array with a generator keeps Catalyst from repeating the parse in later filters.
     """
-    envelope = f"""concat('{{"document":', {text}, ',"closed":true}}')"""
-    columns = f"document {schema}, closed boolean, misfit string"
-    return f"from_json({envelope}, '{columns}', {_STRICT_JSON})"
+    envelope = f"""concat('{{"{_SEAL}":{{"document":', {text}, ',"{_SEAL}":null}}}}')"""
+    parse = f"from_json({envelope}, '{_SEAL} map<string, {schema}>, misfit string', {_STRICT_JSON})"
+    return f"transform(array({parse}), parsed -> {result})"
 
 
 def _schema(paths: Iterable[list[str]]) -> str:
@@ -96,7 +178,9 @@ def _searched(text: str, path: str) -> str:
     """SQL that looks one path up in the text itself."""
     outer, is_list, inner = path.partition("[*]")
     if is_list:
-        elements = f"from_json({_searched(text, outer)}, 'array<string>')"
+        parent, _, name = outer.rpartition(".")
+        holder = _searched(text, parent) if parent else text
+        elements = f"from_json({holder}, '`{name}` array<string>').`{name}`"
         member = _searched("element", inner.lstrip(".")) if inner else "element"
         return f"transform({elements}, element -> {member})"
     if path.endswith("]"):

@@ -11,6 +11,8 @@ from clinlake.schemas import LINEAGE_COLUMNS
 
 OPEN_END = date(9999, 12, 31)
 
+_COMPACT = {"separators": (",", ":"), "ensure_ascii": False}
+
 
 def json_object(text: str) -> dict | None:
     try:
@@ -31,9 +33,9 @@ def value_at(value, path: str):
 
 def text_at(value, path: str) -> str | None:
     value = value_at(value, path)
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None or isinstance(value, list | dict):
+        return None
+    return value if isinstance(value, str) else json.dumps(value)
 
 
 def instant(text: str | None) -> datetime | None:
@@ -60,12 +62,12 @@ def bronze_rows(page: dict) -> list[dict]:
     entries = value_at(json_object(page["body"]), "entry")
     rows = []
     for entry in entries if isinstance(entries, list) else []:
-        kind = text_at(entry, "resource.resourceType")
+        payload, kind = value_at(entry, "resource"), text_at(entry, "resource.resourceType")
         rows.append(
             {
                 "resource_id": text_at(entry, "resource.id"),
                 "resource_type": page["resource_name"] if kind is None else kind,
-                "resource_json": text_at(entry, "resource") or "{}",
+                "resource_json": "{}" if payload is None else json.dumps(payload, **_COMPACT),
                 "extraction_timestamp": page["extraction_timestamp"],
                 "api_url_or_params": page["request_url"],
                 "source_page": page["page_number"],

@@ -1,9 +1,10 @@
 import json
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from clinlake.operators.payloads import read_as_map, read_fields
+from clinlake.operators.payloads import read_as_map, read_fields, read_json, without_elements
 from tests import plain
 from tests.compare import assert_same_rows, records
 from tests.made_up import frame
@@ -11,7 +12,7 @@ from tests.made_up import frame
 PATHS = {"top": "a", "nested": "b.a", "listed": "c[0].a", "deep": "c[1].b[0]", "all": "c[*].a"}
 
 documents = st.recursive(
-    st.sampled_from([None, True, 7, 1.5, "", "x", 'é "quoted"']),
+    st.sampled_from([None, True, 7, 1.5, "", "x", 'é "quoted"', '["7"]', "{}", "1.5", "\\"]),
     lambda values: st.lists(values, max_size=3) | st.dictionaries(st.sampled_from("abc"), values),
     max_leaves=12,
 )
@@ -36,9 +37,12 @@ def test_fields_of_any_shape_equal_those_that_python_reads(spark, values):
 def test_nothing_is_read_from_text_that_is_not_exactly_one_object(spark):
     # Corrupted on purpose, and made up for this test.
     texts = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", '[{"a": 1}]', "null", "5", ""]
+    texts += ['{"a": 1},"x":1', '{"a": 1},"closed":true} junk', '{"a": 1}},"x":{"document":{}']
+    texts += ['{"a": 01.5}', '{1.5: 1}', '{"a": 1.}']
     rows = frame(spark, zip(texts), "text string")
     assert_same_rows(read_fields(rows, "text", PATHS), map(expected_fields, texts))
     assert_same_rows(read_as_map(rows, "text", "members"), [(text, None) for text in texts])
+    assert_same_rows(read_json(rows, "text", {"a": "a"}), [(text, False, None) for text in texts])
 
 
 def test_numbers_give_their_json_text(spark):
@@ -47,6 +51,43 @@ def test_numbers_give_their_json_text(spark):
     assert (row["top"], row["nested"], row["listed"]) == ("12", "12.0", "1.5")
 
 
+def test_lists_and_objects_are_no_values_but_strings_that_look_like_them_are(spark):
+    values = [["7"], {"a": 1}, '["7"]', '{"a":1}']
+    rows = frame(spark, [(json.dumps({"a": value}),) for value in values], "text string")
+    found = read_fields(rows, "text", PATHS).select("top")
+    assert_same_rows(found, zip([None, None, *values[2:]]))
+
+
+EXACT_VALUES = [
+    '{"value": 12345678901234567.89, "huge": 1e400, "list": [-0.0, 1.50, 123456789012345678901]}',
+    '{"note": "1.50, \\" 2.0]", "inner": {"a": "x"}}',
+    *('"123"', '"{}"', "1.10", "[2.50]", "true"),
+]
+
+
+def exactly(text: str) -> str:
+    return repr(json.loads(text, parse_float=Decimal))
+
+
+def test_json_values_keep_their_kind_and_every_digit(spark):
+    elements = ", ".join(f'{{"a": {value}}}' for value in EXACT_VALUES)
+    texts = [f'{{"c": [{elements}]}}', f'{{"c": [{elements}, "misshapen"]}}']
+    found = read_json(frame(spark, zip(texts), "text string"), "text", {"all": "c[*].a"})
+    for row in records(found):
+        assert list(map(exactly, filter(None, row["all"]))) == list(map(exactly, EXACT_VALUES))
+
+
+def test_removing_elements_changes_nothing_else(spark):
+    def page(elements: list[str]) -> str:
+        others = '"total": 2.50, "type": "7", "none": null, "a \\"b\\"": {"c": ["x"]}'
+        return f'{{{others}, "c": [{", ".join(elements)}]}}'
+
+    elements = ["null", *EXACT_VALUES]
+    rows = frame(spark, [(page(["0", *elements, "{}"]),)], "text string")
+    (shortened,) = rows.select(without_elements("text", "c", "array(0, 9)")).first()
+    assert exactly(shortened) == exactly(page(elements))
+
+
 def test_a_field_behind_a_very_long_one_is_read(spark):
     text = json.dumps({"text": "x" * 300_000, "b": ["misshapen"], "a": "last"})
     (row,) = records(read_fields(frame(spark, [(text,)], "text string"), "text", PATHS))
