@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.analytics.inputs import dated_conditions, timed_observations
@@ -12,8 +12,11 @@ from clinlake.operators.ordered import OrderedGroups, previous, row_number
 from clinlake.operators.skew import find_hot_groups
 from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION
 
-_AGE_BAND = """CASE WHEN age >= 65 THEN '65+' WHEN age >= 45 THEN '45-64'
-                    WHEN age >= 18 THEN '18-44' WHEN age >= 0 THEN '0-17' ELSE 'unknown' END"""
+
+def age_band(age: Column) -> Column:
+    """The band of an age in years; `unknown` for one that is null or negative."""
+    bands = F.when(age >= 65, "65+").when(age >= 45, "45-64").when(age >= 18, "18-44")
+    return bands.when(age >= 0, "0-17").otherwise("unknown")
 
 
 def population(patients: DataFrame, as_of: date) -> DataFrame:
@@ -25,7 +28,8 @@ def population(patients: DataFrame, as_of: date) -> DataFrame:
     years = age_in_years(written_date("patient_birth_date"), F.lit(as_of))
     finest = (
         with_columns_once(patients, years=years)
-        .selectExpr("*", "IF(years >= 0, years, NULL) AS age", f"{_AGE_BAND} AS age_band")
+        .selectExpr("*", "IF(years >= 0, years, NULL) AS age")
+        .withColumn("age_band", age_band(F.col("age")))
         .groupBy(*groups)
         .agg(
             F.count("*").alias("patients"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clinlake.frames import union_all
 from clinlake.operators.ranking import top
-from clinlake.sources.catalog import catalog_name
 from clinlake.sources.lakehouse import Lakehouse
 
 # The column that dates the rows of each analytical view.
@@ -71,7 +70,7 @@ def history_preview(
 def view_overview(lake: Lakehouse) -> DataFrame:
     """Query each published view by its name: its rows, its patients and the dates it spans."""
     return union_all(
-        lake.spark.table(catalog_name(lake, view)).selectExpr(
+        lake.spark.table(lake.name(view)).selectExpr(
             f"'{view}' AS view_name",
             "count(*) AS row_count",
             "count(DISTINCT patient_id) AS distinct_patients",

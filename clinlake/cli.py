@@ -10,11 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from clinlake.functions.times import in_utc
+from clinlake.plans.archive import rebuild_bronze
+from clinlake.plans.erasure import erase_patients
 from clinlake.plans.flat import flatten_bronze
-from clinlake.plans.gold import VIEWS, publish_gold, refresh_gold
+from clinlake.plans.gold import VIEWS, refresh_gold
 from clinlake.plans.ingestion import ingest_pages
-from clinlake.plans.pages import pages_from_files
-from clinlake.plans.polling import poll, server_endpoints
+from clinlake.plans.pages import pages_from_folder
+from clinlake.plans.polling import PAGE_SIZE, poll, server_endpoints
 from clinlake.plans.refresh import refresh_lakehouse
 from clinlake.plans.silver import merge_report, refresh_silver
 from clinlake.plans.upkeep import (
@@ -22,12 +24,11 @@ from clinlake.plans.upkeep import (
     compact_bronze,
     quarantine_bronze,
     repair_history,
-    superseded_folders,
 )
 from clinlake.quality.runs import latest_run
 from clinlake.quality.tables import gold_quality, table_inventory
 from clinlake.queries import Query, named_queries
-from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
+from clinlake.resources import CONDITION, ENCOUNTER, LOOKBACK_DAYS, OBSERVATION, PATIENT, RESOURCES
 from clinlake.schemas import (
     BRONZE_TABLES,
     DECLARED_COLUMNS,
@@ -37,9 +38,8 @@ from clinlake.schemas import (
     ddl,
 )
 from clinlake.session import build_session
-from clinlake.sources.catalog import register_tables
-from clinlake.sources.lakehouse import Lakehouse, MissingTableError
-from clinlake.sources.landing import read_landing_folder, write_landing_folder
+from clinlake.sources.lakehouse import Lakehouse, MissingTableError, UnfinishedWriteError
+from clinlake.sources.landing import write_landing_folder
 from clinlake.streaming.alerts import raise_alerts
 from clinlake.streaming.encounters import count_by_state, match_observations
 from clinlake.streaming.observations import keep_hourly_statistics, keep_sessions
@@ -78,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except (MissingTableError, FileNotFoundError, AnalysisException) as error:
+    except (MissingTableError, UnfinishedWriteError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -87,7 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _poll(options: Options) -> None:
     """Download what the servers have updated lately into the landed pages."""
     lake = _open(options)
-    pages = poll(lake, server_endpoints(lake.spark, options.servers), options.run_time)
+    window = {"lookback_days": options.lookback_days, "page_size": options.page_size}
+    pages = poll(lake, server_endpoints(lake.spark, options.servers), options.run_time, **window)
     if options.landing:
         write_landing_folder(pages, options.landing)
 
@@ -101,7 +102,7 @@ def _refresh(options: Options) -> None:
 def _ingest(options: Options) -> None:
     """Append the fetches that aren't loaded yet to bronze and the log."""
     lake = _open(options)
-    ingest_pages(lake, _pages(lake, options), options.run_time)
+    ingest_pages(lake, _pages(lake, options))
     latest_run(lake.read(EXECUTION_LOG)).orderBy("resource_name", "status").show(truncate=False)
 
 
@@ -157,16 +158,24 @@ def _query(options: Options) -> None:
 def _sql(options: Options) -> None:
     """Run Spark SQL over all tables and views of the lakehouse."""
     lake = _open(options)
-    register_tables(lake, lake.tables())
-    for table in filter(lake.exists, VIEWS.values()):
-        publish_gold(lake, table)
+    for table in lake.tables():
+        lake.read(table).createOrReplaceTempView(table)
+    for view, table in VIEWS.items():
+        if lake.exists(table):
+            lake.read(table).createOrReplaceTempView(view)
     _deliver(lake.spark.sql(options.statement), options)
 
 
-def _superseded(options: Options) -> None:
-    """List the data folders that no table shows any more."""
-    for folder in superseded_folders(_open(options)):
-        print(folder)
+def _rebuild(options: Options) -> None:
+    """Replace the bronze tables by the entries of an archive of page files."""
+    rebuild_bronze(_open(options), options.archive)
+
+
+def _erase(options: Options) -> None:
+    """Erase patients and their records from the landed pages, bronze, silver and gold, for good."""
+    lake = _open(options)
+    patients = lake.spark.read.parquet(options.patients)
+    erase_patients(lake, patients, options.run_time.date()).orderBy("layer", "resource_name").show()
 
 
 def _queries(_: Options) -> None:
@@ -180,14 +189,14 @@ def _defaults(query: Query) -> dict:
 
 
 def _open(options: Options) -> Lakehouse:
-    return Lakehouse(build_session(), options.root, getattr(options, "database", None))
+    return Lakehouse(build_session(), options.root, options.database)
 
 
 def _pages(lake: Lakehouse, options: Options) -> DataFrame:
     if not options.landing:
         return lake.read(LANDED_PAGES)
     days = [options.run_time.date() - timedelta(back) for back in range(options.landing_days)]
-    return pages_from_files(read_landing_folder(lake.spark, options.landing, days))
+    return pages_from_folder(lake.spark, options.landing, days)
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -205,10 +214,10 @@ def _iso_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    root, timed, landed, full, published, shown = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
-    )
-    root.add_argument("root", help="the lakehouse's folder, as a path or URI")
+    folder, timed, landed, full, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    folder.add_argument("root", help="the lakehouse's folder, as a path or URI")
+    root = argparse.ArgumentParser(add_help=False, parents=[folder])
+    root.add_argument("--database", help="its catalog database (default: named after the folder)")
     timed.add_argument(
         "--run-time",
         type=_iso_time,
@@ -220,7 +229,6 @@ def _parser() -> argparse.ArgumentParser:
         "--landing-days", type=int, default=0, help="only its last so many days (default: all)"
     )
     full.add_argument("--full", action="store_true", help="also redo what is marked as done")
-    published.add_argument("--database", help="publish gold tables and views in this database")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--rows", type=int, default=20, help="or print so many rows (default: 20)")
 
@@ -236,11 +244,13 @@ def _parser() -> argparse.ArgumentParser:
 
     polling = command("poll", _poll, root, timed)
     polling.add_argument("servers", nargs="+", help="their base URLs")
+    polling.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    polling.add_argument("--page-size", type=int, default=PAGE_SIZE)
     polling.add_argument("--landing", help="also save the pages as files below this folder")
-    command("refresh", _refresh, root, timed, landed, full, published)
+    command("refresh", _refresh, root, timed, landed, full)
     command("ingest", _ingest, root, timed, landed)
     command("silver", _silver, root, timed, full)
-    command("gold", _gold, root, timed, full, published)
+    command("gold", _gold, root, timed, full)
     command("bronze", _bronze, root).add_argument("job", choices=BRONZE_JOBS)
     history = command("history", _history, root)
     history.add_argument("job", choices=HISTORY_JOBS)
@@ -250,10 +260,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or so")
     command("check", _check, root)
-    _add_queries(command("query", _query, root), shown)
+    _add_queries(command("query", _query, folder), shown)
     command("queries", _queries)
     command("sql", _sql, root, shown).add_argument("statement")
-    command("superseded", _superseded, root)
+    command("rebuild", _rebuild, root).add_argument("archive")
+    erase = command("erase", _erase, root, timed)
+    erase.add_argument("patients", help="a Parquet table with the column patient_id")
     return parser
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.times import utc_date
 from clinlake.operators.ordered import OrderedGroups, following, previous, row_number
-from clinlake.operators.sieve import sieve
-from clinlake.operators.skew import is_small, lookup_join, tightened
+from clinlake.operators.skew import lookup_join
 from clinlake.sources.scratch import Stored
 
 OPEN_END = date(9999, 12, 31)
@@ -35,7 +34,7 @@ def as_versions(
     )
 
 
-def current_state(history: DataFrame, key: str) -> DataFrame:
+def current_state(history: DataFrame, key: str, *further: Column) -> DataFrame:
     """Per key: `current_rows`, and `current_hash`, which is null unless all those rows share it."""
     current_hash = "IF(is_current, record_hash, NULL)"
     return history.groupBy(key).agg(
@@ -44,35 +43,35 @@ def current_state(history: DataFrame, key: str) -> DataFrame:
             f"IF(min({current_hash}) = max({current_hash}), min({current_hash}), NULL)"
             " AS current_hash"
         ),
+        *further,
     )
 
 
-def classify_changes(records: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Add `change`: whether each record, one per key, is `new`, `changed` or `unchanged`."""
+def classify_changes(records: DataFrame, state: DataFrame, key: str) -> DataFrame:
+    """Add each key's `state`, and as `change` whether it is `new`, `changed` or `unchanged`."""
     change = """CASE WHEN current_rows IS NULL THEN 'new'
                      WHEN record_hash = current_hash THEN 'unchanged' ELSE 'changed' END"""
-    state = current_state(history.filter("is_current"), key)
-    return records.join(state, key, "left").selectExpr(*records.columns, f"{change} AS change")
+    return records.join(state, key, "left").withColumn("change", F.expr(change))
 
 
 def successive_versions(
-    records: DataFrame, history: DataFrame | None, key: str, loaded_at: str
+    records: DataFrame, state: DataFrame | None, key: str, loaded_at: str
 ) -> DataFrame:
     """The versions that a series of loads opens, as if each load were merged in turn.
 
     `records` holds one row per key and load, so a key's window is bounded by the number of loads.
-    `version_number` counts a key's new versions from 1.
+    `version_number` counts a key's new versions from 1. They have the columns of its `state` too.
     """
     loads = Window.partitionBy(key).orderBy(loaded_at)
     earlier_hash = F.lag("record_hash").over(loads)
     compared = records
-    if history is not None:
-        compared = records.join(current_state(history.filter("is_current"), key), key, "left")
+    if state is not None:
+        compared = records.join(state, key, "left")
         earlier_hash = F.coalesce(earlier_hash, "current_hash")
     opening = (
         compared.withColumn("earlier_hash", earlier_hash)
         .filter("record_hash IS DISTINCT FROM earlier_hash")
-        .select(*records.columns, F.row_number().over(loads).cast("long").alias("version_number"))
+        .select(*compared.columns, F.row_number().over(loads).cast("long").alias("version_number"))
         .withColumn("closed_at", F.lead(loaded_at).over(loads))
     )
     return as_versions(opening, F.col(loaded_at), F.col("closed_at")).drop(loaded_at, "closed_at")
@@ -89,14 +88,10 @@ def close_versions(history: DataFrame, closing: Stored, key: str) -> DataFrame:
         "is_current": F.lit(False),
         "updated_timestamp": F.col("closed_at"),
     }
-    closing = tightened(closing)
-    touched, untouched = history, history.limit(0)
-    if not is_small(closing):
-        touched, untouched = sieve(history, closing, key)
-    updated = lookup_join(touched, closing, [key]).withColumns(
+    updated = lookup_join(history, closing, [key]).withColumns(
         {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closed.items()}
     )
-    return updated.select(*history.columns).unionByName(untouched)
+    return updated.select(*history.columns)
 
 
 def rechain(history: DataFrame, key: str) -> DataFrame:

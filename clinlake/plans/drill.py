@@ -1,4 +1,4 @@
-"""A recovery drill, which shows on real tables that the daily job survives being stopped."""
+"""Recovery drills, which show on real tables that the daily job survives being stopped."""
 
 import logging
 from collections.abc import Sequence
@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from clinlake.plans.refresh import refresh_lakehouse
+from clinlake.plans.report import RunReport
 from clinlake.resources import ENCOUNTER
 from clinlake.schemas import EXECUTION_LOG, PATIENT_SUMMARY
-from clinlake.sources.lakehouse import Lakehouse, Mark, Version
+from clinlake.sources.lakehouse import Lakehouse
 
 # One stop in each stage: after the bronze appends, amid the merges, and halfway through gold.
-STOPS = (EXECUTION_LOG, ENCOUNTER.silver_table, PATIENT_SUMMARY)
+STOPS = ([EXECUTION_LOG], [ENCOUNTER.silver_table], [PATIENT_SUMMARY])
 
 log = logging.getLogger(__name__)
 
@@ -22,34 +23,37 @@ class Stopped(RuntimeError):
 
 
 class StoppingLakehouse(Lakehouse):
-    """Stops a job at the worst moment: a table's files are written, but not yet committed."""
+    """Stops a job at the worst moment: a table's rows are staged, but not yet committed."""
 
-    def __init__(self, lake: Lakehouse, stop_before: str):
-        super().__init__(lake.spark, lake.root, lake.database)
-        self.stop_before = stop_before
+    def __init__(self, lake: Lakehouse, *stop_before: str):
+        vars(self).update(vars(lake), stop_before=stop_before)
 
-    def commit(self, table: str, version: Version, mark: Mark | None = None) -> None:
-        if table == self.stop_before:
+    def commit(self, table: str, *write, **options) -> str:
+        if table in self.stop_before:
             raise Stopped(f"stopped before committing {table}")
-        super().commit(table, version, mark)
+        return super().commit(table, *write, **options)
 
 
 def refresh_with_stops(
-    lake: Lakehouse, pages: DataFrame, run_time: datetime, stops: Sequence[str] = STOPS
-) -> None:
-    """Stop the daily job before each of these tables, let it finish, and then run it once more.
+    lake: Lakehouse, pages: DataFrame, run_time: datetime, stops: Sequence[Sequence[str]] = STOPS
+) -> list[RunReport]:
+    """Stop the daily job before each of these sets of tables, and then let it finish.
 
-    The runs share nothing but the stored tables. Raises if the last run changes any of them.
+    The runs share nothing but the stored tables. The report of every run is returned.
     """
-    for table in stops:
+    reports = []
+    for tables in (*stops, []):
+        stopping = StoppingLakehouse(lake, *tables)
         try:
-            refresh_lakehouse(StoppingLakehouse(lake, table), pages, run_time)
+            refresh_lakehouse(stopping, pages, run_time, deliver=reports.append)
         except Stopped as stop:
             log.info("%s; restarting", stop)
-    refresh_lakehouse(lake, pages, run_time)
+    return reports
+
 
-    finished = {table: lake.version(table) for table in lake.tables()}
+def confirm_finished(lake: Lakehouse, pages: DataFrame, run_time: datetime) -> None:
+    """Run the daily job once more, and raise if that changes any table."""
+    finished = {table: lake.fingerprint(table) for table in lake.tables()}
     refresh_lakehouse(lake, pages, run_time)
-    changed = [table for table in lake.tables() if lake.version(table) != finished.get(table)]
-    if changed:
+    if changed := [name for name in lake.tables() if lake.fingerprint(name) != finished.get(name)]:
         raise RuntimeError(f"a run after completion changed {', '.join(changed)}")

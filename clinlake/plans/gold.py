@@ -20,7 +20,6 @@ from clinlake.resources import (
     Resource,
 )
 from clinlake.schemas import CLINICAL_SUMMARY, PATIENT_SUMMARY, SILVER_TABLES, VALIDITY_COLUMNS
-from clinlake.sources.catalog import publish_table, publish_view
 from clinlake.sources.lakehouse import Lakehouse, Mark
 
 VIEWS = {
@@ -166,27 +165,28 @@ def summary_from_silver(lake: Lakehouse, as_of: date) -> DataFrame:
 
 
 def store_gold(lake: Lakehouse, table: str, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-    """Replace a gold table's rows and columns, publish it, and return the stored rows."""
+    """Replace a gold table's rows and columns, publish its view, and return the stored rows."""
     lake.replace(table, rows, mark)
-    publish_gold(lake, table)
+    publish_view(lake, table)
     return lake.read(table)
 
 
-def publish_gold(lake: Lakehouse, table: str) -> None:
-    """Show a stored gold table in the catalog, together with its analytical view if it has one."""
-    publish_table(lake, table)
+def publish_view(lake: Lakehouse, table: str) -> None:
+    """Create a gold table's analytical view, if it has one. It follows the table's rebuilds."""
     for view in (view for view, shown in VIEWS.items() if shown == table):
-        publish_view(lake, view, table)
+        head = f"CREATE OR REPLACE VIEW {lake.name(view)} WITH SCHEMA EVOLUTION"
+        lake.spark.sql(f"{head} AS SELECT * FROM {lake.name(table)}")
 
 
 def refresh_gold(lake: Lakehouse, as_of: date, full: bool = False) -> None:
     """Rebuild the six gold tables and four views. Nothing is written if a silver table is missing.
 
-    A table that was already built for this day from the same silver versions is kept, unless a
+    A table that was already built for this day from the same silver tables is kept, unless a
     `full` rebuild is asked for; so a restart only does what is left.
     """
-    versions = lake.require(*SILVER_TABLES)
-    mark = None if full else Mark("silver", f"{[v.number for v in versions]} as of {as_of}")
+    lake.require(*SILVER_TABLES)
+    state = " ".join(map(lake.fingerprint, SILVER_TABLES))
+    mark = None if full else Mark("silver", f"{state} as of {as_of}")
 
     def build(resource: Resource) -> DataFrame:
         rows = typed_rows(resource, lake.current(resource), as_of)

@@ -1,21 +1,20 @@
-"""Loading landed pages into the bronze tables and the execution log, each fetch exactly once.
+"""Loading landed pages into the bronze tables and the execution log, each page exactly once.
 
-A load first writes all its rows to a folder that no table shows. Recording its fetches in
-`loaded_fetches` then makes it final, and the other tables only have to be pointed at their part.
-A run that finds this half done completes it before it looks for new fetches.
+A load parses its pages once, into a staging folder. Listing them in `ingested_pages` then makes it
+final, and each of the other tables takes its rows from that folder. A run that finds this half done
+completes it before it looks for new pages.
 """
 
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.concurrency import run_together
+from clinlake.concurrency import run_each
 from clinlake.frames import empty_rows, stack_resources, union_all
 from clinlake.functions.text import endpoint
-from clinlake.functions.times import in_utc
 from clinlake.operators.skew import lookup_join
-from clinlake.plans.pages import FETCH, bronze_rows, ingestion_date, outline_pages
+from clinlake.plans.pages import FETCH, ingestion_date, page_entries
 from clinlake.resources import RESOURCES
 from clinlake.schemas import (
     BRONZE_COLUMNS,
@@ -23,23 +22,43 @@ from clinlake.schemas import (
     EXECUTION_LOG,
     LOG_COLUMNS,
     POLLING_COLUMNS,
+    ddl,
 )
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store, store_in
 
-LOADED_FETCHES = "loaded_fetches"
+INGESTED_PAGES = "ingested_pages"
 PIPELINE_NAME = "clinlake"
 
 _WRITER = "ingestion"
 _FETCH = ["server", *FETCH]
+_PAGE = [*_FETCH, "file_path"]
+_LOG_KEY = ["pipeline_name", "resource_name", "start_time", "api_url_or_params"]
 
+_ENTRY_COLUMNS = {
+    **BRONZE_COLUMNS,
+    **POLLING_COLUMNS,
+    "file_path": "string",
+    "entry_index": "bigint",
+    "readable": "boolean",
+    "resource_name": "string",
+}
 
-def ingest_pages(
-    lake: Lakehouse, pages: DataFrame, run_time: datetime, pipeline_name: str = PIPELINE_NAME
-) -> None:
-    """Append and log the fetches among `pages` that haven't been loaded yet.
 
-    A fetch with an unreadable page is logged as failed and appends nothing; the others go ahead.
+class Load(NamedTuple):
+    """How many bronze rows a run appended, and the log rows of the fetches that it found failed."""
+
+    rows_written: int
+    failed_fetches: DataFrame
+
+
+def ingest_pages(lake: Lakehouse, pages: DataFrame, pipeline_name: str = PIPELINE_NAME) -> Load:
+    """Append and log the `pages` that haven't been loaded yet.
+
+    A fetch with an unreadable page is logged as failed and appends nothing; the others go ahead. A
+    page that lands after the rest of its fetch is loaded by the next run, which corrects the
+    fetch's log row. A fetch is logged at its own end: its start, plus its `fetch_seconds` if known.
+
     Pages may have the `POLLING_COLUMNS`; their server tells apart fetches that started together.
     """
     pages = union_all([pages, empty_rows(lake.spark, POLLING_COLUMNS)]).fillna("", "server")
@@ -47,51 +66,39 @@ def ingest_pages(
         lake.create(table, BRONZE_COLUMNS)
     lake.create(EXECUTION_LOG, LOG_COLUMNS)
 
-    if lake.exists(LOADED_FETCHES):
-        _publish_last_load(lake)
-        pages = unloaded_pages(pages, lake.read(LOADED_FETCHES))
-    if pages is not None:
-        _write_load(lake, pages, in_utc(run_time), pipeline_name)
-        _publish_last_load(lake)
+    earlier = None
+    if last_load := lake.position(INGESTED_PAGES, _WRITER):
+        _publish(lake, last_load)
+        pages, earlier = unloaded_pages(pages, lake.read(INGESTED_PAGES))
+    if pages is None:
+        return Load(0, empty_rows(lake.spark, LOG_COLUMNS))
+
+    folder = lake.staging_folder("load")
+    page_entries(pages).select(*_ENTRY_COLUMNS).write.partitionBy("resource_name").parquet(
+        f"{folder}/entries"
+    )
+    receipts = _receipts(_staged_entries(lake, folder))
+    outcomes = _outcomes(receipts, earlier).withColumn("pipeline_name", F.lit(pipeline_name))
+    fetches = store_in(f"{folder}/fetches", outcomes, appended=F.sum("appended"))
+    verdicts = fetches.select(*_FETCH, "status = 'SUCCESS' AS loaded", "api_url_or_params")
+    ledger = lookup_join(receipts.drop("api_url_or_params"), verdicts, _FETCH)
+    lake.append(INGESTED_PAGES, ledger, Mark(_WRITER, folder))
+    _publish(lake, folder)
+    failed = _log_rows(fetches.rows.filter("status = 'FAILED'"))
+    return Load(fetches.measures["appended"] or 0, failed)
+
 
+def unloaded_pages(pages: DataFrame, ingested: DataFrame) -> tuple[DataFrame | None, ...]:
+    """The pages not yet `ingested`, and those ingested that may belong to the same fetches.
 
-def unloaded_pages(pages: DataFrame, loaded_fetches: DataFrame) -> DataFrame | None:
-    """The pages of all other fetches, or None. The scan skips the bodies of earlier days."""
-    fetches = pages.select(*_FETCH).distinct().join(loaded_fetches, _FETCH, "anti")
-    pending = store(fetches, "pending", earliest=F.min(F.unix_micros("extraction_timestamp")))
+    Both are None if there are no such pages. The scan skips the bodies of earlier days.
+    """
+    unknown = pages.select(*_PAGE).join(ingested, _PAGE, "anti")
+    pending = store(unknown, "pending", earliest=F.min(F.unix_micros("extraction_timestamp")))
     if not pending.count:
-        return None
-    earliest = F.timestamp_micros(F.lit(pending.measures["earliest"]))
-    recent = pages.filter(F.col("extraction_timestamp") >= earliest)
-    return lookup_join(recent, pending, _FETCH, "semi")
-
-
-def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """One row per fetch: its status, what it read and writes, and its error if it has one."""
-    url = F.min_by(endpoint("request_url"), F.expr("struct(NOT readable, file_path)"))
-    fetches = (
-        outline_pages(pages)
-        .groupBy(*_FETCH)
-        .agg(
-            F.count("*").alias("pages"),
-            F.sum("entry_count").alias("entries"),
-            F.expr("count_if(NOT readable) AS broken"),
-            F.expr("min(IF(readable, NULL, file_path)) AS first_broken"),
-            url.alias("url"),
-            F.max("fetch_seconds").alias("fetch_seconds"),
-        )
-    )
-    error = "printf('%d of %d pages are no JSON object, first %s', broken, pages, first_broken)"
-    return fetches.selectExpr(
-        *_FETCH,
-        "IF(broken = 0, 'SUCCESS', 'FAILED') AS status",
-        "IF(broken = 0, pages, 0) AS pages_read",
-        "IF(broken = 0, entries, 0) AS records_read",
-        "IF(broken = 0, entries, 0) AS records_written",
-        f"IF(broken = 0, NULL, {error}) AS error_message",
-        "url AS api_url_or_params",
-        "fetch_seconds",
-    )
+        return None, None
+    is_recent = f"extraction_timestamp >= timestamp_micros({pending.measures['earliest']}L)"
+    return lookup_join(pages.filter(is_recent), pending, _PAGE, "semi"), ingested.filter(is_recent)
 
 
 def ingestion_report(lake: Lakehouse) -> DataFrame:
@@ -99,50 +106,81 @@ def ingestion_report(lake: Lakehouse) -> DataFrame:
     sizes = stack_resources(
         {r: rows.selectExpr("count(*) AS bronze_rows_after") for r, rows in lake.bronze().items()}
     )
-    fetches = lake.read(LOADED_FETCHES).drop("api_url_or_params", *POLLING_COLUMNS)
+    fetches = _summed(lake.read(INGESTED_PAGES)).select(
+        *FETCH, "status", "pages_read", "records_read", "records_written", "error_message"
+    )
     return fetches.join(F.broadcast(sizes), "resource_name")  # One row per resource.
 
 
-def _write_load(lake: Lakehouse, pages: DataFrame, run_time: datetime, pipeline_name: str) -> None:
-    folder = lake.new_folder("load")
-    outcomes = store_in(f"{folder}/fetches", fetch_outcomes(pages))
+def _staged_entries(lake: Lakehouse, folder: str) -> DataFrame:
+    return lake.spark.read.schema(ddl(_ENTRY_COLUMNS)).parquet(f"{folder}/entries")
+
 
-    def write_entries() -> None:
-        failed = outcomes.filter("status = 'FAILED'").select(*_FETCH)
-        entries = bronze_rows(lookup_join(pages, failed, _FETCH, "anti"))
-        routed = entries.selectExpr(*BRONZE_COLUMNS, "resource_name AS route")
-        lake.stage_routed(routed, f"{folder}/entries")
+def _receipts(entries: DataFrame) -> DataFrame:
+    """One row per page."""
+    url = endpoint("api_url_or_params").alias("api_url_or_params")
+    pages = entries.groupBy(*_PAGE, "readable", "fetch_seconds", url)
+    return pages.agg(F.count("entry_index").alias("entries"))
 
-    def write_log() -> None:
-        _log_rows(outcomes.rows, run_time, pipeline_name).write.parquet(f"{folder}/log")
 
-    run_together(lake.spark, write_entries, write_log)
-    columns = dict(outcomes.rows.dtypes)
-    lake.append_staged(LOADED_FETCHES, [outcomes.folder], columns, Mark(_WRITER, folder))
+def _outcomes(receipts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """`_summed` for the fetches that have new pages, together with their earlier ones."""
+    pages = receipts.withColumn("loaded", F.lit(None).cast("boolean"))
+    return _summed(pages if earlier is None else pages.unionByName(earlier)).filter("has_news")
 
 
-def _publish_last_load(lake: Lakehouse) -> None:
-    folder = lake.position(LOADED_FETCHES, _WRITER)
-    mark = Mark(_WRITER, folder)
-    entries = lake.routes(f"{folder}/entries")
-    for resource in RESOURCES:
-        folders = entries.get(resource.name, [])
-        lake.append_staged(resource.bronze_table, folders, BRONZE_COLUMNS, mark)
-    lake.append_staged(EXECUTION_LOG, [f"{folder}/log"], LOG_COLUMNS, mark)
+def _summed(pages: DataFrame) -> DataFrame:
+    """One row per fetch. Pages with a null `loaded` are new, and load unless any is unreadable."""
 
+    def if_loaded(amount: str) -> tuple[str, str]:
+        new = f"IF(bool_and(readable), sum(IF(loaded IS NULL, {amount}, 0)), 0)"
+        return new, f"{new} + sum(IF(loaded, {amount}, 0))"
 
-def _log_rows(outcomes: DataFrame, run_time: datetime, pipeline_name: str) -> DataFrame:
-    """A fetch whose download wasn't timed lasts until the run that loads it."""
-    downloaded = F.expr(
-        "timestamp_micros(unix_micros(extraction_timestamp) + bigint(fetch_seconds * 1e6))"
+    appended, records = if_loaded("entries")
+    error = """printf('%d of %d pages are no JSON object, first %s',
+                      count_if(NOT readable), count(*), min(IF(readable, NULL, file_path)))"""
+    aggregates = (
+        "IF(bool_and(readable), 'SUCCESS', 'FAILED') AS status",
+        f"{if_loaded('1')[1]} AS pages_read",
+        f"{records} AS records_read",
+        f"{records} AS records_written",
+        f"{appended} AS appended",
+        f"IF(bool_and(readable), NULL, {error}) AS error_message",
+        "min_by(api_url_or_params, (loaded IS NULL, NOT readable, file_path)) AS api_url_or_params",
+        "coalesce(max(fetch_seconds), 0) AS fetch_seconds",
+        "count(loaded) < count(*) AS has_news",
+        "count(loaded) > 0 AS is_logged",
+    )
+    return pages.groupBy(*_FETCH).agg(*map(F.expr, aggregates))
+
+
+def _publish(lake: Lakehouse, folder: str) -> None:
+    """Give a load's rows to the tables that don't have them yet."""
+    mark, names = Mark(_WRITER, folder), {r.bronze_table: r.name for r in RESOURCES}
+    waiting = [table for table in (*names, EXECUTION_LOG) if not lake.has_mark(table, mark)]
+    if not waiting:
+        return
+    fetches = lake.spark.read.parquet(f"{folder}/fetches")
+    special = store(
+        fetches.filter("status = 'FAILED' OR is_logged"), "fetches", late=F.count_if("is_logged")
     )
-    logged = F.greatest(F.lit(run_time), "extraction_timestamp", downloaded)
-    return outcomes.withColumns(
-        {
-            "pipeline_name": F.lit(pipeline_name),
-            "start_time": F.col("extraction_timestamp"),
-            "end_time": F.coalesce(downloaded, logged),
-            "ingestion_date": ingestion_date(),
-            "execution_timestamp": logged,
-        }
-    ).select(*LOG_COLUMNS)
+    failed = special.filter("status = 'FAILED'").select(*_FETCH)
+    entries = _staged_entries(lake, folder).filter("entry_index IS NOT NULL")
+
+    def append_entries(table: str) -> None:
+        own = entries.filter(F.col("resource_name") == names[table])
+        lake.append(table, lookup_join(own, failed, _FETCH, "anti").select(*BRONZE_COLUMNS), mark)
+
+    run_each(lake.spark, append_entries, [table for table in waiting if table in names])
+    if special.measures["late"]:
+        outdated = store(_log_rows(special.rows.filter("is_logged")).select(*_LOG_KEY), "outdated")
+        lake.upsert(EXECUTION_LOG, _log_rows(fetches), outdated, mark)
+    else:
+        lake.append(EXECUTION_LOG, _log_rows(fetches), mark)
+
+
+def _log_rows(fetches: DataFrame) -> DataFrame:
+    start = F.col("extraction_timestamp")
+    end = F.timestamp_micros(F.unix_micros(start) + F.expr("bigint(fetch_seconds * 1e6)"))
+    times = {"start_time": start, "end_time": end, "execution_timestamp": end}
+    return fetches.withColumns(times | {"ingestion_date": ingestion_date()}).select(*LOG_COLUMNS)

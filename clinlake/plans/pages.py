@@ -1,15 +1,17 @@
 """Reading landed pages: JSON bundles with a list of entries and links to the neighbouring pages."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.functions.times import utc_date, utc_midnight
-from clinlake.operators.payloads import read_fields
+from clinlake.functions.times import seconds_between, utc_date, utc_midnight
+from clinlake.operators.payloads import read_fields, read_json
 from clinlake.operators.skew import lookup_join
-from clinlake.resources import RESOURCES
-from clinlake.schemas import BRONZE_COLUMNS
+from clinlake.resources import ID_PATH, RESOURCES
+from clinlake.schemas import BRONZE_COLUMNS, POLLING_COLUMNS
+from clinlake.sources.landing import list_landing_folder, read_pages
 from clinlake.sources.scratch import store
 
 # A fetch is one resource in one run; these columns tell which fetch a page belongs to.
@@ -50,57 +52,62 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(pages: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """One bronze row per entry, after the `file_path`, `entry_index` and `resource_name` it had.
+def page_entries(pages: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Each page once per entry, with `readable`, the `entry_index` and the bronze columns.
 
-    `extra` maps further columns to their paths within an entry.
+    A page without entries comes once, with a null index and any `unreadable_body`. `extra` maps
+    further text columns to their paths within an entry.
     """
     paths = {"payload": "resource", **(extra or {})}
-    lists = read_fields(pages, "body", {name: f"entry[*].{path}" for name, path in paths.items()})
-    # A payload that is a bare JSON string has lost its quotes in parsing, and gets them back.
-    payload = """CASE WHEN entry.payload IS NULL THEN '{}'
-        WHEN startswith(entry.payload, '{') OR try_parse_json(entry.payload) IS NOT NULL
-            THEN entry.payload
-        ELSE to_json(CAST(entry.payload AS variant)) END"""
-    return (
-        lists.selectExpr("*", f"posexplode(arrays_zip({', '.join(paths)})) AS (place, entry)")
-        .withColumn("resource_json", F.expr(payload))
-        .selectExpr("*", "json_tuple(resource_json, 'id', 'resourceType') AS (resource_id, type)")
-        .withColumns(
-            {
-                "entry_index": F.expr("bigint(place)"),
-                "resource_type": F.coalesce("type", "resource_name"),
-                "api_url_or_params": F.col("request_url"),
-                "source_page": F.col("page_number"),
-                "ingestion_date": ingestion_date(),
-            }
-        )
-        .select(
-            "file_path",
-            "entry_index",
-            "resource_name",
-            *BRONZE_COLUMNS,
-            *(f"entry.{name}" for name in extra or ()),
-        )
+    lists = read_json(pages, "body", {name: f"entry[*].{path}" for name, path in paths.items()})
+    entries = (
+        lists.withColumnRenamed("is_object", "readable")
+        .selectExpr("*", "IF(readable, NULL, body) AS unreadable_body")
+        .drop("body")
+        .select("*", F.posexplode_outer(F.arrays_zip(*paths)).alias("place", "entry"))
+        .drop(*paths)
+        .withColumn("resource_json", F.expr("coalesce(entry.payload, '{}')"))
+    )
+    header = {"resource_id": ID_PATH, "type": "resourceType"}
+    return read_fields(entries, "resource_json", header).withColumns(
+        {
+            "entry_index": F.expr("bigint(place)"),
+            "resource_type": F.coalesce("type", "resource_name"),
+            "api_url_or_params": F.col("request_url"),
+            "source_page": F.col("page_number"),
+            "ingestion_date": ingestion_date(),
+            **{name: F.try_parse_json(f"entry.{name}").cast("string") for name in extra or ()},
+        }
     )
 
 
-def pages_from_files(files: DataFrame) -> DataFrame:
-    """Turn the files of a landing folder into pages that can be ingested.
+def bronze_rows(pages: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """One bronze row per entry, after the `file_path`, `entry_index` and `resource_name` it had."""
+    entries = page_entries(pages, extra).filter("entry_index IS NOT NULL")
+    origin = ("file_path", "entry_index", "resource_name")
+    return entries.select(*origin, *BRONZE_COLUMNS, *(extra or ()))
+
+
+def pages_from_folder(spark: SparkSession, landing: str, days: Sequence[date] = ()) -> DataFrame:
+    """Turn the files of a landing folder, or of some of its days, into pages to ingest.
 
-    Each folder of pages is one fetch. It is dated by its last write, kept within the landing day:
-    a rerun on the same day then counts as a new fetch, while copying old folders changes nothing.
+    Each folder of pages is one fetch. It is dated by its first page, kept within the landing day.
+    A rerun on the same day then counts as a new fetch, but a late page or a copied folder doesn't.
     """
     folder = ["server", "resource_name", "landing_date"]
     known = F.col("resource_name").isin([resource.name for resource in RESOURCES])
-    files = files.filter(known & F.isnotnull("landing_date"))
+    files = list_landing_folder(spark, landing, days).filter(known)
     day_start = utc_midnight("landing_date")
     day_end = day_start + F.expr("INTERVAL 86399 SECONDS")
-    written = F.greatest(day_start, F.least(F.max("modified"), day_end))
+    files = files.withColumn("modified", F.greatest(day_start, F.least("modified", day_end)))
+    written = F.min_by("modified", "source_page")
     fetches = files.groupBy(*folder).agg(written.alias("extraction_timestamp"))
-    return outline_pages(lookup_join(files, store(fetches, "fetch_times"), folder)).selectExpr(
+    dated = lookup_join(files, store(fetches, "fetch_times"), folder).withColumn(
+        "fetch_seconds", F.greatest(seconds_between("extraction_timestamp", "modified"), F.lit(0))
+    )
+    return outline_pages(read_pages(dated, landing)).selectExpr(
         "file_path",
-        "server",
+        *POLLING_COLUMNS,
         *FETCH,
         "source_page AS page_number",
         "coalesce(self_url, concat_ws('/', server, resource_name)) AS request_url",

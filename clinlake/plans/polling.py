@@ -34,7 +34,11 @@ def logged_endpoints(log: DataFrame) -> DataFrame:
 
 
 def plan_requests(
-    endpoints: DataFrame, log: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
+    endpoints: DataFrame,
+    log: DataFrame,
+    run_date: date,
+    lookback_days: int = LOOKBACK_DAYS,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Each endpoint's first request of a run, for the days from `window_start` to `run_date`.
 
@@ -49,7 +53,7 @@ def plan_requests(
     usual_start, end = F.lit(run_date - timedelta(lookback_days)), run_date + timedelta(1)
     start = F.least(usual_start, "unfetched_since")
     url = F.format_string(
-        _SEARCH, "endpoint", F.lit(PAGE_SIZE), start.cast("string"), F.lit(str(end))
+        _SEARCH, "endpoint", F.lit(page_size), start.cast("string"), F.lit(str(end))
     )
     return endpoints.join(unfetched, "endpoint", "left").select(
         *endpoints.columns,
@@ -60,14 +64,20 @@ def plan_requests(
 
 
 def poll(
-    lake: Lakehouse, endpoints: DataFrame, run_time: datetime, client: Client | None = None
+    lake: Lakehouse,
+    endpoints: DataFrame,
+    run_time: datetime,
+    client: Client | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Append the endpoints' answers to `landed_pages` and return them. A restart adds nothing."""
     run_time = in_utc(run_time)
     lake.create(EXECUTION_LOG, LOG_COLUMNS)
     base_url = F.regexp_extract("endpoint", r"^(?:\w+://)?(.*)/", 1)
+    log = lake.read(EXECUTION_LOG)
     requests = (
-        plan_requests(endpoints, lake.read(EXECUTION_LOG), run_time.date())
+        plan_requests(endpoints, log, run_time.date(), lookback_days, page_size)
         .select(F.url_encode(base_url).alias("server"), "resource_name", "request_url")
         # A fixed number, because adaptive execution would give so few rows to a single task.
         .repartition(shuffle_partitions(lake.spark), "request_url")

@@ -1,49 +1,61 @@
 """The daily job: landed pages to bronze, bronze to silver history, silver to gold."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from clinlake.concurrency import run_together
 from clinlake.functions.times import in_utc
 from clinlake.plans.gold import refresh_gold
 from clinlake.plans.ingestion import ingest_pages
+from clinlake.plans.report import RunReport
 from clinlake.plans.silver import refresh_silver
-from clinlake.quality.tables import gold_quality, silver_quality
+from clinlake.quality.tables import gold_quality
 from clinlake.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
 
 def refresh_lakehouse(
-    lake: Lakehouse, pages: DataFrame, run_time: datetime, full: bool = False
-) -> dict[str, int]:
-    """Run the three stages in order, validate, and return the row count of each gold table.
-
-    A stage that fails raises its error and keeps the later ones from running. Running the job again
-    is always safe: it does what is left, and after a complete run it changes nothing.
+    lake: Lakehouse,
+    pages: DataFrame,
+    run_time: datetime,
+    full: bool = False,
+    deliver: Callable[[RunReport], None] = lambda report: None,
+) -> RunReport:
+    """Run the three stages in order, validate, and log and return a report of the run.
+
+    A stage that fails raises its error and keeps the later ones from running; the report is logged
+    and passed to `deliver` in any case. Running the job again is always safe: it does what is left,
+    and after a complete run it changes nothing.
+    """
+    report = RunReport(lake.spark, ["ingestion", "silver", "gold"])
+    try:
+        with report.step("run"):
+            with report.step("ingestion") as stage:
+                stage.rows_written, report.failed_fetches = ingest_pages(lake, pages)
+            with report.step("silver") as stage:
+                merges = refresh_silver(lake, run_time, full)
+                stage.rows_written = sum(merge.new_keys + merge.changed_keys for merge in merges)
+            with report.step("gold") as stage:
+                refresh_gold(lake, in_utc(run_time).date(), full)
+                report.gold_rows = validate(lake)
+                stage.rows_written = sum(filter(None, report.gold_rows.values()))
+    finally:
+        deliver(report)
+        report.log()
+    return report
+
+
+def validate(lake: Lakehouse) -> dict[str, int | None]:
+    """Log and return the size of each gold table, warning of null or repeated keys.
+
+    Gold holds exactly the current silver rows, so this also finds the keys that are current twice.
     """
-    ingest_pages(lake, pages, run_time)
-    refresh_silver(lake, run_time, full)
-    refresh_gold(lake, in_utc(run_time).date(), full)
-    return validate(lake)
-
-
-def validate(lake: Lakehouse) -> dict[str, int]:
-    """Log the size of each silver and gold table, warning of null or repeated keys."""
-    silver, gold = run_together(
-        lake.spark, silver_quality(lake.silver()).collect, gold_quality(lake).collect
-    )
-    for row in silver:
-        table = f"silver_{row.resource_name.lower()}"
-        _report(table, row.total_records, row.null_key_records, row.duplicate_current_ids)
-    for row in gold:
-        _report(row.table_name, row.total_records, row.null_ids, row.duplicate_ids)
-    return {row.table_name: row.total_records for row in gold}
-
-
-def _report(table: str, rows: int | None, null_keys: int | None, repeated_keys: int | None) -> None:
-    log.info("%s: %s rows", table, rows)
-    if null_keys or repeated_keys:
-        log.warning("%s: %d null keys, %d keys current twice", table, null_keys, repeated_keys)
+    tables = gold_quality(lake).collect()
+    for name, rows, null_keys, repeated_keys in tables:
+        log.info("%s: %s rows", name, rows)
+        if null_keys or repeated_keys:
+            log.warning("%s: %d null keys, %d keys current twice", name, null_keys, repeated_keys)
+    return {row.table_name: row.total_records for row in tables}

@@ -2,23 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.concurrency import run_each
-from clinlake.frames import PerResource, literal_rows, stack_resources
-from clinlake.functions.times import in_utc
+from clinlake.frames import PerResource, literal_rows, stack_resources, union_all
+from clinlake.functions.times import in_utc, month_of
 from clinlake.operators.history import as_versions, classify_changes, close_versions, current_state
-from clinlake.operators.sieve import sieve
+from clinlake.operators.skew import is_small, tightened
 from clinlake.plans.records import latest_records
 from clinlake.quality.tables import silver_quality
 from clinlake.resources import RESOURCES, Resource
-from clinlake.schemas import BRONZE_TABLES
-from clinlake.sources.lakehouse import Lakehouse, Mark, Version
-from clinlake.sources.scratch import Stored, measured, store, store_in
+from clinlake.schemas import BRONZE_TABLES, CLOSED, PART, silver_columns
+from clinlake.sources.lakehouse import PLACE, Lakehouse, Mark, current_rows
+from clinlake.sources.scratch import Stored, measured, store
 
 _WRITER = "bronze"
 
@@ -29,9 +29,9 @@ log = logging.getLogger(__name__)
 class Merge:
     """What one merge did.
 
-    It `examined` some bronze rows and inserted the `changes`. `before` are the rows that were
-    current in the silver `version` it started from. These three are None where nothing was
-    compared: on a first load, or when bronze had no news.
+    It `examined` some bronze rows and inserted the `changes` into the silver table that had the
+    fingerprint `before`. Both are None where nothing was compared: on a first load, or when bronze
+    had no news. `rewritten` has the former rows of the places where it closed any.
     """
 
     resource: Resource
@@ -40,8 +40,8 @@ class Merge:
     new_keys: int = 0
     changed_keys: int = 0
     changes: Stored | None = None
-    before: DataFrame | None = None
-    version: int | None = None
+    before: str | None = None
+    rewritten: DataFrame | None = None
 
 
 def refresh_silver(lake: Lakehouse, run_time: datetime, full: bool = False) -> list[Merge]:
@@ -55,37 +55,59 @@ def merge_resource(
 ) -> Merge:
     """Bring one silver table up to date from its bronze table, creating it if it is missing.
 
-    Changed versions are closed and new ones inserted in a single commit, so no reader or restart
-    ever finds a key without its current row. Only what bronze gained since the last merge is
-    examined; ask for a `full` merge after silver was edited by other means.
+    Changed versions are closed and new ones inserted in a single write, so no restart ever finds a
+    key without its current row. Only bronze files written since the last merge count as news; ask
+    for a `full` merge after older files were copied in, or silver was edited by other means.
     """
-    (loads,) = lake.require(resource.bronze_table)
-    mark = Mark(_WRITER, loads.folders[-1] if loads.folders else "")
-    bronze = lake.scan(loads.folders, loads.columns)
-    last_merged = lake.position(resource.silver_table, _WRITER)
-    if not lake.exists(resource.silver_table):
+    table, bronze = resource.silver_table, lake.scan(resource.bronze_table)
+    merged_until = lake.position(table, _WRITER)
+    is_catch_up = merged_until is not None and not full
+    written_until, earliest = _news(bronze, merged_until if is_catch_up else None)
+    mark = Mark(_WRITER, written_until or 0)
+    if not lake.exists(table):
         merge = _first_load(lake, resource, bronze, in_utc(run_time), mark)
-    elif full or last_merged not in loads.folders:
-        merge = _merge_changes(lake, resource, bronze, in_utc(run_time), mark, sparse=False)
-    elif (news := _news(lake, loads, last_merged)) is not None:
-        merge = _merge_changes(lake, resource, news, in_utc(run_time), mark, sparse=True)
-    else:
+    elif not is_catch_up:
+        merge = _merge_changes(lake, resource, bronze, in_utc(run_time), mark, has_few_keys=False)
+    elif earliest is None:
         merge = Merge(resource, bronze.limit(0))
-    log.info("%s: %d new, %d changed", resource.silver_table, merge.new_keys, merge.changed_keys)
+    else:
+        # A new row competes only with rows extracted as late as itself, even if it is days late.
+        recent = bronze.filter(f"extraction_timestamp >= timestamp_micros({earliest}L)")
+        merge = _merge_changes(lake, resource, recent, in_utc(run_time), mark, has_few_keys=True)
+    log.info("%s: %d new, %d changed", table, merge.new_keys, merge.changed_keys)
     return merge
 
 
+def in_partitions(history: DataFrame) -> DataFrame:
+    """Partition current rows by the month in which they opened, and keep all others apart.
+
+    Most changes are to recent records, so a merge leaves older months alone. Closed rows are never
+    written again.
+    """
+    month = F.coalesce(month_of("effective_start_date"), F.lit("undated"))
+    return history.withColumn(PART, F.when(F.col("is_current"), month).otherwise(CLOSED))
+
+
+def store_versions(versions: DataFrame) -> Stored:
+    """Keep new versions for `write_history`, and gather the `places` of the rows they replace."""
+    return store(versions, "versions", places=F.array_distinct(F.flatten(F.collect_set("places"))))
+
+
 def write_history(
     lake: Lakehouse, resource: Resource, versions: Stored, replacing: str, mark: Mark
-) -> None:
-    """Add the stored `versions`, and close the current rows of those for which `replacing` holds.
+) -> DataFrame | None:
+    """Add the `versions`, and close the current rows of those for which `replacing` holds.
 
-    Closed rows move to the archive and are never rewritten again.
+    Only the places that hold such rows are written again. Their former rows are returned.
     """
-    table = resource.silver_table
-    closing = versions.filter(replacing).select(resource.key, "created_timestamp AS closed_at")
-    kept = close_versions(lake.read_unarchived(table), closing, resource.key)
-    lake.replace_unarchived(table, kept, F.expr("is_current IS NOT TRUE"), [versions.folder], mark)
+    table, places = resource.silver_table, versions.measures["places"]
+    parts = [versions.rows.select(*silver_columns(resource))]
+    if places := lake.places_to_rewrite(table, places):
+        closing = versions.filter(replacing).select(resource.key, "created_timestamp AS closed_at")
+        stored = lake.rows_at(lake.describe(table), places)
+        parts.insert(0, close_versions(stored, closing, resource.key))
+    former = lake.rewrite(table, places, in_partitions(union_all(parts)), mark)
+    return lake.rows_at(former, places) if places else None
 
 
 def merge_report(lake: Lakehouse, merges: Sequence[Merge]) -> DataFrame:
@@ -126,20 +148,22 @@ def preview_changes(bronze: PerResource, silver: PerResource) -> DataFrame:
     return stack_resources({resource: preview(resource) for resource in bronze})
 
 
-def _news(lake: Lakehouse, bronze: Version, last_merged: str) -> DataFrame | None:
-    """The bronze rows that can change the outcome of the last merge; None if there are none.
+def stored_state(lake: Lakehouse, resource: Resource, keys: Stored | None = None) -> DataFrame:
+    """The `current_state` of the current keys, with the `places` of their rows.
 
-    A new row competes only with rows extracted as late as itself. So it is enough to go back to
-    the earliest extraction among the new rows, even when a batch arrives days late.
+    If only some `keys` matter and they are few enough to broadcast, no others are shuffled.
     """
-    if last_merged == bronze.folders[-1]:
-        return None
-    appended = lake.scan(bronze.folders[bronze.folders.index(last_merged) + 1 :], bronze.columns)
-    (earliest,) = appended.selectExpr("unix_micros(min(extraction_timestamp))").first()
-    if earliest is None:
-        return None
-    rows = lake.scan(bronze.folders, bronze.columns)
-    return rows.filter(f"extraction_timestamp >= timestamp_micros({earliest}L)")
+    current = current_rows(lake.located(resource.silver_table))
+    if keys and is_small(keys := tightened(keys)):
+        current = current.join(F.broadcast(keys.rows), resource.key, "semi")
+    return current_state(current, resource.key, F.collect_set(PLACE).alias("places"))
+
+
+def _news(bronze: DataFrame, since: int | None) -> tuple[int | None, int | None]:
+    """Of the files written after an instant, or all: the last write and the earliest extraction."""
+    written = F.unix_micros("_metadata.file_modification_time")
+    new = bronze if since is None else bronze.filter(written > since)
+    return new.select(F.max(written), F.min(F.unix_micros("extraction_timestamp"))).collect()[0]
 
 
 def _first_load(
@@ -147,7 +171,7 @@ def _first_load(
 ) -> Merge:
     versions = as_versions(latest_records(bronze, resource), F.lit(run_time))
     versions, counts = measured(versions, source_keys=F.count("*"), new_keys=F.count("*"))
-    lake.replace(resource.silver_table, versions, mark)
+    lake.replace(resource.silver_table, in_partitions(versions), mark)
     return Merge(resource, bronze, **counts.get)
 
 
@@ -157,30 +181,19 @@ def _merge_changes(
     bronze: DataFrame,
     run_time: datetime,
     mark: Mark,
-    sparse: bool,
+    has_few_keys: bool,
 ) -> Merge:
-    """If the rows are `sparse` in the table's keys, the other keys are kept out of the shuffle."""
-    table = resource.silver_table
-    stored, before = lake.version(table), lake.current(resource)
-    records, compared = latest_records(bronze, resource), before
-    if sparse:
+    records, keys = latest_records(bronze, resource), None
+    if has_few_keys:
         latest = store(records, "records")
-        records, (compared, _) = latest.rows, sieve(before, latest, resource.key)
+        records, keys = latest.rows, latest.select(resource.key)
     classified, counts = measured(
-        classify_changes(records, compared, resource.key),
+        classify_changes(records, stored_state(lake, resource, keys), resource.key),
         source_keys=F.count("*"),
         new_keys=F.expr("count_if(change = 'new')"),
         changed_keys=F.expr("count_if(change = 'changed')"),
     )
     versions = as_versions(classified.filter("change != 'unchanged'"), F.lit(run_time))
-    changes = store_in(lake.new_folder(table), versions)
-    merge = Merge(
-        resource, bronze, **counts.get, changes=changes, before=before, version=stored.number
-    )
-    if merge.changed_keys:
-        write_history(lake, resource, changes, "change = 'changed'", mark)
-    elif merge.new_keys:
-        lake.commit(table, replace(stored, folders=[*stored.folders, changes.folder]), mark)
-    elif not lake.has_mark(table, mark):
-        lake.commit(table, stored, mark)
-    return merge
+    changes, before = store_versions(versions), lake.fingerprint(resource.silver_table)
+    former = write_history(lake, resource, changes, "change = 'changed'", mark)
+    return Merge(resource, bronze, **counts.get, changes=changes, before=before, rewritten=former)

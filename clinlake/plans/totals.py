@@ -12,7 +12,7 @@ from clinlake.plans.silver import Merge
 from clinlake.resources import PATIENT, RESOURCES
 from clinlake.schemas import SILVER_TABLES
 from clinlake.sources.lakehouse import Lakehouse, Mark
-from clinlake.sources.scratch import materialize
+from clinlake.sources.scratch import store
 
 PATIENT_TOTALS = "patient_totals"
 
@@ -32,9 +32,8 @@ class StaleTotalsError(RuntimeError):
 
 def rebuild_patient_totals(lake: Lakehouse) -> None:
     """Count all current facts, and store one row per current patient."""
-    mark = _mark([version.number for version in lake.require(*SILVER_TABLES)])
+    mark = _mark(map(lake.fingerprint, SILVER_TABLES))
     patients = lake.current(PATIENT).select("patient_id").distinct()
-    lake.create(PATIENT_TOTALS, _TOTAL_COLUMNS, keys=["patient_id"])
     lake.replace(PATIENT_TOTALS, with_fact_totals(patients, lake.current_facts()), mark)
 
 
@@ -45,12 +44,12 @@ def update_patient_totals(lake: Lakehouse, merges: Sequence[Merge]) -> DataFrame
     one away. Only new patients are counted from scratch, as their facts may have arrived earlier.
     Applying the same merges again changes nothing.
     """
-    now = [version.number for version in lake.require(*SILVER_TABLES)]
+    now = [lake.fingerprint(table) for table in SILVER_TABLES]
     changes = [empty_rows(lake.spark, _CHANGE_COLUMNS)]
     if lake.has_mark(PATIENT_TOTALS, _mark(now)):
         return changes[0]
     compared = {merge.resource: merge for merge in merges if merge.changes}
-    before = [compared[r].version if r in compared else n for r, n in zip(RESOURCES, now)]
+    before = [compared[r].before if r in compared else n for r, n in zip(RESOURCES, now)]
     if not lake.has_mark(PATIENT_TOTALS, _mark(before)):
         raise StaleTotalsError(f"{PATIENT_TOTALS} doesn't show the state before these merges")
 
@@ -58,13 +57,14 @@ def update_patient_totals(lake: Lakehouse, merges: Sequence[Merge]) -> DataFrame
         changes.append(_inserted(lake, compared.pop(PATIENT)))
     if compared:
         changes.append(_updated(lake.read(PATIENT_TOTALS), compared.values()))
-    changed = materialize(union_all(changes), "total_changes")
-    lake.upsert(PATIENT_TOTALS, changed.select(*_TOTAL_COLUMNS), _mark(now))
-    return changed
+    changed = store(union_all(changes), "total_changes")
+    totals = changed.rows.select(*_TOTAL_COLUMNS)
+    lake.upsert(PATIENT_TOTALS, totals, changed.select("patient_id"), _mark(now))
+    return changed.rows
 
 
-def _mark(silver_versions: Sequence[int]) -> Mark:
-    return Mark(_WRITER, str(list(silver_versions)))
+def _mark(silver_fingerprints: Iterable[str]) -> Mark:
+    return Mark(_WRITER, " ".join(silver_fingerprints))
 
 
 def _inserted(lake: Lakehouse, merge: Merge) -> DataFrame:
@@ -94,12 +94,13 @@ def _updated(totals: DataFrame, merges: Iterable[Merge]) -> DataFrame:
 
 
 def _signed_rows(merge: Merge) -> DataFrame:
-    key = merge.resource.key
-    closing = merge.changes.filter("change = 'changed'").select(key)
-    closed = lookup_join(merge.before.select(key, "patient_id"), closing, [key], "semi")
-
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         deltas = (f"{sign if r is merge.resource else 0} AS {name}" for r, name in _DELTAS.items())
         return rows.selectExpr("patient_id", *deltas)
 
-    return signed(merge.changes.rows, 1).unionByName(signed(closed, -1))
+    opened, key = signed(merge.changes.rows, 1), merge.resource.key
+    if merge.rewritten is None:
+        return opened
+    closing = merge.changes.filter("change = 'changed'").select(key)
+    closed = lookup_join(merge.rewritten.filter("is_current"), closing, [key], "semi")
+    return opened.unionByName(signed(closed, -1))

@@ -1,7 +1,5 @@
 """Jobs that tidy up or rebuild stored tables: quarantine, compaction, repair and backfill."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +8,11 @@ from clinlake.frames import PerResource, stack_resources
 from clinlake.operators.history import rechain, successive_versions
 from clinlake.operators.ranking import latest_per_key
 from clinlake.plans.records import daily_records
+from clinlake.plans.silver import in_partitions
 from clinlake.quality.bronze import with_rejection_reason
 from clinlake.resources import RESOURCES, Resource
-from clinlake.sources.lakehouse import Lakehouse
+from clinlake.sources.catalog import Table
+from clinlake.sources.lakehouse import EVERYWHERE, Lakehouse
 
 QUARANTINE = "bronze_quarantine"
 
@@ -33,14 +33,13 @@ def quarantine_bronze(lake: Lakehouse) -> DataFrame:
     """Split bronze, in one pass, into accepted tables and a quarantine table, which is returned."""
     checked = with_rejection_reason(stack_resources(lake.bronze()))
     routed = checked.selectExpr("*", "IF(reason IS NULL, resource_name, 'rejected') AS route")
-    folders = lake.stage_routed(routed, lake.new_folder(QUARANTINE))
+    staged = lake.stage(QUARANTINE, routed, by=["route"]).location
 
-    columns = dict(checked.dtypes)
     bronze_columns = dict(checked.drop("resource_name", "reason").dtypes)
     for resource in RESOURCES:
-        accepted = folders.get(resource.name, [])
-        lake.replace_staged(accepted_table(resource), accepted, bronze_columns)
-    lake.replace_staged(QUARANTINE, folders.get("rejected", []), columns)
+        accepted = Table(f"{staged}/route={resource.name}", bronze_columns)
+        lake.commit(accepted_table(resource), accepted, EVERYWHERE)
+    lake.commit(QUARANTINE, Table(f"{staged}/route=rejected", dict(checked.dtypes)), EVERYWHERE)
     return lake.read(QUARANTINE)
 
 
@@ -69,11 +68,10 @@ def compact_bronze(lake: Lakehouse) -> PerResource:
 
     def compact(resource: Resource) -> DataFrame:
         bronze, table = lake.read(resource.bronze_table), compacted_table(resource)
-        rows = distinct_payloads(bronze)
-        folder, columns = lake.stage(rows, table), dict(rows.dtypes)
-        if not holds_same_payloads(bronze, lake.scan([folder], columns)):
+        staged = lake.stage(table, distinct_payloads(bronze))
+        if not holds_same_payloads(bronze, lake.rows_at(staged, EVERYWHERE)):
             raise VerificationError(f"compaction of {resource.bronze_table} lost payloads")
-        lake.replace_staged(table, [folder], columns)
+        lake.commit(table, staged, EVERYWHERE)
         return lake.read(table)
 
     return dict(zip(RESOURCES, run_each(lake.spark, compact, RESOURCES)))
@@ -100,29 +98,13 @@ def backfill_history(lake: Lakehouse, resource: Resource) -> DataFrame:
     return _replace_history(lake, resource, versions)
 
 
-def superseded_folders(lake: Lakehouse) -> list[str]:
-    """The data folders that no table shows any more, or never did because their job was stopped.
-
-    The library deletes nothing. These can be expired while no job runs and no copy is in use.
-    """
-    shown = {path for v in lake.require(*lake.tables()) for path in (*v.folders, *v.archive)}
-
-    def unused_below(folder: str) -> Iterator[str]:
-        names = (name for name in lake.files.names_in(folder) if not name.startswith(("_", ".")))
-        for path in sorted({f"{folder}/{name}" for name in names} - shown):
-            partly_shown = any(other.startswith(f"{path}/") for other in shown)
-            yield from unused_below(path) if partly_shown else [path]
-
-    return list(unused_below(f"{lake.root}/data"))
-
-
 def _replace_history(lake: Lakehouse, resource: Resource, versions: DataFrame) -> DataFrame:
     """Write, check and commit numbered versions. They are returned with their numbers."""
     table = resource.silver_table
-    folder = lake.stage(versions, table)
-    written = lake.scan([folder], dict(versions.dtypes))
-    current_rows = written.groupBy(resource.key).agg(F.count_if("is_current").alias("current_rows"))
-    if not current_rows.filter("current_rows != 1").isEmpty():
+    staged = lake.stage(table, in_partitions(versions))
+    keys = lake.rows_at(staged, EVERYWHERE).groupBy(resource.key)
+    if not keys.agg(F.count_if("is_current").alias("rows")).filter("rows != 1").isEmpty():
         raise VerificationError(f"a key of the new {table} lacks a single current row")
-    lake.replace_staged(table, [folder], dict(versions.drop("version_number").dtypes))
-    return written
+    shown = {name: kind for name, kind in staged.columns.items() if name != "version_number"}
+    lake.commit(table, staged._replace(columns=shown), EVERYWHERE)
+    return lake.rows_at(lake.describe(table)._replace(columns=staged.columns), EVERYWHERE)

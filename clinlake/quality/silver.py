@@ -7,7 +7,7 @@ from clinlake.frames import PerResource, stack_resources, union_all, with_column
 from clinlake.functions.numbers import number
 from clinlake.functions.text import record_hash
 from clinlake.functions.times import instant, is_partial_date, written_date
-from clinlake.operators.history import classify_changes
+from clinlake.operators.history import classify_changes, current_state
 from clinlake.plans.records import latest_records
 from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
 
@@ -85,7 +85,7 @@ def untracked_changes(
     """Keys that a merge leaves alone although `column`, which isn't hashed, has a new value."""
     key = resource.key
     skipped = (
-        classify_changes(latest_records(bronze, resource), current, key)
+        classify_changes(latest_records(bronze, resource), current_state(current, key), key)
         .filter("change = 'unchanged'")
         .selectExpr(key, f"{column} AS source_value", "extraction_timestamp AS source_extracted")
     )

@@ -1,6 +1,7 @@
 """Gates between the stages: which tables exist, how large they are, and whether keys are sound."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from clinlake.frames import PerResource, empty_rows, literal_rows, stack_resources, union_all
 from clinlake.resources import PATIENT, RESOURCES
 from clinlake.schemas import BRONZE_TABLES, EXECUTION_LOG, GOLD_TABLES, SILVER_TABLES
+from clinlake.sources.catalog import define_database, define_table
 from clinlake.sources.lakehouse import Lakehouse
 
 LAYERS = {
@@ -24,12 +26,21 @@ log = logging.getLogger(__name__)
 
 
 def table_inventory(lake: Lakehouse) -> DataFrame:
-    """One row per expected table: whether it is present, its rows, and how grave its absence is."""
+    """One row per expected table: whether it is present, its rows, and how grave its absence is.
+
+    The catalog is asked for each. Exports aren't in it, so a private database gets an entry for
+    every table that the lakehouse can read.
+    """
+    spark, private = lake.spark, lake.copy([])
+    define_database(spark, private.database, private.root)
+    for table in LAYERS:
+        if found := lake.describe(table):
+            define_table(spark, private.name(table), found)
 
     def entry(table: str, layer: str) -> DataFrame:
-        present = lake.exists(table)
+        present = spark.catalog.tableExists(private.name(table))
         verdict = "ok" if present else "error" if layer in REQUIRED_LAYERS else "warning"
-        rows = lake.read(table) if present else lake.spark.range(1, numPartitions=1)
+        rows = spark.table(private.name(table)) if present else spark.range(1, numPartitions=1)
         return rows.selectExpr(
             f"'{table}' AS table_name",
             f"'{layer}' AS layer",
@@ -41,15 +52,16 @@ def table_inventory(lake: Lakehouse) -> DataFrame:
     return union_all(entry(table, layer) for table, layer in LAYERS.items())
 
 
-def stored_row_counts(lake: Lakehouse) -> DataFrame:
-    """The rows of every table of the daily job, and for silver how many of them are current."""
+def stored_row_counts(lake: Lakehouse, layers: Mapping[str, str] = LAYERS) -> DataFrame:
+    """The rows that SQL finds under each name, and for silver how many of them are current."""
     return union_all(
-        lake.read(table).selectExpr(
+        lake.spark.table(lake.name(table)).selectExpr(
             f"'{table}' AS table_name",
+            f"'{layer}' AS layer",
             "count(*) AS row_count",
             f"{'count_if(is_current)' if layer == 'silver' else 'bigint(NULL)'} AS current_rows",
         )
-        for table, layer in LAYERS.items()
+        for table, layer in layers.items()
     )
 
 

@@ -18,6 +18,7 @@ from clinlake.queries import (
     history,
     identity,
     landing,
+    privacy,
     runs,
     silver,
     streams,
@@ -35,6 +36,7 @@ TOPICS = (
     gold,
     clinical,
     identity,
+    privacy,
     estimates,
     streams,
 )
@@ -55,8 +57,11 @@ def expected_result_sql(name: str) -> str | None:
 
     The statement reads the tables as views under their own names, in a session set to UTC.
     """
-    folder = files(__name__) / "sql"
-    if not (statement := folder / f"{name}.sql").is_file():
-        return None
-    shared = (folder / "typed_tables.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    statement = files(__name__) / "sql" / f"{name}.sql"
+    return with_typed_tables(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_typed_tables(statement: str) -> str:
+    """Put the parsed and typed forms of the tables before a DuckDB statement that reads them."""
+    shared = (files(__name__) / "sql" / "typed_tables.sql").read_text("utf-8")
+    return f"{shared}\nSELECT * FROM (\n{statement})"

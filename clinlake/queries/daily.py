@@ -4,15 +4,25 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.plans.drill import refresh_with_stops
-from clinlake.plans.gold import refresh_gold
+from clinlake.concurrency import run_each
+from clinlake.frames import union_all
+from clinlake.plans.drill import confirm_finished, refresh_with_stops
+from clinlake.plans.gold import VIEWS, refresh_gold
 from clinlake.plans.ingestion import ingest_pages, ingestion_report
 from clinlake.plans.refresh import refresh_lakehouse
 from clinlake.plans.silver import merge_report, refresh_silver
-from clinlake.quality.tables import gold_quality, stored_row_counts, table_inventory
+from clinlake.quality.tables import LAYERS, gold_quality, stored_row_counts, table_inventory
 from clinlake.queries.settings import RUN_DATE, RUN_TIME
-from clinlake.schemas import LANDED_PAGES, PATIENT_SUMMARY
+from clinlake.schemas import (
+    BRONZE_TABLES,
+    EXECUTION_LOG,
+    LANDED_PAGES,
+    PATIENT_SUMMARY,
+    SILVER_TABLES,
+)
+from clinlake.sources.catalog import define_database
 from clinlake.sources.lakehouse import Lakehouse
+from clinlake.sources.scratch import materialize
 
 
 def lakehouse_refresh(
@@ -38,19 +48,60 @@ def lakehouse_refresh_restart(
     """
     lake = Lakehouse(spark, root).copy()
     refresh_with_stops(lake, lake.read(LANDED_PAGES), run_time)
-    return stored_row_counts(lake)
+    confirm_finished(lake, lake.read(LANDED_PAGES), run_time)
+    return stored_row_counts(lake).select("table_name", "row_count", "current_rows")
 
 
-def ingest_pages_to_bronze(
+def catalog_tables_refresh(
     spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
+    """Run the daily job on the ordinary tables of a catalog database, and count their rows.
+
+    The job is given only the database's name, and takes its tables as they are. One row per table
+    and view, each read by its name before and after, as any user of SQL would read it.
+    """
+    source = Lakehouse(spark, root)
+    private = source.copy([])
+    define_database(spark, private.database, private.root)
+    inputs = (*BRONZE_TABLES, EXECUTION_LOG, *SILVER_TABLES)
+    run_each(spark, lambda table: source.read(table).write.saveAsTable(private.name(table)), inputs)
+
+    lake = Lakehouse.of_database(spark, private.database)
+    before = materialize(stored_row_counts(lake, {name: LAYERS[name] for name in inputs}), "counts")
+    refresh_lakehouse(lake, source.read(LANDED_PAGES), run_time)
+    after = stored_row_counts(lake, LAYERS | dict.fromkeys(VIEWS, "view"))
+    earlier = before.selectExpr("table_name", "row_count AS rows_before")
+    return after.join(earlier, "table_name", "left").selectExpr(
+        *("table_name AS object_name", "layer"),
+        *("rows_before", "row_count AS rows_after", "current_rows"),
+    )
+
+
+def daily_run_report(spark: SparkSession, root: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Show the reports of a daily run whose silver stage fails, and of the run that follows it.
+
+    One row per stage, for the run as a whole, and for each fetch that a run found failed. The job
+    logs the start, end and duration of each step beside these rows.
+    """
+    lake = Lakehouse(spark, root).copy()
+    reports = refresh_with_stops(lake, lake.read(LANDED_PAGES), run_time, stops=[SILVER_TABLES])
+    return union_all(
+        report.rows().selectExpr(
+            *(f"{number}L AS run_number", "step", "resource_name", "extraction_timestamp"),
+            *("status", "rows_written", "error_message"),
+        )
+        for number, report in enumerate(reports, 1)
+    )
+
+
+def ingest_pages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Append the landed pages to bronze and the log, and report the outcome of each fetch.
 
     A fetch with an unreadable page fails as a whole, so that bronze never holds half an answer.
     Each row also gives the size of its bronze table after the load.
     """
     lake = Lakehouse(spark, root).copy()
-    ingest_pages(lake, lake.read(LANDED_PAGES), run_time)
+    ingest_pages(lake, lake.read(LANDED_PAGES))
     return ingestion_report(lake)
 
 
@@ -75,8 +126,10 @@ def silver_incremental_refresh(
     little of bronze had to be examined for that.
     """
     lake = Lakehouse(spark, root).copy()
+    # An export's rows would count as news when the first append turns it into a table.
+    run_each(spark, lambda table: lake.replace(table, lake.read(table)), BRONZE_TABLES)
     refresh_silver(lake, run_time)
-    ingest_pages(lake, lake.read(LANDED_PAGES), run_time)
+    ingest_pages(lake, lake.read(LANDED_PAGES))
     return merge_report(lake, refresh_silver(lake, run_time))
 
 

@@ -1,6 +1,6 @@
 """Names and declared columns of the stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from clinlake.resources import RESOURCES, Resource
 
@@ -15,6 +15,10 @@ BRONZE_TABLES = tuple(resource.bronze_table for resource in RESOURCES)
 SILVER_TABLES = tuple(resource.silver_table for resource in RESOURCES)
 GOLD_TABLES = (*(resource.gold_table for resource in RESOURCES), PATIENT_SUMMARY, CLINICAL_SUMMARY)
 
+# A column that only partitions its table. In silver, all rows that aren't current share one value.
+PART = "part"
+CLOSED = "closed"
+
 PAGE_COLUMNS = {
     "file_path": "string",
     "resource_name": "string",
@@ -94,6 +98,11 @@ DECLARED_COLUMNS: Mapping[str, Columns] = {
 }
 
 
+def partitioning(columns: Collection[str]) -> list[str]:
+    """What a new table with these columns is partitioned by."""
+    return [PART] if PART in columns else []
+
+
 def quoted(name: str) -> str:
     """A name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,48 +1,46 @@
-"""Publishing lakehouse tables and views in the Spark catalog, for people and tools that use SQL."""
+"""Parquet tables in the Spark catalog."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from clinlake.schemas import ddl, quoted
-from clinlake.sources.lakehouse import Lakehouse
+from pyspark.sql import SparkSession
 
+from clinlake.schemas import Columns, ddl, quoted
 
-def catalog_name(lake: Lakehouse, name: str) -> str:
-    return f"{quoted(lake.database)}.{quoted(name)}" if lake.database else quoted(name)
 
+class Table(NamedTuple):
+    """Where a table's files lie, all its columns, and those by which its folders are named."""
 
-def register_tables(lake: Lakehouse, tables: Iterable[str]) -> None:
-    """Make the tables, as they are now, available to this session's SQL under their own names."""
-    for table in tables:
-        lake.read(table).createOrReplaceTempView(quoted(table))
+    location: str
+    columns: Columns
+    partitioning: Sequence[str] = ()
 
 
-def publish_table(lake: Lakehouse, table: str) -> None:
-    """Point the catalog at the newest version of a table that is always replaced as a whole."""
-    if not lake.database:
-        register_tables(lake, [table])
-        return
-    spark, name = lake.spark, catalog_name(lake, table)
-    (version,) = lake.require(table)
-    (folder,) = version.folders
-    location = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def describe_table(spark: SparkSession, name: str) -> Table:
+    """What the catalog knows of a table, which must be plain Parquet."""
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+    if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
+        raise ValueError(f"{name} is no Parquet table without buckets")
+    columns = dict(spark.table(name).dtypes)
+    return Table(details["location"], columns, details.get("partition_columns", []))
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(lake.database)}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a managed table or a view")
-        if spark.table(name).dtypes == list(version.columns.items()):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-        # Dropping an external table removes only its catalog entry.
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl(version.columns)}) USING parquet LOCATION {location}")
 
+def define_database(spark: SparkSession, database: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
 
-def publish_view(lake: Lakehouse, view: str, table: str) -> None:
-    """Create or replace a view that follows a published table through its rebuilds.
 
-    A temporary view follows only new rows; publish it again when the table's columns change.
-    """
-    name = catalog_name(lake, view)
-    head = f"VIEW {name} WITH SCHEMA EVOLUTION" if lake.database else f"TEMPORARY VIEW {name}"
-    lake.spark.sql(f"CREATE OR REPLACE {head} AS SELECT * FROM {catalog_name(lake, table)}")
+def define_table(spark: SparkSession, name: str, table: Table) -> None:
+    """Register a folder as an external table, with the partitions that it has."""
+    partitions = ", ".join(map(quoted, table.partitioning))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet"
+        f" {f'PARTITIONED BY ({partitions})' if partitions else ''}"
+        f" LOCATION {_literal(table.location)}"
+    )
+    if partitions:
+        spark.catalog.recoverPartitions(name)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

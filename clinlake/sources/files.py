@@ -25,11 +25,6 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether any path matches a glob pattern."""
-        system, location = self._locate(pattern)
-        return bool(system.globStatus(location))
-
     def names_in(self, folder: str) -> list[str]:
         """Names directly inside a folder; none if it doesn't exist."""
         system, location = self._locate(folder)
@@ -63,5 +58,17 @@ class Files:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Fails if the target is taken."""
         system, location = self._locate(target)
+        system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(source), location):
             raise FileExistsError(f"cannot move {source} to {target}")
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move the data files below a folder, if it exists, to the same places below another."""
+        if not self.exists(source):
+            self.make_folder(target)
+        elif not self.exists(target):
+            self.move(source, target)
+        else:
+            for name in self.names_in(source):
+                if not name.startswith(("_", ".")):
+                    self.move_contents(f"{source}/{name}", f"{target}/{name}")

@@ -1,136 +1,116 @@
-"""Parquet tables whose writes are atomic and safe to repeat.
+"""Ordinary Parquet tables in one database of the Spark catalog, written so that jobs can restart.
 
-Plain Parquet cannot be overwritten while it is read, and a write that dies leaves part of its
-files behind. So Spark writes every result to a new folder, which becomes visible only when a small
-pointer file names it. No data is ever changed in place or deleted.
+Spark can't overwrite what it is reading, and an append that is run twice doubles its rows. So a
+write goes to a staging folder first, is then noted, and only then moved into its table. A writer
+that finds the note of an unfinished move completes it.
 
-    <root>/data/<name>_<id>/...           rows
-    <root>/versions/<table>/<number>.json the folders and columns of one version
-    <root>/<table>.parquet                optional: an input table's export, taken as version 0
-    <root>/origins.json                   in a copy: the versions that it started from
+    <root>/<table>/               the rows of a table that this library created
+    <root>/<table>.parquet        optional: an export that stands in until the table is written
+    <root>/_staging/              rows on their way into a table
+    <root>/_superseded/           what writes have replaced, until someone expires it
+    <root>/_writes/<table>.json   the note of the last write, with each job's restart mark
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from hashlib import sha256
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.frames import PerResource, empty_rows
+from clinlake.frames import PerResource, union_all
+from clinlake.operators.skew import lookup_join
 from clinlake.resources import FACTS, RESOURCES, Resource
-from clinlake.schemas import DECLARED_COLUMNS, Columns, ddl
+from clinlake.schemas import CLOSED, DECLARED_COLUMNS, PART, Columns, ddl, partitioning, quoted
+from clinlake.sources.catalog import Table, define_database, define_table, describe_table
 from clinlake.sources.files import Files
-from clinlake.sources.scratch import scratch_folder
+from clinlake.sources.scratch import Stored, scratch_folder
 
-MAX_PENDING_UPSERTS = 16
+# The least that must be written again to change a row: its partition, or else its file.
+PLACE = "_place"
 
-_ORIGINS = "origins.json"
-_REVISION = "_revision"
-_ROUTE = "route"
+# Places are paths below their table's folder, so this is all of a table.
+EVERYWHERE = ("",)
 
 
 class MissingTableError(LookupError):
     """A job needs a table that doesn't exist."""
 
 
+class UnfinishedWriteError(RuntimeError):
+    """A table is being written, or its writer was stopped and has to be run again."""
+
+
 class Mark(NamedTuple):
-    """How far a writer has come. It is stored with the rows, so a repeated write is recognised."""
+    """How far a job has come. It is noted with the write, so a repeated write is recognised."""
 
     writer: str
     position: int | str
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    `archive` holds rows that can never change again, such as closed history. A table with `keys`
-    takes upserts: rows in its later folders supersede earlier rows with the same key.
-    """
-
-    number: int
-    columns: Columns
-    folders: Sequence[str] = ()
-    archive: Sequence[str] = ()
-    keys: Sequence[str] = ()
-    marks: Mapping[str, int | str] = field(default_factory=dict)
-
-
 class Lakehouse:
-    """The tables below one root folder. Each table takes one writer at a time.
+    """The tables of one database. Each takes one writer at a time.
 
-    Gold tables and views are published in the catalog's `database`, or without one as temporary
-    views.
+    Without a `database`, one is named after the root. Tables that the database already has are used
+    where and as they are; their partitions must lie in their folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.qualify(root)
-        self.database = database
+        self.database = database or f"clinlake_{sha256(self.root.encode()).hexdigest()[:16]}"
+        self._borrowed: Mapping[str, Table] = {}
 
-    def copy(self, tables: Sequence[str] = ()) -> Lakehouse:
-        """A private copy of these tables, by default of all, in scratch space.
+    @classmethod
+    def of_database(cls, spark: SparkSession, database: str) -> Lakehouse:
+        return cls(spark, spark.catalog.getDatabase(quoted(database)).locationUri, database)
 
-        Files never change, so the copy shares them with the original and costs next to nothing.
-        """
+    def copy(self, tables: Sequence[str] = tuple(DECLARED_COLUMNS)) -> Lakehouse:
+        """A private lakehouse in scratch space. It reads these tables here until it writes them."""
         copy = Lakehouse(self.spark, scratch_folder(self.spark, "lakehouse"))
-        versions = {table: self.version(table) for table in tables or self.tables()}
-        origins = {table: asdict(version) for table, version in versions.items() if version}
-        self.files.write_new_text(f"{copy.root}/{_ORIGINS}", json.dumps(origins, indent=1))
+        copy._borrowed = {table: found for table in tables if (found := self.describe(table))}
         return copy
 
-    def version(self, table: str) -> Version | None:
-        """The present state of a table; None if it doesn't exist."""
-        folder = f"{self.root}/versions/{table}"
-        if pointers := [name for name in self.files.names_in(folder) if name.endswith(".json")]:
-            return Version(**json.loads(self.files.read_text(f"{folder}/{max(pointers)}")))
-        return self._origins.get(table) or self._export(table)
+    def name(self, table: str) -> str:
+        """A table's or view's full name in SQL."""
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def tables(self) -> list[str]:
-        written = self.files.names_in(f"{self.root}/versions")
-        return sorted(filter(self.exists, {*DECLARED_COLUMNS, *written, *self._origins}))
+        written = (note.partition(".")[0] for note in self.files.names_in(f"{self.root}/_writes"))
+        return sorted(filter(self.exists, {*DECLARED_COLUMNS, *written}))
 
     def exists(self, table: str) -> bool:
-        return self.version(table) is not None
+        return self._in_catalog(table) or self._stand_in(table) is not None
 
-    def require(self, *tables: str) -> list[Version]:
-        """The newest versions of the tables; raises one error that names all missing ones."""
-        versions = [self.version(table) for table in tables]
-        missing = [table for table, version in zip(tables, versions) if version is None]
-        if missing:
+    def require(self, *tables: str) -> None:
+        """Raise one error that names all missing tables."""
+        if missing := [table for table in tables if not self.exists(table)]:
             raise MissingTableError(f"missing in {self.root}: {', '.join(missing)}")
-        return versions
-
-    def position(self, table: str, writer: str) -> int | str | None:
-        """The position of the last mark that a writer left on a table."""
-        version = self.version(table)
-        return version.marks.get(writer) if version else None
-
-    def has_mark(self, table: str, mark: Mark | None) -> bool:
-        return mark is not None and self.position(table, mark.writer) == mark.position
 
-    def scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
-        """Rows of some folders. Files written before a column was added read null in it."""
-        if not folders:
-            return empty_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+    def describe(self, table: str) -> Table | None:
+        if self._in_catalog(table):
+            return describe_table(self.spark, self.name(table))
+        return self._stand_in(table)
 
     def read(self, table: str) -> DataFrame:
-        (version,) = self.require(table)
-        if version.keys and len(version.folders) > 1:
-            return self._read_upserted(version)
-        return self.scan([*version.archive, *version.folders], version.columns)
-
-    def read_unarchived(self, table: str) -> DataFrame:
-        (version,) = self.require(table)
-        return self.scan(version.folders, version.columns)
+        """A table's rows, without the column that only partitions them."""
+        return self.scan(table).drop(PART)
+
+    def scan(self, table: str) -> DataFrame:
+        """A table's rows with all their stored columns."""
+        if self.files.exists(self._note(table, "pending")):
+            raise UnfinishedWriteError(f"a write to {table} in {self.root} isn't finished")
+        if self._in_catalog(table):
+            return self.spark.table(self.name(table))
+        if stand_in := self._stand_in(table):
+            return self.spark.read.schema(ddl(stand_in.columns)).parquet(stand_in.location)
+        raise MissingTableError(f"missing in {self.root}: {table}")
 
     def bronze(self) -> PerResource:
         return {resource: self.read(resource.bronze_table) for resource in RESOURCES}
@@ -139,128 +119,200 @@ class Lakehouse:
         return {resource: self.read(resource.silver_table) for resource in RESOURCES}
 
     def current(self, resource: Resource) -> DataFrame:
-        """The current silver rows of a resource. Archived history isn't even listed."""
-        return self.read_unarchived(resource.silver_table).filter("is_current")
+        return current_rows(self.scan(resource.silver_table)).drop(PART)
 
     def current_facts(self) -> PerResource:
         return {resource: self.current(resource) for resource in FACTS}
 
-    def create(self, table: str, columns: Columns, keys: Sequence[str] = ()) -> None:
+    def located(self, table: str) -> DataFrame:
+        """`scan`, with each row's `PLACE`. A table that has never been written is one place."""
+        place = F.lit("")
+        if self._in_catalog(table):
+            levels = len(self.describe(table).partitioning)
+            pattern = f"((?:/[^/]+){{{levels}}})/[^/]+$" if levels else "(/[^/]+)$"
+            place = F.regexp_extract("_metadata.file_path", pattern, 1)
+        return self.scan(table).withColumn(PLACE, place)
+
+    def places_to_rewrite(self, table: str, places: Sequence[str]) -> Sequence[str]:
+        """The given places, or all of a table that is about to be written for the first time."""
+        return places if self._in_catalog(table) else EVERYWHERE
+
+    def rows_at(self, table: Table, places: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(table.columns))
+        if table.partitioning:
+            reader = reader.option("basePath", table.location)
+        return reader.parquet(*(table.location + unquote(place) for place in places))
+
+    def fingerprint(self, table: str) -> str:
+        """A value that changes whenever anyone changes the table."""
+        return sha256(" ".join(sorted(self.scan(table).inputFiles())).encode()).hexdigest()[:16]
+
+    def position(self, table: str, writer: str) -> int | str | None:
+        """The position of the last mark that a job left on a table, for that job to go on from."""
+        return self._marks(table).get(writer)
+
+    def has_mark(self, table: str, mark: Mark | None) -> bool:
+        marks = self._marks(table)
+        return mark is not None and marks.get(mark.writer) == mark.position
+
+    def create(self, table: str, columns: Columns) -> None:
         """Create an empty table, unless it exists."""
+        self._finish(table)
         if not self.exists(table):
-            self.commit(table, Version(0, columns, keys=keys))
+            empty = Table(self.staging_folder(table), columns, partitioning(columns))
+            self.commit(table, empty)
 
     def append(self, table: str, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows. The table is created if it is missing, and gains any column it lacks."""
         if not self.has_mark(table, mark):
-            self.append_staged(table, [self.stage(rows, table)], dict(rows.dtypes), mark)
+            self.rewrite(table, [], rows, mark)
 
     def replace(self, table: str, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the table's rows and columns."""
         if not self.has_mark(table, mark):
-            self.replace_staged(table, [self.stage(rows, table)], dict(rows.dtypes), mark)
+            self.commit(table, self.stage(table, rows), EVERYWHERE, mark)
 
-    def replace_unarchived(
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the table's rows by Spark's own overwrite, which keeps no superseded copy."""
+        self._finish(table)
+        by = self.describe(table).partitioning if self._in_catalog(table) else None
+        self.commit(table, self.stage(table, rows, by), truncate=True)
+
+    def upsert(
         self,
         table: str,
         rows: DataFrame,
-        archived: Column,
-        added: Sequence[str] = (),
+        keys: Stored,
         mark: Mark | None = None,
+        within: Column | str = "true",
     ) -> None:
-        """Replace all that is outside the archive by `rows` and by the staged folders in `added`.
+        """Remove the rows with these `keys` and add `rows`, rewriting only the keys' places.
 
-        The rows for which `archived` holds go to the archive.
-        """
-        (version,) = self.require(table)
-        route = F.when(archived, "archive").otherwise("open")
-        staged = self.stage_routed(rows.withColumn(_ROUTE, route), self.new_folder(table))
-        folders = [*staged.get("open", []), *added]
-        archive = [*version.archive, *staged.get("archive", [])]
-        self.commit(table, replace(version, folders=folders, archive=archive), mark)
-
-    def upsert(self, table: str, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Replace the rows of the keys that occur in `rows`, writing nothing but `rows`.
-
-        The table must have been created with keys. It is compacted when many upserts are pending.
+        The keys are sought only `within` the partitions that a condition selects.
         """
         if self.has_mark(table, mark):
             return
-        (version,) = self.require(table)
-        if not version.keys:
-            raise ValueError(f"{table} has no keys to upsert by")
-        folder = self.stage(rows.withColumn(_REVISION, F.lit(version.number)), table)
-        self.commit(table, replace(version, folders=[*version.folders, folder]), mark)
-        if len(version.folders) > MAX_PENDING_UPSERTS:
-            self.compact(table)
-
-    def compact(self, table: str) -> None:
-        """Rewrite the table's many small folders as one. Fails if it is written to meanwhile."""
-        (version,) = self.require(table)
-        folder = self.stage(self.read(table), table)
-        self.commit(table, replace(version, folders=[folder], archive=[]))
-
-    def new_folder(self, name: str) -> str:
-        return f"{self.root}/data/{name}_{uuid4().hex}"
-
-    def stage(self, rows: DataFrame, name: str) -> str:
-        """Write rows to a new folder that no table shows yet."""
-        folder = self.new_folder(name)
-        rows.write.parquet(folder)
-        return folder
-
-    def stage_routed(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
-        """Write a new folder with a subfolder per value of the `route` column, in one pass."""
-        rows.write.partitionBy(_ROUTE).parquet(folder)
-        return self.routes(folder)
-
-    def routes(self, folder: str) -> dict[str, list[str]]:
-        """The folders of each route that received rows."""
-        names = (name for name in self.files.names_in(folder) if name.startswith(f"{_ROUTE}="))
-        return {name.removeprefix(f"{_ROUTE}="): [f"{folder}/{name}"] for name in names}
-
-    def append_staged(
-        self, table: str, folders: Iterable[str], columns: Columns, mark: Mark | None = None
-    ) -> None:
-        """`append` for rows that are already written."""
-        if self.has_mark(table, mark):
-            return
-        old = self.version(table) or Version(0, {})
-        clashes = [name for name, kind in columns.items() if old.columns.get(name, kind) != kind]
-        if clashes:
+        names = keys.rows.columns
+        holding = lookup_join(self.located(table).filter(within), keys, names, "semi")
+        places = [place for (place,) in holding.select(PLACE).distinct().collect()]
+        if places:
+            kept = lookup_join(self.rows_at(self.describe(table), places), keys, names, "anti")
+            rows = union_all([kept, rows])
+        self.rewrite(table, places, rows, mark)
+
+    def rewrite(
+        self, table: str, places: Sequence[str], rows: DataFrame, mark: Mark | None = None
+    ) -> Table | None:
+        """Put `rows` in place of what `places` hold, and return where those places now are."""
+        old = self.describe(table)
+        stored = old.columns if old else {}
+        if clashes := [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]:
             raise ValueError(f"{table} stores other types in: {', '.join(clashes)}")
-        grown = replace(old, columns={**old.columns, **columns}, folders=[*old.folders, *folders])
-        self.commit(table, grown, mark)
-
-    def replace_staged(
-        self, table: str, folders: Iterable[str], columns: Columns, mark: Mark | None = None
-    ) -> None:
-        """`replace` for rows that are already written."""
-        old = self.version(table) or Version(0, {})
-        self.commit(table, replace(old, columns=columns, folders=[*folders], archive=[]), mark)
-
-    def commit(self, table: str, version: Version, mark: Mark | None = None) -> None:
-        """Store an edited version as its successor. Fails if another writer got there first."""
-        marks = {**version.marks, **dict([mark] if mark else [])}
-        successor = replace(version, number=version.number + 1, marks=marks)
-        path = f"{self.root}/versions/{table}/{successor.number:012d}.json"
-        self.files.write_new_text(path, json.dumps(asdict(successor), indent=1))
-
-    @cached_property
-    def _origins(self) -> dict[str, Version]:
-        if not self.files.exists(path := f"{self.root}/{_ORIGINS}"):
-            return {}
-        return {name: Version(**v) for name, v in json.loads(self.files.read_text(path)).items()}
-
-    def _export(self, table: str) -> Version | None:
+        if not self._in_catalog(table):
+            whole = union_all([self.scan(table), rows]) if old and not places else rows
+            self.commit(table, self.stage(table, whole), [], mark)
+            return old
+        staged = self.stage(table, rows if PART in stored else rows.drop(PART), old.partitioning)
+        grown = staged._replace(columns={**stored, **staged.columns})
+        return old._replace(location=self.commit(table, grown, places, mark))
+
+    def staging_folder(self, name: str) -> str:
+        return f"{self.root}/_staging/{name}_{uuid4().hex}"
+
+    def stage(self, table: str, rows: DataFrame, by: Sequence[str] | None = None) -> Table:
+        """Write rows to a folder that no table shows yet, by default partitioned as a new table."""
+        by = partitioning(rows.columns) if by is None else by
+        staged = Table(self.staging_folder(table), dict(rows.dtypes), by)
+        rows.write.partitionBy(*by).parquet(staged.location)
+        return staged
+
+    def commit(
+        self,
+        table: str,
+        staged: Table,
+        places: Sequence[str] = (),
+        mark: Mark | None = None,
+        truncate: bool = False,
+    ) -> str:
+        """Move staged rows into the table, and its `places` out, to the folder that is returned."""
+        marks = {**self._marks(table), **dict([mark] if mark else [])}
+        is_known = self._in_catalog(table)
+        location = self.describe(table).location if is_known else f"{self.root}/{table}"
+        note = {
+            "table": staged._replace(location=location),
+            "staged": staged.location,
+            "replaced": [unquote(place) for place in places if is_known],
+            "superseded": f"{self.root}/_superseded/{table}_{uuid4().hex}",
+            "truncate": truncate and is_known,
+            "marks": marks,
+        }
+        self.files.write_new_text(self._note(table, "pending"), json.dumps(note, indent=1))
+        self._finish(table)
+        return note["superseded"]
+
+    def _finish(self, table: str) -> None:
+        """Carry out a noted write, if there is one. Every step is safe to repeat."""
+        if not (note := self._read_note(table, "pending")):
+            return
+        files, name, target = self.files, self.name(table), Table(*note["table"])
+        for place in note["replaced"]:
+            if not files.exists(note["superseded"] + place):
+                files.move(target.location + place, note["superseded"] + place)
+        self._declare(name, target)
+        if note["truncate"]:
+            staged = self.rows_at(target._replace(location=note["staged"]), EVERYWHERE)
+            writer = staged.select(*map(quoted, self.spark.table(name).columns)).write
+            writer.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+        else:
+            files.move_contents(note["staged"], target.location)
+        if target.partitioning:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+        if files.exists(last := self._note(table, "json")):
+            files.move(last, f"{note['superseded']}.json")
+        files.move(self._note(table, "pending"), last)
+
+    def _declare(self, name: str, target: Table) -> None:
+        """Give the catalog a table's columns. Only a table that was just emptied can lose any."""
+        define_database(self.spark, self.database, self.root)
+        if self.spark.catalog.tableExists(name):
+            known = describe_table(self.spark, name)
+            added = {new: kind for new, kind in target.columns.items() if new not in known.columns}
+            if known._replace(columns=known.columns | added) == target:
+                if added:
+                    self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.files.make_folder(target.location)
+        define_table(self.spark, name, target)
+
+    def _in_catalog(self, table: str) -> bool:
+        """Ask the catalog. One without a metastore is reminded of what earlier sessions wrote."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        if note := self._read_note(table, "json"):
+            self._declare(self.name(table), Table(*note["table"]))
+        return note is not None
+
+    def _stand_in(self, table: str) -> Table | None:
         if table in DECLARED_COLUMNS and self.files.exists(path := f"{self.root}/{table}.parquet"):
-            return Version(0, DECLARED_COLUMNS[table], [path])
-        return None
-
-    def _read_upserted(self, version: Version) -> DataFrame:
-        base = self.scan(version.folders[:1], version.columns)
-        upserts = self.scan(version.folders[1:], {**version.columns, _REVISION: "int"})
-        age = F.rank().over(Window.partitionBy(*version.keys).orderBy(F.desc(_REVISION)))
-        newest = upserts.withColumn("_age", age).filter("_age = 1").drop("_age", _REVISION)
-        superseded = [base[key].eqNullSafe(upserts[key]) for key in version.keys]
-        return base.join(upserts, superseded, "left_anti").unionByName(newest)
+            return Table(path, DECLARED_COLUMNS[table])
+        return self._borrowed.get(table)
+
+    def _marks(self, table: str) -> Mapping[str, int | str]:
+        self._finish(table)
+        return (self._read_note(table, "json") or {}).get("marks", {})
+
+    def _note(self, table: str, kind: str) -> str:
+        return f"{self.root}/_writes/{table}.{kind}"
+
+    def _read_note(self, table: str, kind: str) -> dict | None:
+        path = self._note(table, kind)
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else None
+
+
+def current_rows(history: DataFrame) -> DataFrame:
+    """The current rows of a silver table. The partition of closed rows isn't even listed."""
+    if PART in history.columns:
+        history = history.filter(F.col(PART) != CLOSED)
+    return history.filter("is_current")

@@ -1,12 +1,15 @@
-"""The landing folder, which keeps every API answer as a file.
+"""The landing folder, which keeps every API answer as a file, in one of two layouts:
 
     raw/<server>/<resource>/<YYYY-MM-DD>/batch_<page>.json
+    <resource>/<YYYY-MM-DD>/batch_<page>.json
 
-Spark's writers choose their own file names and its readers pass over empty files, so those two
-steps use Arrow's file systems, inside tasks. The task functions are nested, which lets Spark ship
-them to executors that don't have this package.
+Spark's writers choose their own file names. Its readers list all files through the driver, and pass
+over empty files and names that start with `_` or `.`. So tasks do this with Arrow's file systems.
+The task functions are nested, which lets Spark ship them to executors that don't have this package.
 """
 
+import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 from urllib.parse import quote
@@ -16,14 +19,23 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.skew import shuffle_partitions
 from clinlake.sources.files import Files
+from clinlake.sources.scratch import store
 
-PAGE_PATH = r"^raw/([^/]+)/([^/]+)/(\d{4}-\d\d-\d\d)/batch_(\d+)\.json\z"
+_DAY = r"\d{4}-\d\d-\d\d"
+PAGE_PATH = rf"^(?:raw/([^/]+)/)?([^/]+)/({_DAY})/batch_(\d+)\.json\z"
+
+_LISTING_COLUMNS = "file_path string, is_file boolean, micros bigint"
+
+# So many bytes of pages leave a task together.
+_BATCH_BYTES = 8 << 20
+
+log = logging.getLogger(__name__)
 
 
 def write_landing_folder(pages: DataFrame, folder: str) -> None:
     """Save each `body` as a UTF-8 file at its `file_path` below the folder."""
     files = Files(pages.sparkSession)
-    files.make_folder(f"{folder}/raw")
+    files.make_folder(folder)
     uri = _arrow_uri(files.qualify(folder))
 
     def save(batches):
@@ -37,76 +49,106 @@ def write_landing_folder(pages: DataFrame, folder: str) -> None:
                     file.write(body.as_buffer())
         return iter(())
 
-    stays_inside = F.col("file_path").rlike(PAGE_PATH) & ~F.col("file_path").contains("/../")
-    refusal = F.raise_error(F.concat(F.lit("not the path of a page: "), "file_path"))
-    checked = F.when(stays_inside, F.col("file_path")).otherwise(refusal).alias("file_path")
+    path = F.col("file_path")
+    stays_inside = path.rlike(PAGE_PATH) & ~path.rlike(r"(^|/)\.\./")
+    refusal = F.raise_error(F.concat(F.lit("not the path of a page: "), path))
+    checked = F.when(stays_inside, path).otherwise(refusal).alias("file_path")
     pages.select(checked, "body").mapInArrow(save, "saved int").collect()
 
 
-def read_landing_folder(spark: SparkSession, folder: str, days: Sequence[date] = ()) -> DataFrame:
-    """One row per page file: its `body`, when it was `modified`, and the lineage in its path.
+def list_landing_folder(spark: SparkSession, folder: str, days: Sequence[date] = ()) -> DataFrame:
+    """One row per file: when it was `modified`, and the lineage in its path.
 
-    Give a daily job its landing `days`, so that it doesn't list the files of all earlier ones.
+    The lineage is null for a path of another form, and the server for the layout without one. Give
+    a daily job its landing `days`, so that it doesn't list the files of all earlier ones.
     """
     files = Files(spark)
-    root, day_names = files.qualify(folder), [day.isoformat() for day in days]
-    if not files.exists(f"{root}/raw"):
-        raise FileNotFoundError(f"no landing folder at {root}/raw")
-    pages = _empty_files(spark, root, day_names).withColumn("body", F.lit(""))
-    pattern = f"{root}/raw/*/*/{{{','.join(day_names)}}}" if days else f"{root}/raw"
-    if files.any_match(pattern):
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="batch_*.json")
-        filled = reader.load(pattern, "binaryFile").selectExpr(
-            f"substr(path, {len(root) + 2}) AS file_path",
-            "modificationTime AS modified",
-            "string(content) AS body",
-        )
-        pages = filled.unionByName(pages)
-
+    if not files.exists(folder):
+        raise FileNotFoundError(f"no landing folder at {folder}")
+    uri, wanted = _arrow_uri(files.qualify(folder)), {day.isoformat() for day in days}
+    paths = spark.sql("SELECT '' AS file_path, false AS is_file, 0L AS micros")
+    # The folders found are dealt out again after the level of the servers, and that of the days.
+    for levels in (2, 2):
+        paths = _dealt_out(_descend(paths, uri, levels, wanted))
     server, resource, day, page = (F.regexp_extract("file_path", PAGE_PATH, n) for n in range(1, 5))
-    return pages.filter(F.col("file_path").rlike(PAGE_PATH)).select(
+    day, page = day.try_cast("date"), page.try_cast("long")
+    listed = _descend(paths, uri, None, wanted).select(
         "file_path",
-        server.alias("server"),
-        resource.alias("resource_name"),
-        day.try_cast("date").alias("landing_date"),
-        page.try_cast("long").alias("source_page"),
-        "modified",
-        "body",
+        F.nullif(server, F.lit("")).alias("server"),
+        F.when(day.isNotNull() & page.isNotNull(), resource).alias("resource_name"),
+        day.alias("landing_date"),
+        page.alias("source_page"),
+        F.timestamp_micros("micros").alias("modified"),
     )
+    stray = F.when(F.isnull("resource_name"), F.col("file_path"))
+    listing = store(listed, "listing", strays=F.count(stray), first=F.min(stray))
+    if listing.measures["strays"]:
+        log.warning("%(strays)d files have no page's path, first %(first)s", listing.measures)
+    return listing.rows
+
+
+def read_pages(listing: DataFrame, folder: str) -> DataFrame:
+    """The rows of a listing that are pages, with their `body`."""
+    uri, batch_bytes = _arrow_uri(Files(listing.sparkSession).qualify(folder)), _BATCH_BYTES
+
+    def load(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            bodies, size = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with system.open_input_stream(f"{root}/{path}") as file:
+                    bodies.append(file.read())
+                size += len(bodies[-1])
+                if size > batch_bytes or end == len(batch):
+                    yield batch[end - len(bodies) : end].append_column("body", pa.array(bodies))
+                    bodies, size = [], 0
 
+    paths = _dealt_out(listing.dropna(subset="resource_name"))
+    loaded = paths.mapInArrow(load, f"{listing.schema.toDDL()}, body binary")
+    return loaded.withColumn("body", F.col("body").cast("string"))
 
-def _empty_files(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
-    """Search the folder for empty files, with the servers dealt out among the tasks."""
-    uri, shares = _arrow_uri(root), shuffle_partitions(spark)
+
+def read_landing_folder(spark: SparkSession, folder: str, days: Sequence[date] = ()) -> DataFrame:
+    """One row per page file, empty ones too: the columns of its listing, and its `body`."""
+    return read_pages(list_landing_folder(spark, folder, days), folder)
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    """In a fixed number of partitions, as adaptive execution would go by the size of the paths."""
+    return paths.repartition(shuffle_partitions(paths.sparkSession), "file_path")
+
+
+def _descend(paths: DataFrame, uri: str, levels: int | None, days: set[str]) -> DataFrame:
+    """Replace each folder by what lies so many levels below it, or by all its files."""
+    is_day = re.compile(_DAY).fullmatch
 
     def search(batches):
         import pyarrow as pa
         from pyarrow.fs import FileSelector, FileSystem
 
-        system, base = FileSystem.from_uri(uri)
-
-        def folders_in(folder):
-            entries = system.get_file_info(FileSelector(folder))
-            return sorted(entry.path for entry in entries if not entry.is_file)
-
-        def files_of(server):
-            dated = [f"{resource}/{day}" for resource in folders_in(server) for day in days]
-            for folder in dated if days else [server]:
-                selector = FileSelector(folder, allow_not_found=True, recursive=True)
-                yield from system.get_file_info(selector)
-
-        servers = folders_in(f"{base}/raw")
-        for share in (number for batch in batches for number in batch["id"].to_pylist()):
-            for file in (file for server in servers[share::shares] for file in files_of(server)):
-                if file.is_file and file.size == 0:
-                    path, micros = file.path[len(base) + 1 :], file.mtime_ns // 1000
-                    yield pa.record_batch({"file_path": [path], "micros": [micros]})
-
-    return (
-        spark.range(shares, numPartitions=shares)
-        .mapInArrow(search, "file_path string, micros bigint")
-        .selectExpr("file_path", "timestamp_micros(micros) AS modified")
-    )
+        system, root = FileSystem.from_uri(uri)
+
+        def below(folder, level):
+            for entry in system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"))):
+                path = entry.path[len(root) + 1 :]
+                if days and is_day(entry.base_name) and entry.base_name not in days:
+                    continue
+                if entry.is_file or level == levels:
+                    micros = (entry.mtime_ns or 0) // 1000
+                    yield {"file_path": path, "is_file": entry.is_file, "micros": micros}
+                else:
+                    yield from below(path, level + 1)
+
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for row in batch.to_pylist():
+                if not row["is_file"] and (found := list(below(row["file_path"], 1))):
+                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    return paths.mapInArrow(search, _LISTING_COLUMNS)
 
 
 def _arrow_uri(path: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -47,13 +48,11 @@ class Stored:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clinlake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -95,6 +94,11 @@ def store_in(folder: str, rows: DataFrame, **measures: Column) -> Stored:
     return Stored(written, folder, values.pop("_count"), values.pop("_size") or 0, values)
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="clinlake-")
+
+
 def _written(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     # Without dictionaries the write is faster, and the files' size is closer to that of the rows.
     rows.write.option("parquet.enable.dictionary", False).parquet(folder)

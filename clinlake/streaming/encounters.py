@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clinlake.frames import union_all
 from clinlake.functions.text import linked_id, relative_id
+from clinlake.functions.times import month_of
 from clinlake.operators.skew import (
     HotGroups,
     hot_groups_in_sample,
@@ -25,6 +26,7 @@ from clinlake.resources import (
     PATIENT,
     SUBJECT_PATH,
 )
+from clinlake.schemas import PART
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store
 from clinlake.streaming.dedup import first_copies, thinned
@@ -70,6 +72,7 @@ def count_by_state(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
             F.expr("count_if(tally = 'any') AS encounters"),
             F.expr("count_if(tally = 'unmatched') AS unmatched_encounters"),
         )
+        .withColumn(PART, month_of("ingestion_date"))
     )
     return upsert_to(counts, lake, ENCOUNTERS_BY_STATE, groups)
 
@@ -84,25 +87,31 @@ def match_observations(
 
     Spark's stream-stream join would need a watermark, and so lose late rows, or else pair all
     copies of both sides for ever. Here the copies in one block of time shrink to their first and
-    last sighting, which decide every match, and a batch is compared only with the blocks near it.
+    last sighting, which decide every match. Each block is a partition, and a batch reads only its
+    own blocks and their neighbours.
     """
     width = within // timedelta(microseconds=1)
     naming = identified_payloads(observations, OBSERVATION.key, {"link": ENCOUNTER_PATH})
     naming = naming.withColumn(ENCOUNTER.key, relative_id("link", ENCOUNTER.name))
     classes = {"encounter_class": ENCOUNTER.paths["encounter_class"]}
     both = union_all([naming, identified_payloads(encounters, ENCOUNTER.key, classes)])
-    lake.create(OBSERVATION_ENCOUNTERS, dict.fromkeys(_MATCH, "string"), _MATCH)
+    lake.create(OBSERVATION_ENCOUNTERS, dict.fromkeys(_MATCH, "string"))
 
     def match(batch: DataFrame, mark: Mark) -> None:
-        block = F.expr(f"seen - pmod(seen, {width})").alias("block")
+        block = F.expr(f"(seen - pmod(seen, {width})) DIV {width}").alias(PART)
         spans = batch.groupBy(*_MATCH, block).agg(
             F.min("seen").alias("first_seen"),
             F.max("seen").alias("last_seen"),
             F.lit(mark.position).alias("batch"),
         )
-        lake.append(SIGHTINGS, spans.drop("block"), mark)
-        sightings = lake.read(SIGHTINGS).withColumn("is_new", F.col("batch") == mark.position)
-        lake.upsert(OBSERVATION_ENCOUNTERS, _new_matches(sightings, width), mark)
+        spans = store(spans, "sightings", blocks=F.collect_set(PART))
+        lake.append(SIGHTINGS, spans.rows, mark)
+        blocks = {block + step for block in spans.measures["blocks"] for step in (-1, 0, 1)}
+        near = lake.scan(SIGHTINGS).filter(F.col(PART).isin(blocks))
+        found = _new_matches(near.withColumn("is_new", F.col("batch") == mark.position), width)
+        found = store(found, "matches")
+        known = lookup_join(lake.read(OBSERVATION_ENCOUNTERS), found, _MATCH, "semi")
+        lake.append(OBSERVATION_ENCOUNTERS, found.rows.subtract(known), mark)
 
     seen = both.filter("encounter_id IS NOT NULL").selectExpr(
         *_MATCH, "unix_micros(extraction_timestamp) AS seen"
@@ -118,11 +127,6 @@ def _with_patients(bronze: DataFrame) -> DataFrame:
 
 def _new_matches(sightings: DataFrame, width: int) -> DataFrame:
     """Matches of which at least one side is new."""
-    start, end = sightings.filter("is_new").agg(F.min("first_seen"), F.max("last_seen")).first()
-    near = "false"
-    if start is not None:
-        near = f"last_seen >= {start - width} AND first_seen <= {end + width}"
-    sightings = sightings.filter(near)
     encounters = sightings.filter("observation_id IS NULL").selectExpr(
         "encounter_id",
         "encounter_class",

@@ -5,27 +5,31 @@ Readings are often recorded months late and must still count, so neither job use
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clinlake.frames import with_columns_once
+from clinlake.frames import union_all, with_columns_once
 from clinlake.functions.numbers import is_finite, number
 from clinlake.functions.text import linked_id
-from clinlake.functions.times import instant, utc_hour
+from clinlake.functions.times import instant, month_of, utc_date, utc_hour
 from clinlake.operators.ordered import OrderedGroups
-from clinlake.operators.skew import find_hot_groups
+from clinlake.operators.skew import lookup_join
 from clinlake.operators.temporal import merge_intervals
 from clinlake.plans.records import identified_payloads
 from clinlake.resources import OBSERVATION, PATIENT
+from clinlake.schemas import PART
 from clinlake.sources.lakehouse import Lakehouse, Mark
-from clinlake.sources.scratch import materialize
+from clinlake.sources.scratch import store
 from clinlake.streaming.dedup import first_copies
 from clinlake.streaming.sinks import each_batch, upsert_to
 
 HOURLY_STATISTICS = "observation_hours"
 MONITORING_SESSIONS = "monitoring_sessions"
 
+# Sessions are partitioned by their month; this partition has those that span several.
+_SPANNING = "spanning"
+
 
 def keep_hourly_statistics(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Keep count, extremes and mean of the distinct readings per code and hour of measurement."""
@@ -45,6 +49,7 @@ def keep_hourly_statistics(bronze: DataFrame, lake: Lakehouse) -> DataStreamWrit
             F.max("value").alias("max_value"),
             F.mean("value").alias("mean_value"),
         )
+        .withColumn(PART, month_of(utc_date("hour_start")))
     )
     return upsert_to(hours, lake, HOURLY_STATISTICS, ["observation_code", "hour_start"])
 
@@ -55,7 +60,8 @@ def keep_sessions(
     """Keep each patient's sessions: runs of readings that are at most `pause` apart.
 
     Without a watermark, Spark's session window would have to emit all sessions with every batch.
-    Instead, each batch's new readings are merged with the stored sessions of just their patients.
+    Instead, a batch's new readings are merged with the stored sessions of just their patients and
+    months, and only the sessions that they change are replaced.
     """
     readings = (
         _timed(bronze, "patient_reference")
@@ -66,25 +72,35 @@ def keep_sessions(
     single_readings = first_copies(readings).selectExpr(
         "patient_id", "observed_at AS session_start", "observed_at AS session_end", "1L AS readings"
     )
-    lake.create(MONITORING_SESSIONS, dict(single_readings.dtypes), ["patient_id"])
+    lake.create(MONITORING_SESSIONS, {**dict(single_readings.dtypes), PART: "string"})
+    start, end, key = F.col("session_start"), F.col("session_end"), ["patient_id", "session_start"]
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        new = materialize(batch, "readings", lake.spark)
-        patients = new.select("patient_id").distinct()
-        stored = lake.read(MONITORING_SESSIONS).join(patients, "patient_id", "semi")
-        counted = [F.sum("readings").alias("readings")]
-        sessions = OrderedGroups.of(
-            stored.unionByName(new),
-            ["patient_id"],
-            ["session_start", "session_end"],
-            counted,
-            find_hot_groups(new, ["patient_id"]),
-        )
-        lake.upsert(MONITORING_SESSIONS, merge_intervals(sessions, counted, pause), mark)
+        new = store(batch, "readings", months=F.flatten(F.collect_set(_months_near(start, pause))))
+        is_near = F.col(PART).isin(_SPANNING, *new.measures["months"])
+        nearby = lake.scan(MONITORING_SESSIONS).filter(is_near).drop(PART)
+        stored = lookup_join(nearby, new.select("patient_id"), ["patient_id"], "semi")
+        both = union_all([stored, new.rows.withColumn("is_changed", F.lit(True))])
+        summed = [F.sum("readings").alias("readings"), F.max("is_changed").alias("is_changed")]
+        ordered = OrderedGroups.of(both, ["patient_id"], ["session_start", "session_end"], summed)
+        sessions = store(merge_intervals(ordered, summed, pause), "sessions").rows
+
+        absorbed = stored.select(*key).join(sessions.filter("is_changed IS NULL"), key, "anti")
+        first, last = (month_of(utc_date(edge)) for edge in (start, end))
+        changed = sessions.filter("is_changed").drop("is_changed")
+        changed = changed.withColumn(PART, F.when(first == last, first).otherwise(_SPANNING))
+        lake.upsert(MONITORING_SESSIONS, changed, store(absorbed, "absorbed"), mark, within=is_near)
 
     return each_batch(single_readings, lake, MONITORING_SESSIONS, merge)
 
 
+def _months_near(moment: Column, reach: timedelta) -> Column:
+    """The UTC months that have an instant within `reach` of the moment."""
+    micros = reach // timedelta(microseconds=1)
+    edges = (F.timestamp_micros(F.unix_micros(moment) + shift) for shift in (-micros, micros))
+    return F.array_distinct(F.transform(F.sequence(*map(utc_date, edges)), month_of))
+
+
 def _timed(bronze: DataFrame, *columns: str) -> DataFrame:
     """Observations with an id and a readable time `observed_at`, and the given silver columns."""
     paths = {name: OBSERVATION.paths[name] for name in ("observation_effective", *columns)}

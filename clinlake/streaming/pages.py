@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clinlake.concurrency import run_together
+from clinlake.concurrency import run_each
 from clinlake.frames import stack_resources, union_all
-from clinlake.plans.pages import bronze_rows, ingestion_date, outline_pages
-from clinlake.resources import RESOURCES
+from clinlake.plans.pages import ingestion_date, page_entries
+from clinlake.resources import RESOURCES, Resource
 from clinlake.schemas import BRONZE_COLUMNS, BRONZE_TABLES, PAGE_COLUMNS
 from clinlake.sources.lakehouse import Lakehouse, Mark
+from clinlake.sources.scratch import materialize
 from clinlake.streaming.sinks import each_batch
 
 LOADED_PAGES = "loaded_pages"
 UNREADABLE_PAGES = "page_quarantine"
 
 _RECEIPT_COLUMNS = {name: kind for name, kind in PAGE_COLUMNS.items() if name != "body"}
+_ENTRY_COLUMNS = (*_RECEIPT_COLUMNS | BRONZE_COLUMNS, "entry_index", "readable", "unreadable_body")
 
 
 def load_pages(pages: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -29,22 +31,17 @@ def load_pages(pages: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     lake.create(LOADED_PAGES, _RECEIPT_COLUMNS)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        rows = bronze_rows(batch).selectExpr(*BRONZE_COLUMNS, "resource_name AS route")
-        verdicts = outline_pages(batch).selectExpr(
-            *_RECEIPT_COLUMNS,
-            "IF(readable, NULL, body) AS body",
-            "IF(readable, 'loaded', 'unreadable') AS route",
-        )
-        entries, receipts = run_together(
-            lake.spark,
-            lambda: lake.stage_routed(rows, lake.new_folder("entries")),
-            lambda: lake.stage_routed(verdicts, lake.new_folder("pages")),
-        )
-        for resource in RESOURCES:
-            folders = entries.get(resource.name, [])
-            lake.append_staged(resource.bronze_table, folders, BRONZE_COLUMNS, mark)
-        lake.append_staged(UNREADABLE_PAGES, receipts.get("unreadable", []), PAGE_COLUMNS, mark)
-        lake.append_staged(LOADED_PAGES, receipts.get("loaded", []), _RECEIPT_COLUMNS, mark)
+        entries = materialize(page_entries(batch).select(*_ENTRY_COLUMNS), "entries")
+
+        def append_entries(resource: Resource) -> None:
+            own = entries.filter(f"resource_name = '{resource.name}' AND entry_index IS NOT NULL")
+            lake.append(resource.bronze_table, own.select(*BRONZE_COLUMNS), mark)
+
+        run_each(lake.spark, append_entries, RESOURCES)
+        unreadable = entries.filter("NOT readable").withColumnRenamed("unreadable_body", "body")
+        lake.append(UNREADABLE_PAGES, unreadable.select(*PAGE_COLUMNS), mark)
+        loaded = entries.filter("readable AND coalesce(entry_index, 0) = 0")
+        lake.append(LOADED_PAGES, loaded.select(*_RECEIPT_COLUMNS), mark)
 
     return each_batch(pages, lake, LOADED_PAGES, write)
 

@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clinlake.functions.times import month_of
 from clinlake.operators.history import successive_versions
-from clinlake.plans.records import RECENCY, clean_records, daily_records, identified_payloads
-from clinlake.plans.silver import write_history
+from clinlake.operators.skew import lookup_join
+from clinlake.plans.records import (
+    RECENCY,
+    clean_records,
+    daily_records,
+    identified_payloads,
+    latest_payloads,
+)
+from clinlake.plans.silver import store_versions, stored_state, write_history
 from clinlake.resources import Resource
-from clinlake.schemas import LINEAGE_COLUMNS, silver_columns
+from clinlake.schemas import PART, record_columns, silver_columns
 from clinlake.sources.lakehouse import Lakehouse, Mark
-from clinlake.sources.scratch import store_in
+from clinlake.sources.scratch import store
 from clinlake.streaming.dedup import first_copies
-from clinlake.streaming.sinks import append_to, each_batch, upsert_to
+from clinlake.streaming.sinks import append_to, each_batch
 
 
 def versions_table(resource: Resource) -> str:
@@ -33,29 +41,37 @@ def collect_versions(bronze: DataFrame, lake: Lakehouse, resource: Resource) ->
 
 
 def keep_latest(bronze: DataFrame, lake: Lakehouse, resource: Resource) -> DataStreamWriter:
-    """Upsert the newest record of each id. A row that arrives late but is older changes nothing."""
-    others = [name for name in (*LINEAGE_COLUMNS, *resource.paths) if name not in RECENCY]
-    newest = (
-        identified_payloads(bronze, resource.key, resource.paths)
-        .groupBy(resource.key)
-        .agg(F.max(F.struct(*RECENCY, *others)).alias("newest"))
-        .select(resource.key, "newest.*")
-    )
-    return upsert_to(clean_records(newest, resource), lake, latest_table(resource), [resource.key])
+    """Upsert the newest record of each id. A row that arrives late but is older changes nothing.
+
+    The stream keeps no state. A batch is compared with the stored rows, whose payloads break ties.
+    """
+    table, key, recency = latest_table(resource), resource.key, F.struct(*RECENCY)
+    lake.create(table, {**record_columns(resource), "resource_json": "string", PART: "string"})
+
+    def upsert(batch: DataFrame, mark: Mark) -> None:
+        payloads = latest_payloads(batch, key, resource.paths)
+        latest = store(clean_records(payloads, resource, keep=["resource_json"]), "latest")
+        rivals = lookup_join(lake.read(table), latest.select(key), [key], "semi")
+        compared = latest.rows.join(rivals.select(key, recency.alias("rival")), key, "left")
+        newer = compared.filter(F.isnull("rival") | (recency > F.col("rival")))
+        winners = store(newer.drop("rival").withColumn(PART, month_of("ingestion_date")), "winners")
+        lake.upsert(table, winners.rows, winners.select(key), mark)
+
+    return each_batch(bronze, lake, table, upsert)
 
 
 def extend_history(bronze: DataFrame, lake: Lakehouse, resource: Resource) -> DataStreamWriter:
     """Merge the stream into the silver table, with one version for each day that brings a change.
 
     Batches must hold whole UTC days of extraction, in order. All days of a batch are merged in one
-    pass, with the same outcome as one merge per day.
+    pass, with the same outcome as one merge per day. A batch of only new keys rewrites nothing.
     """
-    lake.create(resource.silver_table, silver_columns(resource))
+    lake.create(resource.silver_table, {**silver_columns(resource), PART: "string"})
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        records = daily_records(batch, resource)
-        versions = successive_versions(records, lake.current(resource), resource.key, "loaded_at")
-        opened = store_in(lake.new_folder(resource.silver_table), versions)
+        records = store(daily_records(batch, resource), "records")
+        state = stored_state(lake, resource, records.select(resource.key))
+        opened = store_versions(successive_versions(records.rows, state, resource.key, "loaded_at"))
         if opened.count:
             write_history(lake, resource, opened, "version_number = 1", mark)
 

@@ -48,10 +48,10 @@ def test_the_stages_one_by_one_and_a_named_query(spark, run, landing, tmp_path):
     assert "SUCCESS" in run("ingest", root, "--landing", landing)[1]
     assert "changed_keys" in run("silver", root)[1]
     assert "gold_clinical_summary" in run("gold", root)[1]
-    assert run("superseded", root) == (0, "")
+    assert not list(root.glob("_superseded/*/"))
 
     run("gold", root, "--full")
-    assert len(run("superseded", root)[1].splitlines()) == 6
+    assert len(list(root.glob("_superseded/*/"))) == 6
     run("query", root, "encounter_status_class_mix", "--output", output)
     mix = spark.read.parquet(str(output))
     assert rows(mix) == [("finished", None, 1, 1), ("planned", None, 1, 2)]

@@ -1,20 +1,28 @@
 import json
+import os
 from datetime import date
 
 import pytest
 
+from clinlake.plans.archive import SKIPPED_FILES, rebuild_bronze
 from clinlake.plans.drill import Stopped, StoppingLakehouse
-from clinlake.plans.ingestion import LOADED_FETCHES, ingest_pages, ingestion_report
-from clinlake.plans.pages import bronze_rows, pages_from_files
+from clinlake.plans.ingestion import INGESTED_PAGES, ingest_pages, ingestion_report
+from clinlake.plans.pages import bronze_rows, pages_from_folder
+from clinlake.quality.runs import endpoint_states, latest_entries, reconcile
 from clinlake.resources import ENCOUNTER, PATIENT, RESOURCES
-from clinlake.schemas import BRONZE_COLUMNS, EXECUTION_LOG, LANDED_PAGES, PAGE_COLUMNS
+from clinlake.schemas import (
+    BRONZE_COLUMNS,
+    EXECUTION_LOG,
+    LANDED_PAGES,
+    PAGE_COLUMNS,
+    POLLING_COLUMNS,
+)
 from clinlake.sources.lakehouse import Lakehouse
-from clinlake.sources.landing import read_landing_folder, write_landing_folder
+from clinlake.sources.landing import list_landing_folder, read_landing_folder, write_landing_folder
 from tests import plain
 from tests.compare import assert_same_rows, records, rows
 from tests.made_up import bundle, encounter, frame, page, patient, utc
 
-NOW = utc(2025, 1, 1)
 MONDAY, TUESDAY = utc(2024, 12, 30, 23), utc(2024, 12, 31, 1)
 PAGES = [
     page(PATIENT, MONDAY, 1, bundle(patient("p1"), patient("p2"))),
@@ -61,21 +69,21 @@ def test_outcomes_and_counts_equal_a_plain_load(dirty_lake, dirty_tables, any_si
             return *fetch, "FAILED", 0, 0, 0, True, size
         return *fetch, "SUCCESS", len(pages[fetch]), len(entries), len(entries), None, size
 
-    ingest_pages(dirty_lake, dirty_lake.read(LANDED_PAGES), NOW)
+    ingest_pages(dirty_lake, dirty_lake.read(LANDED_PAGES))
     report = ingestion_report(dirty_lake)
     explained = report.withColumn("error_message", report.error_message != "")
     assert_same_rows(explained, [outcome(*fetch) for fetch in fetches.items()])
     assert dirty_lake.read(EXECUTION_LOG).count() == len(dirty_tables[EXECUTION_LOG]) + len(fetches)
 
 
-@pytest.mark.parametrize("stop_before", [LOADED_FETCHES, ENCOUNTER.bronze_table, EXECUTION_LOG])
+@pytest.mark.parametrize("stop_before", [INGESTED_PAGES, ENCOUNTER.bronze_table, EXECUTION_LOG])
 def test_a_restart_with_more_pages_loads_each_fetch_once(spark, lake, stop_before):
-    ingest_pages(lake, frame(spark, [], PAGE_COLUMNS), NOW)
+    ingest_pages(lake, frame(spark, [], PAGE_COLUMNS))
     stopping = StoppingLakehouse(lake, stop_before)
     with pytest.raises(Stopped):
-        ingest_pages(stopping, frame(spark, PAGES[:2], PAGE_COLUMNS), NOW)
+        ingest_pages(stopping, frame(spark, PAGES[:2], PAGE_COLUMNS))
     for _ in range(2):
-        ingest_pages(Lakehouse(spark, lake.root), frame(spark, PAGES, PAGE_COLUMNS), NOW)
+        ingest_pages(Lakehouse(spark, lake.root), frame(spark, PAGES, PAGE_COLUMNS))
 
     assert rows(lake.read(PATIENT.bronze_table).select("resource_id")) == [("p1",), ("p2",)]
     assert rows(lake.read(ENCOUNTER.bronze_table).select("resource_id")) == [("e1",)]
@@ -85,10 +93,75 @@ def test_a_restart_with_more_pages_loads_each_fetch_once(spark, lake, stop_befor
 def test_servers_that_were_polled_at_one_instant_fail_separately(spark, lake):
     pages = [PAGES[0] | {"server": None}, page(PATIENT, MONDAY, 1, "", "b") | {"server": "b"}]
     for _ in range(2):
-        ingest_pages(lake, frame(spark, pages, {**PAGE_COLUMNS, "server": "string"}), NOW)
+        ingest_pages(lake, frame(spark, pages, {**PAGE_COLUMNS, "server": "string"}))
     assert logged(lake) == [("Patient", "FAILED", 0), ("Patient", "SUCCESS", 2)]
 
 
+def test_each_fetch_is_logged_at_its_own_end(spark, lake):
+    failing = page(PATIENT, MONDAY, 1, "")
+    recovered = page(PATIENT, TUESDAY, 1, bundle()) | {"fetch_seconds": 2.5}
+    ingest_pages(lake, frame(spark, [failing, recovered], PAGE_COLUMNS | POLLING_COLUMNS))
+    log, end = lake.read(EXECUTION_LOG), utc(2024, 12, 31, 1, 0, 2, 500_000)
+    times = log.select("start_time", "end_time", "execution_timestamp")
+    assert rows(times) == [(MONDAY, MONDAY, MONDAY), (TUESDAY, end, end)]
+    assert rows(endpoint_states(log).select("last_status")) == [("SUCCESS",)]
+    assert latest_entries(log).count() == 1
+
+
+def test_late_pages_are_loaded_once_and_correct_the_log_row_of_their_fetch(spark, lake):
+    readable = [page(PATIENT, MONDAY, 2, bundle(patient("p3"))), page(ENCOUNTER, TUESDAY, 3, "{}")]
+    broken = [page(PATIENT, MONDAY, 3, "{"), page(PATIENT, MONDAY, 4, bundle(patient("p4")))]
+    for late, status in [([], None), (readable, "SUCCESS"), (readable + broken, "FAILED")]:
+        for _ in range(2):
+            ingest_pages(lake, frame(spark, PAGES + late, PAGE_COLUMNS))
+        assert logged(lake) == ([*LOG[:2], ("Patient", status, 3)] if late else LOG)
+    assert_same_rows(lake.read(PATIENT.bronze_table).select("resource_id"), zip(["p1", "p2", "p3"]))
+    assert rows(reconcile(lake.read(EXECUTION_LOG), lake.bronze()).select("difference")) == [(3,)]
+
+
+def test_a_page_file_that_lands_late_joins_its_fetch(spark, lake, tmp_path):
+    for number in (1, 2):
+        landed = page(PATIENT, TUESDAY, number, bundle(patient(number)))
+        write_landing_folder(frame(spark, [landed], PAGE_COLUMNS), str(tmp_path / "landing"))
+        os.utime(tmp_path / "landing" / landed["file_path"], (0, TUESDAY.timestamp() + number))
+        ingest_pages(lake, pages_from_folder(spark, str(tmp_path / "landing")))
+    assert logged(lake) == [("Patient", "SUCCESS", 2)]
+    assert lake.read(PATIENT.bronze_table).count() == 2
+
+
+def test_hidden_names_and_empty_files_are_found_and_other_paths_reported(spark, tmp_path, caplog):
+    pages = [page(PATIENT, MONDAY, 1, "", server) for server in ("a", "_east", ".b")]
+    write_landing_folder(frame(spark, pages, PAGE_COLUMNS), str(tmp_path))
+    (tmp_path / "raw" / "notes.txt").write_text("")
+    servers = read_landing_folder(spark, str(tmp_path)).select("server")
+    assert_same_rows(servers, zip(["a", "_east", ".b"]))
+    assert list_landing_folder(spark, str(tmp_path)).count() == 4
+    assert "raw/notes.txt" in caplog.text
+
+
+def test_bronze_is_rebuilt_from_an_archive_without_servers(spark, lake, tmp_path):
+    linked = json.dumps({"link": [{"relation": "self", "url": "u"}], "entry": [{}]})
+    files = {
+        "Patient/2024-12-30/batch_0001.json": bundle(patient("p")),
+        "Patient/2024-12-30/batch_0002.json": "{",
+        "Condition/2024-12-31/batch_12345.json": linked,
+        "Device/2024-12-31/batch_0001.json": linked,
+        "Patient/2024-13-45/batch_0001.json": linked,
+    }
+    archive = str(tmp_path / "archive")
+    write_landing_folder(frame(spark, files.items(), "file_path string, body string"), archive)
+    for _ in range(2):
+        rebuild_bronze(lake, archive)
+        assert [rows(table.drop("resource_json")) for table in lake.bronze().values()] == [
+            [("p", "Patient", utc(2024, 12, 30), None, 1, "2024-12-30")],
+            [],
+            [],
+            [(None, "Condition", utc(2024, 12, 31), "u", 12345, "2024-12-31")],
+        ]
+    reasons = lake.read(SKIPPED_FILES).groupBy("reason").count()
+    assert rows(reasons) == [("other_path", 2), ("unreadable", 1)]
+
+
 def test_bodies_come_back_unchanged_from_a_landing_folder(dirty_lake, tmp_path):
     pages, folder = dirty_lake.read(LANDED_PAGES), str(tmp_path / "landing 100%")
     write_landing_folder(pages, folder)
@@ -102,7 +175,7 @@ def test_bodies_come_back_unchanged_from_a_landing_folder(dirty_lake, tmp_path):
 def test_a_landing_folder_is_loaded_day_by_day(spark, lake, tmp_path):
     write_landing_folder(frame(spark, PAGES, PAGE_COLUMNS), folder := str(tmp_path / "landing"))
     for days, fetches in [([date(2020, 1, 1)], 0), ([TUESDAY.date()], 1), ([], 3)]:
-        ingest_pages(lake, pages_from_files(read_landing_folder(spark, folder, days)), NOW)
+        ingest_pages(lake, pages_from_folder(spark, folder, days))
         assert logged(lake) == LOG[:fetches]
 
 

@@ -1,4 +1,4 @@
-from dataclasses import replace
+from itertools import count
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinlake.plans.gold import store_gold
-from clinlake.plans.upkeep import superseded_folders
 from clinlake.schemas import EXECUTION_LOG
-from clinlake.sources import lakehouse
-from clinlake.sources.catalog import catalog_name
-from clinlake.sources.lakehouse import Lakehouse, Mark, MissingTableError
+from clinlake.sources.files import Files
+from clinlake.sources.lakehouse import Lakehouse, Mark, MissingTableError, UnfinishedWriteError
 from clinlake.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, store
 from tests.compare import assert_same_rows, rows
 from tests.made_up import frame
 
 
+def upsert(lake: Lakehouse, new: list[tuple], mark: Mark | None = None) -> None:
+    stored = store(frame(lake.spark, new, "key string, n bigint, part string"), "test")
+    lake.upsert("t", stored.rows, stored.select("key"), mark)
+
+
 def test_one_error_names_all_missing_tables(lake):
     lake.create("there", {"id": "bigint"})
     with pytest.raises(MissingTableError, match="first, second"):
@@ -44,44 +47,70 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, lake):
     assert rows(lake.read("t")) == [(0,), (1,)]
 
 
-def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_rows(spark, lake):
+def test_a_table_can_be_replaced_from_itself(spark, lake):
     lake.replace("t", spark.range(2))
-    before = lake.read("t")
-    lake.replace("t", before.selectExpr("string(id) AS text"))
-    assert rows(lake.read("t")) == [("0",), ("1",)]
-    assert rows(before) == [(0,), (1,)]
-
-
-def test_the_slower_of_two_writers_fails(spark, lake):
-    lake.replace("t", spark.range(1))
-    seen = lake.version("t")
-    lake.append("t", spark.range(1))
-    with pytest.raises(FileExistsError):
-        lake.commit("t", replace(seen, folders=[]))
-
+    lake.replace("t", lake.read("t").selectExpr("string(id) AS text"))
+    assert rows(spark.table(lake.name("t"))) == [("0",), ("1",)]
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_write_that_is_stopped_at_any_move_is_completed_once(spark, lake, monkeypatch, whole):
+    before = frame(spark, [("a", 0, "x"), ("b", 0, "x")], "key string, n bigint, part string")
+    after, move = [("a", 1), ("b", 0)], Files.move
+
+    def write(mark: Mark) -> None:
+        if whole:
+            lake.replace("t", frame(spark, after, "key string, n bigint"), mark)
+        else:
+            upsert(lake, [("a", 1, "y")], mark)
+
+    for stop in count():
+        lake.replace("t", before)
+        moves = count()
+
+        def stopping_move(*arguments) -> None:
+            if next(moves) == stop:
+                raise InterruptedError
+            move(*arguments)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(Files, "move", stopping_move)
+            try:
+                write(Mark("job", stop))
+                break
+            except InterruptedError:
+                pass
+        if stop:
+            with pytest.raises(UnfinishedWriteError):
+                lake.read("t")
+        write(Mark("job", stop))
+        assert rows(lake.read("t")) == after
+    assert stop >= 5
+
+
+def test_upserts_rewrite_only_the_partitions_of_their_keys(lake):
+    lake.create("t", {"key": "string", "n": "bigint", "part": "string"})
+    upsert(lake, [("apart", 0, "quiet")])
+    untouched, expected = set(lake.read("t").inputFiles()), [("apart", 0)]
+    for n, keys in enumerate([["a", "a", None], ["b"], ["a"], [None, None], ["b", "c"], []]):
+        upsert(lake, [(key, n, ["50% a/b", None][n % 2]) for key in keys])
+        expected = [row for row in expected if row[0] not in keys] + [(key, n) for key in keys]
+        assert_same_rows(lake.read("t"), expected)
+    assert untouched < set(lake.read("t").inputFiles())
 
-def test_compaction_never_drops_rows_that_were_appended_meanwhile(spark, lake):
-    class Overtaken(Lakehouse):
-        def stage(self, rows, name):
-            lake.append("t", spark.range(1, 2))
-            return super().stage(rows, name)
 
-    lake.append("t", spark.range(1))
-    with pytest.raises(FileExistsError):
-        Overtaken(spark, lake.root).compact("t")
-    assert rows(lake.read("t")) == [(0,), (1,)]
+def test_a_catalog_without_a_metastore_learns_of_earlier_tables(spark, lake):
+    lake.replace("t", spark.range(3).selectExpr("id", "id % 2 AS part"))
+    later = Lakehouse(spark, lake.root, f"db_{uuid4().hex}")
+    assert later.tables() == ["t"]
+    assert rows(spark.table(later.name("t"))) == [(0, 0), (1, 1), (2, 0)]
 
 
-def test_upserts_replace_all_rows_of_their_keys_also_after_compaction(spark, lake, monkeypatch):
-    monkeypatch.setattr(lakehouse, "MAX_PENDING_UPSERTS", 2)
-    lake.create("t", {"key": "string", "n": "bigint"}, keys=["key"])
-    expected = []
-    for n, keys in enumerate([["a", "a", None], ["b"], ["a"], [None, None], ["b", "c"], []]):
-        upserted = [(key, n) for key in keys]
-        lake.upsert("t", frame(spark, upserted, "key string, n bigint"))
-        expected = [row for row in expected if row[0] not in keys] + upserted
-        assert_same_rows(lake.read("t"), expected)
-    assert len(lake.version("t").folders) <= 3
+def test_a_table_of_another_format_is_refused(spark, lake):
+    lake.create("first", {"id": "bigint"})
+    spark.range(1).write.saveAsTable(lake.name("t"), format="json")
+    with pytest.raises(ValueError, match="no Parquet table"):
+        lake.append("t", spark.range(1))
 
 
 def test_a_copy_never_writes_to_its_original(spark, dirty_dir):
@@ -90,26 +119,16 @@ def test_a_copy_never_writes_to_its_original(spark, dirty_dir):
     copy.append(EXECUTION_LOG, copy.read(EXECUTION_LOG))
     assert copy.tables() == [EXECUTION_LOG]
     assert copy.read(EXECUTION_LOG).count() == 2 * original.read(EXECUTION_LOG).count()
+    erasing = original.copy()
+    erasing.overwrite(EXECUTION_LOG, erasing.read(EXECUTION_LOG).limit(1))
     assert set(dirty_dir.rglob("*")) == files
 
 
-def test_superseded_folders_leave_out_all_that_a_table_still_shows(spark, lake):
-    lake.replace("t", spark.range(4))
-    superseded = list(lake.version("t").folders)
-    lake.replace_unarchived("t", lake.read_unarchived("t"), F.expr("id = 0"))
-    superseded += lake.version("t").folders
-    lake.replace_unarchived("t", lake.read_unarchived("t"), F.expr("id = 1"))
-    superseded.append(lake.stage(spark.range(1), "never_committed"))
-    assert sorted(superseded_folders(lake)) == sorted(superseded)
-    assert lake.read("t").count() == 4
-
-
-@pytest.mark.parametrize("in_database", [False, True])
-def test_a_view_follows_its_table_through_new_rows_and_columns(spark, tmp_path, in_database):
-    lake = Lakehouse(spark, str(tmp_path / "a lake"), f"db_{uuid4().hex}" if in_database else None)
+def test_a_view_follows_its_table_through_new_rows_and_columns(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "a lake"))
     for table in (spark.range(1), spark.range(2), spark.sql("SELECT 'x', 'y'")):
         store_gold(lake, "gold_condition", table)
-        assert_same_rows(spark.table(catalog_name(lake, "vw_condition_analytics")), table)
+        assert_same_rows(spark.table(lake.name("vw_condition_analytics")), table)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -118,7 +137,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.rows.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -73,5 +73,5 @@ def test_time_joins_never_pair_the_rows_of_a_patient(spark, dirty_dir, plan_of,
 def test_later_ingestion_skips_the_pages_of_earlier_days(dirty_lake, plan_of):
     pages = dirty_lake.read(LANDED_PAGES).selectExpr("*", "'' AS server")
     loaded = pages.filter("extraction_timestamp < '2024-12-31T00:00:00Z'")
-    plan = plan_of(unloaded_pages(pages, loaded), "formatted")
+    plan = plan_of(unloaded_pages(pages, loaded)[0], "formatted")
     assert "GreaterThanOrEqual(extraction_timestamp" in plan

@@ -54,13 +54,19 @@ def test_a_request_is_tried_three_times(failures, body):
     assert len(calls) == 3
 
 
+def test_page_size_and_lookback_are_settings(spark, lake):
+    endpoints, client = server_endpoints(spark, ["https://c.example"]), Client(two_servers)
+    pages = poll(lake, endpoints, utc(2024, 12, 10), client, lookback_days=1, page_size=7)
+    assert "_count=7&_lastUpdated=ge2024-12-09" in pages.first().request_url
+
+
 def test_a_server_that_is_down_is_logged_and_caught_up_with_later(spark, lake):
     endpoints = server_endpoints(spark, ["https://a.example/api/", "https://down.example"])
     now = utc(2024, 12, 10, 6)
     for _ in range(2):
         poll(lake, endpoints, now, Client(two_servers, wait_seconds=0))
     pages = lake.read(LANDED_PAGES)
-    ingest_pages(lake, pages, now)
+    ingest_pages(lake, pages)
 
     log, bronze = lake.read(EXECUTION_LOG), lake.read(PATIENT.bronze_table)
     window = "_lastUpdated=ge2024-12-07T00%3A00%3A00Z&_lastUpdated=lt2024-12-11T00%3A00%3A00Z"

@@ -11,6 +11,8 @@ from clinlake.plans.gold import VIEWS, refresh_gold
 from clinlake.plans.refresh import refresh_lakehouse, validate
 from clinlake.quality.tables import gold_quality, silver_quality, table_inventory
 from clinlake.queries.daily import (
+    catalog_tables_refresh,
+    daily_run_report,
     lakehouse_refresh,
     lakehouse_refresh_restart,
     silver_incremental_refresh,
@@ -84,6 +86,35 @@ def test_stops_in_every_stage_end_in_the_tables_of_one_run(spark, dirty_dir):
     assert_same_rows(lakehouse_refresh_restart(spark, str(dirty_dir)), expected)
 
 
+def test_existing_catalog_tables_are_refreshed_under_their_names(spark, dirty_dir, dirty_tables):
+    tables = refreshed(dirty_dir)
+    tables |= {view: tables[table] for view, table in VIEWS.items()}
+    before = {name: len(table) for name, table in dirty_tables.items()}
+    expected = [(name, before.get(name), len(table)) for name, table in tables.items()]
+    report = catalog_tables_refresh(spark, str(dirty_dir))
+    assert_same_rows(report.drop("layer", "current_rows"), expected)
+
+
+def test_a_failed_run_and_the_next_both_report_what_they_did(spark, dirty_dir, dirty_tables):
+    tables, fetches = refreshed(dirty_dir), plain.fetches(dirty_tables[LANDED_PAGES])
+    opened = sum(len(tables[name]) - len(dirty_tables[name]) for name in SILVER_TABLES)
+    steps = [
+        (1, "ingestion", "SUCCESS", sum(len(entries or []) for entries in fetches.values())),
+        (1, "silver", "FAILED", 0),
+        (1, "gold", "SKIPPED", 0),
+        (1, "run", "FAILED", None),
+        (2, "ingestion", "SUCCESS", 0),
+        (2, "silver", "SUCCESS", opened),
+        (2, "gold", "SUCCESS", sum(len(tables[name]) for name in GOLD_TABLES)),
+        (2, "run", "SUCCESS", None),
+    ]
+    expected = [(run, step, None, None, *outcome) for run, step, *outcome in steps]
+    expected += [(1, "fetch", *key, "FAILED", None) for key in fetches if fetches[key] is None]
+    report = daily_run_report(spark, str(dirty_dir))
+    assert_same_rows(report.drop("error_message"), expected)
+    assert all(bool(row["error_message"]) == (row["status"] == "FAILED") for row in records(report))
+
+
 def test_the_next_merge_examines_only_the_newly_loaded_rows(spark, dirty_dir, dirty_tables):
     fetches, expected = plain.fetches(dirty_tables[LANDED_PAGES]), []
     for resource in RESOURCES:
@@ -107,21 +138,25 @@ def test_two_days_from_an_empty_lakehouse_show_in_the_views(spark, lake):
         page(PATIENT, tuesday, 1, bundle(patient("p", "Brook", birthDate="2000-12-31"))),
         page(ENCOUNTER, tuesday, 1, bundle(encounter("e", "p"), encounter("f", "unknown"))),
     ]
-    shown = "SELECT patient_city, patient_age, total_encounters FROM vw_patient_analytics"
+    view = lake.name("vw_patient_analytics")
+    shown = f"SELECT patient_city, patient_age, total_encounters FROM {view}"
 
     refresh_lakehouse(lake, frame(spark, pages[:1], PAGE_COLUMNS), monday)
     assert rows(spark.sql(shown)) == [("Ashford", 23, 0)]
 
-    counts = refresh_lakehouse(lake, frame(spark, pages, PAGE_COLUMNS), tuesday)
+    counts = refresh_lakehouse(lake, frame(spark, pages, PAGE_COLUMNS), tuesday).gold_rows
     assert rows(spark.sql(shown)) == [("Brook", 24, 1)]
     assert counts == dict(zip(GOLD_TABLES, [1, 2, 0, 0, 1, 1]))
-    assert all(spark.table(view).count() == counts[table] for view, table in VIEWS.items())
+    assert all(lake.read(view).count() == counts[table] for view, table in VIEWS.items())
 
 
 def test_a_failed_stage_raises_and_keeps_later_ones_from_running(dirty_lake, caplog):
-    stopping = StoppingLakehouse(dirty_lake, PATIENT.silver_table)
+    stopping, reports = StoppingLakehouse(dirty_lake, PATIENT.silver_table), []
     with pytest.raises(Stopped):
-        refresh_lakehouse(stopping, dirty_lake.read(LANDED_PAGES), RUN_TIME)
+        refresh_lakehouse(stopping, dirty_lake.read(LANDED_PAGES), RUN_TIME, deliver=reports.append)
+    timed = reports[0].rows().filter("duration_seconds > 0").select("step")
+    assert rows(timed) == [("ingestion",), ("run",), ("silver",)]
+    assert "pages are no JSON object" in caplog.text
     with caplog.at_level(logging.WARNING):
         assert validate(dirty_lake) == dict.fromkeys(GOLD_TABLES)
     assert f"{PATIENT_SUMMARY} is missing" in caplog.text

@@ -69,11 +69,11 @@ def test_a_change_closes_the_version_and_a_stop_leaves_it_current(lake):
 def test_only_hashed_columns_open_a_version_and_callers_can_hash_more(lake):
     land(lake, 1, patient("p", deceasedBoolean=False))
     merge_resource(lake, PATIENT, NOW)
-    written = lake.version(PATIENT.silver_table).folders
+    written = lake.fingerprint(PATIENT.silver_table)
 
     land(lake, 2, patient("p", deceasedBoolean=True))
     assert merge_resource(lake, PATIENT, NOW).changed_keys == 0
-    assert lake.version(PATIENT.silver_table).folders == written
+    assert lake.fingerprint(PATIENT.silver_table) == written
 
     tracking = replace(PATIENT, hashed=(*PATIENT.hashed, "patient_deceased"))
     merge_resource(lake, tracking, NOW, full=True)
@@ -118,16 +118,46 @@ def test_new_keys_alone_rewrite_nothing_even_after_bronze_was_compacted(lake):
     written = set(lake.read(PATIENT.silver_table).inputFiles())
 
     land(lake, 2, patient("second"))
-    lake.compact(PATIENT.bronze_table)
+    lake.replace(PATIENT.bronze_table, lake.read(PATIENT.bronze_table).coalesce(1))
     merge_resource(lake, PATIENT, NOW)
     history = lake.read(PATIENT.silver_table)
     assert history.columns == list(silver_columns(PATIENT))
     assert history.count() == 2 and written < set(history.inputFiles())
 
 
+def test_one_changed_key_leaves_the_files_of_other_months_and_of_closed_rows_alone(lake):
+    for month, keys in enumerate(["ab", "cd", "ae"], start=1):
+        land(lake, month, *(patient(key, f"City {month}") for key in keys))
+        merge_resource(lake, PATIENT, utc(2025, month, 1))
+    before = set(lake.read(PATIENT.silver_table).inputFiles())
+
+    land(lake, 4, patient("c", "Brook"))
+    merge = merge_resource(lake, PATIENT, utc(2025, 4, 1))
+    replaced = before - set(lake.read(PATIENT.silver_table).inputFiles())
+    assert {path.split("/")[-2] for path in replaced} == {"part=2025-02"}
+    assert rows(merge.rewritten.select("patient_id")) == [("c",), ("d",)]
+    assert len(cities(lake)) == 7 and lake.current(PATIENT).count() == 5
+
+
+@pytest.mark.parametrize("partitioning", [[], ["is_current", "effective_start_date"]])
+def test_a_table_that_someone_else_made_is_merged_in_its_own_layout(
+    spark, dirty_lake, dirty_tables, partitioning
+):
+    history, name = dirty_tables[PATIENT.silver_table], dirty_lake.name(PATIENT.silver_table)
+    dirty_lake.create("first", {"id": "bigint"})
+    frame(spark, history, silver_columns(PATIENT)).write.saveAsTable(name, partitionBy=partitioning)
+    layout = dirty_lake.describe(PATIENT.silver_table)
+
+    merge_resource(dirty_lake, PATIENT, NOW)
+    expected = plain.merged(PATIENT, history, dirty_tables[PATIENT.bronze_table], NOW)
+    assert_same_rows(spark.table(name), arrow_table(expected, layout.columns))
+    assert dirty_lake.describe(PATIENT.silver_table) == layout
+    assert spark.catalog.getTable(name).tableType == "MANAGED"
+
+
 @pytest.fixture(params=["10mb", "100", "-1"])
 def any_broadcast_limit(request, spark, as_on_a_cluster):
-    """Enough to broadcast the changed keys, only a sieve for them, or nothing."""
+    """Enough to broadcast the changed keys, only the hottest of them, or nothing."""
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
         yield
 
@@ -189,8 +219,9 @@ def test_a_repaired_history_is_sound_and_repairing_it_again_changes_nothing(dirt
     once = dirty_lake.read(PATIENT.silver_table)
     assert once.columns == list(silver_columns(PATIENT))
     assert broken_histories({PATIENT: once}).isEmpty()
+    repaired = rows(once)
     repair_history(dirty_lake, PATIENT)
-    assert_same_rows(dirty_lake.read(PATIENT.silver_table), once)
+    assert_same_rows(dirty_lake.read(PATIENT.silver_table), repaired)
 
 
 def test_a_backfill_equals_one_merge_per_day(dirty_lake, dirty_tables):

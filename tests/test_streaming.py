@@ -3,11 +3,13 @@
 from datetime import timedelta
 from functools import partial
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clinlake.plans.silver import in_partitions
 from clinlake.queries import expected_result_sql
 from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
 from clinlake.schemas import DECLARED_COLUMNS, EXECUTION_LOG, LANDED_PAGES, ddl
@@ -18,16 +20,17 @@ from clinlake.streaming.dedup import thinned
 from clinlake.streaming.replay import replay
 from clinlake.streaming.sinks import each_batch
 from tests.compare import assert_same_rows, rows, run_sql
-from tests.made_up import arrow_table
+from tests.made_up import arrow_table, bronze_row, patient, utc
 
 
 class CrashingLakehouse(Lakehouse):
     """Crashes right after every commit of the second batch, before Spark can record it."""
 
-    def commit(self, table, version, mark=None):
-        super().commit(table, version, mark)
+    def commit(self, table, staged, places=(), mark=None):
+        superseded = super().commit(table, staged, places, mark)
         if mark and mark.position == 1:
             raise RuntimeError("planned crash")
+        return superseded
 
 
 def at_random(table: list[dict]) -> list[list[dict]]:
@@ -43,7 +46,8 @@ def in_time_order(table: list[dict]) -> list[list[dict]]:
 @pytest.fixture
 def deliver(spark, tmp_path, dirty_lake, dirty_tables):
     """Run a job over three batches of the named tables, restarting it whenever it crashes."""
-    lake = CrashingLakehouse(spark, dirty_lake.copy([PATIENT.silver_table]).root)
+    lake = CrashingLakehouse(spark, str(tmp_path / "lake"))
+    lake.replace(PATIENT.silver_table, in_partitions(dirty_lake.read(PATIENT.silver_table)))
 
     def start(job, tables):
         streams = (
@@ -130,7 +134,70 @@ def test_encounters_count_once_per_day_and_state(deliver, check):
 
 def test_a_streak_across_batches_raises_one_alert(deliver, check):
     lake = deliver(partial(alerts.raise_alerts, failures=3), EXECUTION_LOG, split=in_time_order)
-    check(lake.read(alerts.FAILURE_ALERTS), "stream_failure_alerts")
+    check(alerts.current_alerts(lake), "stream_failure_alerts")
+
+
+@pytest.fixture
+def feed(spark, lake, tmp_path):
+    """Run a job on one more batch of rows."""
+
+    def run(job, table: str, batch: list[dict]) -> None:
+        (inbox := tmp_path / "inbox").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(batch, DECLARED_COLUMNS[table]), inbox / f"{uuid4()}.parquet")
+        stream = spark.readStream.schema(ddl(DECLARED_COLUMNS[table])).parquet(str(inbox))
+        job(stream, lake=lake).trigger(availableNow=True).start().awaitTermination()
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield run
+
+
+def test_a_success_that_ties_across_batches_takes_an_alert_back(lake, feed):
+    def log(status: str, *days: int) -> None:
+        attempt = {"api_url_or_params": "e", "status": status}
+        batch = [attempt | {"execution_timestamp": utc(2024, 12, day)} for day in days]
+        feed(alerts.raise_alerts, EXECUTION_LOG, batch)
+
+    log("FAILED", 1, 2, 3)
+    assert rows(alerts.current_alerts(lake)) == [("e", utc(2024, 12, 1), utc(2024, 12, 3))]
+    log("SUCCESS", 3)
+    assert rows(alerts.current_alerts(lake)) == []
+    for days in ([4, 5, 6], [7], [8]):
+        log("FAILED", *days)
+    assert rows(lake.read(alerts.FAILURE_ALERTS)) == [("e", utc(2024, 12, 4), utc(2024, 12, 6))]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(records.extend_history, PATIENT.silver_table), (records.keep_latest, "patient_latest")],
+)
+def test_a_batch_of_new_keys_rewrites_nothing_and_leaves_no_state(lake, feed, tmp_path, job, table):
+    files = []
+    for day in (1, 2):
+        batch = [bronze_row(patient(day), utc(2024, 12, day))]
+        feed(partial(job, resource=PATIENT), PATIENT.bronze_table, batch)
+        files.append(set(lake.read(table).inputFiles()))
+    assert set() < files[0] < files[1]
+    assert not list(tmp_path.glob("lake/checkpoints/*/state"))
+
+
+def test_a_session_across_months_grows_while_other_months_stay_untouched(lake, feed):
+    def read(*times: str) -> None:
+        subject = {"reference": "Patient/p"}
+        payloads = ({"id": time, "subject": subject, "effectiveDateTime": time} for time in times)
+        batch = [bronze_row(payload, utc(2024, 12, 1)) for payload in payloads]
+        feed(observations.keep_sessions, OBSERVATION.bronze_table, batch)
+
+    read("2024-01-15")
+    untouched = set(lake.read(observations.MONITORING_SESSIONS).inputFiles())
+    for times in (["2024-05-31T23:45", "2024-06-01T01:15"], ["2024-06-01T00:15"]):
+        read(*times)
+    read("2024-06-01T00:45")
+    sessions = lake.read(observations.MONITORING_SESSIONS)
+    assert untouched < set(sessions.inputFiles())
+    assert rows(sessions) == [
+        ("p", utc(2024, 1, 15), utc(2024, 1, 15), 1),
+        ("p", utc(2024, 5, 31, 23, 45), utc(2024, 6, 1, 1, 15), 4),
+    ]
 
 
 def test_copies_are_thinned_out_where_they_lie(spark):
