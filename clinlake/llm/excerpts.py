@@ -34,8 +34,10 @@ BUCKET_BYTES = 3 << 19
 
 _TEXT_BYTES_PER_EXCERPT = 40
 
-# A task gathers so much before it compresses the excerpts of each bucket together.
+# A task gathers so much before it compresses the excerpts for each address together. So that these
+# parcels stay large, it writes to few addresses; further buckets are reached in several hops.
 _OUTBOX_BYTES = 24 << 20
+_FAN_OUT = 1_024
 
 # A route that would fill a bucket by itself is expected so many times in the sample.
 _SAMPLED_PER_HOT_ROUTE = 64
@@ -110,25 +112,27 @@ def repeated_spans(documents: DataFrame, scheme: Scheme, bucket_bytes: int) -> S
     buckets = max(1, math.ceil(text_bytes(documents) / bucket_bytes))
     hot = _hot_routes(texts, scheme, bucket_bytes)
 
-    def send_excerpts(batches: Batches) -> Iterator[Arrays]:
-        outbox, size = [], 0
+    def cut_excerpts(batches: Batches) -> Iterator[Excerpts]:
         for batch in portions(batches):
             for units in scheme.units(Texts.of(batch["text"])):
                 for runs, routes in _routed_runs(units, scheme, hot):
-                    outbox.append(_cut(batch, units, runs, routes % buckets, scheme))
-                    size += outbox[-1].nbytes
-                if size > _OUTBOX_BYTES:
-                    yield _packed(_settled(outbox, scheme))
-                    size = 0
-        if outbox:
-            yield _packed(_settled(outbox, scheme))
+                    yield _cut(batch, units, runs, routes % buckets, scheme)
 
     def compare_excerpts(batches: Batches) -> Iterator[Arrays]:
-        for _, parcels in sorted_groups(batches, "bucket"):
-            yield from _repeats_in_bucket(parcels, scheme)
+        for _, parcels in sorted_groups(batches, "address"):
+            yield from _repeats_in_bucket(_unpacked(parcels), scheme)
+
+    width = math.ceil(buckets / _FAN_OUT)
+    parcels = _in_parcels(texts, cut_excerpts, scheme, width)
+    while width > _FAN_OUT:
+        # Several tasks share so large an address. Parcels are stored, as a retry may pack others.
+        width, stored = math.ceil(width / _FAN_OUT), finish_pass(parcels, "parcels").rows
+        dealt = stored.repartition("address", F.pmod(F.hash("numbers"), width))
+        parcels = _in_parcels(dealt.sortWithinPartitions("address"), _unpacked, scheme, width)
+    in_buckets = parcels.repartition("address").sortWithinPartitions("address")
+    if width > 1:
+        in_buckets = _in_parcels(in_buckets, _unpacked, scheme, 1).sortWithinPartitions("address")
 
-    parcels = map_batches(texts, send_excerpts, "bucket long, numbers binary, texts binary")
-    in_buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
     columns = "doc_key long, text_key long, start long, end long"
     spans = map_batches(in_buckets, compare_excerpts, columns).groupBy(*KEYS)
     gathered = spans.agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
@@ -255,27 +259,48 @@ def _as_repeats(excerpts: Excerpts) -> Excerpts:
     )
 
 
-def _packed(excerpts: Excerpts) -> Arrays:
-    """One compressed parcel per bucket. Numbers are laid out byte by byte, as most bytes are 0."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    order = np.argsort(excerpts.bucket, kind="stable")
-    edges = np.flatnonzero(arrays.changes(excerpts.bucket[order]))
+def _in_parcels(
+    rows: DataFrame, read: Callable[[Batches], Iterator[Excerpts]], scheme: Scheme, width: int
+) -> DataFrame:
+    """Compressed parcels of the rows' excerpts, with one `address` for every `width` buckets."""
+
+    def pack_excerpts(batches: Batches) -> Iterator[Arrays]:
+        outbox, size = [], 0
+        for excerpts in read(batches):
+            outbox.append(excerpts)
+            size += excerpts.nbytes
+            if size > _OUTBOX_BYTES:
+                yield _packed(_settled(outbox, scheme), width)
+                size = 0
+        if outbox:
+            yield _packed(_settled(outbox, scheme), width)
+
+    return map_batches(rows, pack_excerpts, "address long, numbers binary, texts binary")
+
+
+def _packed(excerpts: Excerpts, width: int) -> Arrays:
+    """Numbers are laid out byte by byte, which compresses well as most of their bytes are 0."""
+    compress, addresses = zstandard.ZstdCompressor(level=1).compress, excerpts.bucket // width
+    order = np.argsort(addresses, kind="stable")
+    edges = np.flatnonzero(arrays.changes(addresses[order]))
     table = np.column_stack([np.diff(Texts.of(excerpts.text).offsets), *excerpts[1:]])
     numbers, texts = [], []
     for start, end in pairwise([*edges, len(order)]):
         numbers.append(compress(table[order[start:end]].view(np.uint8).T.tobytes()))
         texts.append(compress(Texts.of(excerpts.text.take(order[start:end])).data))
-    return excerpts.bucket[order[edges]], numbers, texts
+    return addresses[order[edges]], numbers, texts
 
 
-def _unpacked(numbers: bytes, texts: bytes, unpack: Callable[[bytes], bytes]) -> Excerpts:
-    planes = np.frombuffer(unpack(numbers), np.uint8).reshape(8 * len(Excerpts._fields), -1)
-    lengths, *columns = planes.T.copy().view(np.int64).T
-    data = np.frombuffer(unpack(texts), np.uint8)
-    return Excerpts(Texts(data, arrays.offsets_of(lengths)).to_arrow(), *columns)
+def _unpacked(parcels: Batches) -> Iterator[Excerpts]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in parcels:
+        for parcel in zip(batch["numbers"], batch["texts"]):
+            planes, data = (np.frombuffer(unpack(part.as_py()), np.uint8) for part in parcel)
+            table = planes.reshape(8 * len(Excerpts._fields), -1).T.copy().view(np.int64)
+            yield Excerpts(Texts(data, arrays.offsets_of(table[:, 0])).to_arrow(), *table.T[1:])
 
 
-def _repeats_in_bucket(parcels: Batches, scheme: Scheme) -> Iterator[Arrays]:
+def _repeats_in_bucket(arriving: Iterator[Excerpts], scheme: Scheme) -> Iterator[Arrays]:
     def spans(excerpts: Excerpts, which: np.ndarray, index, windows) -> Arrays:
         keys = excerpts.doc_key[which], excerpts.text_key[which]
         starts = excerpts.start[which] + index
@@ -288,14 +313,12 @@ def _repeats_in_bucket(parcels: Batches, scheme: Scheme) -> Iterator[Arrays]:
         held.append(excerpts.take(np.flatnonzero(has_text)))
         return spans(excerpts, ~has_text, 0, excerpts.windows[~has_text])
 
-    unpack = zstandard.ZstdDecompressor().decompress
     held, room = [], _OUTBOX_BYTES
-    for batch in parcels:
-        for numbers, texts in zip(batch["numbers"], batch["texts"]):
-            if room < 0:
-                yield thin_out(held)
-                room = max(_OUTBOX_BYTES, held[0].nbytes)
-            held.append(_unpacked(numbers.as_py(), texts.as_py(), unpack))
-            room -= held[-1].nbytes
+    for excerpts in arriving:
+        if room < 0:
+            yield thin_out(held)
+            room = max(_OUTBOX_BYTES, held[0].nbytes)
+        held.append(excerpts)
+        room -= excerpts.nbytes
     yield thin_out(held)
     yield spans(held[0], *scheme.repeats(held[0]), 1)

@@ -22,7 +22,7 @@ PER_DOCUMENT = (
 )
 
 CLASHING = """doc_key text_key row Score kept spans removed_spans n_words shard slot cell
-    position node group weight content block length ids item_id held_out is_first odd.name""".split()
+    position node group weight block length ids item_id held_out is_first odd.name""".split()
 
 
 def write_tables(spark, folder, rows: list[tuple], items: list[tuple]) -> str:

@@ -70,10 +70,11 @@ def test_copies_passages_and_odd_rows(spark, check):
 
 
 @pytest.mark.parametrize("check", [check_words, check_bytes])
-def test_many_buckets_hot_anchors_and_small_buffers_change_nothing(
+def test_many_buckets_several_hops_hot_anchors_and_small_buffers_change_nothing(
     spark, as_on_a_cluster, monkeypatch, check
 ):
     monkeypatch.setattr(excerpts, "_OUTBOX_BYTES", 500)
+    monkeypatch.setattr(excerpts, "_FAN_OUT", 7)
     check(spark, repetitive_corpus(), bucket_bytes=200)
 
 
