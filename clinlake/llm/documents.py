@@ -20,6 +20,9 @@ MISSING_ID = 2**63 - 1
 _PASS_SETTINGS = {
     # Once a pass is written, nothing reads its shuffle files again, and they can be corpus-sized.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # If a task that is run again deals its rows out differently, its readers must start over too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
