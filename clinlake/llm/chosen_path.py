@@ -21,15 +21,19 @@ from clinlake.llm.arrays import mix
 from clinlake.llm.documents import finish_pass, sized
 from clinlake.llm.texts import Texts
 from clinlake.llm.tiles import link_members
+from clinlake.operators.skew import tightened
 from clinlake.sources.scratch import Stored
 
 SKETCH_TOKENS = 128
 
 _MULTIPLIERS = mix(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
-# A bucket that keeps more than this share of its parent holds sets that are alike. Splitting it
-# further would only repeat it, so it is compared by brute force, in tiles.
-_DENSE_SHARE = 0.7
+# A bucket is dense if its mean similarity reaches this share of the threshold. Splitting it would
+# only repeat it, so all of it goes on to the exact comparison.
+_DENSE_FROM = 0.75
+
+# Each level samples from its own share of a sketch, so that a path doesn't take one token twice.
+_LEVELS = 16
 
 # Runs are planned as if they went at least so deep; more follow if they go deeper.
 _EXPECTED_DEPTH = 4
@@ -60,18 +64,11 @@ class ChosenPaths:
 
     def candidate_links(self, sets: Stored) -> DataFrame:
         """Links (`node`, `other`) that span similar sets (`node`, `sketch`, `digest`)."""
-        depths, leaves = [], []
+        depths, links = [], []
         while runs := self._runs_needed(depths):
             reached, found = self._descend(sets, range(len(depths), len(depths) + runs))
-            depths, leaves = depths + reached, leaves + found
-        members = (
-            union_all(leaves)
-            .join(sized(sets), "node")
-            .selectExpr("bucket AS group", "size", "node", "1L AS weight", "digest AS content")
-        )
-        parts, least = F.ceil(F.col("size") / self.bucket_sets), self.min_agreement
-        links = link_members(members, parts, lambda digests: _agreements(digests) >= least)
-        return links.select("node", "other")
+            depths, links = depths + reached, [*links, found]
+        return union_all(links)
 
     @property
     def min_agreement(self) -> int:
@@ -102,41 +99,61 @@ class ChosenPaths:
             planned.append(max([_EXPECTED_DEPTH, *depths]))
         return len(planned) - len(depths)
 
-    def _descend(self, sets: Stored, runs: range) -> tuple[list[int], list[DataFrame]]:
-        """Split buckets level by level for several runs at once: their depths and their leaves."""
-        members = sets.rows.withColumn("run", F.explode(F.lit(list(runs)))).selectExpr(
-            "run", "bigint(run) AS bucket", "bigint(NULL) AS size", "node", "sketch"
-        )
-        splits = (F.col("size") > self.bucket_sets) & F.expr(
-            f"parent_size IS NULL OR size <= {_DENSE_SHARE} * parent_size"
-        )
-        depths, leaves, going_on = {}, [], list(runs)
+    def _descend(self, sets: Stored, runs: range) -> tuple[list[int], DataFrame]:
+        """Split buckets level by level for several runs at once: their depths and their links."""
+        roots = sets.rows.withColumn("run", F.explode(F.lit(list(runs))))
+        members = roots.withColumn("bucket", F.col("run"))
+        is_small = F.col("size") <= self.bucket_sets
+        depths, leaves, links, going_on = {}, [], [], list(runs)
         while going_on:
             depths |= dict.fromkeys(going_on, len(leaves) + 1)
-            children = self._children(members)
-            sizes = children.groupBy("run", "bucket", "parent_size").agg(F.count("*").alias("size"))
-            buckets = finish_pass(
-                sizes.filter("size > 1").withColumn("splits", splits),
-                "buckets",
-                going_on=F.collect_set(F.when(F.col("splits"), F.col("run"))),
-            )
-            placed = children.join(sized(buckets.select("bucket", "size", "splits")), "bucket")
-            if going_on := buckets.measures["going_on"]:
-                placed = finish_pass(placed, "members").rows
-                members = placed.filter("splits").join(sized(sets), "node")
-            leaves.append(placed.filter("NOT splits").select("bucket", "size", "node"))
-        return list(depths.values()), leaves
-
-    def _children(self, members: DataFrame) -> DataFrame:
+            children = self._children(members, level=len(leaves))
+            sizes = children.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+            buckets = finish_pass(sizes, "buckets", large=F.count_if(~is_small))
+            leaves.append(children.drop("sketch").join(sized(buckets.filter(is_small)), "bucket"))
+            if not buckets.measures["large"]:
+                break
+            crowded = tightened(buckets.filter(~is_small).select("bucket"))
+            large = finish_pass(children.join(sized(crowded), "bucket"), "members").rows
+            judged = self._judged(large)
+            large, going_on = large.join(sized(judged), "bucket"), judged.measures["going_on"]
+            links.append(large.filter("is_dense").select("node", "other"))
+            members = large.filter("NOT is_dense")
+        return list(depths.values()), union_all([*links, self._compared(union_all(leaves), sets)])
+
+    def _children(self, members: DataFrame, level: int) -> DataFrame:
         extra, always = math.modf(1 / self.threshold)
         samples = f"{always:.0f} + int(pmod(xxhash64(bucket), 1000000) < {extra * 1e6:.0f})"
-        place = f"int(pmod(xxhash64(bucket, sample), {SKETCH_TOKENS}))"
-        return members.withColumn("sample", F.expr(f"explode(sequence(1, {samples}))")).selectExpr(
-            "run",
-            f"xxhash64(bucket, sample, substring(sketch, 4 * {place} + 1, 4)) AS bucket",
-            "size AS parent_size",
-            "node",
+        drawn = f"(hash(bucket) + bigint(sample)) * {_LEVELS} + run + {level}"
+        token = f"substring(sketch, 4 * int(pmod({drawn}, {SKETCH_TOKENS})) + 1, 4)"
+        sampling = members.withColumn("sample", F.expr(f"explode(sequence(1, {samples}))"))
+        child = f"xxhash64(bucket, sample, {token}) AS bucket"
+        return sampling.selectExpr("run", child, "node", "sketch")
+
+    def _judged(self, members: DataFrame) -> Stored:
+        """Whether each bucket `is_dense`, and its least node as the `other` end of its links.
+
+        Give every token a random sign. The squared mean sign at a place of the sketches then
+        estimates the chance that two members agree there, which is their similarity.
+        """
+        places = range(0, SKETCH_TOKENS, 2)
+        signs = (f"2 * (hash(substring(sketch, {4 * place + 1}, 4)) & 1) - 1" for place in places)
+        squares = " + ".join(f"pow(sum({sign}) / count(*), 2)" for sign in signs)
+        buckets = members.groupBy(F.col("run").alias("of_run"), "bucket").agg(
+            F.expr(f"({squares}) / {len(places)} >= {_DENSE_FROM * self.threshold} AS is_dense"),
+            F.min("node").alias("other"),
+        )
+        going_on = F.collect_set(F.expr("IF(is_dense, NULL, of_run)"))
+        return finish_pass(buckets, "densities", going_on=going_on)
+
+    def _compared(self, leaves: DataFrame, sets: Stored) -> DataFrame:
+        """Brute force on the digests of each small bucket, which is a single tile."""
+        members = leaves.join(sized(sets), "node").selectExpr(
+            "bucket AS group", "node", "1L AS weight", "digest AS content"
         )
+        least = self.min_agreement
+        links = link_members(members, lambda tile: _agreements(tile) >= least, F.lit(0), F.lit(1))
+        return links.select("node", "other")
 
 
 def _agreements(digests: pa.Array) -> np.ndarray:

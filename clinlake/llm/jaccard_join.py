@@ -3,8 +3,7 @@
 Documents with the same shingles become one set. The chosen-path search ties sets with similar
 sketches into neighbourhoods. Only the texts of those sets are read again, and each neighbourhood
 is compared on its full shingles. So every link is exact and is counted once, and no pairs are ever
-listed. The work for a neighbourhood grows with its square, as its number of links does, but is
-spread over as many tasks as it needs.
+listed.
 """
 
 import numpy as np
@@ -17,16 +16,11 @@ from clinlake.llm import arrays
 from clinlake.llm.batches import Arrays, with_computed
 from clinlake.llm.chosen_path import ChosenPaths, digests, sketches
 from clinlake.llm.documents import KEYS, MISSING_ID, attach, finish_pass, keyed_texts, sized
+from clinlake.llm.set_links import link_sets
 from clinlake.llm.texts import Texts, Words, windows
-from clinlake.llm.tiles import link_members
 from clinlake.operators.graphs import connected_components
 from clinlake.sources.scratch import Stored
 
-# A part of a neighbourhood has about so many shingles at most.
-_PART_SHINGLES = 1 << 20
-
-_CELLS_AT_ONCE = 1 << 22
-
 _FINGERPRINT = ["sum_hash", "xor_hash"]
 
 
@@ -106,10 +100,10 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
             _as_binary(digests(sampled)),
         )
         by_text = pa.array(np.cumsum(sizes > 0) - 1, mask=sizes == 0)
-        return sizes, *(column.take(by_text) for column in columns)
+        return [column.take(by_text) for column in columns]
 
-    columns = "n_shingles long, sum_hash long, xor_hash long, sketch binary, digest binary"
-    sketched = with_computed(texts, sketch_texts, ["text"], columns).filter("n_shingles > 0")
+    columns = "sum_hash long, xor_hash long, sketch binary, digest binary"
+    sketched = with_computed(texts, sketch_texts, ["text"], columns).dropna(subset="sketch")
     numbered = sketched.drop("text").withColumn("node", F.monotonically_increasing_id())
     return finish_pass(numbered, "sketches").rows
 
@@ -134,18 +128,11 @@ def _exact_links(
         shingles, offsets = _shingle_sets(strings, shingle_words)
         return [Texts(shingles.view(np.uint8), 8 * offsets).to_arrow()]
 
-    members = sets.join(neighbourhoods, "node").selectExpr(
-        *KEYS, "component AS group", "node", "weight", "n_shingles"
-    )
-    members = finish_pass(members, "neighbours").rows
-    parts = F.greatest(F.count("*") / search.bucket_sets, F.sum("n_shingles") / _PART_SHINGLES)
-    groups = finish_pass(members.groupBy("group").agg(F.ceil(parts).alias("parts")), "groups")
-    wanted = finish_pass(members.join(sized(groups), "group"), "neighbours")
+    members = sets.join(neighbourhoods, "node").withColumnRenamed("component", "group")
+    wanted = finish_pass(members.select(*KEYS, "group", "size", "node", "weight"), "neighbours")
     with_texts = attach(documents.select("doc_id", "text"), wanted, "inner", one_row_each=True)
     contents = with_computed(with_texts, list_shingles, ["text"], "content binary")
-    links = link_members(
-        contents, F.col("parts"), lambda tile: _similarities(tile) >= search.threshold
-    )
+    links = link_sets(contents.drop("doc_id", "text"), search.threshold, search.bucket_sets)
     return finish_pass(links, "links").rows
 
 
@@ -163,26 +150,6 @@ def _shingle_sets(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return shingles[distinct], np.searchsorted(rows[distinct], texts)
 
 
-def _similarities(sets: pa.Array) -> np.ndarray:
-    """The Jaccard similarity of each two sets, from products of their membership matrix."""
-    packed = Texts.of(sets)
-    sizes = np.diff(packed.offsets) // 8
-    order = np.argsort(packed.data.view(np.uint64))
-    owners = np.repeat(np.arange(len(sizes)), sizes)[order]
-    is_new = arrays.changes(packed.data.view(np.uint64)[order])
-    is_shared = ~(is_new & np.roll(is_new, -1))
-    owners, columns = owners[is_shared], np.cumsum(is_new[is_shared]) - 1
-
-    common, width = np.zeros((len(sizes), len(sizes))), _CELLS_AT_ONCE // len(sizes)
-    for start in range(0, columns.max(initial=-1) + 1, width):
-        some = slice(*np.searchsorted(columns, [start, start + width]))
-        block = np.zeros((len(sizes), columns[some][-1] - start + 1), np.float32)
-        block[owners[some], columns[some] - start] = 1
-        common += block @ block.T
-    common /= sizes[:, None] + sizes - common
-    return common
-
-
 def _as_binary(table: np.ndarray) -> pa.Array:
     offsets = np.arange(len(table) + 1) * table.shape[1] * table.itemsize
     return Texts(table.ravel().view(np.uint8), offsets).to_arrow()

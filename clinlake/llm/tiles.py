@@ -1,6 +1,6 @@
 """Comparing all members of a group with each other, in tiles of bounded size.
 
-A large group is cut into parts, and a tile holds one part or two. Each two members meet in exactly
+A large group is cut into parts, and a tile holds one part or two. No two members meet in more than
 one tile. Tiles report counts and spanning links, never all pairs.
 """
 
@@ -18,9 +18,9 @@ _TILES_PER_BATCH = 1_024
 
 
 def link_members(
-    members: DataFrame, parts: Column, are_linked: Callable[[pa.Array], np.ndarray]
+    members: DataFrame, are_linked: Callable[[pa.Array], np.ndarray], part: Column, meets: Column
 ) -> DataFrame:
-    """Link the rows (`node`, `content`) of each `group`, which is cut into so many `parts`.
+    """Link the rows (`node`, `content`) of each `group`. A row's `part` `meets` the first so many.
 
     `are_linked` turns the contents of a tile into a symmetric matrix. Returns a row for each tile
     in which a `node` has links: the least `other` node that they lead to, directly or not, and
@@ -37,9 +37,8 @@ def link_members(
         if found:
             yield list(map(np.concatenate, zip(*found)))
 
-    visits = members.withColumn("part", F.pmod(F.xxhash64("node"), parts)).withColumn(
-        "visited", F.explode(F.sequence(F.lit(0), parts - 1))
-    )
+    visited = F.explode(F.sequence(F.lit(0), meets - 1)).alias("visited")
+    visits = members.filter(meets > 0).select("*", part.alias("part"), visited)
     tiled = visits.selectExpr(
         *("group", "least(part, visited) AS low", "greatest(part, visited) AS high"),
         *("part", "node", "weight", "content"),

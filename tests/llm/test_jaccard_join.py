@@ -4,9 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from clinlake.llm import jaccard_join
+from clinlake.llm import set_links
 from clinlake.llm.chosen_path import ChosenPaths
-from clinlake.llm.jaccard_join import drop_near_copies, group_similar
+from clinlake.llm.documents import keyed_texts
+from clinlake.llm.jaccard_join import _distinct_sets, _sketched, drop_near_copies, group_similar
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Prose, table, words_of
 
@@ -52,7 +53,7 @@ def test_classes_and_links_equal_brute_force(spark):
 
 
 def test_deep_splits_and_many_tiles_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_CELLS_AT_ONCE", 500)
+    monkeypatch.setattr(set_links, "_CELLS_AT_ONCE", 500)
     rows = corpus_with_copies()
     found = group_similar(table(spark, rows), ChosenPaths(bucket_sets=12))
     assert_same_rows(found, plain_groups(rows))
@@ -67,6 +68,26 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(
     assert_same_rows(links, [(doc_id, 1 - doc_id // 2 % 2) for doc_id, _ in rows])
 
 
+def test_a_large_group_of_light_edits_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(sets):
+        raise AssertionError(f"a tile of {len(sets)} sets was compared")
+
+    monkeypatch.setattr(set_links, "_similarities", refuse)
+    prose = Prose(19)
+    text = prose.text(300)
+    rows = [(n, f"{prose.edited(text, 1)} {n}") for n in range(3_000)]
+    classes = group_similar(table(spark, rows)).groupBy("class_id", "n_links").count()
+    assert_same_rows(classes, [(0, 2_999, 3_000)])
+
+
+def test_sets_that_only_share_a_passage_are_split_apart_instead_of_compared(spark):
+    prose = Prose(20)
+    passage = prose.text(40)
+    documents = table(spark, [(n, f"{passage} {prose.text(60)}") for n in range(400)])
+    sets = _distinct_sets(_sketched(keyed_texts(documents), 5))
+    assert ChosenPaths(bucket_sets=50).candidate_links(sets).isEmpty()
+
+
 def test_one_unchanged_row_stays_of_each_class(spark):
     prose = Prose(13)
     long, other = prose.text(60_000), prose.text(50)
