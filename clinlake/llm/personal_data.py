@@ -16,6 +16,9 @@ THRESHOLD = 0.5
 _CONTEXT_GAIN, _CONTEXT_LOSS = 0.35, 0.2
 _CHARS_BEFORE, _CHARS_AFTER = 40, 20
 
+# Spark finds a place in a text by counting from its start, so masking cuts from blocks instead.
+_BLOCK_CHARS = 256
+
 
 def find_personal_data(
     documents: DataFrame,
@@ -45,7 +48,8 @@ def mask_personal_data(
 
     def masked(spans: Column) -> Column:
         reach = _running(spans["end"], F.greatest)
-        rewritten = _let(_without_spans, F.split(text, ""), spans, F.array_prepend(reach, 0))
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+        rewritten = _let(_without_spans, blocks, spans, F.array_prepend(reach, 0))
         return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
     return documents.withColumn("text", _let(masked, _spans(text, recognizers, threshold)))
@@ -102,17 +106,20 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.round(F.least(F.lit(1.0), recognizer.score + change), 2)
 
 
-def _without_spans(chars: Column, spans: Column, reach: Column) -> Column:
+def _without_spans(blocks: Column, spans: Column, reach: Column) -> Column:
     """`reach` says how far the spans before each one, and finally all of them, cover the text."""
 
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice(chars, start + 1, end - start), "")
+        first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substr(around, start % _BLOCK_CHARS + 1, end - start)
 
     def up_to(span: Column, at: Column) -> Column:
         start, label = span["start"], F.format_string("[%s]", F.upper(span["kind"]))
         return F.when(start >= reach[at], F.concat(between(reach[at], start), label))
 
-    return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(reach), F.size(chars)))
+    rest = between(F.array_max(reach), F.size(blocks) * _BLOCK_CHARS)
+    return F.concat_ws("", F.transform(spans, up_to), rest)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

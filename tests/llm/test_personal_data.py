@@ -107,5 +107,5 @@ def test_very_long_runs_neither_overflow_nor_take_quadratic_time(spark, unit):
 
 
 def test_a_text_with_very_many_spans_is_masked_whole(spark):
-    (row,) = mask_personal_data(table(spark, [(1, "é 10.0.0.1 " * 30_000)])).collect()
-    assert row.text == "é [IP] " * 30_000
+    (row,) = mask_personal_data(table(spark, [(1, "é😀 10.0.0.1\n\r" * 30_000)])).collect()
+    assert row.text == "é😀 [IP]\n\r" * 30_000

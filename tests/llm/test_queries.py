@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clinlake.llm import queries
+from clinlake.llm.compression_bands import judge_quality
+from clinlake.llm.decontamination import flag_contamination
+from clinlake.llm.jaccard_join import group_similar
+from clinlake.llm.language import identify_language, train_language_model
+from clinlake.llm.personal_data import find_personal_data
+from clinlake.llm.sharding import assign_shards
+from clinlake.llm.substring_dedup import remove_repeated_words
+from clinlake.llm.suffix_dedup import remove_repeated_bytes
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Prose, table
 
@@ -58,6 +66,29 @@ def test_every_row_is_in_the_training_order(spark, awkward):
     assert_same_rows(found, [(doc_id,) for doc_id, _ in rows])
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        judge_quality,
+        find_personal_data,
+        remove_repeated_words,
+        remove_repeated_bytes,
+        group_similar,
+        lambda rows: assign_shards(rows, 3),
+        lambda rows: identify_language(rows, train_language_model(rows)),
+        lambda rows: flag_contamination(rows, rows.selectExpr("doc_id AS item_id", "text")),
+    ],
+)
+def test_further_columns_are_replaced_or_carried_along_and_change_nothing(spark, operator):
+    plain = table(spark, ODD_ROWS[:7]).withColumn("lang", F.lit("en"))
+    expected = operator(plain)
+    found = operator(plain.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
+    carried = [f"`{name}`" for name in CLASHING if name.lower() not in expected.columns]
+    assert len(found.columns) == len(expected.columns) + len(carried)
+    untouched = found.filter(" AND ".join(f"{name} = 'mine'" for name in carried))
+    assert_same_rows(untouched.select(*expected.columns), expected)
+
+
 def test_every_stage_takes_any_rows_and_leaves_their_columns_alone(spark, awkward):
     folder, _ = awkward
     documents = queries.read_table(spark, folder)
