@@ -111,12 +111,10 @@ def lookup_join(
 def salted_lookup_join(
     rows: DataFrame, lookup: Stored, hot: HotGroups, how: str = "left", where: str = "true"
 ) -> DataFrame:
-    """A `lookup_join` on `hot.keys` that reads `rows` only once, as a stream must.
+    """A `lookup_join` on `hot.keys` that spreads each hot key's rows over many tasks.
 
     The salt comes from a row's values, so thin out identical rows first.
     """
-    if is_small(lookup):
-        return _join(rows, F.broadcast(lookup.rows), hot.keys, how, where)
     salts = hot.pieces(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

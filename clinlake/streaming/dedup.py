@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -17,16 +20,14 @@ def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFr
 def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the copies within each Arrow batch, without a shuffle and without state.
 
-    Streaming joins and deduplication have no such step, and would send all copies to one task.
+    Streaming deduplication has no such step, and would send all copies to one task. Only the keys
+    leave the JVM.
     """
 
-    def thin_out(batches):
-        import numpy as np
-        import pyarrow as pa
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        groups = pa.table([*columns, places], [*keys, "_row"]).group_by(keys, use_threads=False)
+        return pa.array(np.isin(places, groups.aggregate([("_row", "min")])["_row_min"]))
 
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema)
+    return stream.filter(is_first.asNondeterministic()(*keys))

@@ -8,15 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clinlake.frames import union_all
 from clinlake.functions.text import linked_id, relative_id
-from clinlake.functions.times import month_of
-from clinlake.operators.skew import (
-    HotGroups,
-    hot_groups_in_sample,
-    is_small,
-    lookup_join,
-    salted_lookup_join,
-    sample_rows,
-)
+from clinlake.operators.skew import lookup_join
 from clinlake.plans.records import identified_payloads
 from clinlake.resources import (
     ENCOUNTER,
@@ -29,11 +21,11 @@ from clinlake.resources import (
 from clinlake.schemas import PART
 from clinlake.sources.lakehouse import Lakehouse, Mark
 from clinlake.sources.scratch import store
-from clinlake.streaming.dedup import first_copies, thinned
-from clinlake.streaming.sinks import each_batch, upsert_to
+from clinlake.streaming.sinks import each_batch
 
 ENCOUNTERS_BY_STATE = "encounters_by_state"
 OBSERVATION_ENCOUNTERS = "observation_encounters"
+TALLIES = "encounter_tallies"
 SIGHTINGS = "encounter_sightings"
 
 _MATCH = ("observation_id", "encounter_id", "encounter_class")
@@ -42,8 +34,8 @@ _MATCH = ("observation_id", "encounter_id", "encounter_class")
 def count_by_state(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Count distinct encounters per ingestion day and state of their patient.
 
-    Patients are read once, when the job starts. A stream can't be sampled, so placeholder patients
-    are looked for among the encounters that are already stored in bronze.
+    Patients are read once, when the job starts. Streams have no distinct count, so each encounter
+    is stored once per count that it belongs to, and a batch recounts only the days that it brings.
     """
     states = (
         lake.current(PATIENT)
@@ -51,30 +43,30 @@ def count_by_state(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
         .agg(F.max("patient_state").alias("patient_state"), F.lit(True).alias("is_known"))
     )
     states = store(states, "patient_states")
-    encounters, hot = _with_patients(bronze), HotGroups(["patient_id"])
-    if not is_small(states):
-        encounters = thinned(encounters, encounters.columns)
-        if lake.exists(ENCOUNTER.bronze_table):
-            sample = sample_rows(lake.read(ENCOUNTER.bronze_table))
-            hot = hot_groups_in_sample(_with_patients(sample), hot.keys)
-
-    # Streams have no distinct count, so rows are deduplicated per count that they belong to.
     groups = ["ingestion_date", "patient_state"]
-    tallies = salted_lookup_join(encounters, states, hot).selectExpr(
-        *groups,
-        ENCOUNTER.key,
-        "explode(IF(is_known, array('any'), array('any', 'unmatched'))) AS tally",
-    )
-    counts = (
-        first_copies(tallies)
-        .groupBy(*groups)
-        .agg(
+    counts = dict.fromkeys(["encounters", "unmatched_encounters"], "bigint")
+    lake.create(TALLIES, dict.fromkeys([*groups, ENCOUNTER.key, "tally", PART], "string"))
+    lake.create(ENCOUNTERS_BY_STATE, dict.fromkeys([*groups, PART], "string") | counts)
+
+    def count(batch: DataFrame, mark: Mark) -> None:
+        new = store(batch.distinct(), "encounters", days=F.collect_set("ingestion_date"))
+        is_touched = F.col(PART).isin(new.measures["days"])
+        tallies = lookup_join(new.rows, states, ["patient_id"]).selectExpr(
+            *groups,
+            ENCOUNTER.key,
+            "explode(IF(is_known, array('any'), array('any', 'unmatched'))) AS tally",
+            f"ingestion_date AS {PART}",
+        )
+        lake.append(TALLIES, tallies.subtract(lake.scan(TALLIES).filter(is_touched)), mark)
+        days = lake.scan(TALLIES).filter(is_touched).groupBy(*groups, PART)
+        recounted = days.agg(
             F.expr("count_if(tally = 'any') AS encounters"),
             F.expr("count_if(tally = 'unmatched') AS unmatched_encounters"),
         )
-        .withColumn(PART, month_of("ingestion_date"))
-    )
-    return upsert_to(counts, lake, ENCOUNTERS_BY_STATE, groups)
+        totals = store(recounted, "days")
+        lake.upsert(ENCOUNTERS_BY_STATE, totals.rows, totals.select(*groups), mark, is_touched)
+
+    return each_batch(_with_patients(bronze), lake, ENCOUNTERS_BY_STATE, count)
 
 
 def match_observations(
