@@ -172,7 +172,7 @@ def _rebuild(options: Options) -> None:
 
 
 def _erase(options: Options) -> None:
-    """Erase patients and their records from the landed pages, bronze, silver and gold, for good."""
+    """Erase patients and their records from the landed pages, bronze, silver and gold."""
     lake = _open(options)
     patients = lake.spark.read.parquet(options.patients)
     erase_patients(lake, patients, options.run_time.date()).orderBy("layer", "resource_name").show()

@@ -37,7 +37,7 @@ def rebuild_bronze(lake: Lakehouse, archive: str) -> None:
         .filter("entry_index IS NOT NULL OR NOT readable")
         .selectExpr(*BRONZE_COLUMNS, "file_path", "IF(readable, resource_name, 'none') AS route")
     )
-    staged = lake.stage("archive", routed, by=["route"])
+    staged = lake.stage("archive", routed, by=["route", "ingestion_date"])
 
     unreadable = lake.rows_at(staged, EVERYWHERE).filter("route = 'none'")
     strays = listing.filter(~is_page.eqNullSafe(True)).selectExpr("file_path", "'other_path'")
@@ -47,5 +47,5 @@ def rebuild_bronze(lake: Lakehouse, archive: str) -> None:
         log.warning("skipped %d files as %s; see %s", count, reason, SKIPPED_FILES)
 
     for resource in RESOURCES:
-        rows = Table(f"{staged.location}/route={resource.name}", BRONZE_COLUMNS)
+        rows = Table(f"{staged.location}/route={resource.name}", BRONZE_COLUMNS, ["ingestion_date"])
         lake.commit(resource.bronze_table, rows, EVERYWHERE)

@@ -22,7 +22,7 @@ from clinlake.plans.gold import refresh_gold
 from clinlake.plans.pages import page_entries
 from clinlake.plans.upkeep import VerificationError
 from clinlake.resources import ID_PATH, PATIENT, RESOURCES, SUBJECT_PATH, Resource
-from clinlake.schemas import GOLD_TABLES, LANDED_PAGES
+from clinlake.schemas import LANDED_PAGES
 from clinlake.sources.lakehouse import Lakehouse
 from clinlake.sources.scratch import Stored, materialize, store
 
@@ -40,22 +40,23 @@ log = logging.getLogger(__name__)
 def erase_patients(lake: Lakehouse, patients: DataFrame, as_of: date) -> DataFrame:
     """Erase the patients with these `patient_id` values, rebuild gold, and count the items.
 
-    Returns `items_before` and `items_after` per layer and resource. Tables are overwritten in
-    place. Unreadable pages can't be cleaned, and are listed in `uncleaned_pages`. Tables that other
-    jobs derived must be rebuilt, and what earlier writes superseded or staged must be expired.
+    Returns `items_before` and `items_after` per layer and resource. Unreadable pages can't be
+    cleaned, and are listed in `uncleaned_pages`; tables that other jobs derived must be rebuilt.
+
+    The library deletes no file of an earlier run. Older copies are moved out of the tables, and a
+    warning names the folders that the lakehouse's owner must delete to complete the erasure.
     """
     listed = store(patients.selectExpr("patient_id AS named").dropna().distinct(), "listed")
     before = _items(lake)
     counts_before = materialize(_counts(lake, before, "items_before"), "counts")
     naming = lookup_join(before, listed, ["named"], "semi")
-    lake.append(ERASED_IDS, _unrecorded(lake, naming.select(*_ID).dropna().distinct()))
-    doomed = store(lake.read(ERASED_IDS), "doomed")
+    doomed = _recorded(lake, naming.select(*_ID).dropna().distinct())
     erased = materialize(naming.unionByName(lookup_join(before, doomed, _ID, "semi")), "erased")
 
     def clean_table(table: str, as_items: Callable[[DataFrame], DataFrame]) -> None:
         rows = lake.scan(table)
         unnamed = lookup_join(as_items(rows), listed, ["named"], "anti")
-        lake.overwrite(table, lookup_join(unnamed, doomed, _ID, "anti").select(*rows.columns))
+        lake.replace(table, lookup_join(unnamed, doomed, _ID, "anti").select(*rows.columns))
 
     affected = {tuple(group) for group in erased.select(*_GROUP).distinct().collect()}
     jobs = [
@@ -66,13 +67,13 @@ def erase_patients(lake: Lakehouse, patients: DataFrame, as_of: date) -> DataFra
     ]
     if any(layer == "landed" for layer, _ in affected):
         jobs.append(partial(_clean_pages, lake, erased.filter("layer = 'landed'")))
-    emptied = (table for table in GOLD_TABLES if lake.exists(table))
-    jobs += [partial(lake.overwrite, table, lake.scan(table).limit(0)) for table in emptied]
     run_together(lake.spark, *jobs)
-    refresh_gold(lake, as_of, full=True)
+    refresh_gold(lake, as_of)
 
     after = _items(lake)
     _verify(lake, after, listed)
+    if older_copies := lake.discard_leftovers():
+        log.warning("to complete the erasure, delete %s", " and ".join(older_copies))
     return counts_before.join(_counts(lake, after, "items_after"), list(_GROUP))
 
 
@@ -114,9 +115,11 @@ def _items(lake: Lakehouse) -> DataFrame:
     return materialize(union_all([landed, *rows]), "items")
 
 
-def _unrecorded(lake: Lakehouse, ids: DataFrame) -> DataFrame:
+def _recorded(lake: Lakehouse, ids: DataFrame) -> Stored:
+    """Add ids to those that were ever erased, and return them all."""
     lake.create(ERASED_IDS, dict.fromkeys(_ID, "string"))
-    return ids.join(lake.read(ERASED_IDS), _ID, "anti")
+    lake.append(ERASED_IDS, ids.join(lake.read(ERASED_IDS), _ID, "anti"))
+    return store(lake.read(ERASED_IDS), "erased_ids")
 
 
 def _clean_pages(lake: Lakehouse, erased: DataFrame) -> None:
@@ -124,7 +127,7 @@ def _clean_pages(lake: Lakehouse, erased: DataFrame) -> None:
     pages = lookup_join(lake.scan(LANDED_PAGES), store(places, "entries"), _PAGE)
     cleaned = without_elements("body", "entry", "erased")
     body = F.when(F.isnull("erased"), F.col("body")).otherwise(cleaned)
-    lake.overwrite(LANDED_PAGES, pages.withColumn("body", body).drop("erased"))
+    lake.replace(LANDED_PAGES, pages.withColumn("body", body).drop("erased"))
 
 
 def _verify(lake: Lakehouse, items: DataFrame, listed: Stored) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinlake.concurrency import run_each
 from clinlake.frames import PerResource, literal_rows, stack_resources, union_all
-from clinlake.functions.times import in_utc, month_of
+from clinlake.functions.times import in_utc, month_of, utc_date
 from clinlake.operators.history import as_versions, classify_changes, close_versions, current_state
 from clinlake.operators.skew import is_small, tightened
 from clinlake.plans.records import latest_records
@@ -72,7 +72,9 @@ def merge_resource(
         merge = Merge(resource, bronze.limit(0))
     else:
         # A new row competes only with rows extracted as late as itself, even if it is days late.
-        recent = bronze.filter(f"extraction_timestamp >= timestamp_micros({earliest}L)")
+        since = F.timestamp_micros(F.lit(earliest))
+        days = bronze.filter(F.col("ingestion_date") >= utc_date(since).cast("string"))
+        recent = days.filter(F.col("extraction_timestamp") >= since)
         merge = _merge_changes(lake, resource, recent, in_utc(run_time), mark, has_few_keys=True)
     log.info("%s: %d new, %d changed", table, merge.new_keys, merge.changed_keys)
     return merge

@@ -98,8 +98,10 @@ DECLARED_COLUMNS: Mapping[str, Columns] = {
 }
 
 
-def partitioning(columns: Collection[str]) -> list[str]:
+def partitioning(table: str, columns: Collection[str]) -> list[str]:
     """What a new table with these columns is partitioned by."""
+    if table in BRONZE_TABLES:
+        return ["ingestion_date"]
     return [PART] if PART in columns else []
 
 

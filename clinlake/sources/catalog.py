@@ -32,14 +32,30 @@ def define_database(spark: SparkSession, database: str, location: str) -> None:
 
 def define_table(spark: SparkSession, name: str, table: Table) -> None:
     """Register a folder as an external table, with the partitions that it has."""
+    _create(spark, name, table)
+    if table.partitioning:
+        spark.catalog.recoverPartitions(name)
+
+
+def declare_columns(spark: SparkSession, name: str, table: Table, is_empty: bool) -> None:
+    """Create a table or add columns to it. Only one that `is_empty` can change in other ways."""
+    if not spark.catalog.tableExists(name):
+        return _create(spark, name, table)
+    known = describe_table(spark, name)
+    if is_empty and known != table:
+        spark.sql(f"DROP TABLE {name}")
+        _create(spark, name, table)
+    elif added := {new: kind for new, kind in table.columns.items() if new not in known.columns}:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+
+
+def _create(spark: SparkSession, name: str, table: Table) -> None:
     partitions = ", ".join(map(quoted, table.partitioning))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet"
         f" {f'PARTITIONED BY ({partitions})' if partitions else ''}"
         f" LOCATION {_literal(table.location)}"
     )
-    if partitions:
-        spark.catalog.recoverPartitions(name)
 
 
 def _literal(text: str) -> str:

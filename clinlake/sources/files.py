@@ -36,6 +36,11 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder that this run has made, with all that is in it."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

@@ -27,7 +27,13 @@ from clinlake.frames import PerResource, union_all
 from clinlake.operators.skew import lookup_join
 from clinlake.resources import FACTS, RESOURCES, Resource
 from clinlake.schemas import CLOSED, DECLARED_COLUMNS, PART, Columns, ddl, partitioning, quoted
-from clinlake.sources.catalog import Table, define_database, define_table, describe_table
+from clinlake.sources.catalog import (
+    Table,
+    declare_columns,
+    define_database,
+    define_table,
+    describe_table,
+)
 from clinlake.sources.files import Files
 from clinlake.sources.scratch import Stored, scratch_folder
 
@@ -66,6 +72,7 @@ class Lakehouse:
         self.root = self.files.qualify(root)
         self.database = database or f"clinlake_{sha256(self.root.encode()).hexdigest()[:16]}"
         self._borrowed: Mapping[str, Table] = {}
+        self._made_its_root = False
 
     @classmethod
     def of_database(cls, spark: SparkSession, database: str) -> Lakehouse:
@@ -75,6 +82,7 @@ class Lakehouse:
         """A private lakehouse in scratch space. It reads these tables here until it writes them."""
         copy = Lakehouse(self.spark, scratch_folder(self.spark, "lakehouse"))
         copy._borrowed = {table: found for table in tables if (found := self.describe(table))}
+        copy._made_its_root = True
         return copy
 
     def name(self, table: str) -> str:
@@ -159,7 +167,7 @@ class Lakehouse:
         """Create an empty table, unless it exists."""
         self._finish(table)
         if not self.exists(table):
-            empty = Table(self.staging_folder(table), columns, partitioning(columns))
+            empty = Table(self.staging_folder(table), columns, partitioning(table, columns))
             self.commit(table, empty)
 
     def append(self, table: str, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -172,12 +180,6 @@ class Lakehouse:
         if not self.has_mark(table, mark):
             self.commit(table, self.stage(table, rows), EVERYWHERE, mark)
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's rows by Spark's own overwrite, which keeps no superseded copy."""
-        self._finish(table)
-        by = self.describe(table).partitioning if self._in_catalog(table) else None
-        self.commit(table, self.stage(table, rows, by), truncate=True)
-
     def upsert(
         self,
         table: str,
@@ -221,18 +223,13 @@ class Lakehouse:
 
     def stage(self, table: str, rows: DataFrame, by: Sequence[str] | None = None) -> Table:
         """Write rows to a folder that no table shows yet, by default partitioned as a new table."""
-        by = partitioning(rows.columns) if by is None else by
+        by = partitioning(table, rows.columns) if by is None else by
         staged = Table(self.staging_folder(table), dict(rows.dtypes), by)
         rows.write.partitionBy(*by).parquet(staged.location)
         return staged
 
     def commit(
-        self,
-        table: str,
-        staged: Table,
-        places: Sequence[str] = (),
-        mark: Mark | None = None,
-        truncate: bool = False,
+        self, table: str, staged: Table, places: Sequence[str] = (), mark: Mark | None = None
     ) -> str:
         """Move staged rows into the table, and its `places` out, to the folder that is returned."""
         marks = {**self._marks(table), **dict([mark] if mark else [])}
@@ -243,13 +240,23 @@ class Lakehouse:
             "staged": staged.location,
             "replaced": [unquote(place) for place in places if is_known],
             "superseded": f"{self.root}/_superseded/{table}_{uuid4().hex}",
-            "truncate": truncate and is_known,
             "marks": marks,
         }
         self.files.write_new_text(self._note(table, "pending"), json.dumps(note, indent=1))
         self._finish(table)
         return note["superseded"]
 
+    def discard_leftovers(self) -> list[str]:
+        """Remove the staged and superseded rows of a private copy, which this run wrote itself.
+
+        Any other lakehouse keeps them, and their folders are returned for its owner to delete.
+        """
+        folders = [f"{self.root}/_staging", f"{self.root}/_superseded"]
+        if self._made_its_root:
+            for folder in folders:
+                self.files.remove(folder)
+        return list(filter(self.files.exists, folders))
+
     def _finish(self, table: str) -> None:
         """Carry out a noted write, if there is one. Every step is safe to repeat."""
         if not (note := self._read_note(table, "pending")):
@@ -258,13 +265,9 @@ class Lakehouse:
         for place in note["replaced"]:
             if not files.exists(note["superseded"] + place):
                 files.move(target.location + place, note["superseded"] + place)
-        self._declare(name, target)
-        if note["truncate"]:
-            staged = self.rows_at(target._replace(location=note["staged"]), EVERYWHERE)
-            writer = staged.select(*map(quoted, self.spark.table(name).columns)).write
-            writer.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
-        else:
-            files.move_contents(note["staged"], target.location)
+        define_database(self.spark, self.database, self.root)
+        declare_columns(self.spark, name, target, is_empty=not files.exists(target.location))
+        files.move_contents(note["staged"], target.location)
         if target.partitioning:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
@@ -272,26 +275,13 @@ class Lakehouse:
             files.move(last, f"{note['superseded']}.json")
         files.move(self._note(table, "pending"), last)
 
-    def _declare(self, name: str, target: Table) -> None:
-        """Give the catalog a table's columns. Only a table that was just emptied can lose any."""
-        define_database(self.spark, self.database, self.root)
-        if self.spark.catalog.tableExists(name):
-            known = describe_table(self.spark, name)
-            added = {new: kind for new, kind in target.columns.items() if new not in known.columns}
-            if known._replace(columns=known.columns | added) == target:
-                if added:
-                    self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.files.make_folder(target.location)
-        define_table(self.spark, name, target)
-
     def _in_catalog(self, table: str) -> bool:
         """Ask the catalog. One without a metastore is reminded of what earlier sessions wrote."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
         if note := self._read_note(table, "json"):
-            self._declare(self.name(table), Table(*note["table"]))
+            define_database(self.spark, self.database, self.root)
+            define_table(self.spark, self.name(table), Table(*note["table"]))
         return note is not None
 
     def _stand_in(self, table: str) -> Table | None:

@@ -3,7 +3,7 @@
     raw/<server>/<resource>/<YYYY-MM-DD>/batch_<page>.json
     <resource>/<YYYY-MM-DD>/batch_<page>.json
 
-Spark's writers choose their own file names. Its readers list all files through the driver, and pass
+Spark's writers choose their own file names. Its readers gather all paths in one process, and pass
 over empty files and names that start with `_` or `.`. So tasks do this with Arrow's file systems.
 The task functions are nested, which lets Spark ship them to executors that don't have this package.
 """

@@ -119,11 +119,17 @@ def test_a_copy_never_writes_to_its_original(spark, dirty_dir):
     copy.append(EXECUTION_LOG, copy.read(EXECUTION_LOG))
     assert copy.tables() == [EXECUTION_LOG]
     assert copy.read(EXECUTION_LOG).count() == 2 * original.read(EXECUTION_LOG).count()
-    erasing = original.copy()
-    erasing.overwrite(EXECUTION_LOG, erasing.read(EXECUTION_LOG).limit(1))
+    copy.replace(EXECUTION_LOG, copy.read(EXECUTION_LOG).limit(1))
+    assert copy.discard_leftovers() == []
     assert set(dirty_dir.rglob("*")) == files
 
 
+def test_only_a_private_copy_deletes_its_leftovers(spark, lake):
+    for _ in range(2):
+        lake.replace("t", spark.range(1))
+    assert f"{lake.root}/_superseded" in lake.discard_leftovers()
+
+
 def test_a_view_follows_its_table_through_new_rows_and_columns(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "a lake"))
     for table in (spark.range(1), spark.range(2), spark.sql("SELECT 'x', 'y'")):

@@ -2,6 +2,7 @@
 
 import json
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +25,8 @@ def load(lake, *pages: dict) -> None:
     refresh_lakehouse(lake, lake.read(LANDED_PAGES), RUN_TIME)
 
 
-def test_an_erased_patient_leaves_no_trace_even_after_a_stop_and_a_refresh(spark, lake, tmp_path):
+def test_an_erased_patient_leaves_no_trace_even_after_a_stop_and_a_refresh(spark, lake):
+    lake = lake.copy()
     load(
         lake,
         page(PATIENT, MONDAY, 1, bundle(patient("gone", "Secretville"), patient("stays"))),
@@ -43,7 +45,7 @@ def test_an_erased_patient_leaves_no_trace_even_after_a_stop_and_a_refresh(spark
     assert lake.read(UNCLEANED_PAGES).count() == 1
     bodies = [json.loads(body) for (body,) in rows(lake.read(LANDED_PAGES).select("body"))[:-1]]
     assert json.loads(bundle(encounter("own", "stays"))) in bodies
-    files = [path for path in tmp_path.rglob("*.parquet") if "_staging" not in path.parts]
+    files = list(Path(lake.root.removeprefix("file:")).rglob("*.parquet"))
     assert files and not any("Secretville" in str(records(pq.read_table(path))) for path in files)
 
 
