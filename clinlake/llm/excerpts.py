@@ -241,12 +241,12 @@ def _settled(parts: list[Excerpts], scheme: Scheme) -> Excerpts:
     copies = copies[np.lexsort([column[copies] for column in identity])]
     copies = copies[arrays.changes(*(column[copies] for column in identity))]
     later = arrays.after_first(groups[copies], *scheme.precedence(excerpts, copies))
-    repeats = _as_repeats(excerpts.take(copies[later]))
+    repeats = _as_repeats(excerpts.take(copies[later]), np.unique(excerpts.bucket))
     excerpts = excerpts.take(np.concatenate([np.flatnonzero(~shared), copies[~later]]))
     return _joined([excerpts, repeats])
 
 
-def _as_repeats(excerpts: Excerpts) -> Excerpts:
+def _as_repeats(excerpts: Excerpts, buckets: np.ndarray) -> Excerpts:
     """Join neighbours and drop their texts. Any bucket can report them, so spread them out."""
     first, ends = arrays.merge_spans(
         excerpts.start, excerpts.start + excerpts.windows, excerpts.doc_key, excerpts.text_key
@@ -255,7 +255,7 @@ def _as_repeats(excerpts: Excerpts) -> Excerpts:
     return merged._replace(
         text=pa.repeat(pa.scalar(b"", pa.large_binary()), len(first)),
         windows=ends - merged.start,
-        bucket=(merged.doc_key ^ merged.text_key) % (excerpts.bucket.max(initial=0) + 1),
+        bucket=buckets[(merged.doc_key ^ merged.text_key) % len(buckets)],
     )
 
 
