@@ -91,7 +91,10 @@ class Scheme(Protocol):
         """The columns by which one of these excerpts is earlier than another."""
 
     def repeats(self, excerpts: Excerpts) -> tuple[np.ndarray, np.ndarray]:
-        """The excerpt, and the index in it, of every window that has an earlier equal."""
+        """The excerpt, and the index in it, of every window that has an earlier equal.
+
+        Of excerpts with the same text, none is earlier than another.
+        """
 
 
 class _Runs(NamedTuple):

@@ -68,15 +68,24 @@ class SuperKmers(NamedTuple):
         return (excerpts.doc_key[which],)
 
     def repeats(self, excerpts: Excerpts) -> tuple[np.ndarray, np.ndarray]:
-        """Sort all windows by hash, and those that tie by their words."""
+        """Judge each distinct super-k-mer once; a document can bring the same one many times."""
+        groups = arrays.group_numbers(excerpts.text)
+        _, distinct, same_as = np.unique(groups, return_index=True, return_inverse=True)
+        owner, index = arrays.expand(excerpts.windows)
+        judged = arrays.offsets_of(excerpts.windows[distinct])[same_as[owner]] + index
+        later = self._is_later(excerpts.take(distinct))[judged]
+        return owner[later], index[later]
+
+    def _is_later(self, excerpts: Excerpts) -> np.ndarray:
+        """For every window. All are sorted by hash, and those that tie by their words."""
         words = Words.between_spaces(Texts.of(excerpts.text))
         owner, first = windows(words.offsets, self.width)
-        tied = arrays.occurs_twice(arrays.hash_ngrams(words.hashes(), first, self.width))
-        owner, first = owner[tied], first[tied]
+        later = arrays.occurs_twice(arrays.hash_ngrams(words.hashes(), first, self.width))
+        tied, first = np.flatnonzero(later), first[later]
         cut = arrays.cut_ranges(words.data, words.starts[first], words.ends[first + self.width - 1])
         ranks = arrays.sorted_ranks(Words.between_spaces(Texts.of(cut)).joined())
-        later = arrays.after_first(ranks, *self.precedence(excerpts, owner))
-        return owner[later], (first - words.offsets[owner])[later]
+        later[tied] = arrays.after_first(ranks, *self.precedence(excerpts, owner[tied]))
+        return later
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> Arrays:
