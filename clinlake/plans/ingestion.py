@@ -15,6 +15,7 @@ from clinlake.frames import empty_rows, stack_resources, union_all
 from clinlake.functions.text import endpoint
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.pages import FETCH, ingestion_date, page_entries
+from clinlake.plans.upsert import upsert
 from clinlake.resources import RESOURCES
 from clinlake.schemas import (
     BRONZE_COLUMNS,
@@ -174,7 +175,7 @@ def _publish(lake: Lakehouse, folder: str) -> None:
     run_each(lake.spark, append_entries, [table for table in waiting if table in names])
     if special.measures["late"]:
         outdated = store(_log_rows(special.rows.filter("is_logged")).select(*_LOG_KEY), "outdated")
-        lake.upsert(EXECUTION_LOG, _log_rows(fetches), outdated, mark)
+        upsert(lake, EXECUTION_LOG, _log_rows(fetches), outdated, mark)
     else:
         lake.append(EXECUTION_LOG, _log_rows(fetches), mark)
 

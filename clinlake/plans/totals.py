@@ -9,6 +9,7 @@ from clinlake.frames import empty_rows, union_all
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.gold import TOTALS, with_fact_totals
 from clinlake.plans.silver import Merge
+from clinlake.plans.upsert import upsert
 from clinlake.resources import PATIENT, RESOURCES
 from clinlake.schemas import SILVER_TABLES
 from clinlake.sources.lakehouse import Lakehouse, Mark
@@ -59,7 +60,7 @@ def update_patient_totals(lake: Lakehouse, merges: Sequence[Merge]) -> DataFrame
         changes.append(_updated(lake.read(PATIENT_TOTALS), compared.values()))
     changed = store(union_all(changes), "total_changes")
     totals = changed.rows.select(*_TOTAL_COLUMNS)
-    lake.upsert(PATIENT_TOTALS, totals, changed.select("patient_id"), _mark(now))
+    upsert(lake, PATIENT_TOTALS, totals, changed.select("patient_id"), _mark(now))
     return changed.rows
 
 

@@ -13,29 +13,22 @@ that finds the note of an unfinished move completes it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from hashlib import sha256
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.frames import PerResource, union_all
-from clinlake.operators.skew import lookup_join
 from clinlake.resources import FACTS, RESOURCES, Resource
 from clinlake.schemas import CLOSED, DECLARED_COLUMNS, PART, Columns, ddl, partitioning, quoted
-from clinlake.sources.catalog import (
-    Table,
-    declare_columns,
-    define_database,
-    define_table,
-    describe_table,
-)
+from clinlake.sources.catalog import Table, define_database, define_table, describe_table
 from clinlake.sources.files import Files
-from clinlake.sources.scratch import Stored, scratch_folder
+from clinlake.sources.moves import Move, Mover
+from clinlake.sources.scratch import scratch_folder
 
 # The least that must be written again to change a row: its partition, or else its file.
 PLACE = "_place"
@@ -112,7 +105,7 @@ class Lakehouse:
 
     def scan(self, table: str) -> DataFrame:
         """A table's rows with all their stored columns."""
-        if self.files.exists(self._note(table, "pending")):
+        if self._mover(table).is_unfinished():
             raise UnfinishedWriteError(f"a write to {table} in {self.root} isn't finished")
         if self._in_catalog(table):
             return self.spark.table(self.name(table))
@@ -180,28 +173,6 @@ class Lakehouse:
         if not self.has_mark(table, mark):
             self.commit(table, self.stage(table, rows), EVERYWHERE, mark)
 
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Stored,
-        mark: Mark | None = None,
-        within: Column | str = "true",
-    ) -> None:
-        """Remove the rows with these `keys` and add `rows`, rewriting only the keys' places.
-
-        The keys are sought only `within` the partitions that a condition selects.
-        """
-        if self.has_mark(table, mark):
-            return
-        names = keys.rows.columns
-        holding = lookup_join(self.located(table).filter(within), keys, names, "semi")
-        places = [place for (place,) in holding.select(PLACE).distinct().collect()]
-        if places:
-            kept = lookup_join(self.rows_at(self.describe(table), places), keys, names, "anti")
-            rows = union_all([kept, rows])
-        self.rewrite(table, places, rows, mark)
-
     def rewrite(
         self, table: str, places: Sequence[str], rows: DataFrame, mark: Mark | None = None
     ) -> Table | None:
@@ -235,16 +206,12 @@ class Lakehouse:
         marks = {**self._marks(table), **dict([mark] if mark else [])}
         is_known = self._in_catalog(table)
         location = self.describe(table).location if is_known else f"{self.root}/{table}"
-        note = {
-            "table": staged._replace(location=location),
-            "staged": staged.location,
-            "replaced": [unquote(place) for place in places if is_known],
-            "superseded": f"{self.root}/_superseded/{table}_{uuid4().hex}",
-            "marks": marks,
-        }
-        self.files.write_new_text(self._note(table, "pending"), json.dumps(note, indent=1))
+        replaced = [unquote(place) for place in places if is_known]
+        superseded = f"{self.root}/_superseded/{table}_{uuid4().hex}"
+        target = staged._replace(location=location)
+        self._mover(table).note(Move(target, staged.location, replaced, superseded, marks))
         self._finish(table)
-        return note["superseded"]
+        return superseded
 
     def discard_leftovers(self) -> list[str]:
         """Remove the staged and superseded rows of a private copy, which this run wrote itself.
@@ -257,32 +224,14 @@ class Lakehouse:
                 self.files.remove(folder)
         return list(filter(self.files.exists, folders))
 
-    def _finish(self, table: str) -> None:
-        """Carry out a noted write, if there is one. Every step is safe to repeat."""
-        if not (note := self._read_note(table, "pending")):
-            return
-        files, name, target = self.files, self.name(table), Table(*note["table"])
-        for place in note["replaced"]:
-            if not files.exists(note["superseded"] + place):
-                files.move(target.location + place, note["superseded"] + place)
-        define_database(self.spark, self.database, self.root)
-        declare_columns(self.spark, name, target, is_empty=not files.exists(target.location))
-        files.move_contents(note["staged"], target.location)
-        if target.partitioning:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-        if files.exists(last := self._note(table, "json")):
-            files.move(last, f"{note['superseded']}.json")
-        files.move(self._note(table, "pending"), last)
-
     def _in_catalog(self, table: str) -> bool:
         """Ask the catalog. One without a metastore is reminded of what earlier sessions wrote."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if note := self._read_note(table, "json"):
+        if last := self._mover(table).last():
             define_database(self.spark, self.database, self.root)
-            define_table(self.spark, self.name(table), Table(*note["table"]))
-        return note is not None
+            define_table(self.spark, self.name(table), last.table)
+        return last is not None
 
     def _stand_in(self, table: str) -> Table | None:
         if table in DECLARED_COLUMNS and self.files.exists(path := f"{self.root}/{table}.parquet"):
@@ -291,14 +240,16 @@ class Lakehouse:
 
     def _marks(self, table: str) -> Mapping[str, int | str]:
         self._finish(table)
-        return (self._read_note(table, "json") or {}).get("marks", {})
+        last = self._mover(table).last()
+        return last.marks if last else {}
 
-    def _note(self, table: str, kind: str) -> str:
-        return f"{self.root}/_writes/{table}.{kind}"
+    def _finish(self, table: str) -> None:
+        if self._mover(table).is_unfinished():
+            define_database(self.spark, self.database, self.root)
+            self._mover(table).finish()
 
-    def _read_note(self, table: str, kind: str) -> dict | None:
-        path = self._note(table, kind)
-        return json.loads(self.files.read_text(path)) if self.files.exists(path) else None
+    def _mover(self, table: str) -> Mover:
+        return Mover(self.spark, self.files, self.name(table), f"{self.root}/_writes/{table}")
 
 
 def current_rows(history: DataFrame) -> DataFrame:

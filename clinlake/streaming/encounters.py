@@ -10,6 +10,7 @@ from clinlake.frames import union_all
 from clinlake.functions.text import linked_id, relative_id
 from clinlake.operators.skew import lookup_join
 from clinlake.plans.records import identified_payloads
+from clinlake.plans.upsert import upsert
 from clinlake.resources import (
     ENCOUNTER,
     ENCOUNTER_PATH,
@@ -64,7 +65,7 @@ def count_by_state(bronze: DataFrame, lake: Lakehouse) -> DataStreamWriter:
             F.expr("count_if(tally = 'unmatched') AS unmatched_encounters"),
         )
         totals = store(recounted, "days")
-        lake.upsert(ENCOUNTERS_BY_STATE, totals.rows, totals.select(*groups), mark, is_touched)
+        upsert(lake, ENCOUNTERS_BY_STATE, totals.rows, totals.select(*groups), mark, is_touched)
 
     return each_batch(_with_patients(bronze), lake, ENCOUNTERS_BY_STATE, count)
 

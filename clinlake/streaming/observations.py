@@ -17,6 +17,7 @@ from clinlake.operators.ordered import OrderedGroups
 from clinlake.operators.skew import lookup_join
 from clinlake.operators.temporal import merge_intervals
 from clinlake.plans.records import identified_payloads
+from clinlake.plans.upsert import upsert
 from clinlake.resources import OBSERVATION, PATIENT
 from clinlake.schemas import PART
 from clinlake.sources.lakehouse import Lakehouse, Mark
@@ -89,7 +90,7 @@ def keep_sessions(
         first, last = (month_of(utc_date(edge)) for edge in (start, end))
         changed = sessions.filter("is_changed").drop("is_changed")
         changed = changed.withColumn(PART, F.when(first == last, first).otherwise(_SPANNING))
-        lake.upsert(MONITORING_SESSIONS, changed, store(absorbed, "absorbed"), mark, within=is_near)
+        upsert(lake, MONITORING_SESSIONS, changed, store(absorbed, "absorbed"), mark, is_near)
 
     return each_batch(single_readings, lake, MONITORING_SESSIONS, merge)
 

@@ -15,6 +15,7 @@ from clinlake.plans.records import (
     latest_payloads,
 )
 from clinlake.plans.silver import store_versions, stored_state, write_history
+from clinlake.plans.upsert import upsert
 from clinlake.resources import Resource
 from clinlake.schemas import PART, record_columns, silver_columns
 from clinlake.sources.lakehouse import Lakehouse, Mark
@@ -48,16 +49,16 @@ def keep_latest(bronze: DataFrame, lake: Lakehouse, resource: Resource) -> DataS
     table, key, recency = latest_table(resource), resource.key, F.struct(*RECENCY)
     lake.create(table, {**record_columns(resource), "resource_json": "string", PART: "string"})
 
-    def upsert(batch: DataFrame, mark: Mark) -> None:
+    def write(batch: DataFrame, mark: Mark) -> None:
         payloads = latest_payloads(batch, key, resource.paths)
         latest = store(clean_records(payloads, resource, keep=["resource_json"]), "latest")
         rivals = lookup_join(lake.read(table), latest.select(key), [key], "semi")
         compared = latest.rows.join(rivals.select(key, recency.alias("rival")), key, "left")
         newer = compared.filter(F.isnull("rival") | (recency > F.col("rival")))
         winners = store(newer.drop("rival").withColumn(PART, month_of("ingestion_date")), "winners")
-        lake.upsert(table, winners.rows, winners.select(key), mark)
+        upsert(lake, table, winners.rows, winners.select(key), mark)
 
-    return each_batch(bronze, lake, table, upsert)
+    return each_batch(bronze, lake, table, write)
 
 
 def extend_history(bronze: DataFrame, lake: Lakehouse, resource: Resource) -> DataStreamWriter:

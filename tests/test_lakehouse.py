@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinlake.plans.gold import store_gold
+from clinlake.plans.upsert import upsert
 from clinlake.schemas import EXECUTION_LOG
 from clinlake.sources.files import Files
 from clinlake.sources.lakehouse import Lakehouse, Mark, MissingTableError, UnfinishedWriteError
@@ -14,9 +15,9 @@ from tests.compare import assert_same_rows, rows
 from tests.made_up import frame
 
 
-def upsert(lake: Lakehouse, new: list[tuple], mark: Mark | None = None) -> None:
+def put(lake: Lakehouse, new: list[tuple], mark: Mark | None = None) -> None:
     stored = store(frame(lake.spark, new, "key string, n bigint, part string"), "test")
-    lake.upsert("t", stored.rows, stored.select("key"), mark)
+    upsert(lake, "t", stored.rows, stored.select("key"), mark)
 
 
 def test_one_error_names_all_missing_tables(lake):
@@ -62,7 +63,7 @@ def test_a_write_that_is_stopped_at_any_move_is_completed_once(spark, lake, monk
         if whole:
             lake.replace("t", frame(spark, after, "key string, n bigint"), mark)
         else:
-            upsert(lake, [("a", 1, "y")], mark)
+            put(lake, [("a", 1, "y")], mark)
 
     for stop in count():
         lake.replace("t", before)
@@ -90,10 +91,10 @@ def test_a_write_that_is_stopped_at_any_move_is_completed_once(spark, lake, monk
 
 def test_upserts_rewrite_only_the_partitions_of_their_keys(lake):
     lake.create("t", {"key": "string", "n": "bigint", "part": "string"})
-    upsert(lake, [("apart", 0, "quiet")])
+    put(lake, [("apart", 0, "quiet")])
     untouched, expected = set(lake.read("t").inputFiles()), [("apart", 0)]
     for n, keys in enumerate([["a", "a", None], ["b"], ["a"], [None, None], ["b", "c"], []]):
-        upsert(lake, [(key, n, ["50% a/b", None][n % 2]) for key in keys])
+        put(lake, [(key, n, ["50% a/b", None][n % 2]) for key in keys])
         expected = [row for row in expected if row[0] not in keys] + [(key, n) for key in keys]
         assert_same_rows(lake.read("t"), expected)
     assert untouched < set(lake.read("t").inputFiles())
