@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.compression_bands import drop_low_quality
 from clinlake.llm.decontamination import drop_contaminated
-from clinlake.llm.documents import finish_pass
+from clinlake.llm.documents import finish_pass, unused_name
 from clinlake.llm.jaccard_join import drop_near_copies
 from clinlake.llm.personal_data import mask_personal_data
 from clinlake.llm.queries import packing_layout, read_table
@@ -32,11 +32,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count `n_chars` again. Every row stays."""
-    masked = mask_personal_data(docs)
+    """Replace personal data by placeholders, and recount `n_chars` there. Every row stays."""
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return mask_personal_data(docs)
+    original, length = unused_name(), F.length("text").cast(docs.schema["n_chars"].dataType)
+    masked = mask_personal_data(docs.withColumn(original, F.col("text")))
+    recounted = F.when(F.col("text") != F.col(original), length).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", recounted).drop(original)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
