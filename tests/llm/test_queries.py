@@ -98,6 +98,13 @@ def test_every_stage_takes_any_rows_and_leaves_their_columns_alone(spark, awkwar
         assert all(row[name] == "mine" for row in result.collect() for name in CLASHING)
 
 
+def test_masking_recounts_only_the_texts_that_it_changes(spark):
+    documents = table(spark, [(1, "at 10.0.0.1"), (2, "clean"), (3, None)])
+    miscounted = documents.withColumn("n_chars", F.lit(0))
+    masked = corpus_pipeline.mask_personal_details(spark, miscounted, "")
+    assert_same_rows(masked, [(1, "at [IP]", 7), (2, "clean", 0), (3, None, 0)])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, plain_ids, tmp_path):
     prose = Prose(18)
     clean, item, other = prose.text(200), prose.text(20), prose.text(90)
