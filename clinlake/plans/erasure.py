@@ -41,7 +41,8 @@ def erase_patients(lake: Lakehouse, patients: DataFrame, as_of: date) -> DataFra
     """Erase the patients with these `patient_id` values, rebuild gold, and count the items.
 
     Returns `items_before` and `items_after` per layer and resource. Unreadable pages can't be
-    cleaned, and are listed in `uncleaned_pages`; tables that other jobs derived must be rebuilt.
+    cleaned, and are listed in `uncleaned_pages`. Page files in a landing folder aren't touched, and
+    tables that other jobs derived must be rebuilt.
 
     The library deletes no file of an earlier run. Older copies are moved out of the tables, and a
     warning names the folders that the lakehouse's owner must delete to complete the erasure.
