@@ -1,18 +1,21 @@
 """Audits and reports on a few made-up rows, with results worked out by hand."""
 
 from datetime import date
+from hashlib import sha256
 
 import pytest
 
 from clinlake.analytics.units import in_standard_units
 from clinlake.quality.bronze import missed_versions
+from clinlake.quality.paging import total_mismatches
 from clinlake.quality.plausibility import implausible_events
 from clinlake.quality.references import encounter_conflicts, reference_outcomes
 from clinlake.quality.runs import coverage_gaps, endpoint_states, latest_run
+from clinlake.quality.silver import broken_histories, conversion_losses, hash_mismatches
 from clinlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
-from clinlake.schemas import BRONZE_COLUMNS, LOG_COLUMNS, silver_columns
+from clinlake.schemas import BRONZE_COLUMNS, LOG_COLUMNS, PAGE_COLUMNS, silver_columns
 from tests.compare import assert_same_rows
-from tests.made_up import bronze_row, frame, utc
+from tests.made_up import bronze_row, frame, page, utc
 
 EXTRACTED = utc(2024, 12, 1)
 
@@ -127,3 +130,46 @@ def test_reports_on_a_log_with_an_outage(spark):
     assert_same_rows(latest_run(log), [("2024-12-09", "Patient", "FAILED", 1, 0, 0, last, last)])
     gaps = [("e", date(2024, 12, a), date(2024, 12, b), b - a + 1) for a, b in [(1, 3), (7, 8)]]
     assert_same_rows(coverage_gaps(log), gaps)
+
+
+def test_only_an_edited_row_fails_the_hash_audit(silver):
+    stored = sha256(b"finished||AMB||||||p").hexdigest()
+    history = silver(
+        ENCOUNTER,
+        "encounter_id encounter_status encounter_class patient_id record_hash",
+        ("sound", "finished", "AMB", "p", stored),
+        ("edited", "finished", "IMP", "p", stored),
+    )
+    assert_same_rows(hash_mismatches({ENCOUNTER: history}).select("business_key"), [("edited",)])
+
+
+def test_gaps_overlaps_and_wrong_numbers_of_current_rows_are_found(silver):
+    months = {
+        "sound": [(1, 2, False), (2, 12, True)],
+        "gap": [(1, 2, False), (3, 12, True)],
+        "twice": [(1, 12, True), (1, 12, True)],
+        "none": [(1, 2, None)],
+    }
+    versions = [
+        (key, date(2024, start, 1), date(2024, end, 1), is_current)
+        for key, periods in months.items()
+        for start, end, is_current in periods
+    ]
+    columns = "patient_id effective_start_date effective_end_date is_current"
+    assert_same_rows(
+        broken_histories({PATIENT: silver(PATIENT, columns, *versions)}).drop("resource_name"),
+        [("gap", 2, 1, 0, 1, 0), ("twice", 2, 2, 0, 0, 1), ("none", 1, 0, 1, 0, 0)],
+    )
+
+
+def test_lost_and_guessed_dates_are_counted_apart(silver):
+    births = silver(PATIENT, "patient_birth_date", *zip([None, "n/a", "1980", "1980-05-17"]))
+    assert_same_rows(conversion_losses({PATIENT: births}), [("patient_birth_date", 4, 1, 1, 1, 2)])
+
+
+def test_a_fetch_that_landed_fewer_entries_than_announced_is_found(spark):
+    body = '{"total": 4, "entry": [{}, {}]}'
+    landed = [(PATIENT, 1), (PATIENT, 2), (CONDITION, 1)]
+    pages = [page(resource, EXTRACTED, number, body) for resource, number in landed]
+    mismatches = total_mismatches(frame(spark, pages, PAGE_COLUMNS))
+    assert_same_rows(mismatches, [("Condition", EXTRACTED, 4, 2, -2)])
