@@ -6,7 +6,8 @@ so a run that was stopped knows them even where the naming item is already gone.
 """
 
 import logging
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -23,7 +24,7 @@ from clinlake.plans.pages import page_entries
 from clinlake.plans.upkeep import VerificationError
 from clinlake.resources import ID_PATH, PATIENT, RESOURCES, SUBJECT_PATH, Resource
 from clinlake.schemas import LANDED_PAGES
-from clinlake.sources.lakehouse import Lakehouse
+from clinlake.sources.lakehouse import PLACE, Lakehouse
 from clinlake.sources.scratch import Stored, materialize, store
 
 ERASED_IDS = "erased_ids"
@@ -31,6 +32,7 @@ UNCLEANED_PAGES = "uncleaned_pages"
 
 _ID = ["resource_name", "item_id"]
 _PAGE = ["file_path", "extraction_timestamp"]
+_BODY = [*_PAGE, "body_hash"]
 _GROUP = {"layer": "string", "resource_name": "string"}
 _LAYERS = ("landed", "bronze", "silver", "gold")
 
@@ -42,7 +44,8 @@ def erase_patients(lake: Lakehouse, patients: DataFrame, as_of: date) -> DataFra
 
     Returns `items_before` and `items_after` per layer and resource. Unreadable pages can't be
     cleaned, and are listed in `uncleaned_pages`. Page files in a landing folder aren't touched, and
-    tables that other jobs derived must be rebuilt.
+    tables that other jobs derived must be rebuilt. Below gold, only the partitions or files that
+    hold an erased item are written again.
 
     The library deletes no file of an earlier run. Older copies are moved out of the tables, and a
     warning names the folders that the lakehouse's owner must delete to complete the erasure.
@@ -54,20 +57,25 @@ def erase_patients(lake: Lakehouse, patients: DataFrame, as_of: date) -> DataFra
     doomed = _recorded(lake, naming.select(*_ID).dropna().distinct())
     erased = materialize(naming.unionByName(lookup_join(before, doomed, _ID, "semi")), "erased")
 
+    places = defaultdict(list)
+    for table, place in erased.select("table_name", PLACE).distinct().collect():
+        places[table].append(place)
+
     def clean_table(table: str, as_items: Callable[[DataFrame], DataFrame]) -> None:
-        rows = lake.scan(table)
+        rows = lake.rows_at(lake.describe(table), places[table])
         unnamed = lookup_join(as_items(rows), listed, ["named"], "anti")
-        lake.replace(table, lookup_join(unnamed, doomed, _ID, "anti").select(*rows.columns))
+        kept = lookup_join(unnamed, doomed, _ID, "anti").select(*rows.columns)
+        lake.rewrite(table, places[table], kept)
 
-    affected = {tuple(group) for group in erased.select(*_GROUP).distinct().collect()}
     jobs = [
         partial(clean_table, table, partial(as_items, resource))
         for resource in RESOURCES
-        for layer, table, as_items in _tables(resource)
-        if (layer, resource.name) in affected
+        for _, table, as_items in _tables(resource)
+        if table in places
     ]
-    if any(layer == "landed" for layer, _ in affected):
-        jobs.append(partial(_clean_pages, lake, erased.filter("layer = 'landed'")))
+    if LANDED_PAGES in places:
+        entries = erased.filter("layer = 'landed'")
+        jobs.append(partial(_clean_pages, lake, entries, places[LANDED_PAGES]))
     run_together(lake.spark, *jobs)
     refresh_gold(lake, as_of)
 
@@ -103,13 +111,17 @@ def _silver_items(resource: Resource, rows: DataFrame) -> DataFrame:
 
 
 def _items(lake: Lakehouse) -> DataFrame:
-    """Every item without its content, and the unreadable pages as a layer of their own."""
-    entries = page_entries(lake.read(LANDED_PAGES)).filter("entry_index >= 0 OR NOT readable")
-    landed = _payload_items(entries).selectExpr(
-        "IF(readable, 'landed', 'unreadable') AS layer", *_ID, "named", *_PAGE, "entry_index"
+    """Every item with its place but no content, and the unreadable pages as a layer apart."""
+    entries = page_entries(_with_body_hash(lake.located(LANDED_PAGES)))
+    landed = _payload_items(entries.filter("entry_index >= 0 OR NOT readable")).selectExpr(
+        "IF(readable, 'landed', 'unreadable') AS layer",
+        f"'{LANDED_PAGES}' AS table_name",
+        *(PLACE, *_ID, "named", *_BODY, "entry_index"),
     )
     rows = (
-        as_items(resource, lake.read(table)).selectExpr(f"'{layer}' AS layer", *_ID, "named")
+        as_items(resource, lake.located(table)).selectExpr(
+            f"'{layer}' AS layer", f"'{table}' AS table_name", PLACE, *_ID, "named"
+        )
         for resource in RESOURCES
         for layer, table, as_items in _tables(resource)
     )
@@ -123,12 +135,18 @@ def _recorded(lake: Lakehouse, ids: DataFrame) -> Stored:
     return store(lake.read(ERASED_IDS), "erased_ids")
 
 
-def _clean_pages(lake: Lakehouse, erased: DataFrame) -> None:
-    places = erased.groupBy(*_PAGE).agg(F.collect_set("entry_index").alias("erased"))
-    pages = lookup_join(lake.scan(LANDED_PAGES), store(places, "entries"), _PAGE)
+def _with_body_hash(pages: DataFrame) -> DataFrame:
+    """This tells apart different answers that were landed under one path and time."""
+    return pages.withColumn("body_hash", F.xxhash64("body"))
+
+
+def _clean_pages(lake: Lakehouse, erased: DataFrame, places: Sequence[str]) -> None:
+    stored = lake.rows_at(lake.describe(LANDED_PAGES), places)
+    entries = erased.groupBy(*_BODY).agg(F.collect_set("entry_index").alias("erased"))
+    pages = lookup_join(_with_body_hash(stored), store(entries, "entries"), _BODY)
     cleaned = without_elements("body", "entry", "erased")
     body = F.when(F.isnull("erased"), F.col("body")).otherwise(cleaned)
-    lake.replace(LANDED_PAGES, pages.withColumn("body", body).drop("erased"))
+    lake.rewrite(LANDED_PAGES, places, pages.withColumn("body", body).select(*stored.columns))
 
 
 def _verify(lake: Lakehouse, items: DataFrame, listed: Stored) -> None:

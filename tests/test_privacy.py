@@ -49,6 +49,25 @@ def test_an_erased_patient_leaves_no_trace_even_after_a_stop_and_a_refresh(spark
     assert files and not any("Secretville" in str(records(pq.read_table(path))) for path in files)
 
 
+def test_an_erasure_rewrites_only_the_places_that_hold_the_patient(spark, lake):
+    tables = (LANDED_PAGES, PATIENT.bronze_table)
+    load(lake, page(PATIENT, MONDAY, 1, bundle(patient("stays"))))
+    untouched = {table: set(lake.read(table).inputFiles()) for table in tables}
+    load(lake, page(PATIENT, TUESDAY, 1, bundle(patient("gone"))))
+
+    counts = erase_patients(lake, frame(spark, [("gone",)], "patient_id string"), RUN_DATE)
+    assert_same_rows(counts.filter("items_before > 0").drop("layer"), [("Patient", 2, 1)] * 4)
+    assert all(untouched[table] <= set(lake.read(table).inputFiles()) for table in tables)
+
+
+def test_an_erasure_spares_another_answer_under_the_same_path_and_time(spark, lake):
+    load(lake, page(PATIENT, MONDAY, 1, bundle(patient("first"))))
+    twins = [page(PATIENT, TUESDAY, 1, bundle(patient(key))) for key in ("gone", "stays")]
+    lake.append(LANDED_PAGES, frame(spark, twins, PAGE_COLUMNS).coalesce(1))
+    counts = erase_patients(lake, frame(spark, [("gone",)], "patient_id string"), RUN_DATE)
+    assert ("landed", "Patient", 3, 2) in rows(counts)
+
+
 def test_an_extract_hides_ids_dates_and_rare_demographics(lake, caplog):
     def visit(key: str, who: str, start: str | None = None) -> dict:
         return encounter(key, who, period={"start": start})
