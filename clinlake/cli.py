@@ -16,7 +16,7 @@ from clinlake.plans.flat import flatten_bronze
 from clinlake.plans.gold import VIEWS, refresh_gold
 from clinlake.plans.ingestion import ingest_pages
 from clinlake.plans.pages import pages_from_folder
-from clinlake.plans.polling import PAGE_SIZE, poll, server_endpoints
+from clinlake.plans.polling import PAGE_SIZE, poll, server_endpoints, with_polled_windows
 from clinlake.plans.refresh import refresh_lakehouse
 from clinlake.plans.silver import merge_report, refresh_silver
 from clinlake.plans.upkeep import (
@@ -25,7 +25,7 @@ from clinlake.plans.upkeep import (
     quarantine_bronze,
     repair_history,
 )
-from clinlake.quality.runs import latest_run
+from clinlake.quality.runs import coverage_gaps, latest_run
 from clinlake.quality.tables import gold_quality, table_inventory
 from clinlake.queries import Query, named_queries
 from clinlake.resources import CONDITION, ENCOUNTER, LOOKBACK_DAYS, OBSERVATION, PATIENT, RESOURCES
@@ -149,6 +149,13 @@ def _check(options: Options) -> None:
     lake.require(*BRONZE_TABLES, *SILVER_TABLES)
 
 
+def _gaps(options: Options) -> None:
+    """List the days that no successful fetch has asked for, not even one that was catching up."""
+    lake = _open(options)
+    fetches = with_polled_windows(lake.read(EXECUTION_LOG), lake.read(LANDED_PAGES))
+    _deliver(coverage_gaps(fetches), options)
+
+
 def _query(options: Options) -> None:
     """Run a named query. It leaves the lakehouse as it is."""
     arguments = {name: getattr(options, name) for name in _defaults(options.query)}
@@ -260,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or so")
     command("check", _check, root)
+    command("gaps", _gaps, root, shown)
     _add_queries(command("query", _query, folder), shown)
     command("queries", _queries)
     command("sql", _sql, root, shown).add_argument("statement")

@@ -63,6 +63,17 @@ def plan_requests(
     )
 
 
+def with_polled_windows(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the `window_start` that each fetch asked for; it is null if its first page is gone."""
+    asked = F.regexp_extract("request_url", r"[?&]_lastUpdated=ge(\d{4}-\d\d-\d\d)", 1)
+    fetches = pages.filter("page_number = 1").groupBy(
+        endpoint("request_url").alias("api_url_or_params"),
+        F.col("extraction_timestamp").alias("start_time"),
+    )
+    windows = fetches.agg(F.max(asked.try_cast("date")).alias("window_start"))
+    return log.join(windows, ["api_url_or_params", "start_time"], "left")
+
+
 def poll(
     lake: Lakehouse,
     endpoints: DataFrame,

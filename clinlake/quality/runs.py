@@ -150,22 +150,27 @@ def reconcile(log: DataFrame, bronze: PerResource) -> DataFrame:
 
 
 def coverage_gaps(log: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per endpoint, the stretches of days that no successful run's lookback has covered.
+    """Per endpoint, the stretches of days that no successful run's window has covered.
 
-    A gap can only run from the day of one success to the start of the next one's lookback. The
-    first day of the log stands in for a success before the first.
+    A window is the lookback, unless the row has a `window_start`. A gap can only run from the day
+    of one success to the earliest window of a later one. The first day of the log stands in for a
+    success before the first.
     """
-    runs = log.selectExpr(_ENDPOINT, "status", "try_cast(ingestion_date AS date) AS day")
-    first_day, last_day = (runs.select(edge("day")).scalar() for edge in (F.min, F.max))
-    starts = F.array(first_day, F.expr("IF(status = 'SUCCESS', day, NULL)"))
-    following = F.lead("gap_start").over(Window.partitionBy(_ENDPOINT).orderBy("gap_start"))
-    covered_from = F.coalesce(F.date_sub(following, lookback_days), last_day)
+    day = F.col("ingestion_date").try_cast("date")
+    stated = F.col("window_start") if "window_start" in log.columns else F.lit(None)
+    reach = F.coalesce(stated, F.date_sub(day, lookback_days))
+    first_day, last_day = (log.select(edge(day)).scalar() for edge in (F.min, F.max))
+    starts = F.array(first_day, F.when(F.col("status") == "SUCCESS", day))
+    from_latest = Window.partitionBy(_ENDPOINT).orderBy(F.desc("gap_start"))
+    later_reach = F.min("reach").over(from_latest.rowsBetween(Window.unboundedPreceding, -1))
+    gap_end = F.date_sub(F.coalesce(later_reach, last_day), 1)
     return (
-        runs.select(_ENDPOINT, starts.alias("starts"))
-        .select(_ENDPOINT, F.explode("starts").alias("gap_start"))
-        .dropna()
-        .distinct()
-        .withColumn("gap_end", F.date_sub(covered_from, 1))
+        log.select(_ENDPOINT, reach.alias("reach"), starts.alias("starts"))
+        .withColumn("gap_start", F.explode("starts"))
+        .dropna(subset=[_ENDPOINT, "gap_start"])
+        .groupBy(_ENDPOINT, "gap_start")
+        .agg(F.min("reach").alias("reach"))
+        .select(_ENDPOINT, "gap_start", gap_end.alias("gap_end"))
         .withColumn("gap_days", F.expr("datediff(gap_end, gap_start) + 1L"))
         .filter("gap_days > 0")
     )

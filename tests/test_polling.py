@@ -5,14 +5,16 @@ from urllib.error import URLError
 
 import pytest
 
+from clinlake.cli import main
 from clinlake.plans.ingestion import ingest_pages
-from clinlake.plans.polling import plan_requests, poll, server_endpoints
+from clinlake.plans.polling import plan_requests, poll, server_endpoints, with_polled_windows
 from clinlake.quality.paging import audit_fetches, walk_fetches
+from clinlake.quality.runs import coverage_gaps
 from clinlake.resources import PATIENT
-from clinlake.schemas import EXECUTION_LOG, LANDED_PAGES
+from clinlake.schemas import EXECUTION_LOG, LANDED_PAGES, LOG_COLUMNS, PAGE_COLUMNS
 from clinlake.sources.api import Client, http_get
 from tests.compare import rows
-from tests.made_up import bundle, patient, utc
+from tests.made_up import bundle, frame, patient, utc
 
 FIRST, SECOND = "https://a.example/api/Patient", "https://a.example/api/Patient?page=2"
 
@@ -84,3 +86,29 @@ def test_a_server_that_is_down_is_logged_and_caught_up_with_later(spark, lake):
         (date(2024, 12, 10), 2, 4),
         (date(2024, 12, 7), 5, 4),
     ]
+
+
+def test_a_poll_that_catches_up_leaves_no_gap(spark, lake, tmp_path):
+    endpoints = server_endpoints(spark, ["https://c.example"])
+    for day in (1, 10):
+        ingest_pages(lake, poll(lake, endpoints, utc(2024, 12, day), Client(two_servers)))
+    assert rows(coverage_gaps(lake.read(EXECUTION_LOG)).select("gap_days")) == [(6,)] * 4
+    assert main(["gaps", lake.root, "--output", str(tmp_path / "gaps")]) == 0
+    assert spark.read.parquet(str(tmp_path / "gaps")).isEmpty()
+
+
+def test_a_wide_window_fills_earlier_gaps_only_if_its_fetch_succeeds(spark):
+    outcomes = {1: "SUCCESS", 10: "SUCCESS", 20: "SUCCESS", 21: "SUCCESS", 22: "FAILED"}
+    log = [
+        {"api_url_or_params": FIRST, "status": status, "start_time": utc(2024, 12, day)}
+        | {"ingestion_date": f"2024-12-{day:02}"}
+        for day, status in outcomes.items()
+    ]
+    pages = [
+        {"request_url": f"{FIRST}?_lastUpdated=ge{since}", "page_number": 1}
+        | {"extraction_timestamp": utc(2024, 12, day)}
+        for day, since in ((21, "2024-12-04"), (22, "2024-11-01"))
+    ]
+    fetches = with_polled_windows(frame(spark, log, LOG_COLUMNS), frame(spark, pages, PAGE_COLUMNS))
+    gaps = coverage_gaps(fetches).select("gap_start", "gap_days")
+    assert rows(gaps) == [(date(2024, 12, 1), 3), (date(2024, 12, 21), 1)]
