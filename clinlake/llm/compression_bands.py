@@ -1,19 +1,21 @@
 """Quality rules that reject text for compressing too well or too badly.
 
 Prose compresses to a size that depends mostly on its length. Templates and spam come out smaller;
-encoded data and noise come out larger. One pass decides, without any shuffle.
+encoded data and noise come out larger. One pass decides, without any shuffle. Limits that suit all
+prose have to be wide, so a pass before it can measure how well the corpus at hand compresses.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.arrays import count_between, expand, group_numbers, occurs_twice
+from clinlake.llm.arrays import count_between, expand, group_numbers, hash_ngrams, occurs_twice
 from clinlake.llm.batches import Arrays, with_computed
 from clinlake.llm.texts import Texts, Words, windows
 
@@ -32,6 +34,12 @@ PROSE_LIMITS = (
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+# Texts that share their least shingle of so many words are mostly copies or near copies.
+_FAMILY_WORDS = 5
+
+# The quartiles of a normal distribution lie so many standard deviations apart.
+_QUARTILE_SPAN = 1.349
+
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     compression_ratio double, band_side int,
@@ -41,7 +49,10 @@ _MEASURES = """
 
 @dataclass(frozen=True)
 class QualityRules:
-    """`limits` are interpolated by the logarithm of the length, and level beyond their ends."""
+    """`limits` are interpolated by the logarithm of the length, and level beyond their ends.
+
+    `floors` come from `fit_to_corpus`: the least ratio of a whole text in each class of peers.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -49,6 +60,45 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 2_048
     max_odd_chunk_share: float = 0.3
+    floors: tuple[tuple[str, float], ...] = ()
+
+
+def fit_to_corpus(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    deviations: float = 3.0,
+    min_margin: float = 0.08,
+) -> QualityRules:
+    """Rules that also reject a text for compressing far better than its peers in this corpus.
+
+    Peers have about the same length and bytes per character, so that scripts are judged apart.
+    Their floor lies so many standard `deviations` below their median log ratio, and at least
+    `min_margin`. The fewer the peers, the wider that margin. A text that says something twice gets
+    a floor that is lower by as much, so this catches padding and leaves repeats to the base rules.
+
+    All texts within the `limits` count, but a family of copies or near copies only once, so that it
+    can't set the standard. Null texts and those of under five words don't count; without any other,
+    there are no floors.
+    """
+
+    def describe_texts(strings: pa.Array) -> Arrays:
+        texts = Texts.of(strings)
+        return *_place_in_band(texts, texts.starts, texts.ends, rules), _families(texts)
+
+    columns = "ratio double, side int, family long"
+    described = with_computed(documents.select("text"), describe_texts, ["text"], columns)
+    families = (
+        described.filter("side = 0 AND family IS NOT NULL")
+        .groupBy(_peers().alias("peers"), "family")
+        # Rounding bounds the values that an exact percentile has to hold.
+        .agg(F.round(F.log(F.min("ratio")), 3).alias("level"))
+    )
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75])
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+    caution = 1 + deviations / F.sqrt(F.count("*"))
+    margin = caution * F.greatest(deviations * spread, F.lit(min_margin))
+    floors = families.groupBy("peers").agg(F.exp(quartiles[1] - margin)).collect()
+    return replace(rules, floors=tuple(sorted(map(tuple, floors))))
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -64,7 +114,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
       with the text and may overlap the one before; a text shorter than a chunk has none.
 
     A text fails the base rules with too few words or too many repeated ones, as null and empty
-    texts do. Every row is judged alone, whatever its id.
+    texts do. Every row is judged by the same `rules`, whatever its id.
     """
 
     def measure_texts(strings: pa.Array) -> Arrays:
@@ -74,12 +124,16 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
+    floor = F.from_json(F.lit(json.dumps(dict(rules.floors))), "map<string, double>")[_peers()]
+    # Repeats that the base rules allow are not held against a text. At least half cost nothing.
+    floor *= 1 - F.try_divide("n_repeat_words", "n_words") / 2
     reason = (
         F.when(too_short, "too_short")
         .when(repeats, "repeated_words")
         .when(F.col("band_side") < 0, "repetitive")
         .when(F.col("band_side") > 0, "incompressible")
         .when(odd_chunks > rules.max_odd_chunk_share * F.col("n_chunks"), "odd_chunks")
+        .when(F.col("compression_ratio") < floor, "below_peers")
     )
     verdict = {"base_failed": too_short | repeats, "reason": reason, "kept": reason.isNull()}
     return with_computed(documents, measure_texts, ["text"], _MEASURES).withColumns(verdict)
@@ -91,6 +145,22 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return judge_quality(wrapped, rules).filter("kept").select("row.*")
 
 
+def _peers() -> Column:
+    """A text's class, of under 2,000: its length in quarter octaves, its width in quarter bytes."""
+    size = F.octet_length("text")
+    width = F.round(4 * F.try_divide(size, F.length("text"))).cast("int")
+    return F.concat_ws("/", F.floor(4 * F.log2(size)), width)
+
+
+def _families(texts: Texts) -> pa.Array:
+    """The least shingle hash of each text that has one."""
+    words = Words.between_spaces(texts)
+    rows, first = windows(words.offsets, _FAMILY_WORDS)
+    least = np.full(len(texts.starts), np.iinfo(np.int64).max)
+    np.minimum.at(least, rows, hash_ngrams(words.hashes(), first, _FAMILY_WORDS).view(np.int64))
+    return pa.array(least, mask=np.diff(words.offsets) < _FAMILY_WORDS)
+
+
 def _word_measures(texts: Texts) -> Arrays:
     words = Words.between_spaces(texts)
     others = count_between(~words.inside | _continues_letter(texts), texts.starts, texts.ends)

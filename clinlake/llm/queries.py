@@ -6,7 +6,7 @@ Each query returns a compact report on every document, with digests in place of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm.compression_bands import judge_quality
+from clinlake.llm.compression_bands import fit_to_corpus, judge_quality
 from clinlake.llm.decontamination import flag_contamination
 from clinlake.llm.jaccard_join import group_similar
 from clinlake.llm.language import identify_language, train_language_model
@@ -56,8 +56,8 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is fit to train on, with the measures behind the verdict."""
-    judged = judge_quality(read_table(spark, folder).select("doc_id", "text"))
-    return judged.select(
+    documents = read_table(spark, folder).select("doc_id", "text")
+    return judge_quality(documents, fit_to_corpus(documents)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "reason", "compression_ratio"),
         *("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"),

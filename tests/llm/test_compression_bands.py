@@ -2,12 +2,22 @@ import base64
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 import zstandard
 
-from clinlake.llm.compression_bands import QualityRules, drop_low_quality, judge_quality
+from clinlake.llm.compression_bands import (
+    QualityRules,
+    drop_low_quality,
+    fit_to_corpus,
+    judge_quality,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Prose, table, words_of
 
+CYRILLIC = [letter + vowel for letter in "бвгдклмнпрстхцчш" for vowel in "аеиоу"]
+WITHOUT_BANDS = QualityRules(limits=((1, 0.0, 9.0),))
+
 
 def plain_measures(text: str | None) -> tuple:
     words, text = words_of(text), text or ""
@@ -37,6 +47,16 @@ def reasons(spark, texts: list[str], rules: QualityRules = QualityRules()) -> li
     return [row.reason for row in judged]
 
 
+def peers(prose: Prose, count: int, separator: str = " ") -> list[str]:
+    """Texts of 3,000 bytes."""
+    texts = (separator.join(prose.words(900)) for _ in range(count))
+    return [text.encode()[:3_000].decode(errors="ignore") for text in texts]
+
+
+def fitted(spark, texts: list[str], partitions: int = 3) -> QualityRules:
+    return fit_to_corpus(table(spark, enumerate(texts), partitions), WITHOUT_BANDS)
+
+
 def test_measures_equal_a_plain_count(spark):
     source = random.Random(1)
     pieces = ["a", "b", "é#", "<|>", " ", " ", "\n", "\r\n", "\t", " "]
@@ -49,7 +69,7 @@ def test_measures_equal_a_plain_count(spark):
 
 
 def test_prose_of_any_length_and_script_is_kept(spark):
-    cyrillic = Prose(2, [letter + vowel for letter in "бвгдклмнпрстхцчш" for vowel in "аеиоу"])
+    cyrillic = Prose(2, CYRILLIC)
     texts = [prose.text(words) for prose in (Prose(1), cyrillic) for words in (50, 300, 2_000)]
     assert reasons(spark, texts) == [None] * 6
 
@@ -59,8 +79,7 @@ def test_the_base_rules_hold_at_their_exact_limits(spark):
     words = [f"{word}{place}" for place, word in enumerate(prose.words(76))]
     half_repeated, over_half = words[:75] + words[:25], words[:74] + words[:26]
     texts = [" ".join(part) for part in (words[:49], words[:50], half_repeated, over_half)]
-    without_bands = QualityRules(limits=((1, 0.0, 9.0),))
-    assert reasons(spark, texts, without_bands) == ["too_short", None, None, "repeated_words"]
+    assert reasons(spark, texts, WITHOUT_BANDS) == ["too_short", None, None, "repeated_words"]
 
 
 def test_bands_reject_what_the_base_rules_let_through(spark):
@@ -82,3 +101,37 @@ def test_filtering_leaves_the_columns_of_kept_rows_alone(spark):
     text = Prose(4).text(80)
     documents = table(spark, [(1, text), *ODD_ROWS]).selectExpr("*", "'mine' AS kept", "2 AS row")
     assert_same_rows(drop_low_quality(documents), [(1, text, "mine", 2)])
+
+
+def test_a_floor_follows_from_the_quartiles_of_all_peers_however_they_are_partitioned(spark):
+    texts = peers(Prose(5), 40) + peers(Prose(6), 24, ", ")
+    levels = np.log([len(zstandard.compress(text.encode(), 3)) / 3_000 for text in texts]).round(3)
+    low, median, high = np.quantile(levels, [0.25, 0.5, 0.75])
+    expected = np.exp(median - (1 + 3 / 8) * 3 * (high - low) / 1.349)
+    for partitions in (1, 7):
+        ((_, floor),) = fitted(spark, texts, partitions).floors
+        assert floor == pytest.approx(expected)
+
+
+def test_floors_catch_padding_and_spare_a_rare_script(spark):
+    texts = peers(Prose(7), 100) + peers(Prose(8, CYRILLIC), 2) + peers(Prose(7), 1, "### ")
+    assert reasons(spark, texts, WITHOUT_BANDS) == [None] * 103
+    assert reasons(spark, texts, fitted(spark, texts)) == [None] * 102 + ["below_peers"]
+
+
+def test_floors_spare_a_text_that_says_one_passage_twice(spark):
+    texts = peers(Prose(7), 100)
+    refrain = f"{texts[0][:2_350]}\n{texts[0][:649]}"
+    assert reasons(spark, [refrain], fitted(spark, texts)) == [None]
+
+
+def test_copies_and_near_copies_do_not_set_the_standard(spark):
+    prose, dense = Prose(9), noise(190)
+    copies = [dense] * 200 + [prose.edited(dense, 1) for _ in range(200)]
+    texts = peers(prose, 60)
+    assert reasons(spark, texts, fitted(spark, texts + copies)) == [None] * 60
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS[:4]])
+def test_a_corpus_without_sentences_gives_no_floors(spark, rows):
+    assert fit_to_corpus(table(spark, rows).selectExpr("*", "1 AS peers")) == QualityRules()
