@@ -8,7 +8,7 @@ empty tables are treated as each stage's operator describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm.compression_bands import drop_low_quality
+from clinlake.llm.compression_bands import drop_low_quality, fit_to_corpus
 from clinlake.llm.decontamination import drop_contaminated
 from clinlake.llm.documents import finish_pass, unused_name
 from clinlake.llm.jaccard_join import drop_near_copies
@@ -18,7 +18,7 @@ from clinlake.llm.queries import packing_layout, read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible, and those without text."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, fit_to_corpus(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
