@@ -151,8 +151,8 @@ class ChosenPaths:
         members = leaves.join(sized(sets), "node").selectExpr(
             "bucket AS group", "node", "1L AS weight", "digest AS content"
         )
-        least = self.min_agreement
-        links = link_members(members, lambda tile: _agreements(tile) >= least, F.lit(0), F.lit(1))
+        least, part, itself = self.min_agreement, F.lit(0), (F.lit(0), F.lit(1))
+        links = link_members(members, lambda tile: _agreements(tile) >= least, part, itself)
         return links.select("node", "other")
 
 

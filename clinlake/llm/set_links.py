@@ -1,8 +1,9 @@
 """Counting the links within groups of sets exactly, without comparing more pairs than need be.
 
-Jaccard distance obeys the triangle inequality. Members within half the allowed distance of their
-group's centre are therefore all linked with each other, and are only counted. This core holds most
-of a large group of lightly edited copies. Every other pair is compared, in tiles.
+Members close to their group's centre are all linked with each other, and are only counted. This
+core holds most of a large group of lightly edited copies. Members with many tokens of their own are
+never linked with each other. This fringe holds most of a large group of filled-in forms. The rest
+is the rim. Pairs that lie neither within the core nor within the fringe are compared, in tiles.
 """
 
 import numpy as np
@@ -32,25 +33,32 @@ def link_sets(members: DataFrame, threshold: float, part_sets: int) -> DataFrame
     A `content` is the distinct 64-bit tokens of a set, and sets are linked from the `threshold` up.
     """
     marked = _with_core(finish_pass(members, "sets").rows, threshold)
+    marked = _with_fringe(marked, threshold, part_sets)
 
     def parts(belongs: Column) -> Column:
         tokens = F.sum(F.when(belongs, F.length("content") / 8).otherwise(0))
         return F.ceil(F.greatest(F.count_if(belongs) / part_sets, tokens / _PART_TOKENS))
 
-    in_core = F.col("in_core")
+    in_core, in_fringe = F.col("in_core"), F.col("in_fringe")
+    # Parts are numbered through fringe, rim and core, so those that a part meets are consecutive.
     groups = marked.groupBy("group").agg(
-        parts(~in_core).alias("rim_parts"),
+        parts(in_fringe).alias("rim_start"),
+        (parts(in_fringe) + parts(~in_fringe & ~in_core)).alias("core_start"),
         parts(in_core).alias("core_parts"),
         F.sum(F.when(in_core, F.col("weight"))).alias("core_weight"),
         F.min(F.when(in_core, F.col("node"))).alias("core_node"),
     )
-    divided = finish_pass(groups.filter("rim_parts > 1 OR core_parts > 0"), "groups")
-    placed = marked.join(sized(divided), "group", "left").fillna({"rim_parts": 1, "core_parts": 0})
+    divided = finish_pass(groups.filter("core_start > 1 OR rim_start + core_parts > 0"), "groups")
+    undivided = {"rim_start": 0, "core_start": 1, "core_parts": 0}
+    placed = marked.join(sized(divided), "group", "left").fillna(undivided)
 
-    # The rim's parts come first. They meet all parts, while those of the core meet only the rim's.
-    draw = "xxhash64(node)"
-    part = F.expr(f"IF(in_core, rim_parts + pmod({draw}, core_parts), pmod({draw}, rim_parts))")
-    meets = F.expr("IF(in_core, rim_parts, rim_parts + core_parts)")
+    def drawn(start: Column | int, end: Column) -> Column:
+        return start + F.pmod(F.xxhash64("node"), end - start)
+
+    rim, core, end = F.col("rim_start"), F.col("core_start"), F.expr("core_start + core_parts")
+    part = F.when(in_fringe, drawn(0, rim)).when(in_core, drawn(core, end))
+    part = part.otherwise(drawn(rim, core))
+    meets = F.when(in_fringe, rim).otherwise(0), F.when(in_core, core).otherwise(end)
     compared = link_members(placed, lambda sets: _similarities(sets) >= threshold, part, meets)
     counted = placed.filter(in_core).selectExpr(
         "node", "core_node AS other", "core_weight - weight AS linked_weight"
@@ -59,12 +67,17 @@ def link_sets(members: DataFrame, threshold: float, part_sets: int) -> DataFrame
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Add `in_core`. A group that is cheaper to compare than to vote on has none."""
+    """Add `in_core`. A group that is cheaper to compare than to vote on has none.
+
+    At worst, two members lack different tokens of the centre and add different ones. The core is
+    those that would even so be linked with a member that lacks and adds as many.
+    """
 
     def find_core(sets: pa.Array, centres: pa.Array) -> Arrays:
         def is_near(one: np.ndarray, centre: np.ndarray) -> bool:
             common = len(np.intersect1d(one, centre, assume_unique=True))
-            return common / (len(one) + len(centre) - common) > (1 + threshold) / 2 + 1e-9
+            lacking, added = len(centre) - common, len(one) - common
+            return (len(centre) - 2 * lacking) / (len(centre) + 2 * added) >= threshold
 
         return [list(map(is_near, _tokens(sets), _tokens(centres)))]
 
@@ -79,6 +92,31 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     return small.unionByName(finish_pass(judged.drop("centre"), "cores").rows)
 
 
+def _with_fringe(members: DataFrame, threshold: float, part_sets: int) -> DataFrame:
+    """Add `in_fringe`. A group with no more members than a part has none.
+
+    At best, two members outside the core share all tokens but those that no other such member has.
+    The fringe is those that would even so not be linked with a member that has as many of its own.
+    """
+
+    def list_tokens(sets: pa.Array) -> Arrays:
+        data, offsets = Texts.of(sets)
+        return [pa.ListArray.from_arrays(offsets // 8, data.view(np.int64)), np.diff(offsets) // 8]
+
+    outside = members.filter((F.col("size") > part_sets) & ~F.col("in_core"))
+    own_tokens = (
+        with_computed(outside, list_tokens, ["content"], "tokens array<long>, total long")
+        .select("group", "node", "total", F.explode("tokens").alias("token"))
+        .groupBy("group", "token")
+        .agg(F.count("*").alias("owners"), *(F.min(name).alias(name) for name in ("node", "total")))
+        .filter("owners = 1")
+    )
+    counted = own_tokens.groupBy("node", "total").agg(F.count("*").alias("own"))
+    fringe = counted.filter(F.expr("(total - own) / (total + own)") < threshold)
+    flags = finish_pass(fringe.select("node", F.lit(True).alias("in_fringe")), "fringe")
+    return members.join(sized(flags), "node", "left").fillna(False, "in_fringe")
+
+
 def _count_votes(votes: pa.Array, voters: pa.Array) -> Arrays:
     def majority(tokens: np.ndarray, of: int) -> bytes:
         distinct, counts = np.unique(tokens, return_counts=True)

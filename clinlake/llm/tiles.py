@@ -18,9 +18,12 @@ _TILES_PER_BATCH = 1_024
 
 
 def link_members(
-    members: DataFrame, are_linked: Callable[[pa.Array], np.ndarray], part: Column, meets: Column
+    members: DataFrame,
+    are_linked: Callable[[pa.Array], np.ndarray],
+    part: Column,
+    meets: tuple[Column, Column],
 ) -> DataFrame:
-    """Link the rows (`node`, `content`) of each `group`. A row's `part` `meets` the first so many.
+    """Link the rows (`node`, `content`) of each `group`. A row's `part` `meets` a half-open range.
 
     `are_linked` turns the contents of a tile into a symmetric matrix. Returns a row for each tile
     in which a `node` has links: the least `other` node that they lead to, directly or not, and
@@ -37,8 +40,9 @@ def link_members(
         if found:
             yield list(map(np.concatenate, zip(*found)))
 
-    visited = F.explode(F.sequence(F.lit(0), meets - 1)).alias("visited")
-    visits = members.filter(meets > 0).select("*", part.alias("part"), visited)
+    start, end = meets
+    visited = F.explode(F.sequence(start, end - 1)).alias("visited")
+    visits = members.filter(start < end).select("*", part.alias("part"), visited)
     tiled = visits.selectExpr(
         *("group", "least(part, visited) AS low", "greatest(part, visited) AS high"),
         *("part", "node", "weight", "content"),

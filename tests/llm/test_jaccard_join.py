@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 import pytest
 
@@ -47,6 +47,18 @@ def corpus_with_copies() -> list[tuple]:
     return [*rows, *rows[:5], (None, originals[2]), *ODD_ROWS]
 
 
+def filled_form(blocks: list[str], *fields) -> str:
+    return " ".join(f"{text} {field}" for text, field in zip_longest(blocks, fields, fillvalue=""))
+
+
+@pytest.fixture
+def without_comparisons(monkeypatch):
+    def refuse(sets):
+        raise AssertionError(f"a tile of {len(sets)} sets was compared")
+
+    monkeypatch.setattr(set_links, "_similarities", refuse)
+
+
 def test_classes_and_links_equal_brute_force(spark):
     rows = corpus_with_copies()
     assert_same_rows(group_similar(table(spark, rows)), plain_groups(rows))
@@ -68,11 +80,7 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(
     assert_same_rows(links, [(doc_id, 1 - doc_id // 2 % 2) for doc_id, _ in rows])
 
 
-def test_a_large_group_of_light_edits_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    def refuse(sets):
-        raise AssertionError(f"a tile of {len(sets)} sets was compared")
-
-    monkeypatch.setattr(set_links, "_similarities", refuse)
+def test_a_large_group_of_light_edits_is_only_counted(spark, without_comparisons):
     prose = Prose(19)
     text = prose.text(300)
     rows = [(n, f"{prose.edited(text, 1)} {n}") for n in range(3_000)]
@@ -80,6 +88,27 @@ def test_a_large_group_of_light_edits_is_counted_without_comparing_its_pairs(spa
     assert_same_rows(classes, [(0, 2_999, 3_000)])
 
 
+def test_forms_at_and_just_below_the_threshold_are_only_counted(spark, without_comparisons):
+    # Two fields give each text 10 shingles of its own, beside 80 or 79 common ones.
+    prose = Prose(21)
+    at, below = ([prose.text(words) for words in (30, 30, last)] for last in (32, 31))
+    rows = [(n, filled_form(below if n % 2 else at, n, n)) for n in range(4_000)]
+    classes = group_similar(table(spark, rows)).groupBy("class_size", "n_links").count()
+    assert_same_rows(classes, [(2_000, 1_999, 2_000), (1, 0, 2_000)])
+
+
+def test_links_between_core_rim_and_fringe_equal_brute_force(spark):
+    prose = Prose(22)
+    blocks = [prose.text(24) for _ in range(5)]
+
+    def field(n: int) -> str:
+        return prose.random.choice(["usual"] * 4 + [f"own{n}", f"shared{n % 3}"])
+
+    rows = [(n, filled_form(blocks, *(field(n) for _ in range(4)), n)) for n in range(250)]
+    found = group_similar(table(spark, rows), ChosenPaths(bucket_sets=20))
+    assert_same_rows(found, plain_groups(rows))
+
+
 def test_sets_that_only_share_a_passage_are_split_apart_instead_of_compared(spark):
     prose = Prose(20)
     passage = prose.text(40)
