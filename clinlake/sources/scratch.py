@@ -17,6 +17,17 @@ from clinlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WRITE_OPTIONS = {
+    # Without dictionaries the write is faster, and the files' size is closer to that of the rows.
+    "parquet.enable.dictionary": "false",
+    # On a mounted folder, Hadoop starts a `chmod` process for each file that it creates. So it
+    # writes no marker and no checksum files here; Parquet's own page checksums are verified.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -100,9 +111,8 @@ def _local_folder() -> str:
 
 
 def _written(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    # Without dictionaries the write is faster, and the files' size is closer to that of the rows.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).options(**_READ_OPTIONS).parquet(folder)
 
 
 def _total_size(rows: DataFrame) -> Column:
