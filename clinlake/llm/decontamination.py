@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm import arrays
@@ -34,8 +34,9 @@ _SLOTS_PER_KEY, _PROBES = 64, 4
 class LeakRules:
     """Which n-grams are seeds, and which alignments are leaks.
 
-    An n-gram is a seed if its words meet by chance with at most `max_chance`, and at most
-    `max_items_per_seed` different items have it. An item's rarest `min_seed_share` always are.
+    An n-gram is a seed if its words meet by chance with at most `max_chance`, however many items
+    have it. An item's rarest `min_seed_share` always are, and so is the rarest in every run of its
+    words that is long enough to be a leak. No unedited copy is therefore missed.
 
     An alignment is worth its score in matching words. It is a leak if it is worth `min_similarity`
     of its item, and `min_words` or the whole of a shorter item; or `sure_words` of however long a
@@ -44,7 +45,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_chance: float = 1e-8
-    max_items_per_seed: int = 16
     min_seed_share: float = 0.25
     min_similarity: float = 0.5
     min_words: int = 8
@@ -139,21 +139,26 @@ def _word_counts(texts: DataFrame, items: Stored) -> Stored:
 def _seeds(items: DataFrame, counts: Stored, rules: LeakRules) -> Stored:
     """Each `seed` with its `item`."""
     total = counts.measures["total"] or 0
-    words = items.selectExpr("item", "posexplode(arrays_zip(words, ngrams))").selectExpr(
-        "item", "pos", "col.words AS word", "col.ngrams AS seed"
+    shortest_leak = F.ceil(_needed_worth(F.size("words"), rules)).cast("int")
+    items = items.withColumn("width", F.greatest(shortest_leak - rules.seed_words + 1, F.lit(1)))
+    words = items.selectExpr("item", "width", "posexplode(arrays_zip(words, ngrams))").selectExpr(
+        "item", "width", "pos", "col.words AS word", "col.ngrams AS seed"
     )
     of_item = Window.partitionBy("item")
     of_ngram = of_item.orderBy("pos").rowsBetween(0, rules.seed_words - 1)
     log_share = F.log((F.coalesce("n", F.lit(0)) + 1) / (total + 1))
     ngrams = words.join(sized(counts), "word", "left")
     ngrams = ngrams.withColumn("chance", F.exp(F.sum(log_share).over(of_ngram)))
+    ngrams = ngrams.dropna(subset="seed")
 
-    sharing = items.selectExpr("explode(array_distinct(ngrams)) AS seed").groupBy("seed").count()
-    ngrams = ngrams.join(sized(finish_pass(sharing, "sharing")), "seed")
-    is_rare = (F.col("chance") <= rules.max_chance) & (F.col("count") <= rules.max_items_per_seed)
-    is_rarest = F.percent_rank().over(of_item.orderBy("count", "chance")) <= rules.min_seed_share
-    seeds = ngrams.withColumn("is_seed", is_rare | is_rarest).filter("is_seed")
-    return finish_pass(seeds.select("seed", "item").distinct(), "seeds")
+    is_rare = F.col("chance") <= rules.max_chance
+    is_rarest = F.percent_rank().over(of_item.orderBy("chance")) <= rules.min_seed_share
+    onward = of_item.orderBy("pos").rowsBetween(0, max(rules.sure_words - rules.seed_words, 0))
+    run = F.slice(F.collect_list(F.struct("chance", "seed")).over(onward), 1, F.col("width"))
+    ngrams = ngrams.withColumns({"is_seed": is_rare | is_rarest, "run": run})
+    chosen = "array(IF(is_seed, seed, NULL), IF(size(run) = width, array_min(run).seed, NULL))"
+    seeds = ngrams.selectExpr(f"explode(array_compact({chosen})) AS seed", "item")
+    return finish_pass(seeds.distinct(), "seeds")
 
 
 def _passages(texts: DataFrame, seeds: Stored, seed_words: int, longest_item: int) -> Stored:
@@ -204,12 +209,17 @@ def _leaking_pairs(passages: DataFrame, seeds: Stored, items: Stored, rules: Lea
     inputs = ["words", "item_words", "first_hit", "last_hit"]
     aligned = with_computed(pairs, _align_pairs, inputs, "score long, start long, end long")
     worth, length = F.col("score") / MATCH, F.size("item_words")
-    needed = F.greatest(rules.min_similarity * length, F.least(length, F.lit(rules.min_words)))
-    leaks = aligned.filter(worth >= F.least(needed, F.lit(rules.sure_words)))
+    leaks = aligned.filter(worth >= _needed_worth(length, rules))
     similarity = (worth / length).alias("similarity")
     return leaks.select("passage", "item", "score", similarity, "start", "end")
 
 
+def _needed_worth(length: Column, rules: LeakRules) -> Column:
+    """The least worth at which an alignment with an item of `length` words is a leak."""
+    needed = F.greatest(rules.min_similarity * length, F.least(length, F.lit(rules.min_words)))
+    return F.least(needed, F.lit(rules.sure_words))
+
+
 def _align_pairs(passages: pa.Array, items: pa.Array, firsts: pa.Array, lasts: pa.Array) -> Arrays:
     alignments = []
     for passage, item, first, last in zip(passages, items, firsts.to_pylist(), lasts.to_pylist()):

@@ -1,9 +1,10 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clinlake.llm.alignment import GAP, MATCH, MISMATCH, align
-from clinlake.llm.decontamination import drop_contaminated, flag_contamination
+from clinlake.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Prose, table
 
@@ -53,6 +54,40 @@ def test_leaks_equal_those_of_aligning_every_document_with_every_item(spark, any
     assert_same_rows(flagged.select("doc_id", "contaminated", "item_id", "score"), expected)
 
 
+@pytest.mark.parametrize("other_words", [0, 50_000], ids=["common_words", "rare_words"])
+def test_a_passage_that_many_items_share_leaks_all_of_them(spark, any_size, other_words):
+    prose = Prose(12)
+    passage = [f"shared{at}" for at in range(60)]
+    items = [passage + [f"own{item}x{at}" for at in range(25)] for item in range(20)]
+    edited = [word if at % 5 else "changed" for at, word in enumerate(passage, 1)]
+    copies = [passage, edited, items[3], items[4][60:], passage[:12]]
+    copies += [passage[at : at + 13] for at in range(0, 48, 4)]
+    texts = [prose.words(10) + copy + prose.words(5) for copy in copies]
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, words in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := plain_score(item, words)) >= 13 * MATCH
+    ]
+    leaks = find_leaks(
+        table(spark, enumerate(map(" ".join, [*texts, prose.words(other_words)]))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+    )
+    assert len(expected) == 15 * len(items) + 1
+    assert_same_rows(leaks.select("doc_key", "item_id", "score"), expected)
+
+
+def test_the_shortest_leaking_copy_is_found_in_the_commonest_part_of_an_item(spark):
+    shortest = {5: 5, 14: 8, 21: 11, 80: 13}
+    items = {length: [f"word{length}x{at}" for at in range(length)] for length in shortest}
+    leaks = find_leaks(
+        table(spark, [(n, " ".join(items[n][-copied:])) for n, copied in shortest.items()]),
+        benchmark(spark, [(n, " ".join(words)) for n, words in items.items()]),
+    )
+    expected = [(n, n, MATCH * copied) for n, copied in shortest.items()]
+    assert_same_rows(leaks.select("doc_key", "item_id", "score"), expected)
+
+
 def test_a_restyled_item_is_located_at_the_end_of_a_very_long_text(spark):
     prose = Prose(10)
     item = prose.text(20)
