@@ -116,7 +116,7 @@ FURTHER_RECOGNIZERS = (
         0.6,
         ("ip", "ipv6", "host", "server", "client", "address"),
         _is_ipv6,
-        needs=":[0-9]|[0-9]:",
+        needs="[0-9A-Fa-f]::?[0-9A-Fa-f]",
     ),
     Recognizer(
         "ssn",

@@ -83,6 +83,14 @@ def test_checksums_confirm_and_context_decides(spark):
     assert found == CASES
 
 
+def test_an_ipv6_address_needs_no_digit_beside_a_colon(spark):
+    addresses = ["fd3a:bc1f::a1", "FD3A::B1", "fdab:a:b:c:d:e:f:abcd"]
+    found = [[(s.kind, s.start, s.end) for s in spans] for spans in search(spark, addresses)]
+    assert found == [[("ipv6", 0, len(address))] for address in addresses]
+    masked = mask_personal_data(table(spark, enumerate(addresses)))
+    assert_same_rows(masked, enumerate(["[IPV6]"] * len(addresses)))
+
+
 def test_only_words_nearby_change_the_score(spark):
     texts = ["server 10.0.0.1", "10.0.0.1", "version 10.0.0.1", f"server {'x ' * 40}10.0.0.1"]
     assert [spans[0].score for spans in search(spark, texts)] == [1.0, 0.75, 0.55, 0.75]
